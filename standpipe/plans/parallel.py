@@ -1,0 +1,20 @@
+"""Running the independent writes of a job at the same time."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+
+def in_parallel(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run the steps side by side, so that a small one doesn't leave the cluster idle.
+
+    Every step runs to its end before the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -1,0 +1,35 @@
+"""Running a stream into a stored table."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from standpipe.sources.outputs import StoredTable
+
+
+def run_stream(
+    stream: DataFrame,
+    table: StoredTable,
+    store: Callable[[DataFrame, str], object],
+    every: str | None = None,
+    output_mode: str = "append",
+) -> DataFrame:
+    """Hand each micro-batch and its name to `store`, then read the table.
+
+    The checkpoint lies inside the table's folder, so that the two stay together. After a stop,
+    Spark repeats the unfinished micro-batch with the same rows and name, and the table recognises
+    a name that it has stored before.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    query = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(lambda rows, number: store(rows, f"micro-batch-{number}"))
+        .option("checkpointLocation", f"{table.folder}/_checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return table.read()
