@@ -179,7 +179,7 @@ def most_visited_sources_approx(spark: SparkSession, data_dir: str, one_in: int
     return estimates.most_visited_sources_approx(Inputs(spark, data_dir).visits, one_in)
 
 
-MOST_VISITED_SOURCES_SQL = """
+MOST_VISITED_SOURCES_APPROX_SQL = """
 SELECT source_id, count(*) AS approx_visits, (SELECT count(source_id) FROM visits) AS total_visits
 FROM visits WHERE source_id IS NOT NULL
 GROUP BY source_id HAVING 1000 * count(*) >= (SELECT count(source_id) FROM visits)

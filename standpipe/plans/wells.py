@@ -47,7 +47,7 @@ def well_pollution_cleanup(
     return store_corrected_tests(_raw_tests(spark, data_dir), Outputs(spark, output_dir), "", limit)
 
 
-CORRECTED_TESTS_SQL = f"WITH {CORRECTED_TESTS} FROM corrected"
+WELL_POLLUTION_CLEANUP_SQL = f"WITH {CORRECTED_TESTS} FROM corrected"
 
 
 def snapshot_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,6 +56,9 @@ def snapshot_table(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Outputs(spark, output_dir).table("well_pollution_copy").replace(corrected)
 
 
+SNAPSHOT_TABLE_SQL = WELL_POLLUTION_CLEANUP_SQL
+
+
 def publish_view(
     spark: SparkSession, data_dir: str, name: str = "corrected_well_pollution"
 ) -> DataFrame:
@@ -63,6 +66,9 @@ def publish_view(
     return catalog.publish_view(wells.correct_tests(_raw_tests(spark, data_dir)), name)
 
 
+PUBLISH_VIEW_SQL = WELL_POLLUTION_CLEANUP_SQL
+
+
 def fix_pollution_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the tests with only their mistyped descriptions corrected."""
     return wells.fix_pollution_descriptions(_raw_tests(spark, data_dir))
@@ -121,7 +127,7 @@ def clean_prefixed_or_safe_wells(
     return wells.clean_prefixed_or_safe_wells(corrected, limit)
 
 
-CLEAN_PREFIXED_OR_SAFE_WELLS_SQL = f"""{CORRECTED_TESTS_SQL}
+CLEAN_PREFIXED_OR_SAFE_WELLS_SQL = f"""{WELL_POLLUTION_CLEANUP_SQL}
 WHERE description ILIKE 'clean_%' OR (lower(results) = 'clean' AND biological < 0.01)
 """
 
@@ -134,7 +140,7 @@ def parasite_or_mislabelled_wells(
     return wells.parasite_or_mislabelled_wells(corrected, limit=limit)
 
 
-PARASITE_OR_MISLABELLED_WELLS_SQL = f"""{CORRECTED_TESTS_SQL}
+PARASITE_OR_MISLABELLED_WELLS_SQL = f"""{WELL_POLLUTION_CLEANUP_SQL}
 WHERE lower(description) IN ('parasite: cryptosporidium', 'biologically contaminated')
    OR {_WRONGLY_CLEAN}
 """

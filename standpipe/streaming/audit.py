@@ -41,7 +41,7 @@ def stream_audit_mismatches(
     return run_stream(arriving, table, store, every)
 
 
-AUDIT_MISMATCHES_SQL = """
+STREAM_AUDIT_MISMATCHES_SQL = """
 SELECT DISTINCT record_id, location_id, employee_name,
        true_water_source_score AS auditor_score, subjective_quality_score AS surveyor_score
 FROM visits

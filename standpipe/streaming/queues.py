@@ -53,7 +53,7 @@ def stream_queue_pivot(
     return run_stream(figures, table, store, every, output_mode="complete")
 
 
-LIVE_QUEUE_PIVOT_SQL = """
+STREAM_QUEUE_PIVOT_SQL = """
 SELECT dayname(time_of_record) AS day_of_week, strftime(time_of_record, '%H:00') AS hour_of_day,
        count(*) AS n_visits, round(avg(time_in_queue))::BIGINT AS average_queue_time,
        max(time_in_queue) AS max_queue_time
@@ -114,7 +114,7 @@ def stream_daily_town_queues(
     return run_stream(dated, table, store, every).drop("n_queued", "queued_minutes")
 
 
-DAILY_TOWN_QUEUES_SQL = """
+STREAM_DAILY_TOWN_QUEUES_SQL = """
 SELECT time_of_record::DATE AS visit_date, province_name, town_name, count(*) AS n_visits,
        count(*) FILTER (visit_count = 1) AS n_first_visits,
        count(*) FILTER (time_in_queue >= 30) AS n_long_queues,
@@ -154,7 +154,7 @@ def queue_totals_refresh(
     )
 
 
-MONTHLY_QUEUE_TOTALS_SQL = """
+QUEUE_TOTALS_REFRESH_SQL = """
 SELECT location_id, date_trunc('month', time_of_record)::DATE AS month, count(*) AS n_visits,
        count(wait) AS n_queued, avg(wait) AS avg_queue_time, max(wait) AS max_queue_time
 FROM (SELECT *, nullif(time_in_queue, 0) AS wait FROM visits) GROUP BY ALL

@@ -50,7 +50,7 @@ def stream_repair_requests(
     return run_stream(first_visits, table, store, every)
 
 
-REPAIR_REQUESTS_SQL = f"""
+STREAM_REPAIR_REQUESTS_SQL = f"""
 WITH {VISIT_DETAILS}
 SELECT source_id, improvement, min(time_of_record) AS first_reported
 FROM sourced_visits WHERE visit_count = 1 AND improvement IS NOT NULL GROUP BY ALL
@@ -85,7 +85,7 @@ def stream_project_status(
     return run_stream(arriving, table, store, every)
 
 
-PROJECT_STATUS_SQL = f"""
+STREAM_PROJECT_STATUS_SQL = f"""
 SELECT project_id, update_id, updated_at, status AS source_status, date_of_completion
 FROM (SELECT *, {STANDARD_STATUS} AS status FROM project_updates)
 SEMI JOIN project_progress USING (project_id)

@@ -61,7 +61,7 @@ def stream_visit_ingest(
     return run_stream(checked, table, store, every)
 
 
-INGESTED_VISITS_SQL = """
+STREAM_VISIT_INGEST_SQL = """
 SELECT DISTINCT *, date_trunc('month', time_of_record)::DATE AS visit_month
 FROM visits
 WHERE COLUMNS(['location_id', 'source_id', 'time_of_record', 'assigned_employee_id']) IS NOT NULL
@@ -90,7 +90,7 @@ def stream_long_queue_alerts(
     return run_stream(extreme.select("source_id", "location_id", *_READING), table, store, every)
 
 
-LONG_QUEUE_ALERTS_SQL = """
+STREAM_LONG_QUEUE_ALERTS_SQL = """
 SELECT DISTINCT record_id, source_id, time_of_record, time_in_queue,
        address, town_name, province_name, number_of_people_served
 FROM visits LEFT JOIN locations USING (location_id) LEFT JOIN water_source USING (source_id)
@@ -139,7 +139,7 @@ def stream_source_latest_visit(
     return run_stream(arriving, table, store, every).drop("previous")
 
 
-SOURCE_LATEST_VISIT_SQL = """
+STREAM_SOURCE_LATEST_VISIT_SQL = """
 SELECT source_id, record_id, time_of_record, time_in_queue,
        time_in_queue::BIGINT - lag(time_in_queue) OVER timeline AS queue_change
 FROM (SELECT DISTINCT * FROM visits)

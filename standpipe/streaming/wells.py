@@ -25,7 +25,7 @@ def stream_well_test_corrections(
     return run_stream(corrected, table, table.append, every)
 
 
-FLAGGED_CORRECTIONS_SQL = f"""
+STREAM_WELL_TEST_CORRECTIONS_SQL = f"""
 WITH {CORRECTED_TESTS}
 SELECT corrected.*,
        corrected.description IS DISTINCT FROM raw.description AS description_fixed,
