@@ -22,6 +22,7 @@ from standpipe.sources.scratch import materialize
 Factor = Sequence[Column | str]
 
 _FEATURE_SLOTS = 2**14
+_MAX_BROADCAST_CELLS = 500_000
 _FIT_SETTINGS = {"weightCol": "weight", "standardization": False, "maxIter": 20, "tol": 1e-5}
 
 
@@ -113,4 +114,5 @@ def _score_cells(coded: DataFrame, family: Family, factors: list[str]) -> DataFr
     hasher = FeatureHasher(
         inputCols=factors, categoricalCols=factors, outputCol="features", numFeatures=_FEATURE_SLOTS
     )
-    return family.fit(hasher.transform(cells), n_cells, n_known).select(*factors, "_score")
+    scores = family.fit(hasher.transform(cells), n_cells, n_known).select(*factors, "_score")
+    return F.broadcast(scores) if n_cells <= _MAX_BROADCAST_CELLS else scores

@@ -1,11 +1,10 @@
 """Segments of water sources with similar usage and contamination, found by k-means.
 
-MLlib finds first centres on a weighted grid that sums up all points, so its many iterations don't
-touch the data. A few exact passes over all points then move the centres until they settle.
+First centres come from a weighted grid that sums up the points, where restarts are cheap. They are
+so near the final ones that Lloyd's algorithm over all points usually settles in two passes.
 """
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +17,9 @@ FEATURES = ("people", "avg_queue", "max_biological")
 _AXES = tuple(f"{name}_z" for name in FEATURES)
 # The side of a grid cell, in standard deviations.
 _CELL = 0.1
+_MAX_CELLS = 10_000
+_RESTARTS = 10
+_GRID_PASSES = 20
 # The share of points that may still be nearer to another segment's mean.
 _UNSETTLED = 0.01
 
@@ -84,13 +86,31 @@ def _nearest(centres: Centres) -> Column:
 
 
 def _first_centres(points: DataFrame, k: int, seed: int) -> Centres:
+    """The best of several k-means++ runs on the fullest cells of the grid."""
     cells = points.select([(F.rint(F.col(axis) / _CELL) * _CELL).alias(axis) for axis in _AXES])
-    grid = materialize(count_by(cells, "weight", *_AXES))
-    if grid.isEmpty():
+    fullest = count_by(cells, "weight", *_AXES).orderBy(F.desc("weight"), *_AXES).take(_MAX_CELLS)
+    if not fullest:
         return [[0.0] * len(_AXES)]
-    vectors = grid.select(array_to_vector(F.array(*_AXES)).alias("features"), "weight")
-    model = KMeans(k=k, seed=seed, weightCol="weight", tol=1e-2).fit(vectors)
-    return [centre.tolist() for centre in model.clusterCenters()]
+    grid, rng = np.array(fullest), np.random.default_rng(seed)
+    return min(_cluster_cells(grid[:, :-1], grid[:, -1], k, rng) for _ in range(_RESTARTS))[1]
+
+
+def _cluster_cells(
+    cells: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+) -> tuple[float, Centres]:
+    """The cost and the centres of one weighted k-means++ run."""
+
+    def distances(centres: list[np.ndarray]) -> np.ndarray:
+        return ((cells[:, None] - np.array(centres)) ** 2).sum(axis=2)
+
+    centres, odds = [], weights
+    while len(centres) < k and odds.any():
+        centres.append(rng.choice(cells, p=odds / odds.sum()))
+        odds = weights * distances(centres).min(axis=1)
+    for _ in range(_GRID_PASSES):
+        nearest = distances(centres).argmin(axis=1)
+        centres = [np.average(cells, 0, weights * (nearest == n)) for n in np.unique(nearest)]
+    return weights @ distances(centres).min(axis=1), np.array(centres).tolist()
 
 
 def _settle(points: DataFrame, centres: Centres, k: int) -> Centres:

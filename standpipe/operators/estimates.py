@@ -70,7 +70,8 @@ def most_visited_sources_approx(visits: DataFrame, one_in: int = 1000) -> DataFr
         ids.join(F.broadcast(candidates), F.col("source_id") == F.col("candidate"), "left")
         .groupBy(F.col("candidate").alias("source_id"))
         .agg(F.count("*").alias("approx_visits"))
-        .withColumn("total_visits", F.sum("approx_visits").over(Window.partitionBy()))
     )
-    is_frequent = F.col("approx_visits") * one_in >= F.col("total_visits")
-    return counts.where(F.col("source_id").isNotNull() & is_frequent)
+    frequent = F.when(F.isnotnull("source_id"), F.col("approx_visits") * one_in)
+    return counts.withColumn("total_visits", counts.agg(F.sum("approx_visits")).scalar()).where(
+        frequent >= F.col("total_visits")
+    )

@@ -8,7 +8,7 @@ from standpipe.functions.ratios import rounded_mean, rounded_ratio, sum_or_zero
 from standpipe.functions.water import LONG_QUEUE, SHARED_TAP, is_type, queue_minutes
 from standpipe.operators.shaping import stacked
 from standpipe.operators.skew import spread_sort, with_partner
-from standpipe.operators.windows import SortedSlices, running_sum, sum_after
+from standpipe.operators.windows import SortedSlices
 
 # The wait, in minutes, above which a queue is extreme.
 EXTREME_QUEUE = 500
@@ -50,7 +50,7 @@ def avg_queue_time(visits: DataFrame) -> DataFrame:
 
 def _in_calendar_order(buckets: DataFrame, *order: Column | str) -> DataFrame:
     """Sort a result that has a row per weekday or hour at most, and so fits one task."""
-    return buckets.coalesce(1).orderBy(*order)
+    return buckets.repartition(1).sortWithinPartitions(*order)
 
 
 def _queue_by(visits: DataFrame, slot: str, label: Column) -> DataFrame:
@@ -78,7 +78,7 @@ def queue_report(visits: DataFrame) -> DataFrame:
             F.count("minutes").alias("queues"),
             F.sum("minutes").alias("minutes"),
         )
-        .coalesce(1)
+        .repartition(1)
     )
     minutes, queues = F.sum("minutes"), F.sum("queues")
 
@@ -123,23 +123,11 @@ def running_queue_average(visits: DataFrame) -> DataFrame:
         "record_id", "location_id", "time_of_record", "visit_count", "time_in_queue"
     )
     wait = F.col("time_in_queue")
-    reading = wait.isNotNull().cast("int")
-    ordered = SortedSlices(revisits, "location_id", "visit_count")
-    so_far = ordered.window(
-        ["location_id"], minutes=running_sum(wait), readings=running_sum(reading)
-    )
-    with_ties = ordered.window(
-        ["location_id", "visit_count"],
-        so_far,
-        tied_minutes=sum_after(wait),
-        tied_readings=sum_after(reading),
-    )
-    mean = F.try_divide(
-        F.col("minutes") + F.col("tied_minutes"), F.col("readings") + F.col("tied_readings")
-    )
-    averaged = with_ties.select(
-        "record_id", "location_id", "time_of_record", wait, mean.alias("total_avg_queue_time")
+    so_far = SortedSlices(revisits, "location_id", "visit_count").sums_up_to(
+        ["location_id"], "visit_count", minutes=wait, readings=wait.isNotNull().cast("int")
     )
+    mean = F.try_divide("minutes", "readings").alias("total_avg_queue_time")
+    averaged = so_far.select("record_id", "location_id", "time_of_record", wait, mean)
     return spread_sort(averaged, "location_id", "time_of_record").drop("time_of_record")
 
 
@@ -167,11 +155,11 @@ def tanker_schedule(
     hours = (
         with_partner(queued, sources.where(is_type(SHARED_TAP)), "source_id")
         .join(locations.select("location_id", "province_name", "town_name"), "location_id")
-        .groupBy(*route, "source_id", "hour")
+        .groupBy("source_id", *route, "hour")
         .agg(F.sum("time_in_queue").alias("minutes"), F.count("*").alias("visits"))
     )
     busiest_then_earliest = F.struct(F.col("minutes") / F.col("visits"), -F.col("hour"))
-    taps = hours.groupBy(*route, "source_id").agg(
+    taps = hours.groupBy("source_id", *route).agg(
         (F.sum("minutes") / F.sum("visits")).alias("avg_queue_time"),
         F.sum("visits").alias("n_visits"),
         F.max_by("hour", busiest_then_earliest).alias("peak_hour"),

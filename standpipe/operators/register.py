@@ -7,7 +7,7 @@ from standpipe.functions.ratios import rounded_percentage
 from standpipe.functions.text import starts_with
 from standpipe.functions.water import TOP_SCORE, is_first_visit, queue_minutes
 from standpipe.operators.shaping import count_by
-from standpipe.operators.skew import once, splittable_join
+from standpipe.operators.skew import once, splittable_join, splittable_left_join
 from standpipe.operators.wells import fix_pollution_results, well_verdicts
 from standpipe.operators.windows import SortedSlices
 from standpipe.sources.schemas import declared
@@ -132,9 +132,8 @@ def visit_details(
 
     `results` is the corrected result. A source without tests keeps its rows, with a null there.
     """
-    tested = sources.select(*SOURCE_COLUMNS).join(
-        fix_pollution_results(tests).select("source_id", "results"), "source_id", "left"
-    )
+    results = fix_pollution_results(tests).select("source_id", "results")
+    tested = splittable_left_join(sources.select(*SOURCE_COLUMNS), results, "source_id")
     # Locations come last, so that their addresses pass through one shuffle only.
     return splittable_join(declared(visits, "visits"), tested, "source_id").join(
         declared(locations, "locations"), "location_id"
@@ -154,13 +153,11 @@ def placed_sources(
     Only visits link a source to a location. Of several first visits the one with the lowest
     record id counts; a source without one, or at an unknown location, is left out.
     """
-    visit = F.struct("location_id", "time_of_record", "time_in_queue")
-    first_visits = (
-        visits.where(is_first_visit())
-        .groupBy("source_id")
-        .agg(F.min_by(visit, "record_id").alias("visit"))
-        .select("source_id", "visit.*")
-    )
+    of_first_visit = [
+        F.min_by(name, "record_id").alias(name)
+        for name in ("location_id", "time_of_record", "time_in_queue")
+    ]
+    first_visits = visits.where(is_first_visit()).groupBy("source_id").agg(*of_first_visit)
     visited = distinct_sources(sources).join(first_visits, "source_id")
     if tests is not None:
         visited = visited.join(well_verdicts(tests), "source_id", "left")

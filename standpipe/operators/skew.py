@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from standpipe.operators.shaping import stacked
+
 
 def once(rows: DataFrame, key: str) -> DataFrame:
     """One row per key, for a table whose rows with equal keys are copies.
@@ -17,18 +19,30 @@ def once(rows: DataFrame, key: str) -> DataFrame:
 def splittable_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join for an `other` side that was just grouped or joined by the same key.
+    """An equi-join whose hot keys adaptive execution can always split over many tasks.
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
-    shuffle. Spark would reuse the partitioning that `other` already has and so leave the hot key
-    in one task. Joining on an equal expression instead of the bare column prevents that reuse.
+    Spark splits a hot key only if both sides come straight from a shuffle and nothing relies on
+    how the result is partitioned. Next to an aggregate or another join on the same key it would
+    share one partitioning with them instead, and leave the hot key in one task. It doesn't once
+    the key is wrapped in an expression. Only an inner join can be split on the `other` side too.
     """
     keys = [on] if isinstance(on, str) else on
     twins = {key: f"_other_{key}" for key in keys}
-    condition = [
-        F.col(key) == F.when(F.col(twin).isNotNull(), F.col(twin)) for key, twin in twins.items()
-    ]
-    return rows.join(other.withColumnsRenamed(twins), condition, how).drop(*twins.values())
+    condition = [F.col(key) == _wrapped(twin) for key, twin in twins.items()]
+    return (
+        rows.join(other.withColumnsRenamed(twins), condition, how)
+        .drop(*twins.values())
+        .withColumns({key: _wrapped(key) for key in keys})
+    )
+
+
+def _wrapped(key: str) -> Column:
+    return F.when(F.isnotnull(key), F.col(key))
+
+
+def splittable_left_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """A left join in which `other` may have hot keys too: the matched rows and the unmatched."""
+    return stacked(splittable_join(rows, other, key), without_partner(rows, other, key))
 
 
 def with_partner(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:

@@ -32,12 +32,7 @@ class Measure:
 
 def running_sum(value: Column) -> Measure:
     """The sum over the group's rows up to and including this one; nulls count as 0."""
-    return _sum(value, F.asc, last_row=0)
-
-
-def sum_after(value: Column) -> Measure:
-    """The sum over the group's later rows; nulls count as 0."""
-    return _sum(value, F.desc, last_row=-1)
+    return _sum(value, lambda rows: F.sum(value).over(_up_to(rows, F.asc(POSITION), 0)), F.asc)
 
 
 def group_sum(value: Column) -> Measure:
@@ -64,9 +59,12 @@ def _up_to(window: WindowSpec, order: Column, last_row: int = -1) -> WindowSpec:
     return window.orderBy(order).rowsBetween(Window.unboundedPreceding, last_row)
 
 
-def _sum(value: Column, direction: Callable[[str], Column], last_row: int) -> Measure:
+def _sum(
+    value: Column, inside: Callable[[WindowSpec], Column], direction: Callable[[str], Column]
+) -> Measure:
+    """`inside` plus the sum over the slices that come first in the direction."""
     return Measure(
-        inside=lambda rows: F.sum(value).over(_up_to(rows, direction(POSITION), last_row)),
+        inside=inside,
         slice_summary=F.sum(value),
         outside=lambda summary, slices: F.sum(summary).over(_up_to(slices, direction(SLICE))),
         combine=lambda inside, outside: F.zeroifnull(inside) + F.zeroifnull(outside),
@@ -101,7 +99,8 @@ class SortedSlices:
     def numbered(self, group_by: Sequence[str], number: str, size: str | None = None) -> DataFrame:
         """The rows, numbered from 1 in each group, and optionally with their group's size.
 
-        Positions are consecutive inside a slice, so numbering only has to shift them.
+        Positions are consecutive inside a slice, so numbering only has to shift them. The shifts
+        are written out, which lets Spark broadcast them if their measured size is small.
         """
         slices = Window.partitionBy(*group_by)
         rows_before = F.zeroifnull(F.sum("_rows").over(_up_to(slices, F.asc(SLICE))))
@@ -116,7 +115,7 @@ class SortedSlices:
             )
         )
         return (
-            join_groups(self.rows, shifts, [*group_by, SLICE])
+            join_groups(self.rows, materialize(shifts), [*group_by, SLICE])
             .withColumn(number, F.col(POSITION) + F.col("_shift"))
             .drop(SLICE, POSITION, "_shift")
         )
@@ -137,6 +136,24 @@ class SortedSlices:
         joined = join_groups(inside, outside, [*group_by, SLICE], "left")
         return joined.withColumns(whole).select(inside.columns)
 
+    def sums_up_to(self, group_by: Sequence[str], step: str, /, **values: Column) -> DataFrame:
+        """Add the sum of each value over the group's rows whose `step` is at most this row's.
+
+        `step` must follow `group_by` in the order. Rows that tie in it share their sums, even
+        where the tie runs on into later slices.
+        """
+
+        def so_far(value: Column) -> Measure:
+            return _sum(value, lambda rows: F.sum(value).over(rows.orderBy(step)), F.asc)
+
+        tied = {f"_tied_{name}": _sum(v, lambda _: F.lit(0), F.desc) for name, v in values.items()}
+        rows = self.window(group_by, **{name: so_far(value) for name, value in values.items()})
+        return (
+            self.window([*group_by, step], rows, **tied)
+            .withColumns({name: F.col(name) + F.col(f"_tied_{name}") for name in values})
+            .drop(*tied)
+        )
+
     def _from_other_slices(
         self, rows: DataFrame, group_by: Sequence[str], measures: dict[str, Measure]
     ) -> DataFrame:

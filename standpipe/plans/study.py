@@ -85,7 +85,8 @@ class _Study:
         mistakes = audit.incorrect_records(
             inputs.auditor_report, inputs.visits, inputs.water_quality, employees
         )
-        incorrect = self._store("incorrect_records", mistakes)
+        # The joins leave few rows, unevenly spread; even files keep the next two steps balanced.
+        incorrect = self._store("incorrect_records", mistakes.hint("rebalance"))
         suspects = self._store("suspects", audit.suspect_report(audit.tally_records(incorrect)))
         self._store("suspect_statements", audit.suspect_statements(incorrect, suspects))
 

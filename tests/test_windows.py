@@ -14,7 +14,6 @@ from standpipe.operators.windows import (
     group_sum,
     last_before,
     running_sum,
-    sum_after,
 )
 from tests.support import MANY_PARTITIONS, assert_rows, rows_of, settings, values_of
 
@@ -52,7 +51,6 @@ def brute_force(groups):
             yield (
                 step,
                 sum(known) - sum(after),
-                sum(after),
                 sum(known) if known else None,
                 before[-1] if before else None,
                 after[0] if after else None,
@@ -63,7 +61,7 @@ def all_measures(slices, group_by, rows=None):
     value = F.col("v")
     measures = {
         measure.__name__: measure(value)
-        for measure in (running_sum, sum_after, group_sum, last_before, first_after)
+        for measure in (running_sum, group_sum, last_before, first_after)
     }
     return slices.window(group_by, rows, **measures).select("step", *measures)
 
@@ -84,6 +82,21 @@ def test_measures_skip_slices_that_a_filter_has_emptied(slices, rows):
     assert_rows(all_measures(slices, ["g"], kept), list(expected))
 
 
+def test_ties_share_their_sums_across_slices(spark, rows):
+    tied = [(group, step // 200, value) for group, step, value in rows]
+    with settings(spark, {**MANY_PARTITIONS, "spark.sql.shuffle.partitions": "24"}):
+        table = spark.createDataFrame(tied, "g string, step int, v int").repartition(12)
+        slices = SortedSlices(table, "g", "step")
+    assert len(set(values_of(slices.rows.where("g = 'hot' AND step = 1"), SLICE))) > 2
+    assert_rows(
+        slices.sums_up_to(["g"], "step", total=F.col("v")).select("g", "step", "total"),
+        [
+            (group, step, sum(v or 0 for g, s, v in tied if g == group and s <= step))
+            for group, step, _ in tied
+        ],
+    )
+
+
 def test_numbering(slices, rows):
     expected = [
         (*row, number, len(members))
