@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
@@ -45,12 +46,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. A job that stores nothing itself has its result stored if `--output` is given."""
+    """Run one job. If it stores nothing itself, `--output` stores its result under its name."""
     args = build_parser().parse_args(argv)
     job = args.job
     options = {parameter.name: getattr(args, parameter.name) for parameter in _own_parameters(job)}
     if _stores_tables(job):
         options["output_dir"] = args.output
+    logging.basicConfig(format="standpipe: %(message)s")
+    logging.getLogger("standpipe").setLevel(logging.INFO)
     spark = build_session()
     try:
         result = job(spark, args.input, **options)

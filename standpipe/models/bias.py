@@ -59,12 +59,12 @@ def surveyor_bias_fit(
 def _links(visits: DataFrame, scores: DataFrame) -> DataFrame:
     """Per source and surveyor, the number and sum of their scores and of all the source's."""
     score = F.col("subjective_quality_score")
-    observations = once(visits.select("record_id", "source_id", _SURVEYOR).dropna(), "record_id").join(
-        once(scores.select("record_id", score).where(score.between(0, TOP_SCORE)), "record_id"),
-        "record_id",
-    )
-    links = observations.groupBy("source_id", _SURVEYOR).agg(
-        F.count("*").alias("n"), F.sum(score).alias("total")
+    visited = once(visits.select("record_id", "source_id", _SURVEYOR).dropna(), "record_id")
+    scored = once(scores.select("record_id", score).where(score.between(0, TOP_SCORE)), "record_id")
+    links = materialize(
+        visited.join(scored, "record_id")
+        .groupBy("source_id", _SURVEYOR)
+        .agg(F.count("*").alias("n"), F.sum(score).alias("total"))
     )
     per_source = links.groupBy("source_id").agg(
         F.sum("n").alias("source_n"), F.sum("total").alias("source_total")

@@ -16,13 +16,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from standpipe.operators.skew import splittable_join
+from standpipe.operators.skew import MAX_BROADCAST_ROWS, splittable_join
 from standpipe.sources.scratch import materialize
 
 Factor = Sequence[Column | str]
 
 _FEATURE_SLOTS = 2**14
-_MAX_BROADCAST_CELLS = 500_000
 _FIT_SETTINGS = {"weightCol": "weight", "standardization": False, "maxIter": 20, "tol": 1e-5}
 
 
@@ -115,4 +114,4 @@ def _score_cells(coded: DataFrame, family: Family, factors: list[str]) -> DataFr
         inputCols=factors, categoricalCols=factors, outputCol="features", numFeatures=_FEATURE_SLOTS
     )
     scores = family.fit(hasher.transform(cells), n_cells, n_known).select(*factors, "_score")
-    return F.broadcast(scores) if n_cells <= _MAX_BROADCAST_CELLS else scores
+    return F.broadcast(scores) if n_cells <= MAX_BROADCAST_ROWS else scores

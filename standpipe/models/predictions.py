@@ -56,7 +56,7 @@ def untested_well_risk(
     tests: DataFrame,
     cutoff: str = CUTOFF,
 ) -> DataFrame:
-    """For each placed well, the `risk` of contamination, from its place and the people it serves."""
+    """For each placed well, the `risk` of contamination, from its place and people served."""
     wells = placed_sources(sources.where(is_type(WELL)), visits, locations, tests).withColumns(
         {
             "contaminated": F.col("verdict") != CLEAN,

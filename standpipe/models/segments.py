@@ -49,19 +49,20 @@ def _features(sources: DataFrame, visits: DataFrame, tests: DataFrame) -> DataFr
         .groupBy("source_id")
         .agg(F.avg("time_in_queue").alias("avg_queue"))
     )
-    usable = [
-        F.when((F.col(name) > 0) & (F.col(name) < float("inf")), F.col(name)).otherwise(0).alias(name)
-        for name in FEATURES
-    ]
     return (
         distinct_sources(sources)
         .withColumnRenamed("number_of_people_served", "people")
         .join(queues, "source_id", "left")
         .join(well_verdicts(tests), "source_id", "left")
-        .select("source_id", *usable)
+        .select("source_id", *map(_positive_or_zero, FEATURES))
     )
 
 
+def _positive_or_zero(name: str) -> Column:
+    value = F.col(name)
+    return F.when((value > 0) & (value < float("inf")), value).otherwise(0).alias(name)
+
+
 def _standardised(features: DataFrame) -> DataFrame:
     """Add an axis per feature: its logarithm, scaled to mean 0 and variance 1."""
     logs = [F.log1p(name) for name in FEATURES]

@@ -8,6 +8,7 @@ as bribery apart, which a topic model with a fixed number of topics tends to swa
 
 from collections import defaultdict
 
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -54,9 +55,7 @@ def statement_themes(audit: DataFrame, locations: DataFrame, min_overlap: float
         )
     )
     terms = _recurring_terms(statements, min_overlap).take(_MAX_TERMS)
-    themes = audit.sparkSession.createDataFrame(
-        _group_into_themes(terms), "term string, theme string, keywords string"
-    )
+    themes = audit.sparkSession.createDataFrame(_group_into_themes(terms))
     mentions = (
         statements.withColumn("term", F.explode(F.array_distinct(F.flatten("clauses"))))
         .join(F.broadcast(themes), "term")
@@ -64,7 +63,8 @@ def statement_themes(audit: DataFrame, locations: DataFrame, min_overlap: float
         .count()
         .where(F.col("count") >= 2)
     )
-    return _spread(count_by(mentions, "n_statements", "theme", "keywords", "province_name"), statements)
+    counts = count_by(mentions, "n_statements", "theme", "keywords", "province_name")
+    return _with_shares(counts, statements)
 
 
 def _clauses(text: str) -> Column:
@@ -117,21 +117,23 @@ def _recurring_terms(statements: DataFrame, min_overlap: float) -> DataFrame:
     return recurring.join(parents, "term", "left")
 
 
-def _group_into_themes(terms: list[Row]) -> list[tuple[str, str, str]]:
+def _group_into_themes(terms: list[Row]) -> pa.Table:
     """Each term of a tree that has several, with the tree's name and keywords."""
     root_of, trees = {}, defaultdict(list)
     for row in sorted(terms, key=lambda row: (-row.uses, row.term)):
         root_of[row.term] = root_of.get(row.parent, row.term)
         trees[root_of[row.term]].append(row.term)
-    return [
-        (term, " / ".join(tree[:3]), ", ".join(tree[:10]))
+    members = [
+        {"term": term, "theme": " / ".join(tree[:3]), "keywords": ", ".join(tree[:10])}
         for tree in trees.values()
         if len(tree) > 1
         for term in tree
     ]
+    schema = pa.schema(dict.fromkeys(["term", "theme", "keywords"], pa.string()))
+    return pa.Table.from_pylist(members, schema)
 
 
-def _spread(counts: DataFrame, statements: DataFrame) -> DataFrame:
+def _with_shares(counts: DataFrame, statements: DataFrame) -> DataFrame:
     provinces = count_by(statements, "in_province", "province_name").withColumn(
         "in_country", F.sum("in_province").over(Window.partitionBy())
     )

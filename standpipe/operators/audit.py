@@ -7,18 +7,29 @@ multiply the numbers of copies instead, so that they never form the combinations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from standpipe.functions.text import mentions
 from standpipe.functions.water import is_first_visit
 from standpipe.operators.shaping import count_by
-from standpipe.operators.skew import once, splittable_join, with_partner, without_partner
+from standpipe.operators.skew import (
+    join_groups,
+    once,
+    splittable_join,
+    with_partner,
+    without_partner,
+)
 from standpipe.operators.windows import SortedSlices
+from standpipe.sources.scratch import materialize
 
 # The word in residents' statements that hints at a bribe.
 BRIBE_WORD = "cash"
 
+_STRATUM = ("province_name", "location_type")
+# Dropping this many bits of a 64-bit lot leaves 256 bands.
+_BAND_BITS = 56
+
 
 def _names(employees: DataFrame) -> DataFrame:
     return employees.select("assigned_employee_id", "employee_name")
@@ -245,7 +256,11 @@ def cash_statement_check(
 
 
 def suspect_recheck_list(
-    audit: DataFrame, visits: DataFrame, scores: DataFrame, employees: DataFrame, suspects: DataFrame
+    audit: DataFrame,
+    visits: DataFrame,
+    scores: DataFrame,
+    employees: DataFrame,
+    suspects: DataFrame,
 ) -> DataFrame:
     """The distinct first visits made under a suspect's name at locations no audit has seen."""
     suspected = with_partner(_names(employees), suspects, "employee_name")
@@ -297,14 +312,33 @@ def audit_sample(
     Locations are drawn in the order of a seeded hash of their ids, so that the sample depends
     on the seed but not on how the files are ordered or split.
     """
-    stratum = ["province_name", "location_type"]
-    candidates = without_partner(locations.select(*stratum, "location_id"), audit, "location_id")
-    lot = F.xxhash64(F.lit(seed), "location_id")
-    shuffled = SortedSlices(candidates.withColumn("lot", lot), *stratum, "lot", "location_id")
+    candidates = without_partner(locations.select(*_STRATUM, "location_id"), audit, "location_id")
+    lots = candidates.withColumn("lot", F.xxhash64(F.lit(seed), "location_id")).withColumn(
+        "band", F.shiftright("lot", _BAND_BITS)
+    )
+    # Only the bands that the quota reaches into have to be sorted.
+    in_reach = join_groups(lots, materialize(_quotas(lots, share)), _STRATUM).where(
+        F.col("band") <= F.col("last_band")
+    )
+    return (
+        SortedSlices(in_reach, *_STRATUM, "lot", "location_id")
+        .numbered(_STRATUM, "draw_no")
+        .where(F.col("draw_no") <= F.col("quota"))
+        .select(*_STRATUM, "draw_no", "location_id", "stratum_size")
+    )
+
+
+def _quotas(lots: DataFrame, share: float) -> DataFrame:
+    """Per stratum, its size, its quota and the band of lots in which the quota is filled."""
+    stratum = Window.partitionBy(*_STRATUM)
+    size = F.sum("lots").over(stratum)
     # In floating point, 7% of 100 is slightly more than 7 and would be rounded up to 8.
-    quota = F.ceil(F.col("stratum_size") * F.lit(Decimal(str(share))))
+    quota = F.ceil(size * F.lit(Decimal(str(share))))
+    earlier = F.sum("lots").over(stratum.orderBy("band")) - F.col("lots")
     return (
-        shuffled.numbered(stratum, "draw_no", size="stratum_size")
-        .where(F.col("draw_no") <= quota)
-        .select(*stratum, "draw_no", "location_id", "stratum_size")
+        count_by(lots, "lots", *_STRATUM, "band")
+        .withColumns({"stratum_size": size, "quota": quota, "earlier": earlier})
+        .where(F.col("earlier") < F.col("quota"))
+        .groupBy(*_STRATUM, "stratum_size", "quota")
+        .agg(F.max("band").alias("last_band"))
     )

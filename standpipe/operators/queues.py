@@ -48,14 +48,9 @@ def avg_queue_time(visits: DataFrame) -> DataFrame:
     return visits.agg(F.avg(queue_minutes()).alias("average_queue_time"))
 
 
-def _in_calendar_order(buckets: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort a result that has a row per weekday or hour at most, and so fits one task."""
-    return buckets.repartition(1).sortWithinPartitions(*order)
-
-
 def _queue_by(visits: DataFrame, slot: str, label: Column) -> DataFrame:
     means = queue_slots(visits).groupBy(slot).agg(rounded_mean("minutes").alias("mean"))
-    return _in_calendar_order(means, slot).select(label, F.col("mean").alias("average_queue_time"))
+    return means.orderBy(slot).select(label, F.col("mean").alias("average_queue_time"))
 
 
 def queue_by_weekday(visits: DataFrame) -> DataFrame:
@@ -78,7 +73,6 @@ def queue_report(visits: DataFrame) -> DataFrame:
             F.count("minutes").alias("queues"),
             F.sum("minutes").alias("minutes"),
         )
-        .repartition(1)
     )
     minutes, queues = F.sum("minutes"), F.sum("queues")
 
@@ -96,7 +90,7 @@ def queue_report(visits: DataFrame) -> DataFrame:
         level("hour", ["hour"], hour_label(F.col("hour")), rounded_ratio(minutes, queues)),
     )
     section = F.array_position(F.lit(["overall", "weekday", "hour"]), F.col("level"))
-    return _in_calendar_order(report, section, "weekday", "hour").drop("weekday", "hour")
+    return report.orderBy(section, "weekday", "hour").drop("weekday", "hour")
 
 
 def queue_pivot(visits: DataFrame) -> DataFrame:
@@ -109,7 +103,7 @@ def queue_pivot(visits: DataFrame) -> DataFrame:
         for day in sunday_first
     ]
     hours = queue_slots(visits.where(F.col("time_in_queue") != 0)).groupBy("hour").agg(*means)
-    return _in_calendar_order(hours, "hour").select(
+    return hours.orderBy("hour").select(
         hour_label(F.col("hour")).alias("hour_of_day"), *(day.lower() for day in sunday_first)
     )
 

@@ -28,7 +28,7 @@ from standpipe.sources.schemas import declared
 DRILL_WELL = "Drill well"
 INSTALL_RO_FILTER = "Install RO filter"
 INSTALL_UV_AND_RO_FILTER = "Install UV and RO filter"
-INSTALL_N_TAPS = "Install %d taps nearby"
+INSTALL_N_TAPS = "Install N taps nearby"
 INSTALL_TAPS = "Install taps nearby"
 DIAGNOSE_INFRASTRUCTURE = "Diagnose local infrastructure"
 
@@ -54,13 +54,13 @@ def taps_needed(long_queue: int = LONG_QUEUE) -> Column:
 def improvement(result: str, long_queue: int = LONG_QUEUE, count_taps: bool = True) -> Column:
     """The work that a source needs, from its type, its queue and the column `result`."""
     taps = taps_needed(long_queue)
-    install_taps = F.format_string(INSTALL_N_TAPS, taps) if count_taps else INSTALL_TAPS
+    install_n_taps = F.replace(F.lit(INSTALL_N_TAPS), F.lit("N"), taps.cast("string"))
     install_filter = F.when(is_one_of(result, CHEMICAL), INSTALL_RO_FILTER).when(
         is_one_of(result, BIOLOGICAL), INSTALL_UV_AND_RO_FILTER
     )
     work_by_type = {
         RIVER: DRILL_WELL,
-        SHARED_TAP: F.when(taps.isNotNull(), install_taps),
+        SHARED_TAP: F.when(taps.isNotNull(), install_n_taps if count_taps else INSTALL_TAPS),
         BROKEN_HOME_TAP: DIAGNOSE_INFRASTRUCTURE,
         WELL: install_filter,
     }

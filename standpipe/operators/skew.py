@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 
 from standpipe.operators.shaping import stacked
 
+# The most short rows that are sent to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def are_few(rows: DataFrame) -> bool:
+    """Whether the rows, which this counts, are few enough to be broadcast."""
+    return rows.count() <= MAX_BROADCAST_ROWS
+
 
 def once(rows: DataFrame, key: str) -> DataFrame:
     """One row per key, for a table whose rows with equal keys are copies.

@@ -3,6 +3,9 @@
 Parquet enforces no keys, references or checks, so they are applied here as joins and filters.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,43 +44,51 @@ MAX_LENGTHS = {
 # The columns that engineers report on.
 REPORTED_COLUMNS = ("source_status", "date_of_completion", "comments")
 
+# By column and name, the condition under which a row breaks a constraint.
+Rules = dict[tuple[str, str], Column]
+
 
 def _has_bad_status() -> Column:
     """Whether a status is given but isn't one of the allowed ones."""
     return is_one_of("source_status", *STATUSES).eqNullSafe(False)
 
 
-def _breach(condition: Column, column: str, rule: str) -> Column:
-    return F.when(condition, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
+def _row_rules() -> Rules:
+    """The constraints on the source, on lengths and on the status."""
+    has_source = F.col("source_id").isNotNull()
+    return {
+        ("source_id", "not_null"): ~has_source,
+        ("source_id", "unknown_source"): has_source & ~F.col("_registered"),
+        **{(name, "too_long"): F.length(name) > most for name, most in MAX_LENGTHS.items()},
+        ("source_status", "bad_status"): _has_bad_status(),
+    }
 
 
-def _with_breaches(projects: DataFrame, sources: DataFrame, *more: Column) -> DataFrame:
-    """Add `breaches`: the broken rules on the source, on lengths and on the status."""
-    has_source = F.col("source_id").isNotNull()
-    breaches = F.array(
-        *more,
-        _breach(~has_source, "source_id", "not_null"),
-        _breach(has_source & ~F.col("_registered"), "source_id", "unknown_source"),
-        *(_breach(F.length(name) > most, name, "too_long") for name, most in MAX_LENGTHS.items()),
-        _breach(_has_bad_status(), "source_status", "bad_status"),
-    )
-    return (
-        flag_partner(projects, sources, "source_id", "_registered")
-        .withColumn("breaches", F.array_compact(breaches))
-        .drop("_registered")
-    )
+def _breaks_any(rules: Rules) -> Column:
+    return reduce(or_, rules.values()).eqNullSafe(True)
+
+
+def _breaches(rows: DataFrame, rules: Rules, *keep: str) -> DataFrame:
+    """The columns to keep, once for each `column_name` and `rule` that a row breaks."""
+    broken = [
+        F.when(is_broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
+        for (column, rule), is_broken in rules.items()
+    ]
+    faulty = rows.where(_breaks_any(rules))
+    return faulty.select(*keep, F.inline(F.array(broken))).dropna(subset="rule")
 
 
 def project_violations(projects: DataFrame, sources: DataFrame) -> DataFrame:
     """One row per tracker row and constraint that it breaks, with the column at fault."""
     reused_ids = count_by(projects, "_uses", "project_id").where(F.col("_uses") > 1)
-    checked = _with_breaches(
-        splittable_join(projects, reused_ids, "project_id", "left"),
-        sources,
-        _breach(F.col("project_id").isNull(), "project_id", "not_null"),
-        _breach(F.col("_uses").isNotNull(), "project_id", "duplicate"),
-    )
-    return checked.select("project_id", F.inline("breaches"))
+    counted = splittable_join(projects, reused_ids, "project_id", "left")
+    rules = {
+        ("project_id", "not_null"): F.col("project_id").isNull(),
+        ("project_id", "duplicate"): F.col("_uses").isNotNull(),
+        **_row_rules(),
+    }
+    flagged = flag_partner(counted, sources, "source_id", "_registered")
+    return _breaches(flagged, rules, "project_id")
 
 
 def project_backlog(
@@ -95,7 +106,10 @@ def project_backlog(
             "comments": F.lit(None).cast("string"),
         }
     )
-    checked = _with_breaches(drafts, sources).withColumn("valid", F.size("breaches") == 0)
+    rules = _row_rules()
+    checked = flag_partner(drafts, sources, "source_id", "_registered").withColumn(
+        "valid", ~_breaks_any(rules)
+    )
     ordered = SortedSlices(checked, "valid", *repairs.columns)
     last_id = projects.agg(F.greatest(F.max("project_id"), F.lit(0))).scalar()
     accepted = (
@@ -103,7 +117,7 @@ def project_backlog(
         .where("valid")
         .withColumn("project_id", F.col("number") + last_id)
     )
-    rejected = ordered.rows.where(~F.col("valid")).select(*repairs.columns, F.inline("breaches"))
+    rejected = _breaches(ordered.rows.where(~F.col("valid")), rules, *repairs.columns)
     return declared(accepted, "project_progress"), rejected
 
 

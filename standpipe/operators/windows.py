@@ -96,23 +96,18 @@ class SortedSlices:
         place = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
         self.rows = materialize(spread_sort(rows, *order).withColumns(place))
 
-    def numbered(self, group_by: Sequence[str], number: str, size: str | None = None) -> DataFrame:
-        """The rows, numbered from 1 in each group, and optionally with their group's size.
+    def numbered(self, group_by: Sequence[str], number: str) -> DataFrame:
+        """The rows, numbered from 1 in each group.
 
         Positions are consecutive inside a slice, so numbering only has to shift them. The shifts
         are written out, which lets Spark broadcast them if their measured size is small.
         """
-        slices = Window.partitionBy(*group_by)
-        rows_before = F.zeroifnull(F.sum("_rows").over(_up_to(slices, F.asc(SLICE))))
+        earlier_slices = _up_to(Window.partitionBy(*group_by), F.asc(SLICE))
+        shift = F.zeroifnull(F.sum("_rows").over(earlier_slices)) - F.col("_start") + 1
         shifts = (
             self.rows.groupBy(*group_by, SLICE)
             .agg(F.count("*").alias("_rows"), F.min(POSITION).alias("_start"))
-            .select(
-                *group_by,
-                SLICE,
-                (rows_before - F.col("_start") + 1).alias("_shift"),
-                *([F.sum("_rows").over(slices).alias(size)] if size else []),
-            )
+            .select(*group_by, SLICE, shift.alias("_shift"))
         )
         return (
             join_groups(self.rows, materialize(shifts), [*group_by, SLICE])

@@ -181,7 +181,7 @@ WHERE visits.visit_count = 1 AND location_id IS NOT NULL
 
 
 def surveyor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each surveyor by error rate and direction, which is fair to the busy and to namesakes."""
+    """Rate surveyors by error rate and direction, which is fair to the busy and to namesakes."""
     return audit.surveyor_scorecard(*_audit_tables(Inputs(spark, data_dir)))
 
 

@@ -37,11 +37,10 @@ placed AS (
 
 VISIT_DETAILS = f"""{CORRECTED_TESTS},
 sourced_visits AS (
-    SELECT *,
+    SELECT *, time_in_queue // 30 AS taps,
            CASE lower(type_of_water_source)
                WHEN 'river' THEN 'Drill well'
-               WHEN 'shared_tap' THEN
-                   if(time_in_queue >= 30, printf('Install %d taps nearby', time_in_queue // 30), NULL)
+               WHEN 'shared_tap' THEN if(taps >= 1, printf('Install %d taps nearby', taps), NULL)
                WHEN 'tap_in_home_broken' THEN 'Diagnose local infrastructure'
                WHEN 'well' THEN
                    CASE lower(results)

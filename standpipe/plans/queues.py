@@ -174,7 +174,9 @@ def survey_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.survey_coverage_approx(inputs.visits, inputs.locations)
 
 
-def most_visited_sources_approx(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
+def most_visited_sources_approx(
+    spark: SparkSession, data_dir: str, one_in: int = 1000
+) -> DataFrame:
     """Find the sources that take one in `one_in` visits or more, and so dominate mean waits."""
     return estimates.most_visited_sources_approx(Inputs(spark, data_dir).visits, one_in)
 

@@ -1,9 +1,11 @@
 """The whole study, from the raw tables to stored reports and a repair plan."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from standpipe.operators import access, audit, places, queues, register, repairs, staff, summary
 from standpipe.operators.profiling import table_inventory
+from standpipe.operators.skew import are_few
 from standpipe.operators.staff import EMAIL_DOMAIN
 from standpipe.plans.access import COMBINED_ANALYSIS_SQL, store_regional_access
 from standpipe.plans.audit import INCORRECT_RECORDS_SQL
@@ -85,10 +87,10 @@ class _Study:
         mistakes = audit.incorrect_records(
             inputs.auditor_report, inputs.visits, inputs.water_quality, employees
         )
-        # The joins leave few rows, unevenly spread; even files keep the next two steps balanced.
-        incorrect = self._store("incorrect_records", mistakes.hint("rebalance"))
+        incorrect = self._store("incorrect_records", mistakes)
         suspects = self._store("suspects", audit.suspect_report(audit.tally_records(incorrect)))
-        self._store("suspect_statements", audit.suspect_statements(incorrect, suspects))
+        names = F.broadcast(suspects) if are_few(suspects) else suspects
+        self._store("suspect_statements", audit.suspect_statements(incorrect, names))
 
     def compare_regions(self, tests: DataFrame) -> None:
         combined = access.combined_analysis(*self._site_tables(tests))

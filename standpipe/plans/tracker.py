@@ -136,14 +136,13 @@ def cascade_source_changes(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table, ledger = outputs.table("project_progress"), outputs.table("applied_source_changes")
-    changes = inputs.source_changes
+    projects, changes = _present_projects(table, inputs), inputs.source_changes
     if ledger.exists():
         applied = ledger.read().where(F.col("run").isin(table.batches()))
         changes = without_partner(changes, applied, "change_id")
-    run = uuid.uuid4().hex
+    outcomes, run = lineage.id_outcomes(changes), uuid.uuid4().hex
     ledger.append(changes.select("change_id", F.lit(run).alias("run")))
-    projects = _present_projects(table, inputs)
-    return table.replace(lineage.cascade_source_changes(projects, lineage.id_outcomes(changes)), run)
+    return table.replace(lineage.cascade_source_changes(projects, outcomes), run)
 
 
 _ID_OUTCOMES = """

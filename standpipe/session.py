@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Hash rather than sort a join side whose partitions all turn out to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keep a sketch for every province and month in memory, instead of sorting the rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

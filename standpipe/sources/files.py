@@ -9,8 +9,8 @@ class SharedPath:
     """A local, HDFS or object-store path, reached with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -29,7 +29,15 @@ class SharedPath:
         """The sorted names in this folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # Joined in the JVM, because a call per entry is slow for a folder of thousands.
+        entries = self._files.listStatus(self._path)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rsplit("/", 1)[1] for path in listing.splitlines())
+
+    def size(self) -> int:
+        """The bytes in all files under the path."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
         """The content of a small file."""

@@ -12,6 +12,7 @@ Nothing is ever deleted, and a table must have one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -25,6 +26,8 @@ from standpipe.sources.scratch import unused_folder
 
 COMMIT = "_commit"
 
+_log = logging.getLogger(__name__)
+
 
 class _Commit(NamedTuple):
     number: int
@@ -120,6 +123,7 @@ class StoredTable:
         if check:
             check(self.spark.read.schema(rows.schema).parquet(folder))
         self._mark(commit, rows.schema)
+        _log.info("stored %s", folder)
 
     def _schema(self) -> StructType:
         commits = self._commits()

@@ -1,6 +1,6 @@
 """Matching visits with their scores as both arrive, and holding them against the audit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standpipe.functions.water import is_first_visit
@@ -8,11 +8,24 @@ from standpipe.operators.shaping import stacked
 from standpipe.operators.skew import splittable_join
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Outputs
-from standpipe.streaming.runner import run_stream
-from standpipe.streaming.sinks import InsertOnceTable, cached
+from standpipe.streaming.batches import BatchKeys, cached, run_stream
+from standpipe.streaming.sinks import InsertOnceTable, UpsertTable
 
 _MISMATCH = """record_id bigint, location_id string, employee_name string, auditor_score int,
     surveyor_score int"""
+_RECORD = """record_id bigint, has_visit boolean, location_id string, assigned_employee_id bigint,
+    has_score boolean, surveyor_score int"""
+
+
+class WaitingRecords(UpsertTable):
+    """The visits and scores that have come without the other. A whole record marks one as done."""
+
+    def __init__(self, outputs: Outputs):
+        super().__init__(outputs, "waiting_records", _RECORD, ["record_id"])
+
+    def read(self) -> DataFrame:
+        """The records that still wait, which are all that compaction keeps."""
+        return super().read().where(~_is_whole())
 
 
 def stream_audit_mismatches(
@@ -28,15 +41,14 @@ def stream_audit_mismatches(
     audit, employees = inputs.auditor_report, inputs.employee
     arriving = _record_halves(inputs.stream("visits"), inputs.stream("water_quality"))
     table = InsertOnceTable(outputs, "audit_mismatches", _MISMATCH, ["record_id", "auditor_score"])
-    waiting = outputs.table("waiting_records")
-    waiting.create(arriving.schema)
+    waiting = WaitingRecords(outputs)
 
     def store(halves: DataFrame, batch: str) -> None:
-        is_whole = (F.col("has_visit") & F.col("has_score")).eqNullSafe(True)
-        with cached(_put_together(halves.unionByName(waiting.read()))) as records:
+        earlier = waiting.look_up(halves).withColumn("has_waited", F.lit(True))
+        with cached(_put_together(stacked(halves, earlier))) as records:
             # Mismatches go first: until they are stored, their halves must stay waiting.
-            table.insert(_mismatches(records.where(is_whole), audit, employees), batch)
-            waiting.replace(records.where(~is_whole), batch)
+            table.insert(_mismatches(records.where(_is_whole()), audit, employees), batch)
+            waiting.upsert(records.where(~_is_whole() | F.col("has_waited")), batch)
 
     return run_stream(arriving, table, store, every)
 
@@ -52,8 +64,12 @@ WHERE visits.visit_count = 1 AND auditor_score <> surveyor_score
 """
 
 
+def _is_whole() -> Column:
+    return F.isnotnull("has_visit") & F.isnotnull("has_score")
+
+
 def _record_halves(visits: DataFrame, scores: DataFrame) -> DataFrame:
-    """Visits and scores under one schema. A revisit comes without a location, only to be matched."""
+    """Visits and scores under one schema. A revisit loses its location, and so meets no audit."""
     return stacked(
         visits.select(
             "record_id",
@@ -76,9 +92,15 @@ def _put_together(halves: DataFrame) -> DataFrame:
 
 
 def _mismatches(records: DataFrame, audit: DataFrame, employees: DataFrame) -> DataFrame:
-    findings = audit.select("location_id", F.col("true_water_source_score").alias("auditor_score"))
+    scored = records.dropna(subset=["location_id", "surveyor_score"])
+    findings = (
+        BatchKeys(scored, ["location_id"])
+        .narrow(audit)
+        .select("location_id", F.col("true_water_source_score").alias("auditor_score"))
+        .distinct()
+    )
     return (
-        splittable_join(records, findings.distinct(), "location_id")
+        splittable_join(scored, findings, "location_id")
         .where(F.col("auditor_score") != F.col("surveyor_score"))
         .join(employees.select("assigned_employee_id", "employee_name"), "assigned_employee_id")
     )

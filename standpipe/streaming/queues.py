@@ -12,7 +12,7 @@ from standpipe.functions.water import LONG_QUEUE, is_first_visit, queue_minutes
 from standpipe.operators.queues import queue_slots
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Outputs
-from standpipe.streaming.runner import run_stream
+from standpipe.streaming.batches import BatchKeys, run_stream
 from standpipe.streaming.sinks import UpsertTable
 
 # Both tables keep the count and the sum behind their mean, so that a late visit can be added.
@@ -85,7 +85,7 @@ def stream_daily_town_queues(
     every: str | None = None,
     long_queue: int = LONG_QUEUE,
 ) -> DataFrame:
-    """Track visits and long queues per town and day in `daily_town_queues`, however late they come."""
+    """Track visits, however late, and long queues per town and day in `daily_town_queues`."""
     inputs = Inputs(spark, data_dir)
     towns = inputs.locations.select("location_id", "province_name", "town_name")
     key = ["visit_date", "province_name", "town_name"]
@@ -94,7 +94,7 @@ def stream_daily_town_queues(
 
     def store(visits: DataFrame, batch: str) -> None:
         days = (
-            visits.join(towns, "location_id")
+            visits.join(BatchKeys(visits, ["location_id"]).narrow(towns), "location_id")
             .groupBy(key)
             .agg(
                 *_queue_totals(),

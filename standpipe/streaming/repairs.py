@@ -11,7 +11,7 @@ from standpipe.operators.tracker import rejected_updates, report_order, standard
 from standpipe.plans.common_sql import STANDARD_STATUS, VISIT_DETAILS
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Outputs
-from standpipe.streaming.runner import run_stream
+from standpipe.streaming.batches import BatchKeys, run_stream
 from standpipe.streaming.sinks import UpsertTable
 
 _REQUEST = "source_id string, improvement string, first_reported timestamp_ntz"
@@ -38,7 +38,8 @@ def stream_repair_requests(
     table = UpsertTable(Outputs(spark, output_dir), "repair_requests", _REQUEST, key)
 
     def store(visits: DataFrame, batch: str) -> None:
-        calls = repair_calls(visits, sources, tests, long_queue)
+        visited = BatchKeys(visits, ["source_id"])
+        calls = repair_calls(visits, visited.narrow(sources), visited.narrow(tests), long_queue)
         requests = _earliest_requests(calls.withColumnRenamed("time_of_record", "first_reported"))
         table.merge(requests, _earliest_requests, batch)
 
@@ -71,15 +72,17 @@ def stream_project_status(
     Invalid reports go to `rejected_status_reports` with a reason.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    projects, arriving = inputs.project_progress, inputs.stream("project_updates")
+    tracker, arriving = inputs.project_progress, inputs.stream("project_updates")
     table = UpsertTable(outputs, "project_status", _STATUS, ["project_id"])
     quarantine = outputs.table("rejected_status_reports")
     quarantine.create(StructType([*arriving.schema]).add("reason", "string"))
 
     def store(updates: DataFrame, batch: str) -> None:
+        projects = BatchKeys(updates, ["project_id"]).narrow(tracker)
         quarantine.append(rejected_updates(updates, projects), batch)
-        stated = updates.withColumn("source_status", standard_status()).dropna(subset="source_status")
-        tracked = with_partner(_latest_reports(stated), projects, "project_id")
+        stated = updates.withColumn("source_status", standard_status())
+        latest = _latest_reports(stated.where(F.isnotnull("source_status")))
+        tracked = with_partner(latest, projects, "project_id")
         table.merge(tracked, _latest_reports, batch)
 
     return run_stream(arriving, table, store, every)

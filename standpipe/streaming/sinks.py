@@ -3,27 +3,21 @@
 A batch writes only the rows that it adds or changes.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from standpipe.operators.skew import join_groups
+from standpipe.sources.files import SharedPath
 from standpipe.sources.outputs import COMMIT, Outputs, StoredTable
+from standpipe.streaming.batches import BatchKeys, cached
 
-# An upsert table is rewritten in one piece when it has more pieces than this.
-_MAX_PIECES = 16
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that are used twice. They are recomputed if an executor is lost."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+# An upsert table is rewritten in one piece once it has more pieces than this and its changes
+# have reached this share of its size. The share bounds how often any row is rewritten.
+MAX_PIECES = 16
+MAX_CHANGED_SHARE = 0.25
 
 
 class _KeyedTable(StoredTable):
@@ -45,32 +39,58 @@ class _KeyedTable(StoredTable):
     def _versions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows with the same keys, looked for only in the partitions of `rows`."""
         stored = self.read_with_commits()
+        if not self.data_folders():
+            return stored
         for name in self.partition_by:
             touched = rows.agg(F.collect_set(name)).scalar()
             stored = stored.where(F.array_contains(touched, F.col(name)) | F.isnull(name))
-        return join_groups(stored, rows.select(self.key), self.key, "left_semi")
+        return BatchKeys(rows, self.key).rows_in(stored)
+
+    def _without_keys(self, rows: DataFrame, other: DataFrame) -> DataFrame:
+        return join_groups(rows, other.select(self.key), self.key, "left_anti")
 
 
 class InsertOnceTable(_KeyedTable):
     """A table in which the first row to arrive for a key stays."""
 
     def insert(self, rows: DataFrame, batch: str) -> None:
-        """Add the rows whose key is new. Within the batch, keys must be distinct."""
+        """Add the rows whose key is new. The batch must have one row per key."""
         rows = rows.select(self.schema.names)
         if not self.data_folders():
             self.append(rows, batch)
             return
         with cached(rows):
-            seen = self._versions_of(rows).select(self.key)
-            self.append(join_groups(rows, seen, self.key, "left_anti"), batch)
+            self.append(self._without_keys(rows, self._versions_of(rows)), batch)
 
 
 class UpsertTable(_KeyedTable):
     """A table in which the row last written for a key replaces the earlier ones."""
 
     def read(self) -> DataFrame:
-        """The present row of every key."""
-        return self._newest(self.read_with_commits())
+        """The present row of every key.
+
+        The oldest piece holds most of the table, and isn't shuffled while the changes are small.
+        """
+        versions, pieces = self.read_with_commits(), self._live_commits()
+        if len(pieces) <= 1:
+            return versions.drop(COMMIT)
+        is_change = F.col(COMMIT) > pieces[0].number
+        changed = versions.where(is_change)
+        unchanged = self._without_keys(versions.where(~is_change), changed)
+        return unchanged.drop(COMMIT).unionByName(self._newest(changed))
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The present row of each key that occurs in `rows`."""
+        return self._newest(self._versions_of(rows))
+
+    def upsert(self, rows: DataFrame, batch: str) -> None:
+        """Add or replace rows. The batch must have one row per key."""
+        self.append(rows.select(self.schema.names), batch)
+        pieces = self.data_folders()
+        if len(pieces) > MAX_PIECES:
+            oldest, *changes = (SharedPath(self.spark, piece).size() for piece in pieces)
+            if sum(changes) >= oldest * MAX_CHANGED_SHARE:
+                self.compact()
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str) -> None:
         """Fold a batch that has one row per key into the table.
@@ -78,19 +98,12 @@ class UpsertTable(_KeyedTable):
         `combine` gets these rows together with the stored rows of their keys, and must reduce
         them to one row per key again.
         """
-        rows = rows.select(self.schema.names)
         if not self.data_folders():
-            self.append(rows, batch)
+            self.upsert(rows, batch)
             return
         with cached(rows):
-            old_and_new = rows.unionByName(self._newest(self._versions_of(rows)))
-            self.append(combine(old_and_new).select(self.schema.names), batch)
-        if len(self.data_folders()) > _MAX_PIECES:
-            self.compact()
+            self.upsert(combine(rows.unionByName(self.look_up(rows))), batch)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        if len(self.data_folders()) > 1:
-            values = F.struct([name for name in self.schema.names if name not in self.key])
-            newest = versions.groupBy(self.key).agg(F.max_by(values, COMMIT).alias("values"))
-            versions = newest.select(*self.key, "values.*")
-        return versions.select(self.schema.names)
+        values = [name for name in self.schema.names if name not in self.key]
+        return versions.groupBy(self.key).agg(*(F.max_by(n, COMMIT).alias(n) for n in values))

@@ -10,7 +10,7 @@ from standpipe.operators.skew import splittable_join
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Outputs
 from standpipe.sources.schemas import declared
-from standpipe.streaming.runner import run_stream
+from standpipe.streaming.batches import BatchKeys, cached, run_stream
 from standpipe.streaming.sinks import InsertOnceTable, UpsertTable
 
 _REQUIRED_COLUMNS = (
@@ -78,13 +78,15 @@ def stream_long_queue_alerts(
 ) -> DataFrame:
     """Raise one alert in `long_queue_alerts`, with place and source, for each extreme queue."""
     inputs = Inputs(spark, data_dir)
-    sources = distinct_sources(inputs.water_source)
-    locations = declared(inputs.locations, "locations")
+    register, locations = inputs.water_source, declared(inputs.locations, "locations")
     table = InsertOnceTable(Outputs(spark, output_dir), "long_queue_alerts", _ALERT, ["record_id"])
 
     def store(visits: DataFrame, batch: str) -> None:
-        sourced = splittable_join(visits.distinct(), sources, "source_id", "left")
-        table.insert(sourced.join(locations, "location_id", "left"), batch)
+        with cached(visits.distinct()) as alerts:
+            sources = distinct_sources(BatchKeys(alerts, ["source_id"]).narrow(register))
+            places = BatchKeys(alerts, ["location_id"]).narrow(locations)
+            sourced = splittable_join(alerts, sources, "source_id", "left")
+            table.insert(sourced.join(places, "location_id", "left"), batch)
 
     extreme = long_queue_visits(inputs.stream("visits"), minutes)
     return run_stream(extreme.select("source_id", "location_id", *_READING), table, store, every)

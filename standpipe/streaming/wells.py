@@ -7,7 +7,7 @@ from standpipe.operators.wells import correct_tests, flag_corrections
 from standpipe.plans.common_sql import CORRECTED_TESTS
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Outputs
-from standpipe.streaming.runner import run_stream
+from standpipe.streaming.batches import run_stream
 
 
 def stream_well_test_corrections(

@@ -10,6 +10,7 @@ from standpipe.sources.schemas import SCHEMAS
 
 TYPES = ["river", "shared_tap", "tap_in_home", "tap_in_home_broken", "well"] * 4
 ODD_TYPES = ["WELL", "Shared_Tap", "Tap_in_home_broken", "well ", "tapestry", ""]
+LOCATION_TYPES = ["Rural", "URBAN", "Rural "]
 RESULTS = ["Clean", "Clean", "Contaminated: Chemical", "Contaminated: Biological"] * 2
 ODD_RESULTS = ["CLEAN", "Clean ", "contaminated: chemical", "pending"]
 DESCRIPTIONS = [
@@ -79,7 +80,8 @@ def made_up_tables(sources: int = 600, seed: int = 1) -> dict[str, list[dict]]:
         )
 
     def report():
-        return maybe(None, *STATUSES), maybe(None, date(2024, 5, rng.randint(1, 9))), maybe(None, "ok")
+        day = date(2024, 5, rng.randint(1, 9))
+        return maybe(None, *STATUSES), maybe(None, day), maybe(None, f"note {day.day}")
 
     def with_copies(rows):
         return rows + rng.choices(rows, k=len(rows) // 8)
@@ -97,7 +99,7 @@ def made_up_tables(sources: int = 600, seed: int = 1) -> dict[str, list[dict]]:
             ]
         ),
         "locations": [
-            (f"L{n}", address(), maybe(*provinces), maybe(*towns), maybe("Rural", "URBAN", "Rural "))
+            (f"L{n}", address(), maybe(*provinces), maybe(*towns), maybe(*LOCATION_TYPES))
             for n in range(sources)
         ],
         "well_pollution": with_copies(

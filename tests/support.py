@@ -86,7 +86,7 @@ def stopping_after_each_commit(number: int):
 
 def _arrow(table: str, rows: Iterable[dict | tuple]) -> pa.Table:
     names = SCHEMAS[table].names
-    records = [row if isinstance(row, dict) else dict(zip(names, row, strict=False)) for row in rows]
+    records = [r if isinstance(r, dict) else dict(zip(names, r, strict=False)) for r in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(SCHEMAS[table]))
 
 

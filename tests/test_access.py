@@ -21,9 +21,9 @@ def test_shares_of_a_population_or_of_the_people_surveyed(spark):
 
 def test_priority_breaks_ties_by_id_and_puts_unknown_people_last(spark):
     sources = [("A", "well", None), ("b", "well", 5), ("C", "well", 5), ("C", "well", 5), ("D",)]
-    assert rows_of(
-        register.source_priority(make(spark, "water_source", *sources)), "source_id", "priority_rank"
-    ) == [("D", 1), ("C", 1), ("C", 2), ("b", 3), ("A", 4)]
+    ranked = register.source_priority(make(spark, "water_source", *sources))
+    expected = [("D", 1), ("C", 1), ("C", 2), ("b", 3), ("A", 4)]
+    assert rows_of(ranked, "source_id", "priority_rank") == expected
 
 
 def test_a_source_is_placed_by_its_lowest_first_visit_only(spark):
@@ -43,7 +43,12 @@ def test_a_source_is_placed_by_its_lowest_first_visit_only(spark):
 
 def test_an_absent_type_is_zero_and_no_people_is_null(spark):
     people = spark.createDataFrame(
-        [("N", "Ford", "RIVER", 1), ("N", "Ford", "pond", 7), ("N", None, "well", None), (None, "Ford", "well", 5)],
+        [
+            ("N", "Ford", "RIVER", 1),
+            ("N", "Ford", "pond", 7),
+            ("N", None, "well", None),
+            (None, "Ford", "well", 5),
+        ],
         "province_name string, town_name string, type_of_water_source string, "
         "number_of_people_served int",
     )

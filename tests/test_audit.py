@@ -42,9 +42,8 @@ def test_evidence_for_and_against_the_finding(tables):
         audit.suspect_statements(audit.incorrect_records(*tables), suspects),
         [("Cy", "L3", "CASH changed hands")],
     )
-    assert_rows(
-        audit.cash_statement_check(findings, visits, employees, tally), [("Ada", 1, 1), ("Di", 0, 2)]
-    )
+    others = audit.cash_statement_check(findings, visits, employees, tally)
+    assert_rows(others, [("Ada", 1, 1), ("Di", 0, 2)])
     assert_rows(audit.suspect_recheck_list(*tables, suspects), [(9, "elsewhere", "S9", "Cy", None)])
 
 

@@ -24,10 +24,11 @@ def test_column_profile(spark, data_dir):
     assert set(profile) == {(table, c) for table in FIELD_TABLES for c in SCHEMAS[table].names}
     for (table, column), figures in profile.items():
         is_measurement = SCHEMAS[table][column].dataType.simpleString() in ("int", "double")
+        number = "v" if is_measurement else "NULL"
         ((n_rows, n_null, distinct, *statistics),) = sql_rows(
             data_dir,
             f"""SELECT count(*), count(*) - count(v), count(DISTINCT v), min(x), max(x), avg(x)
-                FROM (SELECT "{column}" AS v, {"v" if is_measurement else "NULL"} AS x FROM {table})""",
+                FROM (SELECT "{column}" AS v, {number} AS x FROM {table})""",
         )
         assert figures == (n_rows, n_null, roughly(distinct), *map(pytest.approx, statistics))
 

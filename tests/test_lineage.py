@@ -28,9 +28,10 @@ def test_lineage_and_cascade_equal_a_replay(spark, n_ids, deletions):
     """Few ids make long chains that merge and return; many make short ones that end."""
     rng = random.Random(n_ids)
     ids = [f"S{n}" for n in range(n_ids)]
+    times = [START + timedelta(days) for days in range(40)]
     kinds = ["rename"] * 9 + ["RENAME", "split"] + ["Delete"] * deletions
     changes = [
-        (n, START + timedelta(rng.randrange(40)), rng.choice(kinds), rng.choice(ids), rng.choice([*ids, None]))
+        (n, rng.choice(times), rng.choice(kinds), rng.choice(ids), rng.choice([*ids, None]))
         for n in range(250)
     ]
     changes += changes[:40]
@@ -49,7 +50,8 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     writes = []
     materialize = lineage.materialize
     monkeypatch.setattr(lineage, "materialize", lambda rows: writes.append(1) or materialize(rows))
-    chain = make(spark, "source_changes", *((n, START, "rename", f"S{n}", f"S{n + 1}") for n in range(1000)))
+    renames = [(n, START, "rename", f"S{n}", f"S{n + 1}") for n in range(1000)]
+    chain = make(spark, "source_changes", *renames)
     assert_rows(
         lineage.id_outcomes(chain), [(f"S{n}", "S1000", 1000 - n, START) for n in range(1000)]
     )

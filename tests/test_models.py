@@ -30,8 +30,8 @@ def data_dir(request):
 
 
 def held_out_auc(rows):
-    labels, risks = zip(*((row[1], row[3]) for row in rows if row[2] and row[1] is not None), strict=True)
-    labels, risks = np.array(labels), np.array(risks)
+    judged = [row for row in rows if row[2] and row[1] is not None]
+    labels, risks = np.array([row[1] for row in judged]), np.array([row[3] for row in judged])
     return (np.sign(risks[labels, None] - risks[None, ~labels]).mean() + 1) / 2
 
 
@@ -91,7 +91,8 @@ def test_segments_are_tight_and_settled(spark, data_dir, tmp_path):
 
 @pytest.mark.parametrize("sizes", [[7], [0, 7, 9], [0, 5000, 5001, 5002, 5003]])
 def test_each_of_few_distinct_points_gets_a_segment(spark, sizes):
-    sources = make(spark, "water_source", *((str(n), None, size) for n, size in enumerate(sizes * 3)))
+    rows = [(str(n), None, size) for n, size in enumerate(sizes * 3)]
+    sources = make(spark, "water_source", *rows)
     found = segments.source_segments(sources, make(spark, "visits"), make(spark, "well_pollution"))
     pairs = set(rows_of(found, "people", "segment"))
     assert sorted(segment for _, segment in pairs) == list(range(len(sizes)))
@@ -113,10 +114,11 @@ def test_the_forecast_never_sees_the_queues_that_it_predicts(spark, odd_dir):
     altered = F.when(F.expr(f"{HELD_OUT} AND time_in_queue BETWEEN 1 AND 1440"), 777)
     tampered = inputs.visits.withColumn("time_in_queue", F.coalesce(altered, "time_in_queue"))
     honest, blind = (
-        dict(rows_of(predictions.queue_time_forecast(visits, inputs.water_source), "record_id", "predicted_queue"))
+        predictions.queue_time_forecast(visits, inputs.water_source).orderBy("record_id")
         for visits in (inputs.visits, tampered)
     )
-    assert blind == pytest.approx(honest)
+    expected = pytest.approx(values_of(honest, "predicted_queue"))
+    assert values_of(blind, "predicted_queue") == expected
 
 
 @pytest.mark.parametrize(("history", "forecast"), [([], None), ([40, 40], pytest.approx(40))])
@@ -178,7 +180,8 @@ def test_planted_themes_are_found_where_they_were_planted(spark):
     statements[20] = f"{statements[20]}\n" * 200 + quote(bribe).upper()
     findings = [(str(n), None, None, text) for n, text in enumerate(statements)]
     audit = make(spark, "auditor_report", *findings, findings[0], ("0", None, None, ""), (None,))
-    locations = make(spark, "locations", *((str(n), None, "South" if n < 50 else "North") for n in range(200)))
+    places = [(str(n), None, "South" if n < 50 else "North") for n in range(200)]
+    locations = make(spark, "locations", *places)
 
     found = rows_of(themes.statement_themes(audit, locations))
     assert {row[0] for row in found} == {

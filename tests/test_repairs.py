@@ -85,7 +85,11 @@ def test_clusters_equal_connected_components(spark, max_gap, min_sources):
         for street in ("mill road", "öd lane")
     }
     streets["exact gap"] = [2**15 - 1, 2**15 - 1 + max_gap, 2**20 - max_gap, 2**20] * 2
-    taps = [("tap_in_home_broken", 0, 2, f"{n} {s.title()}") for s, ns in streets.items() for n in ns]
+    taps = [
+        ("tap_in_home_broken", 0, 2, f"{number} {street.title()}")
+        for street, numbers in streets.items()
+        for number in numbers
+    ]
     assert_rows(
         repairs.broken_tap_clusters(*sites(spark, *taps), max_gap, min_sources),
         [

@@ -6,10 +6,12 @@ asks for it, and a partition counts as large from a few kilobytes.
 
 import json
 from collections import defaultdict
+from unittest.mock import patch
 
 import pytest
 
 from standpipe.cli import find_jobs
+from standpipe.streaming import batches
 from tests.made_up import made_up_tables
 from tests.support import MANY_PARTITIONS, run_all, start_spark, write_tables
 
@@ -61,9 +63,7 @@ def with_hot_copies(table, rows):
         return rows
     complete = next(row for row in rows if None not in row.values()) | HOT_VALUES[table]
     originals = {
-        "visits": [
-            {"record_id": -n, "visit_count": n, "time_in_queue": 501} for n in (1, 2)
-        ],
+        "visits": [{"record_id": -n, "visit_count": n, "time_in_queue": 501} for n in (1, 2)],
         "water_quality": [{"record_id": 1}],
         "water_source": [{"source_id": f"S{SOURCES}"}],
         "project_updates": [{"update_id": -1, "source_status": "Complete"}],
@@ -93,7 +93,8 @@ def task_sizes(request, tmp_path_factory):
         JOBS[name](spark, data_dir).write.format("noop").mode("append").save()
 
     try:
-        runs = run_all(JOBS, run)
+        with patch.object(batches, "are_few", return_value=False):
+            runs = run_all(JOBS, run)
     finally:
         spark.stop()
     return runs, read_task_sizes(next(folder.glob("local-*")))

@@ -38,8 +38,9 @@ def test_addresses_collide_across_case_and_dots(spark):
 
 
 def test_the_tip_fits_any_later_letter_or_only_the_surname(spark):
-    surveyors = [(1, name, "+99086", None, "Field Surveyor") for name in ("Obi Moyo", "Nia Diop", "Ato Diop")]
-    employees = make(spark, "employee", *surveyors, (2, "Obi Moyo", "+99080", None, "Field Surveyor"))
+    phones = {"Obi Moyo": "+9986", "Nia Diop": "+9911", "Ato Diop": "+9986", "Ama Moyo": "+9980"}
+    surveyors = [(1, name, phone, None, "Field Surveyor") for name, phone in phones.items()]
+    employees = make(spark, "employee", *surveyors)
     loose = staff.employees_matching_tip(employees)
     strict = staff.employees_matching_tip(employees, surname_only=True)
     assert values_of(loose, "employee_name") == ["Obi Moyo", "Nia Diop"]

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from standpipe.operators import skew
 from standpipe.plans.tables import survey_load
 from standpipe.sources.catalog import publish_table
 from standpipe.sources.inputs import Inputs
@@ -32,8 +33,8 @@ def test_a_faulty_table_is_named_with_all_its_faults(spark, tmp_path):
     inputs = Inputs(spark, tmp_path)
     with pytest.raises(SchemaError, match="table water_source is missing"):
         inputs.read("water_source")
-    faulty = make(spark, "water_source", ("S",)).drop("source_id")
-    faulty.withColumn("number_of_people_served", F.lit("9")).write.parquet(inputs.path("water_source"))
+    faulty = make(spark, "water_source", ("S",)).withColumn("number_of_people_served", F.lit("9"))
+    faulty.drop("source_id").write.parquet(inputs.path("water_source"))
     faults = "water_source: column source_id is missing; .*_people_served is string, not int"
     with pytest.raises(SchemaError, match=faults):
         inputs.read("water_source")
@@ -75,8 +76,10 @@ def test_a_created_table_is_empty_and_an_absent_one_is_an_error(spark, outputs):
     assert (table.read().dtypes, table.read().count()) == ([("id", "bigint")], 0)
 
 
-def test_upserts_write_only_changed_keys_and_get_compacted(spark, outputs, monkeypatch):
-    monkeypatch.setattr(sinks, "_MAX_PIECES", 2)
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_upserts_write_only_changes_and_get_compacted(spark, outputs, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(sinks, "MAX_PIECES", 2)
     schema = "key string, part int, n bigint"
     table = sinks.UpsertTable(outputs, "totals", schema, ["key", "part"], ["part"])
 

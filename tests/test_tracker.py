@@ -2,8 +2,6 @@
 
 from datetime import date, datetime
 
-import pytest
-
 from standpipe.operators import tracker
 from standpipe.plans import tracker as jobs
 from standpipe.sources.inputs import Inputs
@@ -87,7 +85,8 @@ def test_the_backlog_is_valid_and_a_second_run_adds_nothing(spark, odd_dir, tmp_
 def test_merging_keeps_stored_ids_and_quarantines_long_rows(spark, tmp_path):
     existing = [{"project_id": 40, "source_id": "S5", "improvement": "Drill well"}]
     tables = rivers((5, "5 Mill Road"), (6, "x" * 51), (7, "x" * 50))
-    data_dir, out = write_tables(tmp_path / "in", {**tables, "project_progress": existing}), tmp_path / "out"
+    tables["project_progress"] = existing
+    data_dir, out = write_tables(tmp_path / "in", tables), tmp_path / "out"
     with stopping_before_commit("project_progress", "append"):
         jobs.project_backlog_merge(spark, data_dir, out)
     merged = jobs.project_backlog_merge(spark, data_dir, out)
@@ -97,7 +96,8 @@ def test_merging_keeps_stored_ids_and_quarantines_long_rows(spark, tmp_path):
     merged = jobs.project_backlog_merge(spark, data_dir, out)
     assert_rows(merged.select("project_id", "source_id"), [(40, "S5"), (41, "S7"), (42, "S1")])
     rejected = Outputs(spark, out).table("rejected_projects").read()
-    assert rows_of(rejected, "address", "column_name", "rule") == [("x" * 51, "address", "too_long")]
+    faults = rows_of(rejected, "address", "column_name", "rule")
+    assert faults == [("x" * 51, "address", "too_long")]
 
 
 def test_reports_merge_column_by_column_and_bad_ones_are_quarantined(spark, tmp_path):

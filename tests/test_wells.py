@@ -33,7 +33,8 @@ def test_the_limit_is_a_parameter(readings):
 
 
 def test_a_bare_clean_is_no_odd_description(spark):
-    tests = make(spark, "well_pollution", ("bare", "Clean"), ("word", "clean x"), ("space", "Clean "))
+    descriptions = {"bare": "Clean", "word": "clean x", "space": "Clean "}
+    tests = make(spark, "well_pollution", *descriptions.items())
     assert ids(wells.suspect_pollution_records(tests)) == ["word", "space"]
 
 

@@ -99,11 +99,9 @@ def test_ties_share_their_sums_across_slices(spark, rows):
 
 def test_numbering(slices, rows):
     expected = [
-        (*row, number, len(members))
-        for members in in_groups(rows)
-        for number, row in enumerate(members, start=1)
+        (row[1], number) for members in in_groups(rows) for number, row in enumerate(members, 1)
     ]
-    assert_rows(slices.numbered(["g"], "number", "size").select("g", "step", "v", "number", "size"), expected)
+    assert_rows(slices.numbered(["g"], "number").select("step", "number"), expected)
 
 
 def test_identical_rows_are_divided_between_slices(spark):
