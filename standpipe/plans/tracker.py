@@ -14,15 +14,13 @@ from standpipe.operators.skew import without_partner
 from standpipe.plans.common_sql import STANDARD_STATUS, VISIT_DETAILS
 from standpipe.plans.parallel import in_parallel
 from standpipe.sources.inputs import Inputs
-from standpipe.sources.outputs import Outputs, StoredTable
+from standpipe.sources.outputs import Layout, Outputs, StoredTable
 from standpipe.sources.schemas import SCHEMAS
 
 
 def open_tracker(outputs: Outputs) -> StoredTable:
     """The tracker table, created with its ten declared columns if it is new."""
-    table = outputs.table("project_progress")
-    table.create(SCHEMAS["project_progress"])
-    return table
+    return outputs.table("project_progress").create(Layout(SCHEMAS["project_progress"]))
 
 
 def _present_projects(table: StoredTable, inputs: Inputs) -> DataFrame:

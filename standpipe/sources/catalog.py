@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from standpipe.sources.files import SharedPath
 from standpipe.sources.outputs import Outputs, StoredTable
 
+_OWN_ENTRY = "Published by standpipe"
+
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Name a query as a view of this session and return what the view reads."""
@@ -24,14 +26,15 @@ def create_database(outputs: Outputs, database: str) -> None:
 def publish_table(table: StoredTable, name: str) -> DataFrame:
     """Enter a table that was written in one piece in the catalog, and return what it reads.
 
-    The entry is external, so replacing it touches no files. A managed table of the same name is
-    refused, because dropping it would delete its data.
+    The entry is external, so replacing it touches no files. Anyone else's table of the same name
+    is refused, because dropping it could delete its data.
     """
     spark = table.spark
     (folder,) = table.data_folders()
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} already exists and is not an external table")
+        entry = spark.catalog.getTable(name)
+        if (entry.tableType, entry.description) != ("EXTERNAL", _OWN_ENTRY):
+            raise ValueError(f"{name} already exists and was not published by standpipe")
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
     location = SharedPath(spark, folder).uri()
-    return spark.catalog.createTable(name, location, "parquet", table.read().schema)
+    return spark.catalog.createTable(name, location, "parquet", table.read().schema, _OWN_ENTRY)

@@ -1,6 +1,5 @@
 """The input folder: one Parquet file or folder of files per table, named `<table>.parquet`."""
 
-import re
 from functools import cached_property
 from typing import NamedTuple
 
@@ -16,13 +15,19 @@ BATCH_BYTES = 256 * 2**30
 
 def scan_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a table, checking its declared columns. Further columns pass through."""
-    if not SharedPath(spark, path).exists():
-        raise SchemaError(f"table {table} is missing: nothing at {path}")
+    _locate(spark, path, table)
     rows = spark.read.parquet(path)
     check_schema(table, rows.schema)
     return rows
 
 
+def _locate(spark: SparkSession, path: str, table: str) -> SharedPath:
+    location = SharedPath(spark, path)
+    if not location.exists():
+        raise SchemaError(f"table {table} is missing: nothing at {path}")
+    return location
+
+
 class SiteTables(NamedTuple):
     """The four tables that describe sources on site, in the order that operators take them."""
 
@@ -71,14 +76,14 @@ class Inputs:
         """The sources with their visits, locations and well tests."""
         return SiteTables(self.water_source, self.visits, self.locations, self.well_pollution)
 
-    def stream(self, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    def stream(self, table: str) -> DataFrame:
         """The table's files as they arrive, under its declared schema."""
         path = self.path(table)
-        if SharedPath(self.spark, path).is_file():
+        if _locate(self.spark, path, table).is_file():
             # The file source takes a folder or a pattern, but not the path of one file.
-            path = re.sub(r"parquet$", "{parquet}", path)
+            path = path.removesuffix("parquet") + "{parquet}"
         reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
 
     def fingerprint(self, *tables: str) -> str:
         """A label that changes whenever a file of the tables is added, removed or rewritten."""

@@ -6,8 +6,8 @@ numbered folder and counts only once a marker file for it exists:
     <table>/_data/_commit=7/part-*.parquet
     <table>/_commits/00000007.append.<batch>.json
 
-A table consists of its last `replace` and every `append` since. The marker holds the schema and
-names the batch that was written, which lets a restarted job skip what it has already done.
+A table consists of its last `replace` and every `append` since. The marker holds the table's layout
+and names the batch that was written, which lets a restarted job skip what it has already done.
 Nothing is ever deleted, and a table must have one writer at a time.
 """
 
@@ -22,13 +22,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from standpipe.sources.files import SharedPath
+from standpipe.sources.schemas import SchemaError
 from standpipe.sources.scratch import unused_folder
 
-COMMIT = "_commit"
+_COMMIT = "_commit"
 
 _log = logging.getLogger(__name__)
 
 
+class Layout(NamedTuple):
+    """A table's columns and partitions. With an `upsert_key`, later rows replace earlier ones."""
+
+    schema: StructType
+    partition_by: Sequence[str] = ()
+    upsert_key: Sequence[str] = ()
+
+
 class _Commit(NamedTuple):
     number: int
     action: str
@@ -43,19 +52,19 @@ class _Commit(NamedTuple):
         return f"{self.number:08d}.{self.action}.{quote(self.batch, safe='')}.json"
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(columns).limit(0)
+def newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of some of a table's `versions`, the one last written for each key."""
+    columns = versions.drop(_COMMIT).columns
+    values = [F.max_by(name, _COMMIT).alias(name) for name in columns if name not in key]
+    return versions.groupBy(*key).agg(*values).select(columns)
 
 
 class StoredTable:
     """One table of the output folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.partition_by = list(partition_by)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -66,26 +75,34 @@ class StoredTable:
         return [commit.batch for commit in self._commits() if commit.batch]
 
     def data_folders(self) -> list[str]:
-        """The plain Parquet folders that hold the present rows. Any others may be purged."""
-        return [self._data_folder(commit.number) for commit in self._live_commits()]
+        """The plain Parquet folders that make up the table, oldest first. Others may be purged."""
+        return [self._data_folder(commit) for commit in self._live_commits()]
 
-    def read(self) -> DataFrame:
-        """The present rows. Later writes don't change what the result holds."""
-        return self.read_with_commits().drop(COMMIT)
-
-    def read_with_commits(self) -> DataFrame:
-        """The rows of the `data_folders`, each with the number of the commit that wrote it."""
-        schema = self._schema().add(COMMIT, "long")
-        folders = self.data_folders()
+    def versions(self) -> DataFrame:
+        """All rows of the `data_folders`, each with the number of the commit that wrote it."""
+        schema, folders = self._layout().schema.add(_COMMIT, "long"), self.data_folders()
         if not folders:
-            return no_rows(self.spark, schema)
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/_data")
         return reader.parquet(*folders).select([f"`{name}`" for name in schema.names])
 
-    def create(self, schema: StructType) -> None:
+    def read(self) -> DataFrame:
+        """The present rows. Later writes don't change what the result holds."""
+        versions, key, pieces = self.versions(), self._layout().upsert_key, self._live_commits()
+        if not key or len(pieces) < 2:
+            return versions.drop(_COMMIT)
+        # The oldest piece holds most of the table, and isn't shuffled while the changes are small.
+        oldest = versions.where(F.col(_COMMIT) == pieces[0].number).alias("oldest")
+        changes = versions.where(F.col(_COMMIT) != pieces[0].number).alias("changes")
+        same_key = [F.col(f"oldest.{name}").eqNullSafe(F.col(f"changes.{name}")) for name in key]
+        return oldest.join(changes, same_key, "left_anti").drop(_COMMIT).union(newest(changes, key))
+
+    def create(self, layout: Layout) -> "StoredTable":
         """Declare the table, with no rows, unless it exists."""
         if not self.exists():
-            self._mark(_Commit(self._next_number(), "create", ""), schema)
+            self._mark(self._next_commit("create", ""), layout)
+        return self
 
     def replace(
         self, rows: DataFrame, batch: str = "", check: Callable[[DataFrame], None] | None = None
@@ -94,42 +111,51 @@ class StoredTable:
 
         `check` sees the written rows before anyone else does, and may raise to reject them.
         """
-        if not batch or [commit.batch for commit in self._live_commits()] != [batch]:
-            self._write(rows, "replace", batch, check)
+        if batch and [commit.batch for commit in self._live_commits()] == [batch]:
+            return self.read()
+        layout = self._layout_for(rows)._replace(schema=rows.schema)
+        commit = self._write(rows, layout, "replace", batch)
+        if check:
+            check(self.spark.read.schema(rows.schema).parquet(self._data_folder(commit)))
+        self._mark(commit, layout)
         return self.read()
 
     def append(self, rows: DataFrame, batch: str = "") -> None:
-        """Add the rows, unless `batch` was written before."""
-        if batch not in self.batches():
-            self._write(rows, "append", batch)
+        """Add the rows, unless `batch` was written before. Columns that they lack are null."""
+        if batch in self.batches():
+            return
+        layout = self._layout_for(rows)
+        declared = {(field.name, field.dataType.simpleString()) for field in layout.schema}
+        if strays := sorted(set(rows.dtypes) - declared):
+            raise SchemaError(f"the table at {self.folder} has no columns {strays}")
+        self._mark(self._write(rows, layout, "append", batch), layout)
 
     def compact(self) -> None:
         """Rewrite the table in one piece."""
         self.replace(self.read())
 
-    def _write(
-        self,
-        rows: DataFrame,
-        action: str,
-        batch: str,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        commit = _Commit(self._next_number(), action, batch)
-        folder = self._data_folder(commit.number)
-        if self.partition_by:
+    def _write(self, rows: DataFrame, layout: Layout, action: str, batch: str) -> _Commit:
+        commit = self._next_commit(action, batch)
+        if layout.partition_by:
             # Gathers small partitions into few files, and divides large ones between tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
-        if check:
-            check(self.spark.read.schema(rows.schema).parquet(folder))
-        self._mark(commit, rows.schema)
-        _log.info("stored %s", folder)
+            rows = rows.hint("rebalance", *layout.partition_by)
+        rows.write.partitionBy(*layout.partition_by).parquet(self._data_folder(commit))
+        _log.info("wrote %s", self._data_folder(commit))
+        return commit
+
+    def _mark(self, commit: _Commit, layout: Layout) -> None:
+        content = layout._asdict() | {"schema": layout.schema.toNullable().jsonValue()}
+        self._marker(commit).write_text(json.dumps(content))
 
-    def _schema(self) -> StructType:
+    def _layout(self) -> Layout:
         commits = self._commits()
         if not commits:
             raise FileNotFoundError(f"no table is stored at {self.folder}")
-        return StructType.fromJson(json.loads(self._marker(commits[-1]).read_text()))
+        content = json.loads(self._marker(commits[-1]).read_text())
+        return Layout(**content | {"schema": StructType.fromJson(content["schema"])})
+
+    def _layout_for(self, rows: DataFrame) -> Layout:
+        return self._layout() if self.exists() else Layout(rows.schema)
 
     def _commits(self) -> list[_Commit]:
         names = SharedPath(self.spark, f"{self.folder}/_commits").names()
@@ -140,21 +166,19 @@ class StoredTable:
         start = max((commit.number for commit in commits if commit.action == "replace"), default=0)
         return [commit for commit in commits if commit.number >= start]
 
-    def _next_number(self) -> int:
-        """A number above that of every commit and of every folder that a stopped write left."""
+    def _next_commit(self, action: str, batch: str) -> _Commit:
+        """Numbered above every commit, and above every folder that a stopped write has left."""
         folders = SharedPath(self.spark, f"{self.folder}/_data").names()
-        used = [int(name.split("=")[1]) for name in folders if name.startswith(f"{COMMIT}=")]
-        return max([0, *used, *(commit.number for commit in self._commits())]) + 1
+        used = [int(name.split("=")[1]) for name in folders if name.startswith(f"{_COMMIT}=")]
+        used += [commit.number for commit in self._commits()]
+        return _Commit(max(used, default=0) + 1, action, batch)
 
-    def _data_folder(self, number: int) -> str:
-        return f"{self.folder}/_data/{COMMIT}={number}"
+    def _data_folder(self, commit: _Commit) -> str:
+        return f"{self.folder}/_data/{_COMMIT}={commit.number}"
 
     def _marker(self, commit: _Commit) -> SharedPath:
         return SharedPath(self.spark, f"{self.folder}/_commits/{commit.marker()}")
 
-    def _mark(self, commit: _Commit, schema: StructType) -> None:
-        self._marker(commit).write_text(schema.toNullable().json())
-
 
 class Outputs:
     """The tables of one output folder. Without a folder, a new one in the shared folder."""
@@ -163,10 +187,6 @@ class Outputs:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else unused_folder(spark, "output")
 
-    def path(self, name: str) -> str:
-        """Where the table of this name lies."""
-        return f"{self.folder}/{name}"
-
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
+    def table(self, name: str) -> StoredTable:
         """The table of this name, whether or not it exists yet."""
-        return StoredTable(self.spark, self.path(name), partition_by)
+        return StoredTable(self.spark, f"{self.folder}/{name}")

@@ -15,7 +15,7 @@ from pyspark.sql.types import (
 
 
 class SchemaError(ValueError):
-    """An input table is missing, lacks a column or has a column of the wrong type."""
+    """A table is missing, lacks a column or has a column of the wrong type."""
 
 
 def _columns(**types: DataType) -> StructType:

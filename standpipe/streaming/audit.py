@@ -1,6 +1,6 @@
 """Matching visits with their scores as both arrive, and holding them against the audit."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standpipe.functions.water import is_first_visit
@@ -9,7 +9,7 @@ from standpipe.operators.skew import splittable_join
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Outputs
 from standpipe.streaming.batches import BatchKeys, cached, run_stream
-from standpipe.streaming.sinks import InsertOnceTable, UpsertTable
+from standpipe.streaming.sinks import InsertOnceSink, UpsertSink
 
 _MISMATCH = """record_id bigint, location_id string, employee_name string, auditor_score int,
     surveyor_score int"""
@@ -17,38 +17,29 @@ _RECORD = """record_id bigint, has_visit boolean, location_id string, assigned_e
     has_score boolean, surveyor_score int"""
 
 
-class WaitingRecords(UpsertTable):
-    """The visits and scores that have come without the other. A whole record marks one as done."""
-
-    def __init__(self, outputs: Outputs):
-        super().__init__(outputs, "waiting_records", _RECORD, ["record_id"])
-
-    def read(self) -> DataFrame:
-        """The records that still wait, which are all that compaction keeps."""
-        return super().read().where(~_is_whole())
-
-
 def stream_audit_mismatches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Report in `audit_mismatches` the first visits whose score contradicts the audit.
 
     A visit or a score that comes without the other stays in `waiting_records` for as long as it
-    takes. Matched records leave that table, so it doesn't grow as the state of a stream-to-stream
-    join without a watermark would.
+    takes. Matched records leave that table when it is next rewritten, so it doesn't grow as the
+    state of a stream-to-stream join without a watermark would.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     audit, employees = inputs.auditor_report, inputs.employee
     arriving = _record_halves(inputs.stream("visits"), inputs.stream("water_quality"))
-    table = InsertOnceTable(outputs, "audit_mismatches", _MISMATCH, ["record_id", "auditor_score"])
-    waiting = WaitingRecords(outputs)
+    table = outputs.table("audit_mismatches")
+    reported = InsertOnceSink(table, _MISMATCH, ["record_id", "auditor_score"])
+    waiting = UpsertSink(outputs.table("waiting_records"), _RECORD, ["record_id"])
 
     def store(halves: DataFrame, batch: str) -> None:
         earlier = waiting.look_up(halves).withColumn("has_waited", F.lit(True))
+        is_whole = F.isnotnull("has_visit") & F.isnotnull("has_score")
         with cached(_put_together(stacked(halves, earlier))) as records:
             # Mismatches go first: until they are stored, their halves must stay waiting.
-            table.insert(_mismatches(records.where(_is_whole()), audit, employees), batch)
-            waiting.upsert(records.where(~_is_whole() | F.col("has_waited")), batch)
+            reported.insert(_mismatches(records.where(is_whole), audit, employees), batch)
+            waiting.upsert(records.where(~is_whole | F.col("has_waited")), batch, is_spent=is_whole)
 
     return run_stream(arriving, table, store, every)
 
@@ -64,10 +55,6 @@ WHERE visits.visit_count = 1 AND auditor_score <> surveyor_score
 """
 
 
-def _is_whole() -> Column:
-    return F.isnotnull("has_visit") & F.isnotnull("has_score")
-
-
 def _record_halves(visits: DataFrame, scores: DataFrame) -> DataFrame:
     """Visits and scores under one schema. A revisit loses its location, and so meets no audit."""
     return stacked(

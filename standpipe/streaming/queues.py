@@ -11,9 +11,9 @@ from standpipe.functions.ratios import rounded_mean
 from standpipe.functions.water import LONG_QUEUE, is_first_visit, queue_minutes
 from standpipe.operators.queues import queue_slots
 from standpipe.sources.inputs import Inputs
-from standpipe.sources.outputs import Outputs
+from standpipe.sources.outputs import Layout, Outputs
 from standpipe.streaming.batches import BatchKeys, run_stream
-from standpipe.streaming.sinks import UpsertTable
+from standpipe.streaming.sinks import UpsertSink
 
 # Both tables keep the count and the sum behind their mean, so that a late visit can be added.
 _DAILY_TOWN_QUEUES = """visit_date date, province_name string, town_name string, n_visits bigint,
@@ -43,8 +43,7 @@ def stream_queue_pivot(
         )
         .drop("weekday", "hour")
     )
-    table = Outputs(spark, output_dir).table("live_queue_pivot")
-    table.create(figures.schema)
+    table = Outputs(spark, output_dir).table("live_queue_pivot").create(Layout(figures.schema))
 
     def store(week: DataFrame, _batch: str) -> None:
         # A repeated micro-batch is written again, because Spark saves its state only when it runs.
@@ -86,10 +85,10 @@ def stream_daily_town_queues(
     long_queue: int = LONG_QUEUE,
 ) -> DataFrame:
     """Track visits, however late, and long queues per town and day in `daily_town_queues`."""
-    inputs = Inputs(spark, data_dir)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     towns = inputs.locations.select("location_id", "province_name", "town_name")
     key = ["visit_date", "province_name", "town_name"]
-    table = UpsertTable(Outputs(spark, output_dir), "daily_town_queues", _DAILY_TOWN_QUEUES, key)
+    sink = UpsertSink(outputs.table("daily_town_queues"), _DAILY_TOWN_QUEUES, key)
     counts = [F.sum(name).alias(name) for name in ("n_first_visits", "n_long_queues")]
 
     def store(visits: DataFrame, batch: str) -> None:
@@ -103,7 +102,7 @@ def stream_daily_town_queues(
                 F.count_if(F.col("time_in_queue") >= long_queue).alias("n_long_queues"),
             )
         )
-        table.merge(days, partial(_add_up, key=key, more=counts), batch)
+        sink.merge(days, partial(_add_up, key=key, more=counts), batch)
 
     dated = (
         inputs.stream("visits")
@@ -111,7 +110,7 @@ def stream_daily_town_queues(
         .withColumn("visit_date", F.to_date("time_of_record"))
         .select("visit_date", "location_id", "visit_count", "time_in_queue")
     )
-    return run_stream(dated, table, store, every).drop("n_queued", "queued_minutes")
+    return run_stream(dated, sink.table, store, every).drop("n_queued", "queued_minutes")
 
 
 STREAM_DAILY_TOWN_QUEUES_SQL = """
@@ -129,15 +128,15 @@ def merge_queue_totals(visits: DataFrame, outputs: Outputs, batch: str) -> DataF
     Only the stored totals of the batch's own months are read. Returns the table.
     """
     key = ["location_id", "month"]
-    table = UpsertTable(outputs, "monthly_queue_totals", _MONTHLY_QUEUE_TOTALS, key, ["month"])
+    sink = UpsertSink(outputs.table("monthly_queue_totals"), _MONTHLY_QUEUE_TOTALS, key, ["month"])
     months = visits.groupBy("location_id", month_start("time_of_record").alias("month")).agg(
         *_queue_totals(),
         F.avg(queue_minutes()).alias("avg_queue_time"),
         F.max(queue_minutes()).alias("max_queue_time"),
     )
     longest = F.max("max_queue_time").alias("max_queue_time")
-    table.merge(months, partial(_add_up, key=key, more=[longest]), batch)
-    return table.read().drop("queued_minutes")
+    sink.merge(months, partial(_add_up, key=key, more=[longest]), batch)
+    return sink.table.read().drop("queued_minutes")
 
 
 def queue_totals_refresh(

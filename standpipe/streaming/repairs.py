@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from standpipe.functions.water import LONG_QUEUE, is_first_visit
 from standpipe.operators.repairs import repair_calls
@@ -10,9 +9,9 @@ from standpipe.operators.skew import with_partner
 from standpipe.operators.tracker import rejected_updates, report_order, standard_status
 from standpipe.plans.common_sql import STANDARD_STATUS, VISIT_DETAILS
 from standpipe.sources.inputs import Inputs
-from standpipe.sources.outputs import Outputs
+from standpipe.sources.outputs import Layout, Outputs
 from standpipe.streaming.batches import BatchKeys, run_stream
-from standpipe.streaming.sinks import UpsertTable
+from standpipe.streaming.sinks import UpsertSink
 
 _REQUEST = "source_id string, improvement string, first_reported timestamp_ntz"
 _STATUS = """project_id bigint, update_id bigint, updated_at timestamp_ntz, source_status string,
@@ -35,20 +34,20 @@ def stream_repair_requests(
     inputs = Inputs(spark, data_dir)
     sources, tests = inputs.water_source, inputs.well_pollution
     key = ["source_id", "improvement"]
-    table = UpsertTable(Outputs(spark, output_dir), "repair_requests", _REQUEST, key)
+    sink = UpsertSink(Outputs(spark, output_dir).table("repair_requests"), _REQUEST, key)
 
     def store(visits: DataFrame, batch: str) -> None:
         visited = BatchKeys(visits, ["source_id"])
         calls = repair_calls(visits, visited.narrow(sources), visited.narrow(tests), long_queue)
         requests = _earliest_requests(calls.withColumnRenamed("time_of_record", "first_reported"))
-        table.merge(requests, _earliest_requests, batch)
+        sink.merge(requests, _earliest_requests, batch)
 
     first_visits = (
         inputs.stream("visits")
         .where(is_first_visit())
         .select("source_id", "visit_count", "time_of_record", "time_in_queue")
     )
-    return run_stream(first_visits, table, store, every)
+    return run_stream(first_visits, sink.table, store, every)
 
 
 STREAM_REPAIR_REQUESTS_SQL = f"""
@@ -73,9 +72,9 @@ def stream_project_status(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     tracker, arriving = inputs.project_progress, inputs.stream("project_updates")
-    table = UpsertTable(outputs, "project_status", _STATUS, ["project_id"])
+    sink = UpsertSink(outputs.table("project_status"), _STATUS, ["project_id"])
     quarantine = outputs.table("rejected_status_reports")
-    quarantine.create(StructType([*arriving.schema]).add("reason", "string"))
+    quarantine.create(Layout(arriving.withColumn("reason", F.lit("")).schema))
 
     def store(updates: DataFrame, batch: str) -> None:
         projects = BatchKeys(updates, ["project_id"]).narrow(tracker)
@@ -83,9 +82,9 @@ def stream_project_status(
         stated = updates.withColumn("source_status", standard_status())
         latest = _latest_reports(stated.where(F.isnotnull("source_status")))
         tracked = with_partner(latest, projects, "project_id")
-        table.merge(tracked, _latest_reports, batch)
+        sink.merge(tracked, _latest_reports, batch)
 
-    return run_stream(arriving, table, store, every)
+    return run_stream(arriving, sink.table, store, every)
 
 
 STREAM_PROJECT_STATUS_SQL = f"""

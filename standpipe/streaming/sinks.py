@@ -1,96 +1,69 @@
-"""Stored tables with one row per key, which take each batch exactly once.
+"""Ways of writing batches into a stored table that has one row per key.
 
-A batch writes only the rows that it adds or changes.
+Each batch counts exactly once, and writes only the rows that it adds or changes. Rows with the same
+key must have the same values in the `partition_by` columns.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from standpipe.operators.skew import join_groups
 from standpipe.sources.files import SharedPath
-from standpipe.sources.outputs import COMMIT, Outputs, StoredTable
+from standpipe.sources.outputs import Layout, StoredTable, newest
 from standpipe.streaming.batches import BatchKeys, cached
 
-# An upsert table is rewritten in one piece once it has more pieces than this and its changes
+# A table of upserts is rewritten in one piece once it has more pieces than this and its changes
 # have reached this share of its size. The share bounds how often any row is rewritten.
 MAX_PIECES = 16
 MAX_CHANGED_SHARE = 0.25
 
 
-class _KeyedTable(StoredTable):
-    """Rows with the same key must have the same value in the `partition_by` columns."""
+class InsertOnceSink:
+    """Keeps the first row that arrives for each key."""
 
     def __init__(
-        self,
-        outputs: Outputs,
-        name: str,
-        schema: str,
-        key: Sequence[str],
-        partition_by: Sequence[str] = (),
+        self, table: StoredTable, schema: str, key: Sequence[str], partition_by: Sequence[str] = ()
     ):
-        super().__init__(outputs.spark, outputs.path(name), partition_by)
-        self.key = list(key)
-        self.schema = StructType.fromDDL(schema)
-        self.create(self.schema)
-
-    def _versions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with the same keys, looked for only in the partitions of `rows`."""
-        stored = self.read_with_commits()
-        if not self.data_folders():
-            return stored
-        for name in self.partition_by:
-            touched = rows.agg(F.collect_set(name)).scalar()
-            stored = stored.where(F.array_contains(touched, F.col(name)) | F.isnull(name))
-        return BatchKeys(rows, self.key).rows_in(stored)
-
-    def _without_keys(self, rows: DataFrame, other: DataFrame) -> DataFrame:
-        return join_groups(rows, other.select(self.key), self.key, "left_anti")
-
-
-class InsertOnceTable(_KeyedTable):
-    """A table in which the first row to arrive for a key stays."""
+        self._key = key
+        self._layout = Layout(StructType.fromDDL(schema), partition_by)
+        self.table = table.create(self._layout)
 
     def insert(self, rows: DataFrame, batch: str) -> None:
         """Add the rows whose key is new. The batch must have one row per key."""
-        rows = rows.select(self.schema.names)
-        if not self.data_folders():
-            self.append(rows, batch)
+        rows = rows.select(self._layout.schema.names)
+        if not self.table.data_folders():
+            self.table.append(rows, batch)
             return
         with cached(rows):
-            self.append(self._without_keys(rows, self._versions_of(rows)), batch)
+            seen = _stored_versions(self.table, rows, self._key, self._layout.partition_by)
+            unseen = join_groups(rows, seen.select(*self._key), self._key, "left_anti")
+            self.table.append(unseen, batch)
 
 
-class UpsertTable(_KeyedTable):
-    """A table in which the row last written for a key replaces the earlier ones."""
+class UpsertSink:
+    """Keeps the row last written for each key."""
 
-    def read(self) -> DataFrame:
-        """The present row of every key.
-
-        The oldest piece holds most of the table, and isn't shuffled while the changes are small.
-        """
-        versions, pieces = self.read_with_commits(), self._live_commits()
-        if len(pieces) <= 1:
-            return versions.drop(COMMIT)
-        is_change = F.col(COMMIT) > pieces[0].number
-        changed = versions.where(is_change)
-        unchanged = self._without_keys(versions.where(~is_change), changed)
-        return unchanged.drop(COMMIT).unionByName(self._newest(changed))
+    def __init__(
+        self, table: StoredTable, schema: str, key: Sequence[str], partition_by: Sequence[str] = ()
+    ):
+        self._key = key
+        self._layout = Layout(StructType.fromDDL(schema), partition_by, upsert_key=key)
+        self.table = table.create(self._layout)
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """The present row of each key that occurs in `rows`."""
-        return self._newest(self._versions_of(rows))
+        versions = _stored_versions(self.table, rows, self._key, self._layout.partition_by)
+        return newest(versions, self._key)
 
-    def upsert(self, rows: DataFrame, batch: str) -> None:
-        """Add or replace rows. The batch must have one row per key."""
-        self.append(rows.select(self.schema.names), batch)
-        pieces = self.data_folders()
-        if len(pieces) > MAX_PIECES:
-            oldest, *changes = (SharedPath(self.spark, piece).size() for piece in pieces)
-            if sum(changes) >= oldest * MAX_CHANGED_SHARE:
-                self.compact()
+    def upsert(self, rows: DataFrame, batch: str, is_spent: Column | None = None) -> None:
+        """Add or replace rows, one per key. Spent rows are dropped when the table is rewritten."""
+        self.table.append(rows.select(self._layout.schema.names), batch)
+        if self._has_many_changes():
+            present = self.table.read()
+            self.table.replace(present if is_spent is None else present.where(~is_spent))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str) -> None:
         """Fold a batch that has one row per key into the table.
@@ -98,12 +71,28 @@ class UpsertTable(_KeyedTable):
         `combine` gets these rows together with the stored rows of their keys, and must reduce
         them to one row per key again.
         """
-        if not self.data_folders():
+        if not self.table.data_folders():
             self.upsert(rows, batch)
             return
         with cached(rows):
             self.upsert(combine(rows.unionByName(self.look_up(rows))), batch)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        values = [name for name in self.schema.names if name not in self.key]
-        return versions.groupBy(self.key).agg(*(F.max_by(n, COMMIT).alias(n) for n in values))
+    def _has_many_changes(self) -> bool:
+        pieces = self.table.data_folders()
+        if len(pieces) <= MAX_PIECES:
+            return False
+        oldest, *changes = (SharedPath(self.table.spark, piece).size() for piece in pieces)
+        return sum(changes) >= oldest * MAX_CHANGED_SHARE
+
+
+def _stored_versions(
+    table: StoredTable, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str]
+) -> DataFrame:
+    """The stored rows with the keys of `rows`, looked for only in the partitions of `rows`."""
+    stored = table.versions()
+    if not table.data_folders():
+        return stored
+    for name in partition_by:
+        touched = rows.agg(F.collect_set(name)).scalar()
+        stored = stored.where(F.array_contains(touched, F.col(name)) | F.isnull(name))
+    return BatchKeys(rows, key).rows_in(stored)

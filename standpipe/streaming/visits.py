@@ -8,10 +8,10 @@ from standpipe.operators.queues import EXTREME_QUEUE, long_queue_visits
 from standpipe.operators.register import distinct_sources
 from standpipe.operators.skew import splittable_join
 from standpipe.sources.inputs import Inputs
-from standpipe.sources.outputs import Outputs
+from standpipe.sources.outputs import Layout, Outputs
 from standpipe.sources.schemas import declared
 from standpipe.streaming.batches import BatchKeys, cached, run_stream
-from standpipe.streaming.sinks import InsertOnceTable, UpsertTable
+from standpipe.streaming.sinks import InsertOnceSink, UpsertSink
 
 _REQUIRED_COLUMNS = (
     "location_id",
@@ -49,16 +49,15 @@ def stream_visit_ingest(
     arriving = Inputs(spark, data_dir).stream("visits")
     checked = arriving.withColumn("reason", visit_fault())
     schema = f"{arriving.schema.toDDL()}, visit_month date"
-    table = InsertOnceTable(outputs, "ingested_visits", schema, ["record_id"], ["visit_month"])
-    quarantine = outputs.table("rejected_visits")
-    quarantine.create(checked.schema)
+    sink = InsertOnceSink(outputs.table("ingested_visits"), schema, ["record_id"], ["visit_month"])
+    quarantine = outputs.table("rejected_visits").create(Layout(checked.schema))
 
     def store(visits: DataFrame, batch: str) -> None:
         quarantine.append(visits.where(F.col("reason").isNotNull()), batch)
         valid = visits.where(F.col("reason").isNull()).drop("reason").distinct()
-        table.insert(valid.withColumn("visit_month", month_start("time_of_record")), batch)
+        sink.insert(valid.withColumn("visit_month", month_start("time_of_record")), batch)
 
-    return run_stream(checked, table, store, every)
+    return run_stream(checked, sink.table, store, every)
 
 
 STREAM_VISIT_INGEST_SQL = """
@@ -77,19 +76,19 @@ def stream_long_queue_alerts(
     minutes: int = EXTREME_QUEUE,
 ) -> DataFrame:
     """Raise one alert in `long_queue_alerts`, with place and source, for each extreme queue."""
-    inputs = Inputs(spark, data_dir)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     register, locations = inputs.water_source, declared(inputs.locations, "locations")
-    table = InsertOnceTable(Outputs(spark, output_dir), "long_queue_alerts", _ALERT, ["record_id"])
+    sink = InsertOnceSink(outputs.table("long_queue_alerts"), _ALERT, ["record_id"])
 
     def store(visits: DataFrame, batch: str) -> None:
         with cached(visits.distinct()) as alerts:
             sources = distinct_sources(BatchKeys(alerts, ["source_id"]).narrow(register))
             places = BatchKeys(alerts, ["location_id"]).narrow(locations)
             sourced = splittable_join(alerts, sources, "source_id", "left")
-            table.insert(sourced.join(places, "location_id", "left"), batch)
+            sink.insert(sourced.join(places, "location_id", "left"), batch)
 
-    extreme = long_queue_visits(inputs.stream("visits"), minutes)
-    return run_stream(extreme.select("source_id", "location_id", *_READING), table, store, every)
+    arriving = inputs.stream("visits").select("source_id", "location_id", *_READING)
+    return run_stream(long_queue_visits(arriving, minutes), sink.table, store, every)
 
 
 STREAM_LONG_QUEUE_ALERTS_SQL = """
@@ -132,13 +131,13 @@ def stream_source_latest_visit(
     The table also holds the reading before the latest, which a late visit may replace.
     """
     outputs = Outputs(spark, output_dir)
-    table = UpsertTable(outputs, "source_latest_visit", _LATEST_VISIT, ["source_id"])
+    sink = UpsertSink(outputs.table("source_latest_visit"), _LATEST_VISIT, ["source_id"])
 
     def store(readings: DataFrame, batch: str) -> None:
-        table.merge(latest_visits(readings), _combine_latest_visits, batch)
+        sink.merge(latest_visits(readings), _combine_latest_visits, batch)
 
     arriving = Inputs(spark, data_dir).stream("visits").select("source_id", *_READING).dropna()
-    return run_stream(arriving, table, store, every).drop("previous")
+    return run_stream(arriving, sink.table, store, every).drop("previous")
 
 
 STREAM_SOURCE_LATEST_VISIT_SQL = """

@@ -6,7 +6,7 @@ from standpipe.functions.water import SAFE_READING
 from standpipe.operators.wells import correct_tests, flag_corrections
 from standpipe.plans.common_sql import CORRECTED_TESTS
 from standpipe.sources.inputs import Inputs
-from standpipe.sources.outputs import Outputs
+from standpipe.sources.outputs import Layout, Outputs
 from standpipe.streaming.batches import run_stream
 
 
@@ -20,8 +20,7 @@ def stream_well_test_corrections(
     """Correct tests as they arrive, so that no unsafe well reaches `well_tests` as clean."""
     arriving = Inputs(spark, data_dir).stream("well_pollution")
     corrected = correct_tests(flag_corrections(arriving, limit), limit)
-    table = Outputs(spark, output_dir).table("well_tests")
-    table.create(corrected.schema)
+    table = Outputs(spark, output_dir).table("well_tests").create(Layout(corrected.schema))
     return run_stream(corrected, table, table.append, every)
 
 

@@ -10,7 +10,7 @@ from standpipe.operators import skew
 from standpipe.plans.tables import survey_load
 from standpipe.sources.catalog import publish_table
 from standpipe.sources.inputs import Inputs
-from standpipe.sources.outputs import Outputs
+from standpipe.sources.outputs import Layout, Outputs
 from standpipe.sources.schemas import SURVEY_KEYS, SchemaError
 from standpipe.sources.scratch import materialize, shared_folder
 from standpipe.streaming import sinks
@@ -68,11 +68,31 @@ def test_a_batch_counts_once_even_after_compaction(spark, outputs):
     assert spark.read.parquet(*table.data_folders()).count() == 4
 
 
+def test_appended_rows_may_lack_columns_but_not_bring_new_ones(spark, outputs):
+    table = outputs.table("numbers")
+    table.replace(spark.range(1).withColumn("note", F.lit("kept")))
+    table.append(spark.range(1, 2))
+    with pytest.raises(SchemaError, match="note"):
+        table.append(spark.range(1).withColumn("note", F.lit(7)))
+    assert_rows(table.read(), [(0, "kept"), (1, None)])
+
+
+def test_a_batch_is_looked_up_only_in_its_own_partitions(spark, outputs):
+    schema = "key string, part int"
+    sink = sinks.InsertOnceSink(outputs.table("keys"), schema, ["key"], ["part"])
+    sink.insert(spark.createDataFrame([("a", 1), ("b", 2)], schema), "first")
+    # Spoilt on purpose for the test: reading the other partition would now fail.
+    for file in Path(sink.table.data_folders()[0], "part=2").glob("*.parquet"):
+        file.write_text("not Parquet")
+    sink.insert(spark.createDataFrame([("a", 1), ("c", 1)], schema), "second")
+    assert_rows(sink.table.read().where("part = 1"), [("a", 1), ("c", 1)])
+
+
 def test_a_created_table_is_empty_and_an_absent_one_is_an_error(spark, outputs):
     table = outputs.table("numbers")
     with pytest.raises(FileNotFoundError):
         table.read()
-    table.create(spark.range(1).schema)
+    table.create(Layout(spark.range(1).schema))
     assert (table.read().dtypes, table.read().count()) == ([("id", "bigint")], 0)
 
 
@@ -81,18 +101,20 @@ def test_upserts_write_only_changes_and_get_compacted(spark, outputs, monkeypatc
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
     monkeypatch.setattr(sinks, "MAX_PIECES", 2)
     schema = "key string, part int, n bigint"
-    table = sinks.UpsertTable(outputs, "totals", schema, ["key", "part"], ["part"])
+    table = outputs.table("totals")
+    sink = sinks.UpsertSink(outputs.table("totals"), schema, ["key", "part"], ["part"])
 
     def add(batch, *rows):
         def add_up(both):
             return both.groupBy("key", "part").agg(F.sum("n").alias("n"))
 
-        table.merge(spark.createDataFrame(rows, schema), add_up, batch)
+        sink.merge(spark.createDataFrame(rows, schema), add_up, batch)
 
     add("first", ("a", 1, 1), ("b", 2, 1), (None, None, 1))
     add("second", ("a", 1, 10))
     add("second", ("a", 1, 10))
     assert rows_of(spark.read.parquet(table.data_folders()[-1]), "key", "n") == [("a", 11)]
+    assert_rows(table.read(), [("a", 1, 11), ("b", 2, 1), (None, None, 1)])
     add("third", ("a", 1, 100), (None, None, 100))
     assert len(table.data_folders()) == 1
     assert_rows(table.read(), [("a", 1, 111), ("b", 2, 1), (None, None, 101)])
@@ -115,10 +137,10 @@ def test_loading_names_the_tables_and_a_second_load_writes_nothing(spark, odd_ta
     assert_rows(spark.table("loaded.visits"), [tuple(v.values()) for v in tables["visits"]])
 
 
-def test_a_managed_table_is_never_replaced(spark, outputs):
+def test_someone_elses_table_is_never_replaced(spark, outputs):
     spark.range(4).write.saveAsTable("someone_elses")
     outputs.table("numbers").replace(spark.range(1))
-    with pytest.raises(ValueError, match="not an external table"):
+    with pytest.raises(ValueError, match="not published by standpipe"):
         publish_table(outputs.table("numbers"), "someone_elses")
     assert spark.table("someone_elses").count() == 4
 
