@@ -133,7 +133,9 @@ def visit_details(
     `results` is the corrected result. A source without tests keeps its rows, with a null there.
     """
     results = fix_pollution_results(tests).select("source_id", "results")
-    tested = splittable_left_join(sources.select(*SOURCE_COLUMNS), results, "source_id")
+    # Without null ids, both halves of the left join need the same rows and share their shuffle.
+    registered = sources.select(*SOURCE_COLUMNS).where(F.isnotnull("source_id"))
+    tested = splittable_left_join(registered, results, "source_id")
     # Locations come last, so that their addresses pass through one shuffle only.
     return splittable_join(declared(visits, "visits"), tested, "source_id").join(
         declared(locations, "locations"), "location_id"

@@ -1,7 +1,7 @@
 """Learned models against exact solutions and held-out rows."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -166,6 +166,52 @@ def test_risk_with_no_labels_to_learn_from_or_only_one_kind(spark, audited, high
     assert first == second and highest_risk - 0.3 < first <= highest_risk
 
 
+def test_the_forecast_recovers_planted_effects(spark):
+    """Each tap has a wait of its own, which doubles on Saturdays and again in the morning."""
+    rng = random.Random(2)
+    visits = []
+    for n in range(3000):
+        tap, time = rng.randrange(20), datetime(2024, 6, 1) + timedelta(hours=rng.randrange(6000))
+        wait = (20 + 5 * tap) * (1 + (time.weekday() == 5)) * (1 + (time.hour < 9))
+        visits.append((n, None, str(tap), time, 1, rng.choice([wait] * 9 + [None, 0, 9999])))
+    sources = make(spark, "water_source", *[(str(tap), "Shared_tap") for tap in range(20)] * 2)
+    forecast = predictions.queue_time_forecast(make(spark, "visits", *visits * 2), sources)
+    actual, predicted = np.array(rows_of(forecast, "time_in_queue", "predicted_queue")).T
+    assert len(actual) > 200 and np.mean(abs(predicted / actual - 1)) < 0.08
+
+
+def test_well_risk_finds_a_planted_town_and_street(spark):
+    """The wells of one town, and of one street in the other town, are contaminated."""
+    rng = random.Random(4)
+    wells = [
+        (str(n), rng.choice(["Ford", None]), rng.choice(["Mill Road", "Öd Lane", "Tannery Row"]))
+        for n in range(900)
+    ]
+    readings = [(n, 5.0 if town or "Tannery" in street else 0.0) for n, town, street in wells[100:]]
+    risks = predictions.untested_well_risk(
+        make(spark, "water_source", *((n, "well") for n, _, _ in wells)),
+        make(spark, "visits", *((int(n), n, n, rng.choice([EARLY, LATE]), 1) for n, _, _ in wells)),
+        make(spark, "locations", *((n, f"{n} {street}", None, town) for n, town, street in wells)),
+        make(spark, "well_pollution", *((n, None, reading, "Clean") for n, reading in readings)),
+    )
+    assert held_out_auc(rows_of(risks)) == 1
+
+
+def test_mismatch_risk_finds_a_planted_score_and_surveyor(spark):
+    """Every score of 10, and every score by one surveyor, is wrong."""
+    rng = random.Random(6)
+    scored = [(n, rng.choice([1, 2, 3, None]), rng.choice([4, 5, 10])) for n in range(900)]
+    findings = [(str(n), None, 0 if who == 3 or score == 10 else score) for n, who, score in scored]
+    visits = [(n, str(n), "S", rng.choice([EARLY, LATE, None]), 1, 0, who) for n, who, _ in scored]
+    risks = predictions.audit_mismatch_risk(
+        make(spark, "auditor_report", *findings[100:]),
+        make(spark, "visits", *visits),
+        make(spark, "water_quality", *((n, score) for n, _, score in scored)),
+        make(spark, "water_source", ("S",)),
+    )
+    assert held_out_auc(rows_of(risks)) == 1
+
+
 def test_planted_themes_are_found_where_they_were_planted(spark):
     # The statements are made up for the test. Bribery comes up only in the south.
     rng = random.Random(5)

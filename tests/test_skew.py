@@ -5,6 +5,7 @@ asks for it, and a partition counts as large from a few kilobytes.
 """
 
 import json
+import re
 from collections import defaultdict
 from unittest.mock import patch
 
@@ -73,8 +74,8 @@ def with_hot_copies(table, rows):
 
 
 @pytest.fixture(scope="module", params=[with_hot_keys, with_hot_copies])
-def task_sizes(request, tmp_path_factory):
-    """Per job and stage, the shuffled rows that each task read."""
+def observed(request, tmp_path_factory):
+    """Every job's run, and what the event log says about them."""
     folder = tmp_path_factory.mktemp("skew")
     tables = made_up_tables(SOURCES)
     tables |= {table: request.param(table, tables[table]) for table in HOT_VALUES}
@@ -97,25 +98,34 @@ def task_sizes(request, tmp_path_factory):
             runs = run_all(JOBS, run)
     finally:
         spark.stop()
-    return runs, read_task_sizes(next(folder.glob("local-*")))
+    return runs, *read_event_log(next(folder.glob("local-*")))
 
 
-def read_task_sizes(event_log):
-    job_of, sizes = {}, defaultdict(lambda: defaultdict(list))
+def read_event_log(event_log):
+    """The shuffled rows that each task read, by job and stage, and all planned operators."""
+    job_of, sizes, operators = {}, defaultdict(lambda: defaultdict(list)), set()
     with event_log.open() as lines:
-        for event in map(json.loads, lines):
+        for line in lines:
+            event = json.loads(line)
+            operators.update(re.findall(r'"nodeName":"(\w+)', line))
             if event["Event"] == "SparkListenerStageSubmitted":
                 job_of[event["Stage Info"]["Stage ID"]] = event["Properties"].get("job")
             elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
                 rows = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
                 sizes[job_of[event["Stage ID"]]][event["Stage ID"]].append(rows)
-    return sizes
+    return sizes, operators
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_no_task_reads_much_more_than_its_share(task_sizes, name):
-    runs, sizes = task_sizes
+def test_no_task_reads_much_more_than_its_share(observed, name):
+    runs, sizes, _ = observed
     runs[name].result()
     assert sizes[name]
     for tasks in sizes[name].values():
         assert max(tasks) <= max(1000, 3 * sum(tasks) / PARTITIONS)
+
+
+def test_no_job_pairs_all_rows_or_hands_rows_to_python(observed):
+    _, _, operators = observed
+    assert "HashAggregate" in operators
+    assert not [name for name in operators if re.search("Cartesian|NestedLoop|Python|Pandas", name)]
