@@ -17,11 +17,13 @@ FEATURES = ("people", "avg_queue", "max_biological")
 _AXES = tuple(f"{name}_z" for name in FEATURES)
 # The side of a grid cell, in standard deviations.
 _CELL = 0.1
+# How hard the first centres are searched for. Cells beyond the limit still count in the passes.
 _MAX_CELLS = 10_000
 _RESTARTS = 10
 _GRID_PASSES = 20
 # The share of points that may still be nearer to another segment's mean.
 _UNSETTLED = 0.01
+_MAX_PASSES = 100
 
 Centres = list[list[float]]
 
@@ -77,13 +79,13 @@ def _standardised(features: DataFrame) -> DataFrame:
 
 def _nearest(centres: Centres) -> Column:
     """The index of the centre nearest to the point."""
-    # The point's own squared length is the same for every centre, and is left out.
-    distances = [
-        sum(at * (at - 2 * F.col(axis)) for axis, at in zip(_AXES, centre, strict=True))
-        for centre in centres
-    ]
-    options = [F.struct(far.alias("far"), F.lit(i).alias("i")) for i, far in enumerate(distances)]
-    return F.array_min(F.array(options))["i"]
+
+    def distance(centre: list[float]) -> Column:
+        offsets = [F.col(axis) - at for axis, at in zip(_AXES, centre, strict=True)]
+        return sum(offset * offset for offset in offsets).alias("distance")
+
+    options = [F.struct(distance(at), F.lit(n).alias("index")) for n, at in enumerate(centres)]
+    return F.array_min(F.array(options))["index"]
 
 
 def _first_centres(points: DataFrame, k: int, seed: int) -> Centres:
@@ -117,7 +119,7 @@ def _cluster_cells(
 def _settle(points: DataFrame, centres: Centres, k: int) -> Centres:
     """Run Lloyd's algorithm until the segments' means draw almost the same borders."""
     earlier = None
-    while True:
+    for _ in range(_MAX_PASSES):
         assigned = points.withColumn("segment", _nearest(centres))
         moved = F.col("segment") != _nearest(earlier) if earlier else F.lit(True)
         segments = sorted(
@@ -135,8 +137,10 @@ def _settle(points: DataFrame, centres: Centres, k: int) -> Centres:
             return earlier
         means = [row.mean for row in segments]
         spare = _spare_centre(assigned) if len(means) < k else []
+        # Segments can be compared with the next pass only if they keep their numbers.
         earlier = centres if len(means) == len(centres) and not spare else None
         centres = means + spare
+    raise RuntimeError(f"the segments have not settled after {_MAX_PASSES} passes")
 
 
 def _spare_centre(assigned: DataFrame) -> Centres:

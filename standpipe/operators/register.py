@@ -45,6 +45,7 @@ def source_type_report(sources: DataFrame, population: int = POPULATION) -> Data
             F.sum("number_of_people_served").alias("people_served"),
             F.avg("number_of_people_served").alias("average_people_served"),
         )
+        # The windows see one row per type.
         .withColumn("total_people_served", F.sum(people).over(Window.partitionBy()))
         .withColumns(
             {

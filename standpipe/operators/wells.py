@@ -79,6 +79,7 @@ def parasite_or_mislabelled_wells(
 
 def well_result_share(tests: DataFrame) -> DataFrame:
     """Each result with its number of tests and their rounded percentage of all tests."""
+    # The window sees one row per result.
     all_tests = F.sum("n_wells").over(Window.partitionBy())
     return count_by(tests, "n_wells", "results").withColumn(
         "pct_wells", rounded_percentage(F.col("n_wells"), all_tests)

@@ -121,7 +121,10 @@ class SortedSlices:
         """Add a column per measure to the sorted rows, or to `rows` that derive from them."""
         rows = self.rows if rows is None else rows
         own_slice = Window.partitionBy(*group_by, SLICE)
-        inside = rows.withColumns({name: m.inside(own_slice) for name, m in measures.items()})
+        # Each slice is one file and gets one task; hashing would pile several onto some tasks.
+        inside = rows.repartitionById(len(self.rows.inputFiles()), SLICE).withColumns(
+            {name: measure.inside(own_slice) for name, measure in measures.items()}
+        )
         # At most two rows per slice: one for the group at each of its ends.
         outside = F.broadcast(self._from_other_slices(rows, group_by, measures))
         whole = {

@@ -23,7 +23,10 @@ def open_tracker(outputs: Outputs) -> StoredTable:
     return outputs.table("project_progress").create(Layout(SCHEMAS["project_progress"]))
 
 
-def _present_projects(table: StoredTable, inputs: Inputs) -> DataFrame:
+def _present_projects(inputs: Inputs, tracker_dir: str | None) -> DataFrame:
+    if tracker_dir is None:
+        return inputs.project_progress
+    table = Outputs(inputs.spark, tracker_dir).table("project_progress")
     return table.read() if table.data_folders() else inputs.project_progress
 
 
@@ -95,7 +98,7 @@ def project_status_merge(
     """Merge the engineers' reports into the tracker; invalid ones go to `rejected_updates`."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table = outputs.table("project_progress")
-    projects, updates = _present_projects(table, inputs), inputs.project_updates
+    projects, updates = _present_projects(inputs, output_dir), inputs.project_updates
     rejected = tracker.rejected_updates(updates, projects)
     in_parallel(
         spark,
@@ -130,11 +133,12 @@ def cascade_source_changes(
     """Make the tracker's projects follow their source's renames, or vanish with its deletion.
 
     `applied_source_changes` lists the changes of each run. A run counts only once the tracker has
-    been stored under its name, so no change is applied twice or lost when a run stops midway.
+    been stored under its name, so no change is applied twice or lost when a run stops midway. A
+    change that arrives after a run applies to the tracker as it then stands.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table, ledger = outputs.table("project_progress"), outputs.table("applied_source_changes")
-    projects, changes = _present_projects(table, inputs), inputs.source_changes
+    projects, changes = _present_projects(inputs, output_dir), inputs.source_changes
     if ledger.exists():
         applied = ledger.read().where(F.col("run").isin(table.batches()))
         changes = without_partner(changes, applied, "change_id")
@@ -192,10 +196,15 @@ FROM water_source LEFT JOIN outcomes USING (source_id)
 """
 
 
-def project_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every breach of the key, source, length and status rules in the input tracker."""
+def project_violations(
+    spark: SparkSession, data_dir: str, tracker_dir: str | None = None
+) -> DataFrame:
+    """List every breach of the tracker's key, source, length and status constraints.
+
+    Checks the input's tracker, or the one stored in the output folder `tracker_dir`.
+    """
     inputs = Inputs(spark, data_dir)
-    return tracker.project_violations(inputs.project_progress, inputs.water_source)
+    return tracker.project_violations(_present_projects(inputs, tracker_dir), inputs.water_source)
 
 
 PROJECT_VIOLATIONS_SQL = """
@@ -248,11 +257,16 @@ FROM numbered GROUP BY project_id, period_no, status
 """
 
 
-def project_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each town how far the repairs have come and whom the finished ones serve."""
+def project_progress_report(
+    spark: SparkSession, data_dir: str, tracker_dir: str | None = None
+) -> DataFrame:
+    """Show for each town how far the repairs have come and whom the finished ones serve.
+
+    Reports on the input's tracker, or on the one stored in the output folder `tracker_dir`.
+    """
     inputs = Inputs(spark, data_dir)
     return tracker.project_progress_report(
-        inputs.project_progress, inputs.project_updates, inputs.water_source
+        _present_projects(inputs, tracker_dir), inputs.project_updates, inputs.water_source
     )
 
 

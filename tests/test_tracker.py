@@ -123,6 +123,20 @@ def test_reports_merge_column_by_column_and_bad_ones_are_quarantined(spark, tmp_
     assert files_under(data_dir) == before
 
 
+def test_the_jobs_carry_on_from_one_anothers_tracker(spark, tmp_path):
+    tables = rivers((5, "5 Mill Road")) | {
+        "project_progress": [],
+        "project_updates": [(1, 1, day(1), "Complete")],
+        "source_changes": [(1, day(2), "rename", "S5", "S9")],
+    }
+    data_dir, out = write_tables(tmp_path / "in", tables), tmp_path / "out"
+    for job in (jobs.project_backlog_merge, jobs.project_status_merge, jobs.cascade_source_changes):
+        projects = job(spark, data_dir, out)
+    assert rows_of(projects, "project_id", "source_id", "source_status") == [(1, "S9", "Complete")]
+    assert values_of(jobs.project_progress_report(spark, data_dir, out), "n_complete") == [1]
+    assert values_of(jobs.project_violations(spark, data_dir, out), "rule") == ["unknown_source"]
+
+
 def test_no_source_change_is_applied_twice_or_lost(spark, tmp_path):
     # Applied twice, these changes would delete the project that has moved from A to B.
     changes = [(1, day(1), "delete", "B"), (2, day(2), "rename", "A", "B")]
