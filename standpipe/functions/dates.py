@@ -1,7 +1,7 @@
-"""Calendar labels for times that were recorded without a zone.
+"""Calendar labels and spans for times that were recorded without a zone.
 
-`date_format` first converts such a time to the session's zone, which moves times that fall in a
-daylight-saving gap. These expressions read the recorded fields directly instead.
+`date_format` and `timestamp_diff` first convert such a time to the session's zone, and so are
+thrown by daylight saving. These expressions read the recorded fields directly instead.
 """
 
 from pyspark.sql import Column
@@ -22,6 +22,7 @@ MONTHS = (
     "November",
     "December",
 )
+_SECONDS_PER_DAY = 86_400
 
 
 def weekday_number(time: Column | str) -> Column:
@@ -53,6 +54,11 @@ def date_label(time: Column | str) -> Column:
     )
 
 
+def days_between(start: str, end: str) -> Column:
+    """The days from one time to another, to the second."""
+    return (F.col(end) - F.col(start)).cast("long") / _SECONDS_PER_DAY
+
+
 def on_or_after(time: Column | str, day: str) -> Column:
     """Whether the time falls on the ISO date `day` or later. False for a missing time."""
     return F.coalesce(F.to_date(time) >= F.lit(day).cast("date"), F.lit(False))

@@ -104,7 +104,7 @@ def improvement_plan(
 
 
 def repair_calls(
-    visits: DataFrame, sources: DataFrame, tests: DataFrame, long_queue: int = LONG_QUEUE
+    sources: DataFrame, visits: DataFrame, tests: DataFrame, long_queue: int = LONG_QUEUE
 ) -> DataFrame:
     """The first visits that call for a repair, with the source's type and the `improvement`.
 
@@ -140,7 +140,7 @@ def needed_repairs(
 ) -> DataFrame:
     """The distinct repairs that first visits call for, under the tracker's column names."""
     return (
-        repair_calls(declared(visits, "visits"), sources, tests, long_queue)
+        repair_calls(sources, declared(visits, "visits"), tests, long_queue)
         .join(declared(locations, "locations"), "location_id")
         .select(
             "source_id",

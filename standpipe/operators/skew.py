@@ -12,8 +12,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def are_few(rows: DataFrame) -> bool:
-    """Whether the rows, which this counts, are few enough to be broadcast."""
-    return rows.count() <= MAX_BROADCAST_ROWS
+    """Whether the rows are few enough to be broadcast. Counting stops at the limit."""
+    return rows.select().offset(MAX_BROADCAST_ROWS).isEmpty()
 
 
 def once(rows: DataFrame, key: str) -> DataFrame:

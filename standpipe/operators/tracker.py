@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from standpipe.functions.dates import days_between
 from standpipe.functions.ratios import percentage
 from standpipe.functions.text import is_one_of, standard_spelling
 from standpipe.functions.water import people_served
@@ -23,6 +24,7 @@ from standpipe.operators.windows import (
     running_sum,
 )
 from standpipe.sources.schemas import declared
+from standpipe.sources.scratch import materialize
 
 # The statuses that a project may have.
 BACKLOG = "Backlog"
@@ -193,6 +195,43 @@ def project_status_history(updates: DataFrame) -> DataFrame:
     )
 
 
+def project_cycle_times(projects: DataFrame, history: DataFrame) -> DataFrame:
+    """Per kind of work and status, how long the periods of a `project_status_history` lasted.
+
+    A period that hasn't ended counts in `n_ongoing` only. Rows that share a project id but order
+    different work each take its periods.
+    """
+    work = projects.select("project_id", "improvement").distinct()
+    days = days_between("valid_from", "valid_to")
+    return (
+        splittable_join(history.where(F.col("source_status") != COMPLETE), work, "project_id")
+        .groupBy("improvement", "source_status")
+        .agg(
+            F.count(days).alias("n_ended"),
+            F.count_if(days.isNull()).alias("n_ongoing"),
+            F.avg(days).alias("mean_days"),
+            F.max(days).alias("longest_days"),
+        )
+    )
+
+
+def unsupported_projects(projects: DataFrame, calls: DataFrame) -> DataFrame:
+    """The open projects whose work is none of the `repair_calls` for their source.
+
+    `reason` tells whether the source needs other work or, as far as is known, none. Work matches
+    in any case.
+    """
+    work = F.lower("improvement")
+    # Both joins below read the calls; the joins behind them run once.
+    needed = materialize(calls.select("source_id", work.alias("_work")).distinct())
+    pending = projects.where(is_one_of("source_status", BACKLOG, IN_PROGRESS))
+    doubtful = without_partner(pending.withColumn("_work", work), needed, "source_id", "_work")
+    reason = F.when(F.col("_in_need"), "other_work_needed").otherwise("no_known_need")
+    return flag_partner(doubtful, needed, "source_id", "_in_need").select(
+        "project_id", "source_id", "improvement", "source_status", reason.alias("reason")
+    )
+
+
 def project_progress_report(
     projects: DataFrame, updates: DataFrame, sources: DataFrame
 ) -> DataFrame:

@@ -86,6 +86,17 @@ def well_result_share(tests: DataFrame) -> DataFrame:
     )
 
 
+def _graded(tests: DataFrame) -> DataFrame:
+    """The corrected tests with a `severity`: 1 for clean, more for worse, null if unusable."""
+    known_results = F.lit([result.lower() for result in TEST_RESULTS])
+    severity = F.nullifzero(F.array_position(known_results, F.lower("results"))).cast("int")
+    return fix_pollution_results(tests).withColumn("severity", severity)
+
+
+def _result_of(severity: Column) -> Column:
+    return F.get(F.lit(list(TEST_RESULTS)), severity - 1)
+
+
 def well_verdicts(tests: DataFrame) -> DataFrame:
     """One row per tested source, from raw or corrected tests.
 
@@ -93,21 +104,32 @@ def well_verdicts(tests: DataFrame) -> DataFrame:
     no result is usable. `all_clean` tells whether every test is clean, and `max_biological` is
     the highest reading.
     """
-    known_results = F.lit([result.lower() for result in TEST_RESULTS])
-    severity = F.zeroifnull(F.array_position(known_results, F.lower("results"))).cast("int")
-    worst, best = F.max("severity"), F.min("severity")
     return (
-        fix_pollution_results(tests)
-        .withColumn("severity", severity)
+        _graded(tests)
         .groupBy("source_id")
         .agg(
-            F.get(F.lit(list(TEST_RESULTS)), worst - 1).alias("verdict"),
-            ((worst == 1) & (best == 1)).alias("all_clean"),
+            _result_of(F.max("severity")).alias("verdict"),
+            F.bool_and(F.col("severity").eqNullSafe(1)).alias("all_clean"),
             F.max("biological").alias("max_biological"),
         )
     )
 
 
+def conflicting_well_tests(sources: DataFrame, tests: DataFrame) -> DataFrame:
+    """Each well whose usable, corrected results disagree, with the best and the worst of them."""
+    ranges = (
+        _graded(tests)
+        .groupBy("source_id")
+        .agg(
+            _result_of(F.min("severity")).alias("best_result"),
+            _result_of(F.max("severity")).alias("worst_result"),
+        )
+    )
+    wells = sources.where(is_type(WELL)).select("source_id", "number_of_people_served")
+    conflicts = ranges.where(F.col("best_result") != F.col("worst_result"))
+    return once(wells, "source_id").join(conflicts, "source_id")
+
+
 def untested_wells(sources: DataFrame, tests: DataFrame) -> DataFrame:
     """Each well without a usable test, and whether it has no test or only unusable ones."""
     verdicts = well_verdicts(tests).withColumn("reason", F.lit("no_usable_result"))

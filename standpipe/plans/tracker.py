@@ -2,6 +2,7 @@
 
 The tracker is the table `project_progress` of the output folder, and each job carries on from what
 the last one stored there. Until then, the input folder's `project_progress` stands in for it.
+Jobs that only read the tracker take that output folder as `tracker_dir`.
 """
 
 import uuid
@@ -199,10 +200,7 @@ FROM water_source LEFT JOIN outcomes USING (source_id)
 def project_violations(
     spark: SparkSession, data_dir: str, tracker_dir: str | None = None
 ) -> DataFrame:
-    """List every breach of the tracker's key, source, length and status constraints.
-
-    Checks the input's tracker, or the one stored in the output folder `tracker_dir`.
-    """
+    """List every breach of the tracker's key, source, length and status constraints."""
     inputs = Inputs(spark, data_dir)
     return tracker.project_violations(_present_projects(inputs, tracker_dir), inputs.water_source)
 
@@ -260,10 +258,7 @@ FROM numbered GROUP BY project_id, period_no, status
 def project_progress_report(
     spark: SparkSession, data_dir: str, tracker_dir: str | None = None
 ) -> DataFrame:
-    """Show for each town how far the repairs have come and whom the finished ones serve.
-
-    Reports on the input's tracker, or on the one stored in the output folder `tracker_dir`.
-    """
+    """Show for each town how far the repairs have come and whom the finished ones serve."""
     inputs = Inputs(spark, data_dir)
     return tracker.project_progress_report(
         _present_projects(inputs, tracker_dir), inputs.project_updates, inputs.water_source
@@ -287,3 +282,51 @@ SELECT province, town, count(*) AS n_projects,
            AS people_helped
 FROM projects GROUP BY province, town
 """
+
+
+def project_cycle_times(
+    spark: SparkSession, data_dir: str, tracker_dir: str | None = None
+) -> DataFrame:
+    """Tell how many days each kind of work waits in the backlog and takes once it has begun."""
+    inputs = Inputs(spark, data_dir)
+    history = tracker.project_status_history(inputs.project_updates)
+    return tracker.project_cycle_times(_present_projects(inputs, tracker_dir), history)
+
+
+PROJECT_CYCLE_TIMES_SQL = f"""
+WITH periods AS (
+    SELECT *, date_sub('second', valid_from, valid_to) / 86400 AS days
+    FROM ({PROJECT_STATUS_HISTORY_SQL}) WHERE source_status <> 'Complete'
+)
+SELECT improvement, source_status, count(days) AS n_ended, count(*) - count(days) AS n_ongoing,
+       avg(days) AS mean_days, max(days) AS longest_days
+FROM periods JOIN (SELECT DISTINCT project_id, improvement FROM project_progress) USING (project_id)
+GROUP BY ALL
+"""
+
+
+def unsupported_projects(
+    spark: SparkSession, data_dir: str, tracker_dir: str | None = None
+) -> DataFrame:
+    """List the open projects that order work which the field data doesn't call for."""
+    inputs = Inputs(spark, data_dir)
+    projects = _present_projects(inputs, tracker_dir)
+    return tracker.unsupported_projects(
+        tracker.project_status_merge(projects, inputs.project_updates),
+        repairs.repair_calls(inputs.water_source, inputs.visits, inputs.well_pollution),
+    )
+
+
+UNSUPPORTED_PROJECTS_SQL = f"""
+WITH {VISIT_DETAILS},
+needed AS (
+    SELECT source_id, lower(improvement) AS work FROM sourced_visits
+    WHERE visit_count = 1 AND improvement IS NOT NULL
+)
+SELECT project_id, source_id, improvement, source_status,
+       if(source_id IN (SELECT source_id FROM needed), 'other_work_needed', 'no_known_need')
+           AS reason
+FROM (SELECT *, lower(improvement) AS work FROM ({PROJECT_STATUS_MERGE_SQL}))
+ANTI JOIN needed USING (source_id, work)
+WHERE lower(source_status) IN ('backlog', 'in progress')
+"""

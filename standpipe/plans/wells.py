@@ -176,3 +176,22 @@ ANTI JOIN (
 ) USING (source_id)
 WHERE lower(type_of_water_source) = 'well'
 """
+
+
+def conflicting_well_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the wells whose tests disagree, to have them sampled before a filter is bought."""
+    inputs = Inputs(spark, data_dir)
+    return wells.conflicting_well_tests(inputs.water_source, inputs.well_pollution)
+
+
+CONFLICTING_WELL_TESTS_SQL = f"""
+WITH {CORRECTED_TESTS},
+scale (label, severity) AS (
+    VALUES ('Clean', 1), ('Contaminated: Chemical', 2), ('Contaminated: Biological', 3)
+)
+SELECT source_id, number_of_people_served, arg_min(label, severity) AS best_result,
+       arg_max(label, severity) AS worst_result
+FROM water_source JOIN corrected USING (source_id) JOIN scale ON lower(results) = lower(label)
+WHERE lower(type_of_water_source) = 'well'
+GROUP BY ALL HAVING count(DISTINCT label) > 1
+"""

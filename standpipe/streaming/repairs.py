@@ -38,7 +38,7 @@ def stream_repair_requests(
 
     def store(visits: DataFrame, batch: str) -> None:
         visited = BatchKeys(visits, ["source_id"])
-        calls = repair_calls(visits, visited.narrow(sources), visited.narrow(tests), long_queue)
+        calls = repair_calls(visited.narrow(sources), visits, visited.narrow(tests), long_queue)
         requests = _earliest_requests(calls.withColumnRenamed("time_of_record", "first_reported"))
         sink.merge(requests, _earliest_requests, batch)
 

@@ -56,18 +56,19 @@ def test_labels_match_in_any_case_but_are_not_trimmed(spark):
 def test_calendar_labels_ignore_the_session_zone(spark, zone):
     # New York's clocks skipped this hour.
     visits = make(spark, "visits", {"time_of_record": datetime(2024, 3, 10, 2, 30)}, {})
-    time = F.col("time_of_record")
+    time, day = F.col("time_of_record"), F.expr("INTERVAL 1 DAY")
     with settings(spark, {"spark.sql.session.timeZone": zone}):
-        labels = visits.select(
+        labels = visits.withColumns({"day_before": time - day, "day_after": time + day}).select(
             dates.date_label(time),
             dates.weekday_name(dates.weekday_number(time)),
             dates.hour_label(F.hour(time)),
             dates.month_start(time),
             dates.on_or_after(time, "2024-03-10"),
+            dates.days_between("day_before", "day_after"),
         )
         assert rows_of(labels) == [
-            ("10 March 2024", "Sunday", "02:00", date(2024, 3, 1), True),
-            (None, None, None, None, False),
+            ("10 March 2024", "Sunday", "02:00", date(2024, 3, 1), True, 2),
+            (None, None, None, None, False, None),
         ]
 
 

@@ -32,6 +32,7 @@ CLUSTER = {
     "spark.shuffle.compress": "false",
     "spark.eventLog.enabled": "true",
     "spark.eventLog.compress": "false",
+    "spark.eventLog.includeTaskMetricsAccumulators": "false",
     "spark.eventLog.rolling.enabled": "false",
     "spark.sql.maxPlanStringLength": "1000",
 }

@@ -66,6 +66,38 @@ def test_history_merges_runs_of_one_status(spark):
     )
 
 
+def test_cycle_times_leave_out_periods_that_have_not_ended(spark):
+    updates = make(
+        spark,
+        "project_updates",
+        (1, 7, day(1), "Backlog"),
+        (2, 7, day(2), "In progress"),
+        (3, 8, day(1), "Backlog"),
+        (4, 8, day(5), "Complete"),
+    )
+    wells = [{"project_id": n, "improvement": "Drill well"} for n in (7, 7, 8)]
+    history = tracker.project_status_history(updates)
+    assert_rows(
+        tracker.project_cycle_times(make(spark, "project_progress", *wells), history),
+        [("Drill well", "Backlog", 2, 0, 2.5, 4), ("Drill well", "In progress", 0, 1, None, None)],
+    )
+
+
+def test_open_projects_are_held_against_the_repairs_called_for(spark):
+    orders = [
+        (1, "river", "DRILL WELL", "Backlog"),
+        (2, "river", "Paint the pump", "in progress"),
+        (3, "tap", "Drill well", "Backlog"),
+        (4, "tap", "Drill well", "Complete"),
+    ]
+    columns = ["project_id", "source_id", "improvement", "source_status"]
+    calls = spark.createDataFrame([("river", "Drill well")] * 2, columns[1:3])
+    doubtful = tracker.unsupported_projects(spark.createDataFrame(orders, columns), calls)
+    assert_rows(
+        doubtful.select("project_id", "reason"), [(2, "other_work_needed"), (3, "no_known_need")]
+    )
+
+
 def rivers(*sites):
     """Input tables for rivers given as (number, address)."""
     return {

@@ -73,6 +73,21 @@ def test_the_worst_result_is_a_wells_verdict(spark):
     )
 
 
+def test_tests_conflict_only_if_their_corrected_results_differ(spark):
+    tests = make(
+        spark,
+        "well_pollution",
+        ("torn", None, 0.0, "Clean"),
+        ("torn", None, 5.0, "Clean"),
+        ("agreed", None, 5.0, "Clean"),
+        ("agreed", None, 5.0, "CONTAMINATED: BIOLOGICAL"),
+        ("agreed", None, 0.0, "pending"),
+    )
+    sources = make(spark, "water_source", *[("torn", "well", 9), ("agreed", "well")] * 2)
+    conflicts = wells.conflicting_well_tests(sources, tests)
+    assert rows_of(conflicts) == [("torn", 9, "Clean", "Contaminated: Biological")]
+
+
 def test_cleanup_stores_the_changes_the_table_and_a_copy(spark, readings, tmp_path):
     outputs = Outputs(spark, tmp_path)
     corrected = store_corrected_tests(readings.withColumn("lab", F.lit("north")), outputs)
