@@ -54,9 +54,14 @@ def date_label(time: Column | str) -> Column:
     )
 
 
+def seconds_between(start: str, end: str) -> Column:
+    """The whole seconds from one time to another."""
+    return (F.col(end) - F.col(start)).cast("long")
+
+
 def days_between(start: str, end: str) -> Column:
     """The days from one time to another, to the second."""
-    return (F.col(end) - F.col(start)).cast("long") / _SECONDS_PER_DAY
+    return seconds_between(start, end) / _SECONDS_PER_DAY
 
 
 def on_or_after(time: Column | str, day: str) -> Column:

@@ -42,3 +42,8 @@ def translated(text: Column | str, translations: Mapping[str, str]) -> Column:
 def standard_spelling(text: Column | str, labels: Iterable[str]) -> Column:
     """The label that the text stands for, or null if it is none of them."""
     return translated(text, {label: label for label in labels})
+
+
+def folded(text: Column | str) -> Column:
+    """The text without case or outer spaces, for jobs that look for variants of one value."""
+    return F.lower(F.trim(text))

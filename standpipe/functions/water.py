@@ -28,6 +28,8 @@ TEST_RESULTS = (CLEAN, CHEMICAL, BIOLOGICAL)
 SAFE_READING = 0.01
 # The wait, in minutes, from which a queue is unacceptable.
 LONG_QUEUE = 30
+# The longest wait, in minutes, that can be believed: a whole day.
+LONGEST_QUEUE = 1440
 # The best quality score; the worst is 0.
 TOP_SCORE = 10
 
@@ -52,6 +54,18 @@ def queue_minutes() -> Column:
     return F.nullifzero("time_in_queue")
 
 
+def plausible_queue() -> Column:
+    """The wait at a visit, 0 included, or null where it must be a recording error."""
+    wait = F.col("time_in_queue")
+    return F.when(wait.between(0, LONGEST_QUEUE), wait)
+
+
+def plausible_score() -> Column:
+    """The surveyor's score, or null where it is off the scale."""
+    score = F.col("subjective_quality_score")
+    return F.when(score.between(0, TOP_SCORE), score)
+
+
 def people_served(where: Column | None = None) -> Column:
     """Aggregate: the people that the sources serve, 0 if none are recorded."""
     people = F.col("number_of_people_served")

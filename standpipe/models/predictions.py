@@ -9,14 +9,22 @@ from pyspark.sql import functions as F
 
 from standpipe.functions.addresses import street_name
 from standpipe.functions.dates import on_or_after, weekday_number
-from standpipe.functions.water import CLEAN, SHARED_TAP, TOP_SCORE, WELL, is_first_visit, is_type
+from standpipe.functions.text import folded
+from standpipe.functions.water import (
+    CLEAN,
+    LONGEST_QUEUE,
+    SHARED_TAP,
+    WELL,
+    is_first_visit,
+    is_type,
+    plausible_score,
+)
 from standpipe.models.effects import LINEAR, LOGISTIC, predict, size_band
 from standpipe.operators.register import distinct_sources, placed_sources
 from standpipe.operators.skew import once, splittable_join
 from standpipe.sources.schemas import declared
 
 CUTOFF = "2025-01-01"
-_MINUTES_PER_DAY = 1440
 
 
 def queue_time_forecast(visits: DataFrame, sources: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
@@ -27,7 +35,7 @@ def queue_time_forecast(visits: DataFrame, sources: DataFrame, cutoff: str = CUT
     """
     time = F.col("time_of_record")
     queued = declared(visits, "visits").where(
-        time.isNotNull() & F.col("time_in_queue").between(1, _MINUTES_PER_DAY)
+        time.isNotNull() & F.col("time_in_queue").between(1, LONGEST_QUEUE)
     )
     taps = distinct_sources(sources.where(is_type(SHARED_TAP)))
     at_taps = splittable_join(once(queued, "record_id"), taps, "source_id")
@@ -103,14 +111,13 @@ def audit_mismatch_risk(
             "held_out": on_or_after("time_of_record", cutoff),
         }
     )
-    on_scale = F.when(score.between(0, TOP_SCORE), score)
     return predict(
         judged,
         LOGISTIC,
         target=F.when(~F.col("held_out"), F.col("mismatch")),
         factors={
-            "score": [on_scale],
-            "score_for_type": [on_scale, F.lower(F.trim("type_of_water_source"))],
+            "score": [plausible_score()],
+            "score_for_type": [plausible_score(), folded("type_of_water_source")],
         },
         group=["assigned_employee_id"],
         shrinkage=2.0,

@@ -1,6 +1,6 @@
 """Who has what kind of access to water, by province and town."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from standpipe.functions.ratios import percentage, rounded_percentage
@@ -23,7 +23,9 @@ from standpipe.functions.water import (
 )
 from standpipe.operators.register import placed_sources, visit_details
 from standpipe.operators.shaping import count_by
-from standpipe.operators.skew import splittable_join
+from standpipe.operators.skew import join_groups, splittable_join
+from standpipe.operators.wells import well_contaminants
+from standpipe.sources.scratch import materialize
 
 
 def combined_analysis(
@@ -163,3 +165,34 @@ def well_contamination_by_region(
             percentage(F.count_if(verdict == CLEAN), F.count(verdict)).alias("pct_clean"),
         )
     )
+
+
+def contaminants_by_town(
+    sources: DataFrame, visits: DataFrame, locations: DataFrame, tests: DataFrame
+) -> DataFrame:
+    """Per town and finding, the wells that have it and how far that is from the country's rate.
+
+    `expected_wells` applies the countrywide share of tested wells with the finding to the town's
+    `n_tested`. `z_score` is the excess in standard deviations; above 3 it is rarely chance.
+    """
+    town = ["province_name", "town_name"]
+    placed = placed_sources(sources.where(is_type(WELL)), visits, locations, tests)
+    tested = materialize(placed.where(F.isnotnull("verdict")).select("source_id", *town))
+    findings = splittable_join(tested, well_contaminants(tests), "source_id")
+    # Both windows see one row per town.
+    found = count_by(findings, "n_wells", *town, "finding").withColumn(
+        "all_wells", F.sum("n_wells").over(Window.partitionBy("finding"))
+    )
+    sizes = count_by(tested, "n_tested", *town).withColumn(
+        "all_tested", F.sum("n_tested").over(Window.partitionBy())
+    )
+    rate = F.col("all_wells") / F.col("all_tested")
+    expected = F.col("n_tested") * rate
+    return join_groups(found, sizes, town).select(
+        *town,
+        "finding",
+        "n_wells",
+        "n_tested",
+        expected.alias("expected_wells"),
+        F.try_divide(F.col("n_wells") - expected, F.sqrt(expected * (1 - rate))).alias("z_score"),
+    )

@@ -1,11 +1,13 @@
 """How the surveyed locations spread over provinces, towns and the countryside."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from standpipe.functions.ratios import percentage, sum_or_zero
+from standpipe.functions.text import folded
 from standpipe.functions.water import RURAL, is_located
 from standpipe.operators.shaping import count_by, stacked
+from standpipe.operators.skew import splittable_join
 
 _PLACE_COLUMNS = ("province_name", "town_name", "location_type")
 _REPORT_LEVELS = {
@@ -73,3 +75,33 @@ def location_report(locations: DataFrame) -> DataFrame:
         levels.groupBy("level", *_PLACE_COLUMNS).agg(*figures),
         cells.agg(F.lit("total").alias("level"), *figures),
     )
+
+
+def spelling_fixes(locations: DataFrame) -> DataFrame:
+    """Each `recorded` province, town or location type that should be spelled as its `standard`.
+
+    Of names that differ only in case or outer spaces, the commonest one, trimmed, is the standard.
+    """
+    spellings = (
+        count_by(locations, "n", *_PLACE_COLUMNS)
+        .unpivot("n", _PLACE_COLUMNS, "column_name", "recorded")
+        .groupBy("column_name", "recorded")
+        .agg(F.sum("n").alias("n_locations"))
+    )
+    # The window sees one row per spelling of one name.
+    variants = Window.partitionBy("column_name", folded("recorded"))
+    commonest = F.first("recorded").over(variants.orderBy(F.desc("n_locations"), "recorded"))
+    return spellings.withColumn("standard", F.trim(commonest)).where(
+        F.col("recorded") != F.col("standard")
+    )
+
+
+def respell_places(locations: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Apply `spelling_fixes`, so that reports don't split a town over its spellings."""
+    for name in _PLACE_COLUMNS:
+        standards = fixes.where(F.col("column_name") == name).select(
+            F.col("recorded").alias(name), F.col("standard").alias("_standard")
+        )
+        joined = splittable_join(locations, standards, name, "left")
+        locations = joined.withColumn(name, F.coalesce("_standard", name)).drop("_standard")
+    return locations

@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 
 from standpipe.functions.dates import WEEKDAYS, date_label, hour_label, weekday_name, weekday_number
 from standpipe.functions.ratios import rounded_mean, rounded_ratio, sum_or_zero
-from standpipe.functions.water import LONG_QUEUE, SHARED_TAP, is_type, queue_minutes
+from standpipe.functions.water import (
+    LONG_QUEUE,
+    SHARED_TAP,
+    is_type,
+    plausible_queue,
+    queue_minutes,
+)
+from standpipe.operators.register import distinct_sources
 from standpipe.operators.shaping import stacked
-from standpipe.operators.skew import spread_sort, with_partner
-from standpipe.operators.windows import SortedSlices
+from standpipe.operators.skew import spread_sort
+from standpipe.operators.windows import SortedSlices, runs
 
 # The wait, in minutes, above which a queue is extreme.
 EXTREME_QUEUE = 500
@@ -125,6 +132,23 @@ def running_queue_average(visits: DataFrame) -> DataFrame:
     return spread_sort(averaged, "location_id", "time_of_record").drop("time_of_record")
 
 
+def long_queue_spells(
+    visits: DataFrame, long_queue: int = LONG_QUEUE, min_visits: int = 3
+) -> DataFrame:
+    """The stretches of at least `min_visits` visits in a row that found a long queue at a source.
+
+    A spell has `ended` at the next visit with a short queue, if any. Visits without a time or a
+    plausible queue are passed over, and a repeated one counts once.
+    """
+    is_long = (plausible_queue() >= long_queue).alias("is_long")
+    readings = visits.select("source_id", "time_of_record", "record_id", is_long).dropna()
+    return (
+        runs(readings.distinct(), "source_id", "time_of_record", "record_id", "is_long")
+        .where(F.col("is_long") & (F.col("n_rows") >= min_visits))
+        .select("source_id", "started", "ended", F.col("n_rows").alias("n_visits"))
+    )
+
+
 def tanker_schedule(
     visits: DataFrame,
     sources: DataFrame,
@@ -147,10 +171,11 @@ def tanker_schedule(
     )
     route = ["province_name", "town_name", "weekday"]
     hours = (
-        with_partner(queued, sources.where(is_type(SHARED_TAP)), "source_id")
-        .join(locations.select("location_id", "province_name", "town_name"), "location_id")
+        queued.join(locations.select("location_id", "province_name", "town_name"), "location_id")
         .groupBy("source_id", *route, "hour")
         .agg(F.sum("time_in_queue").alias("minutes"), F.count("*").alias("visits"))
+        # A source is down to 168 rows per town, so this join and the next sum share one shuffle.
+        .join(distinct_sources(sources.where(is_type(SHARED_TAP))), "source_id", "left_semi")
     )
     busiest_then_earliest = F.struct(F.col("minutes") / F.col("visits"), -F.col("hour"))
     taps = hours.groupBy("source_id", *route).agg(

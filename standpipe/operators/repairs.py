@@ -154,6 +154,17 @@ def needed_repairs(
     )
 
 
+def _placed_work(
+    sources: DataFrame, visits: DataFrame, locations: DataFrame, tests: DataFrame, long_queue: int
+) -> DataFrame:
+    """The `placed_sources` that need work, each with its one kind of `improvement`."""
+    return (
+        placed_sources(sources, visits, locations, tests)
+        .withColumn("improvement", improvement("verdict", long_queue, count_taps=False))
+        .where(F.col("improvement").isNotNull())
+    )
+
+
 def improvement_totals(
     sources: DataFrame,
     visits: DataFrame,
@@ -162,11 +173,7 @@ def improvement_totals(
     long_queue: int = LONG_QUEUE,
 ) -> DataFrame:
     """Sources, units to install and people helped per kind of work and town, province, country."""
-    work = (
-        placed_sources(sources, visits, locations, tests)
-        .withColumn("improvement", improvement("verdict", long_queue, count_taps=False))
-        .where(F.col("improvement").isNotNull())
-    )
+    work = _placed_work(sources, visits, locations, tests, long_queue)
     units = F.when(is_type(SHARED_TAP), taps_needed(long_queue)).otherwise(1)
     towns = work.groupBy("province_name", "town_name", "improvement").agg(
         F.count("*").alias("n_sources"),
@@ -187,6 +194,40 @@ def improvement_totals(
     )
 
 
+def repair_work_packages(
+    sources: DataFrame,
+    visits: DataFrame,
+    locations: DataFrame,
+    tests: DataFrame,
+    stops: int = 20,
+    long_queue: int = LONG_QUEUE,
+) -> DataFrame:
+    """Every source that needs work, as a stop in a package of one town and one kind of work.
+
+    Packages are filled street by street and house by house, up to `stops` each. Addresses that
+    are only directions come last.
+    """
+    if stops < 1:
+        raise ValueError(f"a package needs at least one stop, not {stops}")
+    crew = ["province_name", "town_name", "improvement"]
+    work = _placed_work(sources, visits, locations, tests, long_queue).select(
+        *crew,
+        "source_id",
+        "address",
+        street_name("address").alias("street"),
+        house_number("address").alias("house"),
+    )
+    route = SortedSlices(work, *crew, F.asc_nulls_last("street"), "house", "source_id")
+    earlier = F.col("number") - 1
+    return route.numbered(crew, "number").select(
+        *crew,
+        (F.floor(earlier / stops) + 1).alias("package_no"),
+        (earlier % stops + 1).alias("stop_no"),
+        "source_id",
+        "address",
+    )
+
+
 def repair_priority_coverage(
     sources: DataFrame, visits: DataFrame, tests: DataFrame, long_queue: int = LONG_QUEUE
 ) -> DataFrame:

@@ -5,15 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from standpipe.functions.ratios import sum_or_zero
 from standpipe.operators.shaping import stacked
 
-# The most short rows that are sent to every executor.
+# The most that is sent to every executor: in rows, and in bytes of their values as text.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def are_few(rows: DataFrame) -> bool:
-    """Whether the rows are few enough to be broadcast. Counting stops at the limit."""
-    return rows.select().offset(MAX_BROADCAST_ROWS).isEmpty()
+    """Whether the rows are few and short enough to be broadcast."""
+    length = F.octet_length(F.concat_ws("", *rows.columns))
+    n_rows, n_bytes = rows.agg(F.count("*"), sum_or_zero(length)).first()
+    return n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
 
 
 def once(rows: DataFrame, key: str) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Staff records: contact details, workload and the search behind an anonymous tip."""
+"""Staff records: contact details, workload, journeys and the search behind an anonymous tip."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from standpipe.functions.text import is_one_of, mentions
+from standpipe.functions.dates import seconds_between
+from standpipe.functions.text import folded, is_one_of, mentions
 from standpipe.operators.shaping import count_by
 from standpipe.operators.skew import splittable_join
+from standpipe.operators.windows import SortedSlices, last_before
 
 EMAIL_DOMAIN = "example.org"
 
@@ -16,6 +18,9 @@ TIP_POSITION = "Field Surveyor"
 TIP_DIGITS = ("86", "11")
 TIP_INITIALS = ("A", "M")
 
+# The least time, in minutes, from one visit to the next if that is in another province.
+SHORTEST_JOURNEY = 60
+
 
 def _dotted_name() -> Column:
     return F.replace("employee_name", F.lit(" "), F.lit("."))
@@ -134,3 +139,31 @@ def top_surveyors(
             "number_of_visits",
         )
     )
+
+
+def surveyor_travel_check(
+    visits: DataFrame, locations: DataFrame, minutes: int = SHORTEST_JOURNEY
+) -> DataFrame:
+    """The visits made less than `minutes` after the same surveyor's last, in another province.
+
+    Visits without a time or a known province are passed over. A copy follows its original in the
+    same province, so no visit is listed twice.
+    """
+    surveyor = "assigned_employee_id"
+    stops = (
+        visits.select(surveyor, "record_id", "time_of_record", "location_id")
+        .dropna()
+        .join(locations.select("location_id", "province_name").dropna(), "location_id")
+        .drop("location_id")
+    )
+    journeys = SortedSlices(stops, surveyor, "time_of_record", "record_id").window(
+        [surveyor], last=last_before(F.struct("record_id", "time_of_record", "province_name"))
+    )
+    taken = seconds_between("last.time_of_record", "time_of_record") / 60
+    has_moved = folded("province_name") != folded("last.province_name")
+    return journeys.where(has_moved & (taken < minutes)).select(
+        *stops.columns,
+        F.col("last.record_id").alias("previous_record_id"),
+        F.col("last.province_name").alias("previous_province"),
+        taken.alias("minutes_apart"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from standpipe.functions.ratios import rounded_percentage
-from standpipe.functions.text import continues_after, is_one_of, starts_with, translated
+from standpipe.functions.text import continues_after, folded, is_one_of, starts_with, translated
 from standpipe.functions.water import BIOLOGICAL, CLEAN, SAFE_READING, TEST_RESULTS, WELL, is_type
 from standpipe.operators.shaping import count_by
 from standpipe.operators.skew import once
@@ -115,6 +115,16 @@ def well_verdicts(tests: DataFrame) -> DataFrame:
     )
 
 
+def well_contaminants(tests: DataFrame) -> DataFrame:
+    """Each source with each distinct `finding` of its contaminated tests.
+
+    A finding is the description in lower case, without outer spaces or a stray leading 'Clean'.
+    """
+    finding = F.regexp_replace(folded("description"), r"\Aclean( |\z)", "").alias("finding")
+    contaminated = _graded(tests).where(F.col("severity") > 1)
+    return contaminated.select("source_id", finding).where(F.col("finding") != "").distinct()
+
+
 def conflicting_well_tests(sources: DataFrame, tests: DataFrame) -> DataFrame:
     """Each well whose usable, corrected results disagree, with the best and the worst of them."""
     ranges = (

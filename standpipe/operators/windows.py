@@ -169,3 +169,30 @@ class SortedSlices:
             for name, measure in measures.items()
         ]
         return summaries.select(*group_by, SLICE, *outside)
+
+
+def runs(rows: DataFrame, key: str, time: str, tie_break: str, state: str) -> DataFrame:
+    """Each key's runs of consecutive rows with one `state`, which must not be null.
+
+    Besides the key and the state, a run has its `run_no` from 1, the time at which it `started`,
+    the time at which the next run `ended` it, and its `n_rows`.
+    """
+    one = F.lit(1)
+    timeline = SortedSlices(rows.select(key, time, tie_break, state), key, time, tie_break)
+    starts = timeline.window(
+        [key],
+        previous_state=last_before(F.col(state)),
+        row_no=running_sum(one),
+        last_row_no=group_sum(one),
+    ).where(~F.col(state).eqNullSafe(F.col("previous_state")))
+    bounded = timeline.window(
+        [key],
+        starts,
+        run_no=running_sum(one),
+        ended=first_after(F.col(time)),
+        next_start=first_after(F.col("row_no")),
+    )
+    n_rows = F.coalesce("next_start", F.col("last_row_no") + 1) - F.col("row_no")
+    return bounded.select(
+        key, "run_no", state, F.col(time).alias("started"), "ended", n_rows.alias("n_rows")
+    )

@@ -156,6 +156,32 @@ FROM wells GROUP BY province_name, town_name
 """
 
 
+def contaminants_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where each contaminant is commoner than in the country, to look for its cause there."""
+    return access.contaminants_by_town(*Inputs(spark, data_dir).site_tables())
+
+
+CONTAMINANTS_BY_TOWN_SQL = f"""
+WITH {PLACED_SOURCES},
+tested AS (
+    SELECT source_id, province_name, town_name, count(*) OVER () AS all_tested,
+           count(*) OVER (PARTITION BY province_name, town_name) AS n_tested
+    FROM placed WHERE kind = 'well' AND (any_biological OR any_chemical OR any_clean)
+),
+found AS (
+    SELECT province_name, town_name,
+           regexp_replace(lower(trim(description, ' ')), '^clean( |$)', '') AS finding,
+           count(DISTINCT source_id) AS n_wells, n_tested, all_tested
+    FROM tested JOIN corrected USING (source_id)
+    WHERE lower(results) IN ('contaminated: chemical', 'contaminated: biological') AND finding <> ''
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (all_tested, rate), n_tested * rate AS expected_wells,
+       (n_wells - expected_wells) / nullif(sqrt(expected_wells * (1 - rate)), 0) AS z_score
+FROM (SELECT *, sum(n_wells) OVER (PARTITION BY finding) / all_tested AS rate FROM found)
+"""
+
+
 def survey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the headline figures: rural share, access by type, clean wells and queues."""
     return summary.survey_summary(*Inputs(spark, data_dir).site_tables())

@@ -1,9 +1,10 @@
-"""Jobs that count the surveyed locations."""
+"""Jobs that count and clean the surveyed locations."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from standpipe.operators import places
 from standpipe.sources.inputs import Inputs
+from standpipe.sources.outputs import Outputs
 
 _PCT_RURAL = "100 * count(*) FILTER (lower(location_type) = 'rural') / nullif(count(*), 0)"
 
@@ -74,3 +75,24 @@ def rural_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RURAL_SHARE_SQL = f"SELECT {_PCT_RURAL} AS pct_rural FROM locations"
+
+
+def location_cleanup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give every province, town and location type one spelling, and store `locations`.
+
+    The replacements are stored as `location_spellings`, to be looked over.
+    """
+    locations, outputs = Inputs(spark, data_dir).locations, Outputs(spark, output_dir)
+    fixes = outputs.table("location_spellings").replace(places.spelling_fixes(locations))
+    return outputs.table("locations").replace(places.respell_places(locations, fixes))
+
+
+_RESPELLED = ", ".join(
+    f"""(SELECT trim({name}, ' ') FROM locations
+         WHERE lower(trim({name}, ' ')) = lower(trim(place.{name}, ' '))
+         GROUP BY {name} ORDER BY count(*) DESC, {name} LIMIT 1) AS {name}"""
+    for name in ("province_name", "town_name", "location_type")
+)
+LOCATION_CLEANUP_SQL = f"SELECT * REPLACE ({_RESPELLED}) FROM locations AS place"

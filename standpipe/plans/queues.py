@@ -123,6 +123,27 @@ WINDOW so_far AS (PARTITION BY location_id ORDER BY visit_count RANGE UNBOUNDED
 """
 
 
+def long_queue_spells(
+    spark: SparkSession, data_dir: str, long_queue: int = LONG_QUEUE, min_visits: int = 3
+) -> DataFrame:
+    """Find where queues stayed long visit after visit, to tell lasting shortages from bad days."""
+    return queues.long_queue_spells(Inputs(spark, data_dir).visits, long_queue, min_visits)
+
+
+LONG_QUEUE_SPELLS_SQL = """
+WITH readings AS (
+    SELECT *, time_in_queue >= 30 AS is_long,
+           count(*) FILTER (NOT is_long) OVER backwards AS short_ones_to_come
+    FROM (SELECT DISTINCT * FROM visits)
+    WHERE source_id IS NOT NULL AND time_of_record IS NOT NULL AND time_in_queue BETWEEN 0 AND 1440
+    WINDOW backwards AS (PARTITION BY source_id ORDER BY time_of_record DESC, record_id DESC)
+)
+SELECT source_id, min(time_of_record) AS started, min(time_of_record) FILTER (NOT is_long) AS ended,
+       count(*) FILTER (is_long) AS n_visits
+FROM readings GROUP BY source_id, short_ones_to_come HAVING n_visits >= 3
+"""
+
+
 def tanker_schedule(
     spark: SparkSession, data_dir: str, stops: int = 10, long_queue: int = LONG_QUEUE
 ) -> DataFrame:

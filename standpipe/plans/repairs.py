@@ -44,8 +44,7 @@ def improvement_totals(
     return repairs.improvement_totals(*Inputs(spark, data_dir).site_tables(), long_queue)
 
 
-IMPROVEMENT_TOTALS_SQL = f"""
-WITH {PLACED_SOURCES},
+_PLACED_WORK = f"""{PLACED_SOURCES},
 jobs AS (
     SELECT *, if(kind = 'shared_tap', time_in_queue // 30, 1) AS units,
            CASE kind
@@ -56,7 +55,9 @@ jobs AS (
                                      WHEN any_chemical THEN 'Install RO filter' END
            END AS improvement
     FROM placed
-)
+)"""
+IMPROVEMENT_TOTALS_SQL = f"""
+WITH {_PLACED_WORK}
 SELECT CASE grouping(province_name, town_name) WHEN 0 THEN 'town' WHEN 1 THEN 'province'
             ELSE 'country' END AS level,
        province_name, town_name, improvement, count(*) AS n_sources,
@@ -66,6 +67,30 @@ GROUP BY improvement, ROLLUP (province_name, town_name)
 """
 
 
+def repair_work_packages(
+    spark: SparkSession, data_dir: str, stops: int = 20, long_queue: int = LONG_QUEUE
+) -> DataFrame:
+    """Cut each town's repairs into packages of one kind of work, in street order, for the crews."""
+    return repairs.repair_work_packages(*Inputs(spark, data_dir).site_tables(), stops, long_queue)
+
+
+REPAIR_WORK_PACKAGES_SQL = f"""
+WITH {_PLACED_WORK},
+parsed AS (
+    SELECT *, regexp_extract(trim(address, ' '), '(?s)^([0-9]{{1,9}}) (.+)$', ['house', 'street'])
+                  AS part
+    FROM jobs WHERE improvement IS NOT NULL
+)
+SELECT province_name, town_name, improvement, (row_number() OVER route + 19) // 20 AS package_no,
+       row_number() OVER route - 20 * (package_no - 1) AS stop_no, source_id, address
+FROM parsed
+WINDOW route AS (
+    PARTITION BY province_name, town_name, improvement
+    ORDER BY nullif(lower(part.street), '') NULLS LAST, try_cast(part.house AS INT), source_id
+)
+"""
+
+
 def repair_priority_coverage(
     spark: SparkSession, data_dir: str, long_queue: int = LONG_QUEUE
 ) -> DataFrame:

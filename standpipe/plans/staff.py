@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from standpipe.operators import staff
-from standpipe.operators.staff import EMAIL_DOMAIN
+from standpipe.operators.staff import EMAIL_DOMAIN, SHORTEST_JOURNEY
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Outputs
 
@@ -137,3 +137,24 @@ SELECT assigned_employee_id,
 FROM employee JOIN ({_WORKLOAD}) USING (assigned_employee_id)
 ORDER BY place LIMIT 3
 """
+
+
+def surveyor_travel_check(
+    spark: SparkSession, data_dir: str, minutes: int = SHORTEST_JOURNEY
+) -> DataFrame:
+    """Find visits that may be invented: their surveyor was in another province minutes before."""
+    inputs = Inputs(spark, data_dir)
+    return staff.surveyor_travel_check(inputs.visits, inputs.locations, minutes)
+
+
+SURVEYOR_TRAVEL_CHECK_SQL = """
+SELECT assigned_employee_id, record_id, time_of_record, province_name,
+       lag(record_id) OVER route AS previous_record_id,
+       lag(province_name) OVER route AS previous_province,
+       date_sub('second', lag(time_of_record) OVER route, time_of_record) / 60 AS minutes_apart
+FROM (SELECT DISTINCT * FROM visits) JOIN locations USING (location_id)
+WHERE COLUMNS(['assigned_employee_id', 'time_of_record', 'province_name']) IS NOT NULL
+WINDOW route AS (PARTITION BY assigned_employee_id ORDER BY time_of_record, record_id)
+QUALIFY minutes_apart < 60
+    AND lower(trim(province_name, ' ')) <> lower(trim(previous_province, ' '))
+"""

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from standpipe.operators import profiling
+from standpipe.operators import linkage, profiling
 from standpipe.plans.parallel import in_parallel
 from standpipe.sources.catalog import create_database, publish_table
 from standpipe.sources.inputs import Inputs
@@ -118,3 +118,31 @@ FROM water_source ANTI JOIN firsts USING (source_id)
 UNION ALL SELECT 'several_first_visits', count(*)
 FROM water_source JOIN firsts USING (source_id) WHERE n > 1
 """
+
+
+def visit_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the right source and location for visits whose ids are missing or unknown."""
+    inputs = Inputs(spark, data_dir)
+    return linkage.visit_id_repairs(inputs.visits, inputs.water_source, inputs.locations)
+
+
+_SUGGESTED_IDS = ", ".join(
+    f"""coalesce(
+        (SELECT min({key}) FROM {register} WHERE {key} = link.{key}),
+        (SELECT min({key}) FROM {register}
+         WHERE lower(trim({key}, ' ')) = lower(trim(link.{key}, ' '))
+         HAVING count(DISTINCT {key}) = 1),
+        (SELECT min({key}) FROM sound WHERE {other} = link.{other} HAVING count(*) = 1)
+    ) AS suggested_{key}"""
+    for register, key, other in (
+        ("water_source", "source_id", "location_id"),
+        ("locations", "location_id", "source_id"),
+    )
+)
+VISIT_ID_REPAIRS_SQL = f"""
+WITH links AS (SELECT source_id, location_id, count(*) AS n_visits FROM visits GROUP BY ALL),
+sound AS (
+    FROM links SEMI JOIN water_source USING (source_id) SEMI JOIN locations USING (location_id)
+)
+SELECT *, {_SUGGESTED_IDS} FROM (FROM links EXCEPT FROM sound) AS link
+"""

@@ -24,7 +24,8 @@ def open_tracker(outputs: Outputs) -> StoredTable:
     return outputs.table("project_progress").create(Layout(SCHEMAS["project_progress"]))
 
 
-def _present_projects(inputs: Inputs, tracker_dir: str | None) -> DataFrame:
+def present_projects(inputs: Inputs, tracker_dir: str | None) -> DataFrame:
+    """The tracker stored in `tracker_dir` or, while there is none, the input folder's."""
     if tracker_dir is None:
         return inputs.project_progress
     table = Outputs(inputs.spark, tracker_dir).table("project_progress")
@@ -99,7 +100,7 @@ def project_status_merge(
     """Merge the engineers' reports into the tracker; invalid ones go to `rejected_updates`."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table = outputs.table("project_progress")
-    projects, updates = _present_projects(inputs, output_dir), inputs.project_updates
+    projects, updates = present_projects(inputs, output_dir), inputs.project_updates
     rejected = tracker.rejected_updates(updates, projects)
     in_parallel(
         spark,
@@ -139,7 +140,7 @@ def cascade_source_changes(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table, ledger = outputs.table("project_progress"), outputs.table("applied_source_changes")
-    projects, changes = _present_projects(inputs, output_dir), inputs.source_changes
+    projects, changes = present_projects(inputs, output_dir), inputs.source_changes
     if ledger.exists():
         applied = ledger.read().where(F.col("run").isin(table.batches()))
         changes = without_partner(changes, applied, "change_id")
@@ -202,7 +203,7 @@ def project_violations(
 ) -> DataFrame:
     """List every breach of the tracker's key, source, length and status constraints."""
     inputs = Inputs(spark, data_dir)
-    return tracker.project_violations(_present_projects(inputs, tracker_dir), inputs.water_source)
+    return tracker.project_violations(present_projects(inputs, tracker_dir), inputs.water_source)
 
 
 PROJECT_VIOLATIONS_SQL = """
@@ -228,105 +229,3 @@ SELECT project_id, split_part(breach, ' ', 1) AS column_name, split_part(breach,
 FROM (UNPIVOT checked ON COLUMNS(* EXCLUDE (project_id)) INTO NAME breach VALUE is_broken)
 WHERE is_broken
 """
-
-
-def project_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn engineers' reports into periods of one status, to see how long work waits or runs."""
-    return tracker.project_status_history(Inputs(spark, data_dir).project_updates)
-
-
-PROJECT_STATUS_HISTORY_SQL = f"""
-WITH reports AS (
-    SELECT DISTINCT project_id, updated_at, update_id, {STANDARD_STATUS} AS status
-    FROM project_updates WHERE project_id IS NOT NULL AND status IS NOT NULL
-),
-marked AS (
-    SELECT *, status IS DISTINCT FROM lag(status) OVER timeline AS is_change
-    FROM reports WINDOW timeline AS (PARTITION BY project_id ORDER BY updated_at, update_id)
-),
-numbered AS (
-    SELECT *, count(*) FILTER (is_change) OVER timeline AS period_no
-    FROM marked WINDOW timeline AS (PARTITION BY project_id ORDER BY updated_at, update_id)
-)
-SELECT project_id, period_no, status AS source_status, min(updated_at) AS valid_from,
-       lead(min(updated_at)) OVER (PARTITION BY project_id ORDER BY period_no) AS valid_to,
-       count(*) AS n_updates
-FROM numbered GROUP BY project_id, period_no, status
-"""
-
-
-def project_progress_report(
-    spark: SparkSession, data_dir: str, tracker_dir: str | None = None
-) -> DataFrame:
-    """Show for each town how far the repairs have come and whom the finished ones serve."""
-    inputs = Inputs(spark, data_dir)
-    return tracker.project_progress_report(
-        _present_projects(inputs, tracker_dir), inputs.project_updates, inputs.water_source
-    )
-
-
-PROJECT_PROGRESS_REPORT_SQL = f"""
-WITH projects AS (
-    SELECT *, lower(source_status) AS status,
-           row_number() OVER (PARTITION BY province, town, source_id, status) AS repeat
-    FROM ({PROJECT_STATUS_MERGE_SQL})
-    LEFT JOIN (SELECT DISTINCT * FROM water_source) USING (source_id)
-)
-SELECT province, town, count(*) AS n_projects,
-       count(*) FILTER (status = 'backlog') AS n_backlog,
-       count(*) FILTER (status = 'in progress') AS n_in_progress,
-       count(*) FILTER (status = 'complete') AS n_complete,
-       n_projects - n_backlog - n_in_progress - n_complete AS n_other,
-       100 * n_complete / n_projects AS pct_complete,
-       coalesce(sum(number_of_people_served) FILTER (status = 'complete' AND repeat = 1), 0)::BIGINT
-           AS people_helped
-FROM projects GROUP BY province, town
-"""
-
-
-def project_cycle_times(
-    spark: SparkSession, data_dir: str, tracker_dir: str | None = None
-) -> DataFrame:
-    """Tell how many days each kind of work waits in the backlog and takes once it has begun."""
-    inputs = Inputs(spark, data_dir)
-    history = tracker.project_status_history(inputs.project_updates)
-    return tracker.project_cycle_times(_present_projects(inputs, tracker_dir), history)
-
-
-PROJECT_CYCLE_TIMES_SQL = f"""
-WITH periods AS (
-    SELECT *, date_sub('second', valid_from, valid_to) / 86400 AS days
-    FROM ({PROJECT_STATUS_HISTORY_SQL}) WHERE source_status <> 'Complete'
-)
-SELECT improvement, source_status, count(days) AS n_ended, count(*) - count(days) AS n_ongoing,
-       avg(days) AS mean_days, max(days) AS longest_days
-FROM periods JOIN (SELECT DISTINCT project_id, improvement FROM project_progress) USING (project_id)
-GROUP BY ALL
-"""
-
-
-def unsupported_projects(
-    spark: SparkSession, data_dir: str, tracker_dir: str | None = None
-) -> DataFrame:
-    """List the open projects that order work which the field data doesn't call for."""
-    inputs = Inputs(spark, data_dir)
-    projects = _present_projects(inputs, tracker_dir)
-    return tracker.unsupported_projects(
-        tracker.project_status_merge(projects, inputs.project_updates),
-        repairs.repair_calls(inputs.water_source, inputs.visits, inputs.well_pollution),
-    )
-
-
-UNSUPPORTED_PROJECTS_SQL = f"""
-WITH {VISIT_DETAILS},
-needed AS (
-    SELECT source_id, lower(improvement) AS work FROM sourced_visits
-    WHERE visit_count = 1 AND improvement IS NOT NULL
-)
-SELECT project_id, source_id, improvement, source_status,
-       if(source_id IN (SELECT source_id FROM needed), 'other_work_needed', 'no_known_need')
-           AS reason
-FROM (SELECT *, lower(improvement) AS work FROM ({PROJECT_STATUS_MERGE_SQL}))
-ANTI JOIN needed USING (source_id, work)
-WHERE lower(source_status) IN ('backlog', 'in progress')
-"""

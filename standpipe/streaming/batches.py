@@ -50,7 +50,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 class BatchKeys:
     """The keys of a batch, for finding their rows in tables that are far larger than the batch.
 
-    The keys are counted. Few are broadcast, so that the large table is scanned but not shuffled.
+    The keys are measured. Few are broadcast, so that the large table is scanned but not shuffled.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):

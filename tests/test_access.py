@@ -84,3 +84,21 @@ def test_country_figures(spark):
     assert values_of(countries.rural_access_change(figures), "arc") == [None, 10, None, None]
     assert rows_of(countries.country_population(figures, "ALAND")) == [("Aland", 3750)]
     assert rows_of(countries.country_population(figures, "Aland", 2015)) == [("Aland", 1500)]
+
+
+def test_a_contaminant_is_held_against_the_countrywide_rate(spark):
+    ids = [str(n) for n in range(9)]
+    tests = [
+        *[("0", "Bacteria: E. coli", 9.0, "Contaminated: Biological")] * 2,
+        *((n, "Clean bacteria: e. coli ", 9.0, "Clean") for n in "123"),
+        *((n, "Clean, slight sediment", 0.0, "Clean") for n in "456"),
+        ("7", "Clean", 9.0, "Clean"),
+        ("8", "Bacteria: E. coli", None, "pending"),
+    ]
+    found = access.contaminants_by_town(
+        make(spark, "water_source", *((n, "well") for n in ids)),
+        make(spark, "visits", *((int(n), n, n, None, 1) for n in ids)),
+        make(spark, "locations", *((n, None, None, "Ford" if n < "4" else "Hill") for n in ids)),
+        make(spark, "well_pollution", *tests),
+    )
+    assert_rows(found, [(None, "Ford", "bacteria: e. coli", 4, 4, 2, 2)])

@@ -99,3 +99,26 @@ def test_clusters_equal_connected_components(spark, max_gap, min_sources):
             if len(group) >= min_sources
         ],
     )
+
+
+def test_packages_follow_the_streets_and_keep_kinds_of_work_apart(spark):
+    addresses = ["by the bridge", "10 Mill Road", "9 MILL ROAD", "70 Ash Lane", "8 Mill Road"]
+    kinds = ["river"] * 4 + ["tap_in_home_broken"]
+    tables = (
+        make(spark, "water_source", *((str(n), kind) for n, kind in enumerate(kinds))),
+        make(spark, "visits", *((n, str(n), str(n), None, 1) for n in range(5))),
+        make(spark, "locations", *((str(n), address) for n, address in enumerate(addresses))),
+        make(spark, "well_pollution"),
+    )
+    assert_rows(
+        repairs.repair_work_packages(*tables, stops=3).select("package_no", "stop_no", "address"),
+        [
+            (1, 1, "70 Ash Lane"),
+            (1, 2, "9 MILL ROAD"),
+            (1, 3, "10 Mill Road"),
+            (2, 1, "by the bridge"),
+            (1, 1, "8 Mill Road"),
+        ],
+    )
+    with pytest.raises(ValueError, match="at least one stop"):
+        repairs.repair_work_packages(*tables, stops=0)

@@ -1,5 +1,7 @@
 """Staff records. All names and phone numbers are made up for the tests."""
 
+from datetime import datetime, timedelta
+
 import pytest
 
 from standpipe.operators import staff
@@ -66,3 +68,17 @@ def test_an_unknown_id_takes_no_place_among_the_top_surveyors(spark, visits):
         (2, 1, "Obi Moyo", "obi.moyo@example.org", "86", 2),
         (3, 2, "Obi Moyo", "obi.moyo@example.org", "86", 2),
     ]
+
+
+def test_only_too_short_a_journey_to_another_province_is_flagged(spark):
+    start = datetime(2024, 7, 1, 8)
+    route = [(1, "N", 0), (1, "n", 5), (1, "?", 6), (1, "S", 35), (1, "N", 95), (2, "S", 96)]
+    visits = [
+        (n, location, None, start + timedelta(minutes=minute), 1, 0, surveyor)
+        for n, (surveyor, location, minute) in enumerate(route)
+    ]
+    provinces = [("N", None, "North"), ("n", None, "NORTH "), ("S", None, "South"), ("?",)]
+    flagged = staff.surveyor_travel_check(
+        make(spark, "visits", *visits * 2), make(spark, "locations", *provinces)
+    )
+    assert_rows(flagged.drop("time_of_record"), [(1, 3, "South", 1, "NORTH ", 30)])

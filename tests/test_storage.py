@@ -120,6 +120,13 @@ def test_upserts_write_only_changes_and_get_compacted(spark, outputs, monkeypatc
     assert_rows(table.read(), [("a", 1, 111), ("b", 2, 1), (None, None, 101)])
 
 
+def test_few_rows_are_not_broadcast_if_they_are_long(spark):
+    def keys(length):
+        return spark.range(1000).select(F.repeat(F.lit("x"), length).alias("key"))
+
+    assert skew.are_few(keys(20)) and not skew.are_few(keys(50_000))
+
+
 def test_loading_names_the_tables_and_a_second_load_writes_nothing(spark, odd_tables, tmp_path):
     tables = {name: odd_tables[name] for name in SURVEY_KEYS if name != "global_water_access"}
     data_dir, out = write_tables(tmp_path / "in", tables), tmp_path / "out put"

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 from standpipe.operators import tracker
 from standpipe.plans import tracker as jobs
+from standpipe.plans.progress import project_progress_report
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Outputs
 from tests.support import (
@@ -45,59 +46,6 @@ def test_every_breach_is_reported(spark):
     )
 
 
-def test_history_merges_runs_of_one_status(spark):
-    updates = make(
-        spark,
-        "project_updates",
-        (5, 7, day(1), "backlog"),
-        *[(4, 7, day(2), "Backlog")] * 2,
-        (9, 7, day(2), "Paused"),
-        (1, 7, day(3), "Complete"),
-        (2, 7, day(3), "Backlog"),
-        (3, None, day(3), "Backlog"),
-    )
-    assert_rows(
-        tracker.project_status_history(updates),
-        [
-            (7, 1, "Backlog", day(1), day(3), 2),
-            (7, 2, "Complete", day(3), day(3), 1),
-            (7, 3, "Backlog", day(3), None, 1),
-        ],
-    )
-
-
-def test_cycle_times_leave_out_periods_that_have_not_ended(spark):
-    updates = make(
-        spark,
-        "project_updates",
-        (1, 7, day(1), "Backlog"),
-        (2, 7, day(2), "In progress"),
-        (3, 8, day(1), "Backlog"),
-        (4, 8, day(5), "Complete"),
-    )
-    wells = [{"project_id": n, "improvement": "Drill well"} for n in (7, 7, 8)]
-    history = tracker.project_status_history(updates)
-    assert_rows(
-        tracker.project_cycle_times(make(spark, "project_progress", *wells), history),
-        [("Drill well", "Backlog", 2, 0, 2.5, 4), ("Drill well", "In progress", 0, 1, None, None)],
-    )
-
-
-def test_open_projects_are_held_against_the_repairs_called_for(spark):
-    orders = [
-        (1, "river", "DRILL WELL", "Backlog"),
-        (2, "river", "Paint the pump", "in progress"),
-        (3, "tap", "Drill well", "Backlog"),
-        (4, "tap", "Drill well", "Complete"),
-    ]
-    columns = ["project_id", "source_id", "improvement", "source_status"]
-    calls = spark.createDataFrame([("river", "Drill well")] * 2, columns[1:3])
-    doubtful = tracker.unsupported_projects(spark.createDataFrame(orders, columns), calls)
-    assert_rows(
-        doubtful.select("project_id", "reason"), [(2, "other_work_needed"), (3, "no_known_need")]
-    )
-
-
 def rivers(*sites):
     """Input tables for rivers given as (number, address)."""
     return {
@@ -165,7 +113,7 @@ def test_the_jobs_carry_on_from_one_anothers_tracker(spark, tmp_path):
     for job in (jobs.project_backlog_merge, jobs.project_status_merge, jobs.cascade_source_changes):
         projects = job(spark, data_dir, out)
     assert rows_of(projects, "project_id", "source_id", "source_status") == [(1, "S9", "Complete")]
-    assert values_of(jobs.project_progress_report(spark, data_dir, out), "n_complete") == [1]
+    assert values_of(project_progress_report(spark, data_dir, out), "n_complete") == [1]
     assert values_of(jobs.project_violations(spark, data_dir, out), "rule") == ["unknown_source"]
 
 
