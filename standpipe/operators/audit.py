@@ -16,6 +16,7 @@ from standpipe.operators.shaping import count_by
 from standpipe.operators.skew import (
     join_groups,
     once,
+    repeated,
     splittable_join,
     with_partner,
     without_partner,
@@ -26,6 +27,7 @@ from standpipe.sources.scratch import materialize
 # The word in residents' statements that hints at a bribe.
 BRIBE_WORD = "cash"
 
+_FINDING = ("location_id", "auditor_score")
 _STRATUM = ("province_name", "location_type")
 # Dropping this many bits of a 64-bit lot leaves 256 bands.
 _BAND_BITS = 56
@@ -119,8 +121,8 @@ def _comparisons(
 ) -> DataFrame:
     """One row per distinct scored first visit and score audited at its location.
 
-    `n_combinations` is the number of combinations of raw rows that it stands for, and
-    `n_accusing` the number of those whose statements mention the keyword.
+    It stands for `copies` pairs of raw visit and score rows, each with `audits` audit rows, of
+    which `accusing_audits` have statements that mention the keyword.
     """
     findings = (
         audit.where(F.col("true_water_source_score").isNotNull())
@@ -133,52 +135,46 @@ def _comparisons(
     first_visits = visits.where(is_first_visit()).select(
         "record_id", "location_id", "assigned_employee_id"
     )
-    audited = count_by(
-        splittable_join(first_visits, findings, "location_id"),
-        "visit_copies",
-        *("record_id", "assigned_employee_id", "auditor_score", "audits", "accusing_audits"),
-    )
+    audited = splittable_join(first_visits, findings, "location_id")
     scored = (
         _surveyor_scores(scores)
         .where(F.col("surveyor_score").isNotNull())
         .groupBy("record_id")
         .agg(F.max("surveyor_score").alias("surveyor_score"), F.count("*").alias("score_copies"))
     )
-    copies = F.col("visit_copies") * F.col("score_copies")
-    return audited.join(scored, "record_id").select(
-        "assigned_employee_id",
-        "auditor_score",
-        "surveyor_score",
-        (copies * F.col("audits")).alias("n_combinations"),
-        (copies * F.col("accusing_audits")).alias("n_accusing"),
+    return (
+        count_by(audited, "visit_copies", *audited.columns)
+        .join(scored, "record_id")
+        .withColumn("copies", F.col("visit_copies") * F.col("score_copies"))
     )
 
 
-def mistake_tally(
+def distinct_mistakes(
     audit: DataFrame,
     visits: DataFrame,
     scores: DataFrame,
     employees: DataFrame,
     keyword: str = BRIBE_WORD,
 ) -> DataFrame:
-    """Per name with mistakes, their number and the number whose statements mention the keyword.
-
-    Namesakes merge. Mistakes under a missing name form one group that counts 0.
-    """
-    per_employee = (
+    """The mistakes in short: once per visit and audited score, with their numbers of repeats."""
+    return (
         _comparisons(audit, visits, scores, keyword)
         .where(_scores_differ())
-        .groupBy("assigned_employee_id")
-        .agg(F.sum("n_combinations").alias("mistakes"), F.sum("n_accusing").alias("accusing"))
+        .join(_names(employees), "assigned_employee_id")
+        .select("employee_name", *_FINDING, "copies", "audits", "accusing_audits")
     )
-    named_mistakes = F.when(F.col("employee_name").isNotNull(), F.col("mistakes")).otherwise(0)
-    return (
-        per_employee.join(_names(employees), "assigned_employee_id")
-        .groupBy("employee_name")
-        .agg(
-            F.sum(named_mistakes).alias("number_of_mistakes"),
-            F.sum("accusing").alias("n_cash_statements"),
-        )
+
+
+def mistake_tally(mistakes: DataFrame) -> DataFrame:
+    """Per name in `distinct_mistakes`, all its mistakes and those with accusing statements.
+
+    Namesakes merge. Mistakes under a missing name form one group that counts 0.
+    """
+    copies = F.col("copies")
+    named = F.when(F.isnotnull("employee_name"), copies * F.col("audits")).otherwise(0)
+    return mistakes.groupBy("employee_name").agg(
+        F.sum(named).alias("number_of_mistakes"),
+        F.sum(copies * F.col("accusing_audits")).alias("n_cash_statements"),
     )
 
 
@@ -211,8 +207,18 @@ def suspect_report(tally: DataFrame) -> DataFrame:
 
 
 def suspect_list(tally: DataFrame) -> DataFrame:
-    """The names with more mistakes than the mean, and their counts."""
-    return mistakes_per_employee(suspect_report(tally))
+    """The names with more mistakes than the mean, and their counts. It needs no statements."""
+    above_mean = F.col("number_of_mistakes") > avg_mistakes(tally).scalar()
+    return mistakes_per_employee(tally).where(above_mean)
+
+
+def accusing_records(audit: DataFrame, mistakes: DataFrame, keyword: str = BRIBE_WORD) -> DataFrame:
+    """The `incorrect_records` that mention the keyword, spelled out from `distinct_mistakes`."""
+    statements = audit.where(mentions("statements", keyword)).select(
+        "location_id", F.col("true_water_source_score").alias("auditor_score"), "statements"
+    )
+    accused = mistakes.where(F.col("accusing_audits") > 0).drop("audits", "accusing_audits")
+    return repeated(accused, "copies").join(statements, list(_FINDING))
 
 
 def suspect_statements(

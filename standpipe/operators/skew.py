@@ -11,6 +11,8 @@ from standpipe.operators.shaping import stacked
 # The most that is sent to every executor: in rows, and in bytes of their values as text.
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+# The most copies of one row that are made in one piece.
+COPIES_PER_PIECE = 10_000
 
 
 def are_few(rows: DataFrame) -> bool:
@@ -82,6 +84,15 @@ def join_groups(
     return rows.join(other.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its positive `times` says. Very many copies are made by many tasks."""
+    wanted, piece = F.col(times), F.lit(COPIES_PER_PIECE)
+    pieces = rows.withColumn("_to_go", F.explode(F.sequence(wanted, F.lit(1), -piece)))
+    copies = F.explode(F.sequence(F.lit(1), F.least("_to_go", piece)))
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return pieces.repartition(tasks).withColumn("_copy", copies).drop(times, "_to_go", "_copy")
+
+
 def spread_sort(rows: DataFrame, *order: Column | str) -> DataFrame:
     """A total sort that can divide a long run of ties between tasks.
 

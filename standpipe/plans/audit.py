@@ -30,13 +30,21 @@ def _audit_tables(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame, Data
     return inputs.auditor_report, inputs.visits, inputs.water_quality, inputs.employee
 
 
-def _tally(inputs: Inputs, keyword: str = BRIBE_WORD) -> DataFrame:
-    return audit.mistake_tally(*_audit_tables(inputs), keyword)
+def _tally(inputs: Inputs) -> DataFrame:
+    return audit.mistake_tally(audit.distinct_mistakes(*_audit_tables(inputs)))
 
 
-def _suspects(inputs: Inputs, keyword: str = BRIBE_WORD) -> DataFrame:
-    # The tally is read for its mean and again for its rows; the joins behind it run once.
-    return audit.suspect_report(materialize(_tally(inputs, keyword)))
+def _stored_counts(inputs: Inputs) -> DataFrame:
+    # The counts are read for their mean and again for their rows; the joins behind them run once.
+    return materialize(audit.mistakes_per_employee(_tally(inputs)))
+
+
+def _suspects_and_evidence(inputs: Inputs, keyword: str) -> tuple[DataFrame, DataFrame]:
+    """Both from one pass over the visits and scores."""
+    mistakes = materialize(audit.distinct_mistakes(*_audit_tables(inputs), keyword))
+    suspects = audit.suspect_report(materialize(audit.mistake_tally(mistakes)))
+    accusing = audit.accusing_records(inputs.auditor_report, mistakes, keyword)
+    return suspects, audit.suspect_statements(accusing, suspects, keyword)
 
 
 def audit_investigation(
@@ -48,9 +56,8 @@ def audit_investigation(
     cash at the suspects' sites as `suspect_statements`.
     """
     inputs = Inputs(spark, data_dir)
-    incorrect = publish_view(audit.incorrect_records(*_audit_tables(inputs)), "incorrect_records")
-    suspects = _suspects(inputs, keyword)
-    evidence = audit.suspect_statements(incorrect, suspects, keyword)
+    publish_view(audit.incorrect_records(*_audit_tables(inputs)), "incorrect_records")
+    suspects, evidence = _suspects_and_evidence(inputs, keyword)
     Outputs(spark, output_dir).table("suspect_statements").replace(evidence)
     return suspects
 
@@ -117,7 +124,7 @@ AVG_MISTAKES_SQL = f"WITH {_MISTAKES} SELECT max(avg_mistakes) AS avg_mistakes F
 
 def suspect_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the names with more mistakes than the mean."""
-    return audit.mistakes_per_employee(_suspects(Inputs(spark, data_dir)))
+    return audit.suspect_list(_stored_counts(Inputs(spark, data_dir)))
 
 
 SUSPECT_LIST_SQL = f"WITH {_MISTAKES} SELECT employee_name, number_of_mistakes FROM suspects"
@@ -125,9 +132,8 @@ SUSPECT_LIST_SQL = f"WITH {_MISTAKES} SELECT employee_name, number_of_mistakes F
 
 def suspect_statements(spark: SparkSession, data_dir: str, keyword: str = BRIBE_WORD) -> DataFrame:
     """Gather the statements that mention cash where a suspect's score was wrong."""
-    inputs = Inputs(spark, data_dir)
-    incorrect = audit.incorrect_records(*_audit_tables(inputs))
-    return audit.suspect_statements(incorrect, _suspects(inputs), keyword)
+    _, evidence = _suspects_and_evidence(Inputs(spark, data_dir), keyword)
+    return evidence
 
 
 SUSPECT_STATEMENTS_SQL = f"""
@@ -143,7 +149,7 @@ def cash_statement_check(
     """Test whether only suspects are accused: list the others at whose sites cash came up."""
     inputs = Inputs(spark, data_dir)
     return audit.cash_statement_check(
-        inputs.auditor_report, inputs.visits, inputs.employee, materialize(_tally(inputs)), keyword
+        inputs.auditor_report, inputs.visits, inputs.employee, _stored_counts(inputs), keyword
     )
 
 
@@ -164,7 +170,8 @@ GROUP BY employee_name
 def suspect_recheck_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the suspects' first visits that no audit has checked, to have them surveyed again."""
     inputs = Inputs(spark, data_dir)
-    return audit.suspect_recheck_list(*_audit_tables(inputs), _suspects(inputs))
+    suspects = audit.suspect_list(_stored_counts(inputs))
+    return audit.suspect_recheck_list(*_audit_tables(inputs), suspects)
 
 
 SUSPECT_RECHECK_LIST_SQL = f"""

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keep a sketch for every province and month in memory, instead of sorting the rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Iterations and micro-batches repeat their plans; keep the compiled code of all their stages.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from standpipe.operators import audit
+from standpipe.operators import audit, skew
 from standpipe.sources.inputs import Inputs
 from tests.support import MANY_PARTITIONS, assert_rows, make, rows_of, settings, values_of
 
@@ -28,15 +28,19 @@ def tables(spark):
     )
 
 
+def tally_of(*tables):
+    return audit.mistake_tally(audit.distinct_mistakes(*tables))
+
+
 def test_suspects_lie_above_the_mean_of_those_with_mistakes(tables):
-    tally = audit.mistake_tally(*tables)
+    tally = tally_of(*tables)
     assert_rows(audit.mistakes_per_employee(tally), [("Ada", 1), ("Bo", 2), ("Cy", 3)])
     assert rows_of(audit.suspect_report(tally)) == [("Cy", 3, 2.0, 1)]
 
 
 def test_evidence_for_and_against_the_finding(tables):
     findings, visits, _, employees = tables
-    tally = audit.mistake_tally(*tables)
+    tally = tally_of(*tables)
     suspects = audit.suspect_list(tally)
     assert_rows(
         audit.suspect_statements(audit.incorrect_records(*tables), suspects),
@@ -56,7 +60,7 @@ def test_sources_are_compared_by_id_and_not_by_type(spark, tables):
 
 def test_copies_are_multiplied_without_forming_their_combinations(spark):
     copies = 5000
-    tally = audit.mistake_tally(
+    tally = tally_of(
         make(spark, "auditor_report", *[("L", "well", 3, "cash")] * copies),
         make(spark, "visits", *[(1, "L", "S", None, 1, 0, 1)] * copies),
         make(spark, "water_quality", *[(1, 10)] * copies),
@@ -65,11 +69,25 @@ def test_copies_are_multiplied_without_forming_their_combinations(spark):
     assert rows_of(tally) == [("Ada", copies**3, copies**3)]
 
 
+@pytest.mark.parametrize("copies", [1, 4, 5, 11])
+def test_accusations_are_spelled_out_once_per_combination(spark, monkeypatch, copies):
+    monkeypatch.setattr(skew, "COPIES_PER_PIECE", 4)
+    findings = make(spark, "auditor_report", *[("L", None, 3, "cash")] * 2, ("L", None, 3, "Fine"))
+    mistakes = audit.distinct_mistakes(
+        findings,
+        make(spark, "visits", *[(1, "L", "S", None, 1, 0, 1)] * copies),
+        make(spark, "water_quality", (1, 10)),
+        make(spark, "employee", (1, "Ada")),
+    )
+    accusing = audit.accusing_records(findings, mistakes)
+    assert rows_of(accusing, "employee_name", "statements") == [("Ada", "cash")] * 2 * copies
+
+
 def test_a_tally_of_listed_mistakes_equals_the_multiplied_one(spark, odd_dir):
     inputs = Inputs(spark, odd_dir)
     tables = inputs.auditor_report, inputs.visits, inputs.water_quality, inputs.employee
     listed = audit.tally_records(audit.incorrect_records(*tables))
-    assert_rows(listed, rows_of(audit.mistake_tally(*tables)))
+    assert_rows(listed, rows_of(tally_of(*tables)))
 
 
 def test_the_sample_takes_its_quota_of_every_stratum(spark, odd_dir, odd_tables):
