@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, with an option for each of the job's parameters."""
+"""The command line: a subcommand per job, with the job's parameters as options, and one for SQL."""
 
 import argparse
 import importlib
@@ -9,10 +9,12 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from standpipe import plans, streaming
+from standpipe.plans.views import publish_folders
 from standpipe.session import build_session
+from standpipe.sources.exports import write_csv
 from standpipe.sources.outputs import Outputs
 from standpipe.sources.schemas import SchemaError
 
@@ -31,42 +33,66 @@ def find_jobs() -> dict[str, Job]:
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose help texts are the jobs' docstrings."""
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+    shared.add_argument("--csv", metavar="FOLDER", help="export the result there instead")
     parser = argparse.ArgumentParser(prog="standpipe", description="Run a water survey job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
+
+    def add_command(name: str, documented: Callable) -> argparse.ArgumentParser:
+        about = inspect.getdoc(documented)
+        summary = about.splitlines()[0]
+        return commands.add_parser(name, parents=[shared], help=summary, description=about)
+
+    command = add_command("sql", _run_sql)
+    command.set_defaults(run=_run_sql)
+    command.add_argument("--input", required=True, action="append", help="folder; may be repeated")
+    command.add_argument("statement")
     for name, job in find_jobs().items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.set_defaults(job=job)
+        command = add_command(name, job)
+        command.set_defaults(run=_run_job, job=job)
         command.add_argument("--input", required=True, help="folder of the input tables")
         command.add_argument("--output", required=_stores_tables(job), help="folder to store in")
-        command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         for parameter in _own_parameters(job):
             _add_option(command, parameter)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. If it stores nothing itself, `--output` stores its result under its name."""
+    """Run one command, and print or export its result."""
     args = build_parser().parse_args(argv)
-    job = args.job
-    options = {parameter.name: getattr(args, parameter.name) for parameter in _own_parameters(job)}
-    if _stores_tables(job):
-        options["output_dir"] = args.output
     logging.basicConfig(format="standpipe: %(message)s")
     logging.getLogger("standpipe").setLevel(logging.INFO)
-    spark = build_session()
     try:
-        result = job(spark, args.input, **options)
+        result = args.run(build_session(), args)
     except SchemaError as error:
         print(f"standpipe: {error}", file=sys.stderr)
         return 1
-    if args.output and not _stores_tables(job):
-        result = Outputs(spark, args.output).table(job.__name__).replace(result)
-    if args.show:
+    if args.csv:
+        write_csv(result, args.csv)
+    elif args.show:
         result.show(args.show, truncate=60)
     return 0
 
 
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a job. If it stores nothing itself, `--output` stores its result under its name."""
+    job = args.job
+    options = {parameter.name: getattr(args, parameter.name) for parameter in _own_parameters(job)}
+    if _stores_tables(job):
+        return job(spark, args.input, output_dir=args.output, **options)
+    result = job(spark, args.input, **options)
+    if args.output:
+        return Outputs(spark, args.output).table(job.__name__).replace(result)
+    return result
+
+
+def _run_sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL statement over the input tables, stored results and standard views."""
+    publish_folders(spark, *args.input)
+    return spark.sql(args.statement)
+
+
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member):
         return False

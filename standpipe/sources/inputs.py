@@ -1,4 +1,8 @@
-"""The input folder: one Parquet file or folder of files per table, named `<table>.parquet`."""
+"""The input folder.
+
+A table is the first of these that exists: `<table>.parquet` or `<table>.csv`, each a file or a
+folder of files, or a table that a job has stored there. So one job's output is another's input.
+"""
 
 from functools import cached_property
 from typing import NamedTuple
@@ -6,7 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from standpipe.sources.exports import read_csv
 from standpipe.sources.files import SharedPath
+from standpipe.sources.outputs import Outputs, StoredTable
 from standpipe.sources.schemas import SCHEMAS, SchemaError, check_schema
 
 # The most input that one micro-batch of a stream takes in, unless a single file is larger.
@@ -14,20 +20,13 @@ BATCH_BYTES = 256 * 2**30
 
 
 def scan_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a table, checking its declared columns. Further columns pass through."""
-    _locate(spark, path, table)
-    rows = spark.read.parquet(path)
+    """Read a table's files, checking its declared columns. Further columns pass through."""
+    is_csv = path.endswith(".csv")
+    rows = read_csv(spark, path, SCHEMAS[table]) if is_csv else spark.read.parquet(path)
     check_schema(table, rows.schema)
     return rows
 
 
-def _locate(spark: SparkSession, path: str, table: str) -> SharedPath:
-    location = SharedPath(spark, path)
-    if not location.exists():
-        raise SchemaError(f"table {table} is missing: nothing at {path}")
-    return location
-
-
 class SiteTables(NamedTuple):
     """The four tables that describe sources on site, in the order that operators take them."""
 
@@ -60,13 +59,21 @@ class Inputs:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
-    def path(self, table: str) -> str:
-        """Where the table lies."""
-        return f"{self.folder}/{table}.parquet"
+    def path(self, table: str, extension: str = "parquet") -> str:
+        """Where the table's files lie, if they are in that format."""
+        return f"{self.folder}/{table}.{extension}"
+
+    def has(self, table: str) -> bool:
+        """Whether the folder holds the table in any form."""
+        return bool(self._files(table)) or Outputs(self.spark, self.folder).table(table).exists()
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now."""
-        return scan_table(self.spark, self.path(table), table)
+        if path := self._files(table):
+            return scan_table(self.spark, path, table)
+        rows = self._stored(table).read()
+        check_schema(table, rows.schema)
+        return rows
 
     def read_all(self, *tables: str) -> dict[str, DataFrame]:
         """The tables by name. All of them are checked before any is returned."""
@@ -77,9 +84,12 @@ class Inputs:
         return SiteTables(self.water_source, self.visits, self.locations, self.well_pollution)
 
     def stream(self, table: str) -> DataFrame:
-        """The table's files as they arrive, under its declared schema."""
+        """The table's Parquet files as they arrive, under its declared schema."""
         path = self.path(table)
-        if _locate(self.spark, path, table).is_file():
+        location = SharedPath(self.spark, path)
+        if not location.exists():
+            raise SchemaError(f"table {table} is missing: nothing to stream at {path}")
+        if location.is_file():
             # The file source takes a folder or a pattern, but not the path of one file.
             path = path.removesuffix("parquet") + "{parquet}"
         reader = self.spark.readStream.schema(SCHEMAS[table])
@@ -87,10 +97,20 @@ class Inputs:
 
     def fingerprint(self, *tables: str) -> str:
         """A label that changes whenever a file of the tables is added, removed or rewritten."""
-        files = (
-            self.spark.read.format("binaryFile")
-            .option("recursiveFileLookup", True)
-            .load([self.path(table) for table in tables])
-        )
+        paths = []
+        for table in tables:
+            path = self._files(table)
+            paths += [path] if path else self._stored(table).data_folders()
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         return files.agg(F.hex(digest)).first()[0]
+
+    def _files(self, table: str) -> str | None:
+        paths = (self.path(table, extension) for extension in ("parquet", "csv"))
+        return next((path for path in paths if SharedPath(self.spark, path).exists()), None)
+
+    def _stored(self, table: str) -> StoredTable:
+        stored = Outputs(self.spark, self.folder).table(table)
+        if not stored.exists():
+            raise SchemaError(f"table {table} is missing from {self.folder}")
+        return stored

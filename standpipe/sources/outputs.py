@@ -190,3 +190,8 @@ class Outputs:
     def table(self, name: str) -> StoredTable:
         """The table of this name, whether or not it exists yet."""
         return StoredTable(self.spark, f"{self.folder}/{name}")
+
+    def names(self) -> list[str]:
+        """The tables that are stored in the folder."""
+        entries = SharedPath(self.spark, self.folder).names()
+        return [name for name in entries if name.isidentifier() and self.table(name).exists()]

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from standpipe.operators import skew
 from standpipe.plans.tables import survey_load
 from standpipe.sources.catalog import publish_table
+from standpipe.sources.exports import write_csv
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Layout, Outputs
-from standpipe.sources.schemas import SURVEY_KEYS, SchemaError
+from standpipe.sources.schemas import SCHEMAS, SURVEY_KEYS, SchemaError
 from standpipe.sources.scratch import materialize, shared_folder
 from standpipe.streaming import sinks
 from tests.support import (
@@ -40,6 +41,23 @@ def test_a_faulty_table_is_named_with_all_its_faults(spark, tmp_path):
         inputs.read("water_source")
 
 
+@pytest.mark.parametrize("table", SCHEMAS)
+def test_a_table_survives_a_round_trip_through_csv(spark, odd_dir, tmp_path, table):
+    rows, exported = Inputs(spark, odd_dir).read(table), Inputs(spark, tmp_path)
+    write_csv(rows, exported.path(table, "csv"))
+    assert_rows(exported.read(table), rows_of(rows))
+    assert_rows(exported.read(table).select(rows.columns[-1]), rows_of(rows, rows.columns[-1]))
+
+
+def test_csv_columns_are_found_by_name_and_a_wrong_value_fails(spark, tmp_path):
+    header = "note,number_of_people_served,type_of_water_source,source_id\n"
+    (tmp_path / "water_source.csv").write_text(header + "007,\\N,well,S\n")
+    assert rows_of(Inputs(spark, tmp_path).water_source) == [("007", None, "well", "S")]
+    (tmp_path / "water_source.csv").write_text(header + "007,many,well,S\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        Inputs(spark, tmp_path).water_source.collect()
+
+
 def test_the_fingerprint_follows_the_files(spark, tmp_path):
     inputs = Inputs(spark, write_tables(tmp_path, {"visits": [(1,)]}))
     first = inputs.fingerprint("visits")
