@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from standpipe import plans, streaming
@@ -36,6 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     shared.add_argument("--csv", metavar="FOLDER", help="export the result there instead")
+    shared.add_argument("--conf", type=_setting, action="append", default=[], help="KEY=VALUE")
     parser = argparse.ArgumentParser(prog="standpipe", description="Run a water survey job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
@@ -64,14 +66,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="standpipe: %(message)s")
     logging.getLogger("standpipe").setLevel(logging.INFO)
     try:
-        result = args.run(build_session(), args)
-    except SchemaError as error:
+        result = args.run(build_session(settings=dict(args.conf)), args)
+        if args.csv:
+            write_csv(result, args.csv)
+        elif args.show:
+            result.show(args.show, truncate=60)
+    except (SchemaError, AnalysisException) as error:
         print(f"standpipe: {error}", file=sys.stderr)
         return 1
-    if args.csv:
-        write_csv(result, args.csv)
-    elif args.show:
-        result.show(args.show, truncate=60)
     return 0
 
 
@@ -93,6 +95,11 @@ def _run_sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member):
         return False

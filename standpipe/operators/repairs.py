@@ -103,6 +103,11 @@ def improvement_plan(
     )
 
 
+def _repairable(sources: DataFrame) -> DataFrame:
+    """Once each, the sources of the types that have an `improvement`."""
+    return distinct_sources(sources.where(is_type(RIVER, SHARED_TAP, BROKEN_HOME_TAP, WELL)))
+
+
 def repair_calls(
     sources: DataFrame, visits: DataFrame, tests: DataFrame, long_queue: int = LONG_QUEUE
 ) -> DataFrame:
@@ -119,7 +124,7 @@ def repair_calls(
         .select("source_id", F.explode(F.array_compact("found")).alias("results"))
     )
     states = (
-        distinct_sources(sources.where(is_type(RIVER, SHARED_TAP, BROKEN_HOME_TAP, WELL)))
+        _repairable(sources)
         .select("source_id", "type_of_water_source")
         .join(contaminations, "source_id", "left")
     )
@@ -238,7 +243,7 @@ def repair_priority_coverage(
         .agg(F.max("time_in_queue").alias("time_in_queue"))
     )
     in_need = (
-        distinct_sources(sources)
+        _repairable(sources)
         .join(worst_queues, "source_id", "left")
         .join(well_verdicts(tests), "source_id", "left")
         .where(improvement("verdict", long_queue, count_taps=False).isNotNull())

@@ -16,8 +16,8 @@ from standpipe.sources.scratch import materialize
 
 SLICE = "_slice"
 POSITION = "_position"
-# monotonically_increasing_id counts the rows of a partition in this many low bits.
-_ROW_BITS = 33
+# monotonically_increasing_id counts the rows of a partition in its low 33 bits.
+_IDS_PER_PARTITION = 2**33
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,8 @@ class SortedSlices:
     """
 
     def __init__(self, rows: DataFrame, *order: Column | str):
-        place = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
+        position = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+        place = {SLICE: F.spark_partition_id(), POSITION: position}
         self.rows = materialize(spread_sort(rows, *order).withColumns(place))
 
     def numbered(self, group_by: Sequence[str], number: str) -> DataFrame:
@@ -156,9 +157,9 @@ class SortedSlices:
         self, rows: DataFrame, group_by: Sequence[str], measures: dict[str, Measure]
     ) -> DataFrame:
         if group_by:
-            # A group that crosses a cut owns the first row of a slice; there is one per slice.
-            opens_slice = F.col(POSITION) == F.shiftleft(F.col(SLICE).cast("long"), _ROW_BITS)
-            cut_groups = self.rows.where(opens_slice).select(*group_by)
+            # A group that crosses a cut owns the first row of a slice. There is one such row per
+            # slice, and Parquet finds it without reading the other pages.
+            cut_groups = self.rows.where(F.col(POSITION) == 0).select(*group_by)
             rows = join_groups(rows, F.broadcast(cut_groups), group_by, "left_semi")
         summaries = rows.groupBy(*group_by, SLICE).agg(
             *(measure.slice_summary.alias(name) for name, measure in measures.items())

@@ -69,6 +69,8 @@ class Inputs:
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now."""
+        if table not in SCHEMAS:
+            raise SchemaError(f"{table} is none of the input tables: {', '.join(SCHEMAS)}")
         if path := self._files(table):
             return scan_table(self.spark, path, table)
         rows = self._stored(table).read()

@@ -88,10 +88,16 @@ class UpsertSink:
 def _stored_versions(
     table: StoredTable, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str]
 ) -> DataFrame:
-    """The stored rows with the keys of `rows`, looked for only in the partitions of `rows`."""
+    """The stored rows with the keys of `rows`.
+
+    They are looked for only in the partitions of `rows` and in their range of ids. Where ids rise
+    with time, Parquet then skips the table's older history by its statistics.
+    """
     stored = table.versions()
     if not table.data_folders():
         return stored
+    ids = F.col(key[0])
+    stored = stored.where(ids.between(*rows.agg(F.min(ids), F.max(ids)).first()) | ids.isNull())
     for name in partition_by:
         touched = rows.agg(F.collect_set(name)).scalar()
         stored = stored.where(F.array_contains(touched, F.col(name)) | F.isnull(name))

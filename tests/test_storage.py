@@ -20,6 +20,7 @@ from tests.support import (
     files_under,
     make,
     rows_of,
+    settings,
     stopping_before_commit,
     write_tables,
 )
@@ -106,6 +107,17 @@ def test_a_batch_is_looked_up_only_in_its_own_partitions(spark, outputs):
     assert_rows(sink.table.read().where("part = 1"), [("a", 1), ("c", 1)])
 
 
+def test_the_range_of_a_batch_reaches_the_scan_of_the_stored_table(spark, outputs, capsys):
+    sink = sinks.UpsertSink(outputs.table("ids"), "id bigint, n int", ["id"])
+    sink.upsert(spark.range(100).withColumn("n", F.lit(1)), "first")
+    found = sink.look_up(spark.range(98, 102))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        found.explain()
+    assert "GreaterThanOrEqual(id,98),LessThanOrEqual(id,101)" in capsys.readouterr().out
+    assert_rows(found, [(98, 1), (99, 1)])
+    assert sink.look_up(spark.range(0)).isEmpty()
+
+
 def test_a_created_table_is_empty_and_an_absent_one_is_an_error(spark, outputs):
     table = outputs.table("numbers")
     with pytest.raises(FileNotFoundError):
