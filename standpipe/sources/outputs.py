@@ -26,6 +26,8 @@ from standpipe.sources.schemas import SchemaError
 from standpipe.sources.scratch import unused_folder
 
 _COMMIT = "_commit"
+# Later pieces count as many changes from this share of the size of a table's oldest piece.
+_MANY_CHANGES = 0.25
 
 _log = logging.getLogger(__name__)
 
@@ -78,6 +80,11 @@ class StoredTable:
         """The plain Parquet folders that make up the table, oldest first. Others may be purged."""
         return [self._data_folder(commit) for commit in self._live_commits()]
 
+    def has_many_changes(self) -> bool:
+        """Whether the later `data_folders` are large next to the oldest."""
+        sizes = [SharedPath(self.spark, folder).size() for folder in self.data_folders()]
+        return len(sizes) > 1 and sum(sizes[1:]) >= sizes[0] * _MANY_CHANGES
+
     def versions(self) -> DataFrame:
         """All rows of the `data_folders`, each with the number of the commit that wrote it."""
         schema, folders = self._layout().schema.add(_COMMIT, "long"), self.data_folders()
@@ -92,6 +99,8 @@ class StoredTable:
         versions, key, pieces = self.versions(), self._layout().upsert_key, self._live_commits()
         if not key or len(pieces) < 2:
             return versions.drop(_COMMIT)
+        if self.has_many_changes():
+            return newest(versions, key)
         # The oldest piece holds most of the table, and isn't shuffled while the changes are small.
         oldest = versions.where(F.col(_COMMIT) == pieces[0].number).alias("oldest")
         changes = versions.where(F.col(_COMMIT) != pieces[0].number).alias("changes")

@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from standpipe.operators.skew import join_groups
-from standpipe.sources.files import SharedPath
 from standpipe.sources.outputs import Layout, StoredTable, newest
 from standpipe.streaming.batches import BatchKeys, cached
 
-# A table of upserts is rewritten in one piece once it has more pieces than this and its changes
-# have reached this share of its size. The share bounds how often any row is rewritten.
+# A table of upserts is rewritten in one piece once it has more pieces than this and many changes.
+# Waiting for many changes bounds how often any row is rewritten.
 MAX_PIECES = 16
-MAX_CHANGED_SHARE = 0.25
 
 
 class InsertOnceSink:
@@ -61,7 +59,7 @@ class UpsertSink:
     def upsert(self, rows: DataFrame, batch: str, is_spent: Column | None = None) -> None:
         """Add or replace rows, one per key. Spent rows are dropped when the table is rewritten."""
         self.table.append(rows.select(self._layout.schema.names), batch)
-        if self._has_many_changes():
+        if len(self.table.data_folders()) > MAX_PIECES and self.table.has_many_changes():
             present = self.table.read()
             self.table.replace(present if is_spent is None else present.where(~is_spent))
 
@@ -77,13 +75,6 @@ class UpsertSink:
         with cached(rows):
             self.upsert(combine(rows.unionByName(self.look_up(rows))), batch)
 
-    def _has_many_changes(self) -> bool:
-        pieces = self.table.data_folders()
-        if len(pieces) <= MAX_PIECES:
-            return False
-        oldest, *changes = (SharedPath(self.table.spark, piece).size() for piece in pieces)
-        return sum(changes) >= oldest * MAX_CHANGED_SHARE
-
 
 def _stored_versions(
     table: StoredTable, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str]

@@ -150,6 +150,17 @@ def test_upserts_write_only_changes_and_get_compacted(spark, outputs, monkeypatc
     assert_rows(table.read(), [("a", 1, 111), ("b", 2, 1), (None, None, 101)])
 
 
+@pytest.mark.parametrize("changed", [2, 5000])
+def test_later_rows_win_whether_they_are_few_or_many(spark, outputs, changed):
+    sink = sinks.UpsertSink(outputs.table("ids"), "id bigint, n int", ["id"])
+    for n, size in enumerate([10_000, changed, 1]):
+        ids = spark.range(0, size, numPartitions=1).select(F.nullifzero("id").alias("id"))
+        sink.upsert(ids.withColumn("n", F.lit(n)), str(n))
+    assert sink.table.has_many_changes() == (changed == 5000)
+    counts = sink.table.read().groupBy("n").count()
+    assert_rows(counts, [(0, 10_000 - changed), (1, changed - 1), (2, 1)])
+
+
 def test_few_rows_are_not_broadcast_if_they_are_long(spark):
     def keys(length):
         return spark.range(1000).select(F.repeat(F.lit("x"), length).alias("key"))
