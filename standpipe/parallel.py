@@ -1,4 +1,4 @@
-"""Running the independent writes of a job at the same time."""
+"""Running the independent steps of a job at the same time."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +15,6 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resul
 
     Every step runs to its end before the first failure is raised.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -26,12 +26,8 @@ tally AS (
 suspects AS (FROM tally WHERE number_of_mistakes > avg_mistakes)"""
 
 
-def _audit_tables(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    return inputs.auditor_report, inputs.visits, inputs.water_quality, inputs.employee
-
-
 def _tally(inputs: Inputs) -> DataFrame:
-    return audit.mistake_tally(audit.distinct_mistakes(*_audit_tables(inputs)))
+    return audit.mistake_tally(audit.distinct_mistakes(*inputs.audit_tables()))
 
 
 def _stored_counts(inputs: Inputs) -> DataFrame:
@@ -41,7 +37,7 @@ def _stored_counts(inputs: Inputs) -> DataFrame:
 
 def _suspects_and_evidence(inputs: Inputs, keyword: str) -> tuple[DataFrame, DataFrame]:
     """Both from one pass over the visits and scores."""
-    mistakes = materialize(audit.distinct_mistakes(*_audit_tables(inputs), keyword))
+    mistakes = materialize(audit.distinct_mistakes(*inputs.audit_tables(), keyword))
     suspects = audit.suspect_report(materialize(audit.mistake_tally(mistakes)))
     accusing = audit.accusing_records(inputs.auditor_report, mistakes, keyword)
     return suspects, audit.suspect_statements(accusing, suspects, keyword)
@@ -56,7 +52,7 @@ def audit_investigation(
     cash at the suspects' sites as `suspect_statements`.
     """
     inputs = Inputs(spark, data_dir)
-    publish_view(audit.incorrect_records(*_audit_tables(inputs)), "incorrect_records")
+    publish_view(audit.incorrect_records(*inputs.audit_tables()), "incorrect_records")
     suspects, evidence = _suspects_and_evidence(inputs, keyword)
     Outputs(spark, output_dir).table("suspect_statements").replace(evidence)
     return suspects
@@ -67,7 +63,7 @@ AUDIT_INVESTIGATION_SQL = f"WITH {_MISTAKES} FROM suspects"
 
 def incorrect_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the first visits whose score differs from the audit as `incorrect_records`."""
-    mistakes = audit.incorrect_records(*_audit_tables(Inputs(spark, data_dir)))
+    mistakes = audit.incorrect_records(*Inputs(spark, data_dir).audit_tables())
     return publish_view(mistakes, "incorrect_records")
 
 
@@ -80,7 +76,7 @@ FROM mistakes
 
 def audit_score_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the auditor's score beside the surveyor's for every visit to an audited location."""
-    return audit.audit_score_comparison(*_audit_tables(Inputs(spark, data_dir)))
+    return audit.audit_score_comparison(*Inputs(spark, data_dir).audit_tables())
 
 
 AUDIT_SCORE_COMPARISON_SQL = f"""
@@ -171,7 +167,7 @@ def suspect_recheck_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the suspects' first visits that no audit has checked, to have them surveyed again."""
     inputs = Inputs(spark, data_dir)
     suspects = audit.suspect_list(_stored_counts(inputs))
-    return audit.suspect_recheck_list(*_audit_tables(inputs), suspects)
+    return audit.suspect_recheck_list(*inputs.audit_tables(), suspects)
 
 
 SUSPECT_RECHECK_LIST_SQL = f"""
@@ -189,7 +185,7 @@ WHERE visits.visit_count = 1 AND location_id IS NOT NULL
 
 def surveyor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate surveyors by error rate and direction, which is fair to the busy and to namesakes."""
-    return audit.surveyor_scorecard(*_audit_tables(Inputs(spark, data_dir)))
+    return audit.surveyor_scorecard(*Inputs(spark, data_dir).audit_tables())
 
 
 SURVEYOR_SCORECARD_SQL = f"""

@@ -7,9 +7,9 @@ from standpipe.operators import access, audit, places, queues, register, repairs
 from standpipe.operators.profiling import table_inventory
 from standpipe.operators.skew import are_few
 from standpipe.operators.staff import EMAIL_DOMAIN
+from standpipe.parallel import in_parallel
 from standpipe.plans.access import COMBINED_ANALYSIS_SQL, store_regional_access
 from standpipe.plans.audit import INCORRECT_RECORDS_SQL
-from standpipe.plans.parallel import in_parallel
 from standpipe.plans.repairs import IMPROVEMENT_PLAN_SQL
 from standpipe.plans.tracker import open_tracker
 from standpipe.plans.wells import store_corrected_tests

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from standpipe.operators import linkage, profiling
-from standpipe.plans.parallel import in_parallel
+from standpipe.parallel import in_parallel
 from standpipe.sources.catalog import create_database, publish_table
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Outputs
@@ -76,16 +76,7 @@ def survey_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that break a link between the tables or an assumption of the analysis."""
-    inputs = Inputs(spark, data_dir)
-    return profiling.survey_integrity_check(
-        inputs.visits,
-        inputs.water_quality,
-        inputs.water_source,
-        inputs.locations,
-        inputs.well_pollution,
-        inputs.employee,
-        inputs.auditor_report,
-    )
+    return profiling.survey_integrity_check(*Inputs(spark, data_dir).tables(*FIELD_TABLES))
 
 
 SURVEY_INTEGRITY_CHECK_SQL = """

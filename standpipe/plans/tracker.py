@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from standpipe.operators import lineage, repairs, tracker
 from standpipe.operators.skew import without_partner
+from standpipe.parallel import in_parallel
 from standpipe.plans.common_sql import STANDARD_STATUS, VISIT_DETAILS
-from standpipe.plans.parallel import in_parallel
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Layout, Outputs, StoredTable
 from standpipe.sources.schemas import SCHEMAS
@@ -97,7 +97,10 @@ FROM needed ANTI JOIN project_progress USING (source_id, improvement)
 def project_status_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the engineers' reports into the tracker; invalid ones go to `rejected_updates`."""
+    """Merge the engineers' reports into the tracker; invalid ones go to `rejected_updates`.
+
+    The tracker keeps no times of reports, so the input must hold all of them, not just new ones.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table = outputs.table("project_progress")
     projects, updates = present_projects(inputs, output_dir), inputs.project_updates

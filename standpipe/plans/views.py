@@ -4,20 +4,14 @@ from pyspark.sql import SparkSession
 
 from standpipe.operators import access, audit
 from standpipe.sources.catalog import publish_view
-from standpipe.sources.inputs import Inputs
+from standpipe.sources.inputs import AUDIT_TABLES, SITE_TABLES, Inputs
 from standpipe.sources.outputs import Outputs
 from standpipe.sources.schemas import SCHEMAS
 
 # Each standard view with the operator that defines it and the tables that this takes.
 _VIEWS = {
-    "incorrect_records": (
-        audit.incorrect_records,
-        ("auditor_report", "visits", "water_quality", "employee"),
-    ),
-    "combined_analysis_table": (
-        access.combined_analysis,
-        ("water_source", "visits", "locations", "well_pollution"),
-    ),
+    "incorrect_records": (audit.incorrect_records, AUDIT_TABLES),
+    "combined_analysis_table": (access.combined_analysis, SITE_TABLES),
 }
 
 

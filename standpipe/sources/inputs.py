@@ -4,17 +4,22 @@ A table is the first of these that exists: `<table>.parquet` or `<table>.csv`, e
 folder of files, or a table that a job has stored there. So one job's output is another's input.
 """
 
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from standpipe.parallel import in_parallel
 from standpipe.sources.exports import read_csv
 from standpipe.sources.files import SharedPath
 from standpipe.sources.outputs import Outputs, StoredTable
 from standpipe.sources.schemas import SCHEMAS, SchemaError, check_schema
 
+# The tables that many operators take together, in the order of their arguments.
+SITE_TABLES = ("water_source", "visits", "locations", "well_pollution")
+AUDIT_TABLES = ("auditor_report", "visits", "water_quality", "employee")
+
 # The most input that one micro-batch of a stream takes in, unless a single file is larger.
 BATCH_BYTES = 256 * 2**30
 
@@ -77,13 +82,21 @@ class Inputs:
         check_schema(table, rows.schema)
         return rows
 
-    def read_all(self, *tables: str) -> dict[str, DataFrame]:
-        """The tables by name. All of them are checked before any is returned."""
-        return {table: getattr(self, table) for table in tables}
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables, whose files are listed and checked side by side."""
+        return in_parallel(self.spark, *(partial(getattr, self, name) for name in names))
+
+    def read_all(self, *names: str) -> dict[str, DataFrame]:
+        """The `tables` by name. All of them are checked before any is returned."""
+        return dict(zip(names, self.tables(*names), strict=True))
 
     def site_tables(self) -> SiteTables:
         """The sources with their visits, locations and well tests."""
-        return SiteTables(self.water_source, self.visits, self.locations, self.well_pollution)
+        return SiteTables(*self.tables(*SITE_TABLES))
+
+    def audit_tables(self) -> list[DataFrame]:
+        """The audit with the visits, their scores and the employees."""
+        return self.tables(*AUDIT_TABLES)
 
     def stream(self, table: str) -> DataFrame:
         """The table's Parquet files as they arrive, under its declared schema."""
@@ -91,6 +104,9 @@ class Inputs:
         location = SharedPath(self.spark, path)
         if not location.exists():
             raise SchemaError(f"table {table} is missing: nothing to stream at {path}")
+        if any(not name.startswith((".", "_")) for name in location.names()):
+            # A stream would read a missing column as nulls.
+            scan_table(self.spark, path, table)
         if location.is_file():
             # The file source takes a folder or a pattern, but not the path of one file.
             path = path.removesuffix("parquet") + "{parquet}"
