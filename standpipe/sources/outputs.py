@@ -54,6 +54,12 @@ class _Commit(NamedTuple):
         return f"{self.number:08d}.{self.action}.{quote(self.batch, safe='')}.json"
 
 
+def _pieces(commits: list[_Commit]) -> list[_Commit]:
+    """The commits whose rows make up the table."""
+    start = max((commit.number for commit in commits if commit.action == "replace"), default=0)
+    return [commit for commit in commits if commit.action != "create" and commit.number >= start]
+
+
 def newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     """Of some of a table's `versions`, the one last written for each key."""
     columns = versions.drop(_COMMIT).columns
@@ -78,28 +84,26 @@ class StoredTable:
 
     def data_folders(self) -> list[str]:
         """The plain Parquet folders that make up the table, oldest first. Others may be purged."""
-        return [self._data_folder(commit) for commit in self._live_commits()]
+        return [self._data_folder(piece) for piece in _pieces(self._commits())]
 
     def has_many_changes(self) -> bool:
         """Whether the later `data_folders` are large next to the oldest."""
-        sizes = [SharedPath(self.spark, folder).size() for folder in self.data_folders()]
-        return len(sizes) > 1 and sum(sizes[1:]) >= sizes[0] * _MANY_CHANGES
+        return self._has_many_changes(_pieces(self._commits()))
 
     def versions(self) -> DataFrame:
         """All rows of the `data_folders`, each with the number of the commit that wrote it."""
-        schema, folders = self._layout().schema.add(_COMMIT, "long"), self.data_folders()
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/_data")
-        return reader.parquet(*folders).select([f"`{name}`" for name in schema.names])
+        commits = self._commits()
+        return self._scan(_pieces(commits), self._layout(commits))
 
     def read(self) -> DataFrame:
         """The present rows. Later writes don't change what the result holds."""
-        versions, key, pieces = self.versions(), self._layout().upsert_key, self._live_commits()
+        # Everything follows from one listing, because a stream may commit at any moment.
+        commits = self._commits()
+        pieces, layout = _pieces(commits), self._layout(commits)
+        versions, key = self._scan(pieces, layout), layout.upsert_key
         if not key or len(pieces) < 2:
             return versions.drop(_COMMIT)
-        if self.has_many_changes():
+        if self._has_many_changes(pieces):
             return newest(versions, key)
         # The oldest piece holds most of the table, and isn't shuffled while the changes are small.
         oldest = versions.where(F.col(_COMMIT) == pieces[0].number).alias("oldest")
@@ -120,20 +124,23 @@ class StoredTable:
 
         `check` sees the written rows before anyone else does, and may raise to reject them.
         """
-        if batch and [commit.batch for commit in self._live_commits()] == [batch]:
+        commits = self._commits()
+        if batch and [piece.batch for piece in _pieces(commits)] == [batch]:
             return self.read()
-        layout = self._layout_for(rows)._replace(schema=rows.schema)
+        layout = self._layout_for(rows, commits)._replace(schema=rows.schema)
         commit = self._write(rows, layout, "replace", batch)
+        written = self._scan([commit], layout).drop(_COMMIT)
         if check:
-            check(self.spark.read.schema(rows.schema).parquet(self._data_folder(commit)))
+            check(written)
         self._mark(commit, layout)
-        return self.read()
+        return written
 
     def append(self, rows: DataFrame, batch: str = "") -> None:
         """Add the rows, unless `batch` was written before. Columns that they lack are null."""
-        if batch in self.batches():
+        commits = self._commits()
+        if batch and any(commit.batch == batch for commit in commits):
             return
-        layout = self._layout_for(rows)
+        layout = self._layout_for(rows, commits)
         declared = {(field.name, field.dataType.simpleString()) for field in layout.schema}
         if strays := sorted(set(rows.dtypes) - declared):
             raise SchemaError(f"the table at {self.folder} has no columns {strays}")
@@ -156,25 +163,32 @@ class StoredTable:
         content = layout._asdict() | {"schema": layout.schema.toNullable().jsonValue()}
         self._marker(commit).write_text(json.dumps(content))
 
-    def _layout(self) -> Layout:
-        commits = self._commits()
+    def _scan(self, pieces: list[_Commit], layout: Layout) -> DataFrame:
+        schema = StructType([*layout.schema]).add(_COMMIT, "long")
+        if not pieces:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(nulls).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/_data")
+        rows = reader.parquet(*map(self._data_folder, pieces))
+        return rows.select([f"`{name}`" for name in schema.names])
+
+    def _has_many_changes(self, pieces: list[_Commit]) -> bool:
+        sizes = [SharedPath(self.spark, self._data_folder(piece)).size() for piece in pieces]
+        return len(sizes) > 1 and sum(sizes[1:]) >= sizes[0] * _MANY_CHANGES
+
+    def _layout(self, commits: list[_Commit]) -> Layout:
         if not commits:
             raise FileNotFoundError(f"no table is stored at {self.folder}")
         content = json.loads(self._marker(commits[-1]).read_text())
         return Layout(**content | {"schema": StructType.fromJson(content["schema"])})
 
-    def _layout_for(self, rows: DataFrame) -> Layout:
-        return self._layout() if self.exists() else Layout(rows.schema)
+    def _layout_for(self, rows: DataFrame, commits: list[_Commit]) -> Layout:
+        return self._layout(commits) if commits else Layout(rows.schema)
 
     def _commits(self) -> list[_Commit]:
         names = SharedPath(self.spark, f"{self.folder}/_commits").names()
         return [_Commit.from_marker(name) for name in names if name.endswith(".json")]
 
-    def _live_commits(self) -> list[_Commit]:
-        commits = [commit for commit in self._commits() if commit.action != "create"]
-        start = max((commit.number for commit in commits if commit.action == "replace"), default=0)
-        return [commit for commit in commits if commit.number >= start]
-
     def _next_commit(self, action: str, batch: str) -> _Commit:
         """Numbered above every commit, and above every folder that a stopped write has left."""
         folders = SharedPath(self.spark, f"{self.folder}/_data").names()

@@ -10,6 +10,7 @@ from standpipe.operators import skew
 from standpipe.plans.tables import survey_load
 from standpipe.sources.catalog import publish_table
 from standpipe.sources.exports import write_csv
+from standpipe.sources.files import SharedPath
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Layout, Outputs
 from standpipe.sources.schemas import SCHEMAS, SURVEY_KEYS, SchemaError
@@ -161,6 +162,24 @@ def test_later_rows_win_whether_they_are_few_or_many(spark, outputs, changed):
     assert_rows(counts, [(0, 10_000 - changed), (1, changed - 1), (2, 1)])
 
 
+@pytest.mark.parametrize("listing", [1, 2, 3])
+def test_a_compaction_after_any_listing_leaves_a_reader_right(spark, outputs, monkeypatch, listing):
+    sink = sinks.UpsertSink(outputs.table("ids"), "id bigint, n int", ["id"])
+    for n in range(2):
+        sink.upsert(spark.range(1).withColumn("n", F.lit(n)), str(n))
+    names, listings = SharedPath.names, []
+
+    def list_and_compact(folder):
+        listings.append(names(folder))
+        if len(listings) == listing:
+            monkeypatch.undo()
+            outputs.table("ids").compact()
+        return listings[-1]
+
+    monkeypatch.setattr(SharedPath, "names", list_and_compact)
+    assert_rows(sink.table.read(), [(0, 1)])
+
+
 def test_few_rows_are_not_broadcast_if_they_are_long(spark):
     def keys(length):
         return spark.range(1000).select(F.repeat(F.lit("x"), length).alias("key"))
