@@ -11,8 +11,6 @@ from standpipe.operators.shaping import stacked
 # The most that is sent to every executor: in rows, and in bytes of their values as text.
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
-# The most copies of one row that are made in one piece.
-COPIES_PER_PIECE = 10_000
 
 
 def are_few(rows: DataFrame) -> bool:
@@ -22,6 +20,11 @@ def are_few(rows: DataFrame) -> bool:
     return n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Stored rows, marked for broadcast if they measure small. Otherwise a join shuffles them."""
+    return F.broadcast(rows) if are_few(rows) else rows
+
+
 def once(rows: DataFrame, key: str) -> DataFrame:
     """One row per key, for a table whose rows with equal keys are copies.
 
@@ -85,8 +88,11 @@ def join_groups(
 
 
 def repeated(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its positive `times` says. Very many copies are made by many tasks."""
-    wanted, piece = F.col(times), F.lit(COPIES_PER_PIECE)
+    """Each row as often as its positive `times` says.
+
+    A million copies are made as a thousand pieces of a thousand, which are dealt out to all tasks.
+    """
+    wanted, piece = F.col(times), F.ceil(F.sqrt(times))
     pieces = rows.withColumn("_to_go", F.explode(F.sequence(wanted, F.lit(1), -piece)))
     copies = F.explode(F.sequence(F.lit(1), F.least("_to_go", piece)))
     tasks = rows.sparkSession.sparkContext.defaultParallelism

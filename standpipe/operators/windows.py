@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from standpipe.operators.skew import join_groups, spread_sort
+from standpipe.operators.skew import broadcast_if_few, join_groups, spread_sort
 from standpipe.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -100,8 +100,8 @@ class SortedSlices:
     def numbered(self, group_by: Sequence[str], number: str) -> DataFrame:
         """The rows, numbered from 1 in each group.
 
-        Positions are consecutive inside a slice, so numbering only has to shift them. The shifts
-        are written out, which lets Spark broadcast them if their measured size is small.
+        Positions are consecutive inside a slice, so numbering only has to shift them. Unless the
+        groups are very many, the shifts are broadcast and the rows stay where they are.
         """
         earlier_slices = _up_to(Window.partitionBy(*group_by), F.asc(SLICE))
         shift = F.zeroifnull(F.sum("_rows").over(earlier_slices)) - F.col("_start") + 1
@@ -111,7 +111,7 @@ class SortedSlices:
             .select(*group_by, SLICE, shift.alias("_shift"))
         )
         return (
-            join_groups(self.rows, materialize(shifts), [*group_by, SLICE])
+            join_groups(self.rows, broadcast_if_few(materialize(shifts)), [*group_by, SLICE])
             .withColumn(number, F.col(POSITION) + F.col("_shift"))
             .drop(SLICE, POSITION, "_shift")
         )

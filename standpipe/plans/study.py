@@ -1,11 +1,10 @@
 """The whole study, from the raw tables to stored reports and a repair plan."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from standpipe.operators import access, audit, places, queues, register, repairs, staff, summary
 from standpipe.operators.profiling import table_inventory
-from standpipe.operators.skew import are_few
+from standpipe.operators.skew import broadcast_if_few
 from standpipe.operators.staff import EMAIL_DOMAIN
 from standpipe.parallel import in_parallel
 from standpipe.plans.access import COMBINED_ANALYSIS_SQL, store_regional_access
@@ -89,7 +88,7 @@ class _Study:
         )
         incorrect = self._store("incorrect_records", mistakes)
         suspects = self._store("suspects", audit.suspect_report(audit.tally_records(incorrect)))
-        names = F.broadcast(suspects) if are_few(suspects) else suspects
+        names = broadcast_if_few(suspects)
         self._store("suspect_statements", audit.suspect_statements(incorrect, names))
 
     def compare_regions(self, tests: DataFrame) -> None:

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from standpipe.operators import audit, skew
+from standpipe.operators import audit
 from standpipe.sources.inputs import Inputs
 from tests.support import MANY_PARTITIONS, assert_rows, make, rows_of, settings, values_of
 
@@ -70,8 +70,7 @@ def test_copies_are_multiplied_without_forming_their_combinations(spark):
 
 
 @pytest.mark.parametrize("copies", [1, 4, 5, 11])
-def test_accusations_are_spelled_out_once_per_combination(spark, monkeypatch, copies):
-    monkeypatch.setattr(skew, "COPIES_PER_PIECE", 4)
+def test_accusations_are_spelled_out_once_per_combination(spark, copies):
     findings = make(spark, "auditor_report", *[("L", None, 3, "cash")] * 2, ("L", None, 3, "Fine"))
     mistakes = audit.distinct_mistakes(
         findings,
