@@ -38,9 +38,9 @@ def drop_boilerplate(
 ) -> DataFrame:
     """Take the lines out of `text` that stand on more than `max_ratio` of their site's pages.
 
-    A line must also stand on `min_pages` pages, or a small site would lose everything. A page counts
-    once however often it has the line, and a share of exactly `max_ratio` passes. Blank lines stay,
-    and the others keep their order and spacing. Adds `n_dropped_lines`.
+    A line must also stand on `min_pages` pages, or a small site would lose everything. A page
+    counts once however often it has the line, and a share of exactly `max_ratio` passes. Blank
+    lines stay, and the others keep their order and spacing. Adds `n_dropped_lines`.
 
     Every input row gives one output row and counts as a page, even if it is repeated or its id or
     text is null. A null text stays null, a page without a site stays whole, and no rows give no

@@ -3,10 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from standpipe.llm import decontamination, licenses, mixing, quality
+from standpipe.llm import (
+    boilerplate,
+    chat,
+    decontamination,
+    html_text,
+    jaccard,
+    licenses,
+    mixing,
+    quality,
+    repeats,
+    secret_scans,
+)
 from standpipe.llm.rows import named
 from standpipe.llm.tables import read_table
 from standpipe.llm.words import plain_words
+from standpipe.sources.scratch import materialize
 
 
 def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,11 +39,55 @@ def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def repeat_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell for each document which passages an earlier one has, and digest what is left."""
+    return repeats.remove_repeats(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        *named(
+            n_removed=F.col("n_bytes") - F.octet_length("kept"),
+            n_spans=F.size("spans").cast("long"),
+            kept_sha256=F.sha2("kept", 256),
+            spans=_spelled_out(F.col("spans"), "start", "end"),
+        ),
+    )
+
+
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Draw a training mixture as large as the corpus, in which no source dominates."""
     return mixing.mix_sources(read_table(spark, sf_dir, "documents"))
 
 
+def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents whose four-word shingles agree by 0.85 or more."""
+    docs = read_table(spark, sf_dir, "documents")
+    return jaccard.near_duplicate_groups(docs, shingle_words=4, threshold=0.85)
+
+
+NEAR_DUPLICATE_REPORT_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, min(doc_id) OVER (PARTITION BY coalesce(text, '')) AS first_id,
+           regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                        'abcdefghijklmnopqrstuvwxyz'),
+                              '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 3], ' ')
+                                    FOR i IN range(1, greatest(len(words) - 3, 1) + 1)]) AS shingle
+    FROM texts WHERE len(words) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+links AS (
+    SELECT x.doc_id AS a, y.doc_id AS b FROM sized x JOIN sized y USING (shingle)
+    GROUP BY a, b, x.n, y.n HAVING 100 * count(*) >= 85 * (x.n + y.n - count(*))),
+reach AS (
+    SELECT doc_id, doc_id AS other FROM texts
+    UNION SELECT doc_id, b FROM reach JOIN links ON other = a)
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = texts.doc_id) AS n_shingles,
+       (SELECT min(other) FROM reach r WHERE r.doc_id = texts.doc_id) AS component_id, first_id
+FROM texts
+"""
+
+
 def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell for each document how many of its words, and which items, come from the benchmark."""
     n_words = F.size(plain_words("text")).cast("long").alias("n_words")
@@ -77,6 +133,11 @@ FROM texts LEFT JOIN hits ON id = doc_id WHERE NOT is_item
 """
 
 
+def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Format every conversation for training, with the assistant's texts as loss spans."""
+    return chat.format_conversations(read_table(spark, sf_dir, "conversations"))
+
+
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn quality rules from the labels, and give each document's counts and verdict."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -86,5 +147,40 @@ def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
+def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count and locate the credentials in each document, without repeating them."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    fields = ("kind", "start", "end")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda secret: secret["kind"] == kind)).cast("long")
+
+    by_pattern = F.filter("secrets", lambda secret: ~secret["confirmed"])
+    return secret_scans.find_secrets(docs).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in secret_scans.PATTERN_KINDS),
+        F.sha2(_spelled_out(by_pattern, *fields), 256).alias("base_sha256"),
+        _spelled_out(F.col("secrets"), *fields).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Render each web page as plain text."""
+    pages = html_text.extract_text(read_table(spark, sf_dir, "pages"))
+    return pages.select("page_id", "url", "title", "text")
+
+
+def page_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Render each web page, and drop the lines that recur throughout its host."""
+    columns = named(doc_id=F.col("page_id"), host=boilerplate.host_of("url"))
+    texts = materialize(page_texts(spark, sf_dir).select(*columns, "text"))
+    return boilerplate.drop_boilerplate(texts, F.col("host")).withColumnRenamed("doc_id", "page_id")
+
+
+def _spelled_out(spans: Column, *fields: str) -> Column:
+    each = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+    return F.array_join(each, ",")
+
+
 def _listed(values: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values)), ",")
