@@ -28,7 +28,8 @@ def test_layout_order_and_loss_spans(spark):
     rows += [(2, None, "user", "last"), (2, 5, None, "b"), (2, 5, None, "a"), (2, 5, None, "a")]
     rows += [(None, 0, "assistant", r"\### user: </turn>")]
     formatted = records(format_conversations(turns(spark, rows)))
-    assert {row["conv_id"]: (row["text"].split("</turn>\n"), trained(row)) for row in formatted} == {
+    found = {row["conv_id"]: (row["text"].split("</turn>\n"), trained(row)) for row in formatted}
+    assert found == {
         1: (["### user: ¿Hay agua?", "### assistant: Sí 😀", "### assistant: ", ""], ["Sí 😀", ""]),
         2: (["### : a", "### : a", "### : b", "### user: last", ""], []),
         None: ([r"### assistant: \\#\## user: <\/turn>", ""], [r"\\#\## user: <\/turn>"]),
@@ -56,7 +57,8 @@ def test_hostile_texts_and_long_conversations_come_back_exactly(spark, template)
     }
     conversations[0] = [("assistant", prose(1, 100_000))]
     rows = [(c, 10 * n, *turn) for c, own in conversations.items() for n, turn in enumerate(own)]
-    parts = format_conversations(turns(spark, chance.sample(rows, len(rows))), template, max_turns=7)
+    chance.shuffle(rows)
+    parts = format_conversations(turns(spark, rows), template, max_turns=7)
     assert max(row["n_turns"] for row in records(parts)) == 7
 
     expected = []

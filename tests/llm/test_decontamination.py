@@ -74,7 +74,7 @@ def brute_force(rows, items, window_words, threshold) -> list[tuple]:
             for doc_id, text in rows:
                 own = tuple(plain_words(text))
                 for at in range(len(own) - length + 1):
-                    same = sum(own[at + n : at + n + width] == window[n : n + width] for n in offsets)
+                    same = sum(own[at + n :][:width] == window[n:][:width] for n in offsets)
                     if same >= math.ceil(threshold * len(offsets)):
                         passages.append((doc_id, item_id, at, at + length, same / len(offsets)))
     return passages

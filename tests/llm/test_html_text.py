@@ -14,8 +14,14 @@ LAYOUTS = {
     "unclosed comment": ("a<!-- b <p>c", "a"),
     "quoted bracket": ('<a title="a > b" href=x>c</a>', "c"),
     "implied paragraph end": ("<p hidden>a<p>b<div>c</div>", "b\n\nc"),
-    "implied item end": ("<ul><li hidden>a<li>b<ul><li>c<li>d</ul><li>e</ul>", "- b\n  - c\n  - d\n- e"),
-    "numbers": ("<ol start=9><li>a<li hidden>x<li>b<br>c<li value=3>d</ol>", "9. a\n10. b\n    c\n3. d"),
+    "implied item end": (
+        "<ul><li hidden>a<li>b<ul><li>c<li>d</ul><li>e</ul>",
+        "- b\n  - c\n  - d\n- e",
+    ),
+    "numbers": (
+        "<ol start=9><li>a<li hidden>x<li>b<br>c<li value=3>d</ol>",
+        "9. a\n10. b\n    c\n3. d",
+    ),
     "reversed": ("<ol reversed><li>a<li>b</ol>", "2. a\n1. b"),
     "definitions": ("<dl><dt>a<dd>b<dt>c<dd>d</dl>", "a\n  b\nc\n  d"),
     "display": ("a<span style='color:red; DISPLAY : none'>b<p>c</span>", "a"),

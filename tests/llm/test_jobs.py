@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from standpipe.llm import jobs
+from standpipe.llm.__main__ import main
 from standpipe.llm.tables import read_table
 from standpipe.sources.schemas import SchemaError
 from standpipe.sources.scratch import materialize
@@ -64,6 +65,11 @@ def test_a_native_job_stays_in_the_jvm(results, capsys, name):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
+def test_a_job_runs_from_the_command_line(spark, results, sample_dir, tmp_path):
+    main(["secret_report", "--input", sample_dir, "--output", str(tmp_path / "report")])
+    assert_rows(spark.read.parquet(str(tmp_path / "report")), results["secret_report"].result()[1])
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     spark.range(1).toDF("doc_id").write.parquet(str(tmp_path / "documents.parquet"))
     with pytest.raises(SchemaError, match="documents lacks the columns text"):
@@ -71,7 +77,8 @@ def test_a_missing_column_is_named(spark, tmp_path):
 
 
 # A made-up corpus with something planted for every stage.
-BANNER, QUESTION = "Subscribe to the newsletter of this site to hear about all our news", prose(0, 15)
+BANNER = "Subscribe to the newsletter of this site to hear about all our news"
+QUESTION = prose(0, 15)
 CLEAN = [(n, prose(n, 80), "web" if n < 170 else "books") for n in range(100, 200)]
 JUNK = [(n, prose(n, 80).replace(" ", " | "), "web") for n in range(1, 13)]
 PLANTED = [

@@ -102,8 +102,12 @@ def test_look_alikes_are_not(confirmed, number):
 
 
 def pattern_spans(text: str) -> list[tuple]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "(?ai)(password|passwd|secret|token|api_?key)"
+    kinds = [
+        ("assign", names + """["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (kind, *match.span(group), False)
         for kind, pattern, group, shortest in kinds
@@ -115,7 +119,8 @@ def pattern_spans(text: str) -> list[tuple]:
 
 def test_patterns_agree_with_brute_force(spark):
     chance = random.Random(6)
-    pieces = ["token", "API_key' : '", "passwd=", "ſecret=", "=", " ", "😀", "AKIA", "X" * 8, "01" * 6]
+    pieces = ["token", "API_key' : '", "passwd=", "ſecret=", "=", " ", "😀"]
+    pieces += ["AKIA", "X" * 8, "01" * 6]
     texts = ["".join(chance.choices(pieces, k=30)) for _ in range(300)]
     assert spans_by_id(spark, texts) == {n: pattern_spans(text) for n, text in enumerate(texts)}
 
