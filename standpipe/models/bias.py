@@ -4,14 +4,17 @@ The model is `score = mean + source effect + surveyor bias`, fitted by least squ
 ridge penalty. For given biases, a source's best effect is the sum of its residuals over its number
 of scores plus one. Substituting that leaves one linear system `S bias = excess` in the biases
 alone. It is solved by preconditioned conjugate gradients. `S` would link all pairs of surveyors who
-share a source, so it is never formed: multiplying by it takes two joins and two aggregates.
+share a source, so it is never formed: multiplying by it is a sum per source and one per surveyor.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from standpipe.functions.water import TOP_SCORE
-from standpipe.operators.skew import once, splittable_join
+from standpipe.operators.skew import are_few, once, splittable_join
 from standpipe.sources.scratch import materialize
 
 _SURVEYOR = "assigned_employee_id"
@@ -26,8 +29,24 @@ def surveyor_bias_fit(
     divided by its row's sum. The fit stops on that bound, and raises if it isn't reached.
     """
     links = materialize(_links(visits, scores))
-    shared = links.where(F.col("n") < F.col("source_n"))
     state = materialize(_surveyor_totals(links))
+    shared = links.where(F.col("n") < F.col("source_n")).drop("total", "source_total")
+    if not are_few(state.select(_SURVEYOR)):
+        return _solve(state, partial(_absorbed_by_joins, shared), tolerance, max_steps)
+    # A source has at most one link per surveyor. With few surveyors its links fit one task, so
+    # they are partitioned once, and every step works on them where they are.
+    shared = shared.repartition("source_id").sortWithinPartitions("source_id").persist()
+    try:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        shared.count()
+        return _solve(state, partial(_absorbed_in_place, shared), tolerance, max_steps)
+    finally:
+        shared.unpersist()
+
+
+def _solve(
+    state: DataFrame, absorb: Callable[[DataFrame], DataFrame], tolerance: float, max_steps: int
+) -> DataFrame:
     mean = state.agg(F.sum("total") / F.sum("n_scores")).first()[0] or 0.0
     state = state.withColumns(
         {
@@ -47,7 +66,7 @@ def surveyor_bias_fit(
             mean_score = (F.col("total") / F.col("n_scores")).alias("mean_score")
             return state.select(_SURVEYOR, "n_scores", mean_score, "bias")
         state = state.withColumn("direction", descent + direction * (size / last_size))
-        state = materialize(_with_image(state, shared))
+        state = materialize(_with_image(state, absorb))
         stride = size / state.agg(F.sum(direction * image)).first()[0]
         state = state.withColumns(
             {"bias": F.col("bias") + direction * stride, "residual": residual - image * stride}
@@ -92,15 +111,26 @@ def _surveyor_totals(links: DataFrame) -> DataFrame:
     )
 
 
-def _with_image(state: DataFrame, shared: DataFrame) -> DataFrame:
-    """Set `image` to `S` times `direction`."""
+def _absorbed_in_place(shared: DataFrame, directions: DataFrame) -> DataFrame:
+    """Each link with the `effect` that the surveyors' directions have on its source."""
+    effect = F.sum(_pull() * F.col("direction")).over(Window.partitionBy("source_id"))
+    return shared.join(F.broadcast(directions), _SURVEYOR).withColumn("effect", effect)
+
+
+def _absorbed_by_joins(shared: DataFrame, directions: DataFrame) -> DataFrame:
+    """The same for any number of surveyors."""
     effects = (
-        shared.join(state.select(_SURVEYOR, "direction"), _SURVEYOR)
+        shared.join(directions, _SURVEYOR)
         .groupBy("source_id")
         .agg(F.sum(_pull() * F.col("direction")).alias("effect"))
     )
+    return splittable_join(shared, effects, "source_id")
+
+
+def _with_image(state: DataFrame, absorb: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Set `image` to `S` times `direction`."""
     absorbed = (
-        splittable_join(shared, effects, "source_id")
+        absorb(state.select(_SURVEYOR, "direction"))
         .groupBy(_SURVEYOR)
         .agg(F.sum(F.col("n") * F.col("effect")).alias("absorbed"))
     )

@@ -1,29 +1,21 @@
-"""Segments of water sources with similar usage and contamination, found by k-means.
+"""Segments of water sources with similar usage and contamination, found by k-means."""
 
-First centres come from a weighted grid that sums up the points, where restarts are cheap. They are
-so near the final ones that Lloyd's algorithm over all points usually settles in two passes.
-"""
-
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standpipe.operators.register import distinct_sources
-from standpipe.operators.shaping import count_by
 from standpipe.operators.wells import well_verdicts
 from standpipe.sources.scratch import materialize
 
 FEATURES = ("people", "avg_queue", "max_biological")
 _AXES = tuple(f"{name}_z" for name in FEATURES)
-# The side of a grid cell, in standard deviations.
-_CELL = 0.1
-# How hard the first centres are searched for. Cells beyond the limit still count in the passes.
-_MAX_CELLS = 10_000
-_RESTARTS = 10
-_GRID_PASSES = 20
-# The share of points that may still be nearer to another segment's mean.
-_UNSETTLED = 0.01
+# The fit ends when no centre moves further than this, in standard deviations.
+_TOLERANCE = 1e-3
 _MAX_PASSES = 100
+# A fit can end with an empty segment, and is then repeated with the next seed.
+_MAX_FITS = 10
 
 Centres = list[list[float]]
 
@@ -31,10 +23,13 @@ Centres = list[list[float]]
 def source_segments(
     sources: DataFrame, visits: DataFrame, tests: DataFrame, k: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Each source with its three features and its `segment`, from 0 to `k - 1`."""
+    """Each source with its three features and its `segment`, from 0 to `k - 1`.
+
+    The centres are fitted on all sources. With fewer than `k` distinct points, each is a segment.
+    """
     points = _standardised(materialize(_features(sources, visits, tests)))
-    centres = _settle(points, _first_centres(points, k, seed), k)
-    return points.select("source_id", *FEATURES, _nearest(centres).alias("segment"))
+    segment = _nearest(_centres(points, k, seed))
+    return points.select("source_id", *FEATURES, segment.alias("segment"))
 
 
 def segment_profile(segmented: DataFrame) -> DataFrame:
@@ -55,14 +50,18 @@ def _features(sources: DataFrame, visits: DataFrame, tests: DataFrame) -> DataFr
         distinct_sources(sources)
         .withColumnRenamed("number_of_people_served", "people")
         .join(queues, "source_id", "left")
-        .join(well_verdicts(tests), "source_id", "left")
+        .join(well_verdicts(tests.where(_is_positive("biological"))), "source_id", "left")
         .select("source_id", *map(_positive_or_zero, FEATURES))
     )
 
 
+def _is_positive(name: str) -> Column:
+    """Whether the value is a number above 0, which neither NaN nor infinity is."""
+    return (F.col(name) > 0) & (F.col(name) < float("inf"))
+
+
 def _positive_or_zero(name: str) -> Column:
-    value = F.col(name)
-    return F.when((value > 0) & (value < float("inf")), value).otherwise(0).alias(name)
+    return F.when(_is_positive(name), F.col(name)).otherwise(0).alias(name)
 
 
 def _standardised(features: DataFrame) -> DataFrame:
@@ -88,63 +87,15 @@ def _nearest(centres: Centres) -> Column:
     return F.array_min(F.array(options))["index"]
 
 
-def _first_centres(points: DataFrame, k: int, seed: int) -> Centres:
-    """The best of several k-means++ runs on the fullest cells of the grid."""
-    cells = points.select([(F.rint(F.col(axis) / _CELL) * _CELL).alias(axis) for axis in _AXES])
-    fullest = count_by(cells, "weight", *_AXES).orderBy(F.desc("weight"), *_AXES).take(_MAX_CELLS)
-    if not fullest:
-        return [[0.0] * len(_AXES)]
-    grid, rng = np.array(fullest), np.random.default_rng(seed)
-    return min(_cluster_cells(grid[:, :-1], grid[:, -1], k, rng) for _ in range(_RESTARTS))[1]
-
-
-def _cluster_cells(
-    cells: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
-) -> tuple[float, Centres]:
-    """The cost and the centres of one weighted k-means++ run."""
-
-    def distances(centres: list[np.ndarray]) -> np.ndarray:
-        return ((cells[:, None] - np.array(centres)) ** 2).sum(axis=2)
-
-    centres, odds = [], weights
-    while len(centres) < k and odds.any():
-        centres.append(rng.choice(cells, p=odds / odds.sum()))
-        odds = weights * distances(centres).min(axis=1)
-    for _ in range(_GRID_PASSES):
-        nearest = distances(centres).argmin(axis=1)
-        centres = [np.average(cells, 0, weights * (nearest == n)) for n in np.unique(nearest)]
-    return weights @ distances(centres).min(axis=1), np.array(centres).tolist()
-
-
-def _settle(points: DataFrame, centres: Centres, k: int) -> Centres:
-    """Run Lloyd's algorithm until the segments' means draw almost the same borders."""
-    earlier = None
-    for _ in range(_MAX_PASSES):
-        assigned = points.withColumn("segment", _nearest(centres))
-        moved = F.col("segment") != _nearest(earlier) if earlier else F.lit(True)
-        segments = sorted(
-            assigned.groupBy("segment")
-            .agg(
-                F.array([F.avg(axis) for axis in _AXES]).alias("mean"),
-                F.count("*").alias("size"),
-                F.count_if(moved).alias("moved"),
-            )
-            .take(k)
-        )
-        if not segments:
-            return centres
-        if sum(row.moved for row in segments) <= _UNSETTLED * sum(row.size for row in segments):
-            return earlier
-        means = [row.mean for row in segments]
-        spare = _spare_centre(assigned) if len(means) < k else []
-        # Segments can be compared with the next pass only if they keep their numbers.
-        earlier = centres if len(means) == len(centres) and not spare else None
-        centres = means + spare
-    raise RuntimeError(f"the segments have not settled after {_MAX_PASSES} passes")
-
-
-def _spare_centre(assigned: DataFrame) -> Centres:
-    """An outermost point of a segment that can still be split, if there is one."""
-    point = F.array(*_AXES)
-    ends = assigned.groupBy("segment").agg(F.min(point).alias("low"), F.max(point).alias("high"))
-    return [row.high for row in ends.where(F.col("low") != F.col("high")).sort("segment").take(1)]
+def _centres(points: DataFrame, k: int, seed: int) -> Centres:
+    """The segments' centres in ascending order, so that their numbers don't depend on the seed."""
+    distinct = points.select(*_AXES).distinct().take(k + 1)
+    if len(distinct) <= k or k == 1:
+        return sorted(map(list, distinct[:k])) or [[0.0] * len(_AXES)]
+    vectors = points.select(array_to_vector(F.array(*_AXES)).alias("features"))
+    means = KMeans(k=k, initSteps=k, tol=_TOLERANCE, maxIter=_MAX_PASSES)
+    for attempt in range(_MAX_FITS):
+        model = means.setSeed(seed + attempt).fit(vectors)
+        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+            return sorted(centre.tolist() for centre in model.clusterCenters())
+    raise RuntimeError(f"none of {_MAX_FITS} fits used all {k} segments")

@@ -1,45 +1,43 @@
 """Recurring themes in residents' statements.
 
-Themes are found by term subsumption (Sanderson and Croft, 1999): a term belongs under a commoner
-one that stands near it in most of its uses, as "envelope" does under "cash". Each resulting tree of
-terms is a theme. The method needs no number of themes and no seed, and it keeps a rare theme such
-as bribery apart, which a topic model with a fixed number of topics tends to swallow.
+1. Two nearby terms are bound if they meet far more often than chance allows (Dunning, 1993).
+2. A phrase is a stretch of a sentence that bound terms hold together.
+3. A phrase that mostly stands beside a more informative one, as "the café owner" or "nobody
+   disagreed" do, only frames a remark and is set aside.
+4. A phrase joins a commoner one with which it shares much of its information. Each resulting tree
+   of phrases is a theme.
+
+Themes are made of phrases rather than words, so "took cash" stays apart from "no cash for spare
+parts". No bar rises with the number of statements, so a rare theme survives in a large corpus.
 """
 
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from standpipe.functions.ratios import percentage
+from standpipe.functions.ratios import percentage, sum_or_zero
+from standpipe.operators.graphs import tree_roots, with_root
 from standpipe.operators.shaping import count_by
-from standpipe.operators.skew import join_groups
+from standpipe.operators.skew import join_groups, splittable_join, with_partner
 from standpipe.sources.scratch import materialize
 
-# Verbs that introduce what a resident said.
-REPORTING_VERBS = "said told wrote recalled remarked insisted reported explained added".split()
-# Words that count, hedge or attribute a statement without saying what it is about.
-FILLER_WORDS = """
-    one two three once twice never always nobody nothing everyone others us though
-    called agreed disagreed confirmed unsure
-""".split()
-
-_SPEAKER = rf"^\s*(?:\p{{L}}+ ){{1,5}}?(?:{'|'.join(REPORTING_VERBS)}) "
-_CLAUSE_END = r"[.,;:!?–—\n]+"
-# Terms are near each other if they are at most this many terms apart in one clause.
+_SENTENCE_END = r"[.!?\n]+"
+# Terms are near each other if they are at most this many terms apart in one sentence.
 _REACH = 4
-# A term recurs if it has this many uses and one in `_MAX_TERMS` of all, which bounds their number.
+# A pair or a phrase recurs if it has this many uses.
 _MIN_USES = 3
-_MAX_TERMS = 10_000
+# Bound terms meet this many times as often as expected, with this log-likelihood ratio (p < 1e-4).
+_MIN_LIFT = 1.5
+_MIN_EVIDENCE = 16
 
 
-def statement_themes(audit: DataFrame, locations: DataFrame, min_overlap: float = 0.5) -> DataFrame:
+def statement_themes(
+    audit: DataFrame, locations: DataFrame, min_similarity: float = 0.3
+) -> DataFrame:
     """One row per theme and province in which it comes up.
 
-    `theme` is its three commonest terms and `keywords` up to ten. `n_statements` counts the
-    distinct statements that use at least two of its terms, and `pct_of_province` is their share of
+    `theme` is its three commonest terms and `keywords` its ten commonest phrases. `n_statements`
+    counts the distinct statements with one of its phrases, and `pct_of_province` is their share of
     the province's statements. `lift` is that share over the countrywide one, so 1 is typical.
     Statements from an unknown location count under a null province.
     """
@@ -51,86 +49,168 @@ def statement_themes(audit: DataFrame, locations: DataFrame, min_overlap: float
         .select(
             F.monotonically_increasing_id().alias("statement"),
             "province_name",
-            _clauses("statements").alias("clauses"),
+            sentence_terms("statements").alias("sentences"),
         )
     )
-    terms = _recurring_terms(statements, min_overlap).take(_MAX_TERMS)
-    themes = audit.sparkSession.createDataFrame(_group_into_themes(terms))
-    mentions = (
-        statements.withColumn("term", F.explode(F.array_distinct(F.flatten("clauses"))))
-        .join(F.broadcast(themes), "term")
-        .groupBy("statement", "province_name", "theme", "keywords")
-        .count()
-        .where(F.col("count") >= 2)
-    )
-    counts = count_by(mentions, "n_statements", "theme", "keywords", "province_name")
-    return _with_shares(counts, statements)
-
-
-def _clauses(text: str) -> Column:
-    """The distinct content words of each clause, without a leading "the miller said"."""
-    ignored = [*StopWordsRemover.loadDefaultStopWords("english"), *REPORTING_VERBS, *FILLER_WORDS]
-
-    def terms(clause: Column) -> Column:
-        spoken = F.regexp_replace(clause, _SPEAKER, "")
-        words = F.regexp_extract_all(spoken, F.lit(r"\p{L}+(?:'\p{L}+)?"), 0)
-        return F.array_distinct(F.filter(words, lambda word: ~word.isin(ignored)))
-
-    return F.transform(F.split(F.lower(text), _CLAUSE_END), terms)
-
-
-def _recurring_terms(statements: DataFrame, min_overlap: float) -> DataFrame:
-    """Each recurring `term` with its `uses` and the `parent` that it belongs under, if any."""
-    terms = F.col("term")
-    # A distance of 0 pairs each term with itself, which counts its uses in the same pass.
-    near = [
-        F.arrays_zip(terms, F.slice(terms, distance + 1, F.size(terms)).alias("other"))
-        for distance in range(_REACH + 1)
-    ]
-    neighbours = (
-        statements.select(F.explode("clauses").alias("term"))
-        .select(F.inline(F.concat(*near)))
-        .dropna()
-        .select(F.least("term", "other").alias("a"), F.greatest("term", "other").alias("b"))
-    )
-    pairs = materialize(count_by(neighbours, "together", "a", "b"))
-    uses = pairs.where(F.col("a") == F.col("b")).select(
-        F.col("a").alias("term"), F.col("together").alias("uses")
-    )
-    all_uses = uses.agg(F.sum("uses")).scalar()
-    recurring = uses.where(F.col("uses") >= F.greatest(F.lit(_MIN_USES), all_uses / _MAX_TERMS))
-
-    def ranked(side: str) -> DataFrame:
-        rank = F.struct((-F.col("uses")).alias("rarity"), "term")
-        return F.broadcast(recurring.select(F.col("term").alias(side), rank.alias(f"{side}_rank")))
-
-    commoner, rarer = F.least("a_rank", "b_rank"), F.greatest("a_rank", "b_rank")
-    parents = (
-        pairs.where(F.col("a") != F.col("b"))
-        .join(ranked("a"), "a")
-        .join(ranked("b"), "b")
-        .where(F.col("together") > -rarer["rarity"] * min_overlap)
-        .groupBy(rarer["term"].alias("term"))
-        # Of equally close parents the rarest is the most specific.
-        .agg(F.max_by(commoner["term"], F.struct("together", commoner)).alias("parent"))
-    )
-    return recurring.join(parents, "term", "left")
-
-
-def _group_into_themes(terms: list[Row]) -> pa.Table:
-    """Each term of a tree that has several, with the tree's name and keywords."""
-    root_of, trees = {}, defaultdict(list)
-    for row in sorted(terms, key=lambda row: (-row.uses, row.term)):
-        root_of[row.term] = root_of.get(row.parent, row.term)
-        trees[root_of[row.term]].append(row.term)
-    members = [
-        {"term": term, "theme": " / ".join(tree[:3]), "keywords": ", ".join(tree[:10])}
-        for tree in trees.values()
-        if len(tree) > 1
-        for term in tree
-    ]
-    schema = pa.schema(dict.fromkeys(["term", "theme", "keywords"], pa.string()))
-    return pa.Table.from_pylist(members, schema)
+    said = statements.select("statement", "province_name", F.explode("sentences").alias("terms"))
+    said = said.where(F.size("terms") > 0).withColumn("sentence", F.xxhash64("terms"))
+    sentences = materialize(count_by(said, "n", "sentence", "terms"))
+    n_sentences = sentences.agg(sum_or_zero("n")).first()[0]
+    vocabulary = materialize(
+        sentences.select("n", F.explode(F.array_distinct("terms")).alias("term"))
+        .groupBy("term")
+        .agg(F.try_divide(F.sum("n"), F.lit(n_sentences)).alias("share"))
+    )
+    uses = materialize(_phrase_uses(sentences, _bound_pairs(sentences, vocabulary, n_sentences)))
+    phrases = materialize(_remarks(uses, vocabulary))
+    themed = materialize(
+        with_root(phrases, tree_roots(_parents(phrases, min_similarity)), "phrase", "tree")
+    )
+
+    trees = splittable_join(uses, themed.select("phrase", "tree"), "phrase")
+    mentions = splittable_join(said, trees.select("sentence", "tree"), "sentence")
+    counts = mentions.groupBy("tree", "province_name").agg(
+        F.count_distinct("statement").alias("n_statements")
+    )
+    return _with_shares(counts.join(_names(themed), "tree"), statements)
+
+
+def sentence_terms(text: str) -> Column:
+    """The distinct sentences of a text, each as all its words but the English stop words."""
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+
+    def terms(sentence: Column) -> Column:
+        words = F.regexp_extract_all(sentence, F.lit(r"\p{L}+(?:'\p{L}+)?"), 0)
+        return F.filter(words, lambda word: ~word.isin(stop_words))
+
+    return F.array_distinct(F.transform(F.split(F.lower(text), _SENTENCE_END), terms))
+
+
+def _near_pairs(rows: DataFrame, *keep: str) -> DataFrame:
+    """Each pair of different `terms` near each other: `a` at position `at`, then `b` at `to`."""
+    return (
+        rows.select(*keep, "terms", F.posexplode("terms").alias("at", "a"))
+        .withColumn("to", F.explode(F.sequence(F.col("at") + 1, F.col("at") + _REACH)))
+        .select(*keep, "at", "to", "a", F.get("terms", F.col("to")).alias("b"))
+        .where(F.col("a") != F.col("b"))
+    )
+
+
+def _bound_pairs(sentences: DataFrame, vocabulary: DataFrame, n_sentences: int) -> DataFrame:
+    seen = F.col("seen")
+    pairs = _near_pairs(sentences, "n").groupBy("a", "b").agg(F.sum("n").alias("seen"))
+    pairs = pairs.where(seen >= _MIN_USES)
+    for side in "ab":
+        pairs = splittable_join(pairs, vocabulary.toDF(side, f"{side}_share"), side)
+    expected = F.col("a_share") * F.col("b_share") * n_sentences
+    evidence = 2 * (seen * F.log(seen / expected) - (seen - expected))
+    return pairs.where((seen >= _MIN_LIFT * expected) & (evidence >= _MIN_EVIDENCE))
+
+
+def _phrase_uses(sentences: DataFrame, bound: DataFrame) -> DataFrame:
+    """Each sentence with the `terms` of each `phrase` in it."""
+    # Joint n ties term n to the next one, so a phrase is a run of joints.
+    joints = F.col("joints")
+    tied = (
+        with_partner(_near_pairs(sentences, "sentence"), bound, "a", "b")
+        .groupBy("sentence")
+        .agg(F.flatten(F.collect_set(F.sequence("at", F.col("to") - 1))).alias("joints"))
+    )
+    after = F.transform(joints, lambda joint: joint + 1)
+    spans = F.zip_with(
+        F.sort_array(F.array_except(joints, after)),
+        F.sort_array(F.array_except(after, joints)),
+        lambda first, last: F.slice("terms", first + 1, last - first + 1),
+    )
+    return (
+        sentences.join(tied, "sentence")
+        .select("sentence", "n", F.explode(F.array_distinct(spans)).alias("terms"))
+        .withColumn("phrase", F.xxhash64("terms"))
+    )
+
+
+def _remarks(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The recurring phrases that are the most informative of at least half their sentences.
+
+    `weights` maps each term to its information: minus the logarithm of its share of the sentences.
+    """
+    recurring = (
+        uses.groupBy("phrase", "terms")
+        .agg(F.sum("n").alias("uses"))
+        .where(F.col("uses") >= _MIN_USES)
+    )
+    terms = recurring.select("phrase", F.explode(F.array_distinct("terms")).alias("term"))
+    weight = -F.log("share")
+    weighed = (
+        splittable_join(terms, vocabulary, "term")
+        .groupBy("phrase")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("term", weight))).alias("weights"),
+            F.round(F.sum(weight), 9).alias("information"),
+        )
+    )
+    leads = (
+        splittable_join(uses, weighed.select("phrase", "information"), "phrase")
+        .groupBy("sentence", "n")
+        .agg(F.max_by("phrase", F.struct("information", "phrase")).alias("phrase"))
+        .groupBy("phrase")
+        .agg(F.sum("n").alias("leads"))
+    )
+    remarks = recurring.join(leads, "phrase").where(2 * F.col("leads") >= F.col("uses"))
+    return remarks.join(weighed, "phrase").select("phrase", "terms", "uses", "weights")
+
+
+def _parents(phrases: DataFrame, min_similarity: float) -> DataFrame:
+    """For each phrase that has one, the most similar commoner phrase, by cosine of the weights.
+
+    It is compared only with the commonest phrase that has each of its pairs of nearby terms.
+    """
+    pairs = _near_pairs(phrases, "phrase", "uses").select(
+        "phrase", "uses", F.xxhash64(F.least("a", "b"), F.greatest("a", "b")).alias("pair")
+    )
+    commonest = F.max_by("phrase", F.struct("uses", "phrase")).alias("parent")
+    options = (
+        splittable_join(pairs, pairs.groupBy("pair").agg(commonest), "pair")
+        .where(F.col("phrase") != F.col("parent"))
+        .select(F.col("phrase").alias("node"), "parent")
+        .distinct()
+    )
+    for side in ("node", "parent"):
+        weights = phrases.select("phrase", "weights").toDF(side, f"{side}_weights")
+        options = splittable_join(options, weights, side)
+
+    def dot(left: str, right: str) -> Column:
+        products = F.map_zip_with(f"{left}_weights", f"{right}_weights", lambda _, x, y: x * y)
+        return F.aggregate(F.array_compact(F.map_values(products)), F.lit(0.0), lambda x, y: x + y)
+
+    norms = F.sqrt(dot("node", "node") * dot("parent", "parent"))
+    return (
+        options.withColumn("similarity", F.round(F.try_divide(dot("node", "parent"), norms), 9))
+        .where(F.col("similarity") >= min_similarity)
+        .groupBy("node")
+        .agg(F.max_by("parent", F.struct("similarity", "parent")).alias("parent"))
+    )
+
+
+def _names(themed: DataFrame) -> DataFrame:
+    """Each tree's `theme` and `keywords`."""
+
+    def commonest(words: Column, n: int, separator: str, name: str) -> DataFrame:
+        # Spark keeps only `n` rows per tree in each task before it shuffles for this window.
+        rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("uses"), "words"))
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "words")))["words"]
+        return (
+            themed.select("tree", "uses", words.alias("words"))
+            .groupBy("tree", "words")
+            .agg(F.sum("uses").alias("uses"))
+            .withColumn("rank", rank)
+            .where(F.col("rank") <= n)
+            .groupBy("tree")
+            .agg(F.array_join(in_order, separator).alias(name))
+        )
+
+    terms = commonest(F.explode(F.array_distinct("terms")), 3, " / ", "theme")
+    return terms.join(commonest(F.array_join("terms", " "), 10, ", ", "keywords"), "tree")
 
 
 def _with_shares(counts: DataFrame, statements: DataFrame) -> DataFrame:
@@ -139,8 +219,13 @@ def _with_shares(counts: DataFrame, statements: DataFrame) -> DataFrame:
     )
     here = percentage(F.col("n_statements"), F.col("in_province"))
     everywhere = percentage(
-        F.sum("n_statements").over(Window.partitionBy("theme")), F.col("in_country")
+        F.sum("n_statements").over(Window.partitionBy("tree")), F.col("in_country")
     )
     return join_groups(counts, provinces, ["province_name"]).select(
-        *counts.columns, here.alias("pct_of_province"), (here / everywhere).alias("lift")
+        "theme",
+        "keywords",
+        "province_name",
+        "n_statements",
+        here.alias("pct_of_province"),
+        (here / everywhere).alias("lift"),
     )

@@ -57,6 +57,12 @@ def test_biases_match_the_exact_least_squares_solution(spark, data_dir):
     assert [biases[n] for n in ids] == pytest.approx(exact, abs=0.015)
 
 
+def test_biases_are_the_same_when_surveyors_are_too_many_to_broadcast(spark, odd_dir, monkeypatch):
+    usual = rows_of(jobs.surveyor_bias_fit(spark, odd_dir))
+    monkeypatch.setattr(bias, "are_few", lambda rows: False)
+    assert_rows(jobs.surveyor_bias_fit(spark, odd_dir), usual)
+
+
 def test_a_bias_fit_that_falls_short_says_so(spark, odd_dir):
     inputs = Inputs(spark, odd_dir)
     with pytest.raises(RuntimeError, match="not within"):
@@ -98,6 +104,13 @@ def test_each_of_few_distinct_points_gets_a_segment(spark, sizes):
     assert sorted(segment for _, segment in pairs) == list(range(len(sizes)))
 
 
+def test_a_reading_that_is_no_number_does_not_hide_the_highest(spark):
+    tests = make(spark, "well_pollution", ("S", None, 50.0), ("S", None, float("nan")))
+    sources = make(spark, "water_source", ("S",))
+    found = segments.source_segments(sources, make(spark, "visits"), tests)
+    assert rows_of(found) == [("S", 0, 0.0, 50.0, 0)]
+
+
 def test_the_forecast_beats_the_median(spark, data_dir, sample_dir):
     rows = rows_of(jobs.queue_time_forecast(spark, data_dir))
     assert_rows([row[:3] for row in rows], sql_rows(data_dir, f"{TAP_QUEUES} AND {HELD_OUT}"))
@@ -239,3 +252,38 @@ def test_planted_themes_are_found_where_they_were_planted(spark):
     assert_rows([row[2:] for row in found if "cash" in row[1]], [("South", 21, 42.0, 4.0)])
     ill_in_north = sum("illness" in text for text in statements[50:])
     assert ("common / illness / stomach", "North", ill_in_north) in {(r[0], *r[2:4]) for r in found}
+
+
+def test_a_rare_theme_survives_a_large_corpus_apart_from_harmless_cash(spark):
+    # Made up for the test: 50 bribes, in two wordings, among 100,000 other statements.
+    remarks = [
+        "Stomach illness is common.",
+        "The queue forms before sunrise.",
+        "The old pipe leaks.",
+        "The committee has no cash for spare parts.",
+    ]
+    n = F.col("id")
+    text = (
+        F.when(n < 30, "An official took cash.")
+        .when(n < 50, "The official took cash quietly.")
+        .otherwise(F.lit(remarks)[(n % 4).cast("int")])
+    )
+    audit = spark.range(100_050).select(n.cast("string"), text).toDF("location_id", "statements")
+    found = themes.statement_themes(audit, make(spark, "locations"))
+    assert_rows(
+        found.where(F.col("keywords").contains("cash")).select("keywords", "n_statements"),
+        [
+            ("official took cash, official took cash quietly", 50),
+            ("committee cash spare parts", 25_000),
+        ],
+    )
+
+
+def test_sentences_are_read_whole(spark):
+    # Made up for the test.
+    said = "The official demanded cash and said nothing. Cholera deaths were reported last week"
+    text = spark.range(1).select(F.lit(said).alias("text"))
+    assert text.select(themes.sentence_terms("text")).first()[0] == [
+        ["official", "demanded", "cash", "said", "nothing"],
+        ["cholera", "deaths", "reported", "last", "week"],
+    ]
