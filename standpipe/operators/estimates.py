@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from standpipe.functions.dates import month_start, weekday_name, weekday_number
 from standpipe.functions.sketches import distinct_sketch
+from standpipe.operators.shaping import count_by
 from standpipe.sources.schemas import declared
 
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -57,21 +58,11 @@ def survey_coverage_approx(visits: DataFrame, locations: DataFrame) -> DataFrame
 
 
 def most_visited_sources_approx(visits: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The sources that take at least one in `one_in` visits, without shuffling all sources.
+    """The sources that take at least one in `one_in` visits.
 
-    A frequent-items pass names `2 * one_in` candidates at most and misses no such source. A second
-    pass counts the candidates, and all other visits as one group.
+    The counts are exact. Each task sums its own visits per source first, so a hot source costs one
+    row per task, and no task has to merge the summaries of all the others.
     """
-    ids = visits.select("source_id").dropna()
-    candidates = ids.freqItems(["source_id"], support=1 / (2 * one_in)).select(
-        F.explode("source_id_freqItems").alias("candidate")
-    )
-    counts = (
-        ids.join(F.broadcast(candidates), F.col("source_id") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("source_id"))
-        .agg(F.count("*").alias("approx_visits"))
-    )
-    frequent = F.when(F.isnotnull("source_id"), F.col("approx_visits") * one_in)
-    return counts.withColumn("total_visits", counts.agg(F.sum("approx_visits")).scalar()).where(
-        frequent >= F.col("total_visits")
-    )
+    counts = count_by(visits.select("source_id").dropna(), "approx_visits", "source_id")
+    totalled = counts.withColumn("total_visits", counts.agg(F.sum("approx_visits")).scalar())
+    return totalled.where(F.col("approx_visits") * one_in >= F.col("total_visits"))

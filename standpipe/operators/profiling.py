@@ -11,6 +11,9 @@ from standpipe.functions.sketches import distinct_sketch
 from standpipe.functions.water import SHARED_TAP, WELL, is_first_visit, is_type
 from standpipe.operators.shaping import count_by, stacked
 
+# How many partial summaries the last merge of a column profile takes at most.
+MERGE_GROUPS = 1024
+
 
 def preview_table(
     rows: DataFrame, n: int = 10, order_by: Sequence[Column | str] | None = None
@@ -47,29 +50,44 @@ def key_inventory(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[s
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: nulls, estimated distinct values and, for measurements, range and mean.
 
-    Each table is read once, and each task hands on one row of totals and sketches.
+    Each table is read once. The tasks' totals and sketches are merged in a fixed number of groups
+    first, so the last merge of a column takes no more of them however large its table is.
     """
 
-    def describe(name: str) -> DataFrame:
-        columns = F.array([_column_figures(field) for field in tables[name].schema])
-        totals = tables[name].agg(columns.alias("columns"))
-        return totals.select(F.lit(name).alias("table_name"), F.inline("columns"))
-
-    return stacked(*map(describe, tables))
+    def summarise(name: str) -> DataFrame:
+        columns = F.array([_column_totals(field) for field in tables[name].schema])
+        grouped = tables[name].withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
+        totals = grouped.groupBy("_group").agg(columns.alias("columns"))
+        # An empty table has no groups, but still has its columns.
+        blank = tables[name].limit(0).agg(columns.alias("columns"))
+        return stacked(totals, blank).select(F.lit(name).alias("table_name"), F.inline("columns"))
+
+    return (
+        stacked(*map(summarise, tables))
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum(F.col("n_rows") - F.col("n_values")).alias("n_null"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+            F.min("least").alias("min_value"),
+            F.max("greatest").alias("max_value"),
+            F.try_divide(F.sum("total"), F.sum("n_values")).alias("mean_value"),
+        )
+    )
 
 
-def _column_figures(field: StructField) -> Column:
+def _column_totals(field: StructField) -> Column:
     value = F.col(f"`{field.name}`")
     is_measurement = isinstance(field.dataType, IntegerType | DoubleType)
     number = (value if is_measurement else F.lit(None)).cast("double")
     return F.struct(
         F.lit(field.name).alias("column_name"),
         F.count("*").alias("n_rows"),
-        F.count_if(value.isNull()).alias("n_null"),
-        F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct"),
-        F.min(number).alias("min_value"),
-        F.max(number).alias("max_value"),
-        F.avg(number).alias("mean_value"),
+        F.count(value).alias("n_values"),
+        distinct_sketch(value).alias("sketch"),
+        F.min(number).alias("least"),
+        F.max(number).alias("greatest"),
+        F.sum(number).alias("total"),
     )
 
 
