@@ -7,7 +7,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from standpipe import plans, streaming
 from standpipe.plans.views import publish_folders
 from standpipe.session import build_session
 from standpipe.sources.exports import write_csv
-from standpipe.sources.outputs import Outputs
+from standpipe.sources.outputs import FolderInUseError, Outputs
 from standpipe.sources.schemas import SchemaError
 
 Job = Callable[..., DataFrame]
@@ -71,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             write_csv(result, args.csv)
         elif args.show:
             result.show(args.show, truncate=60)
-    except (SchemaError, AnalysisException) as error:
+    except (SchemaError, FolderInUseError, AnalysisException) as error:
         print(f"standpipe: {error}", file=sys.stderr)
         return 1
     return 0
@@ -122,5 +122,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, action="store_true")
     else:
         command.add_argument(
-            flag, type=value_type, default=parameter.default, help="default: %(default)s"
+            flag,
+            type=value_type,
+            nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+            default=parameter.default,
+            help="default: %(default)s",
         )

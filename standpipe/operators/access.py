@@ -32,7 +32,12 @@ def combined_analysis(
     sources: DataFrame, visits: DataFrame, locations: DataFrame, tests: DataFrame
 ) -> DataFrame:
     """Every first visit with its place, its source and each test's corrected result, if any."""
-    return visit_details(sources, visits.where(is_first_visit()), locations, tests).select(
+    return combined_of_details(visit_details(sources, visits, locations, tests))
+
+
+def combined_of_details(details: DataFrame) -> DataFrame:
+    """The `combined_analysis`, from `visit_details`."""
+    return details.where(is_first_visit()).select(
         "type_of_water_source",
         "town_name",
         "province_name",

@@ -14,6 +14,7 @@ from standpipe.functions.text import mentions
 from standpipe.functions.water import is_first_visit
 from standpipe.operators.shaping import count_by
 from standpipe.operators.skew import (
+    flag_partner,
     join_groups,
     once,
     repeated,
@@ -231,6 +232,47 @@ def suspect_statements(
     return with_partner(accusing, suspects, "employee_name")
 
 
+def restated_scores(
+    audit: DataFrame,
+    visits: DataFrame,
+    scores: DataFrame,
+    employees: DataFrame,
+    suspects: DataFrame,
+) -> DataFrame:
+    """Each scored record once, with its `restated_score` and the `basis` for that.
+
+    A first visit to a location whose audits agree takes the auditor's score, which has `confirmed`
+    or `corrected` the surveyor's. Any other score is `withheld` if its surveyor bears a suspect's
+    name, and otherwise `kept`.
+    """
+    audited, own = F.col("auditor_score"), F.col("surveyor_score")
+    lowest, highest = F.min("true_water_source_score"), F.max("true_water_source_score")
+    agreed = audit.groupBy(F.col("location_id").alias("first_visit_to")).agg(
+        F.when(lowest == highest, lowest).alias("auditor_score")
+    )
+    place = F.when(is_first_visit(), F.col("location_id")).alias("first_visit_to")
+    records = once(_surveyor_scores(scores), "record_id").join(
+        once(visits.select("record_id", "assigned_employee_id", place), "record_id"),
+        "record_id",
+        "left",
+    )
+    suspected = with_partner(_names(employees), suspects, "employee_name")
+    judged = flag_partner(
+        splittable_join(records, agreed.where(audited.isNotNull()), "first_visit_to", "left"),
+        suspected,
+        "assigned_employee_id",
+        "is_suspect",
+    )
+    basis = (
+        F.when(audited == own, "confirmed")
+        .when(audited.isNotNull(), "corrected")
+        .when(F.col("is_suspect"), "withheld")
+        .otherwise("kept")
+    )
+    restated = F.coalesce(audited, F.when(~F.col("is_suspect"), own))
+    return judged.select("record_id", own, restated.alias("restated_score"), basis.alias("basis"))
+
+
 def cash_statement_check(
     audit: DataFrame,
     visits: DataFrame,

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from standpipe.functions.dates import days_between, month_start
-from standpipe.functions.ratios import percentage
+from standpipe.functions.ratios import percentage, sum_or_zero
 from standpipe.functions.text import is_one_of
 from standpipe.functions.water import people_served, plausible_queue, plausible_score
 from standpipe.operators.register import distinct_sources
+from standpipe.operators.repairs import kind_of_work
 from standpipe.operators.shaping import count_by, stacked
-from standpipe.operators.skew import flag_partner, once, splittable_join, without_partner
+from standpipe.operators.skew import once, splittable_join
 from standpipe.operators.tracker import (
     BACKLOG,
     COMPLETE,
@@ -19,7 +20,6 @@ from standpipe.operators.tracker import (
     standard_status,
 )
 from standpipe.operators.windows import runs
-from standpipe.sources.scratch import materialize
 
 _STATUS_COUNTS = {"n_backlog": BACKLOG, "n_in_progress": IN_PROGRESS, "n_complete": COMPLETE}
 
@@ -46,39 +46,66 @@ def project_status_history(updates: DataFrame) -> DataFrame:
 
 
 def project_cycle_times(projects: DataFrame, history: DataFrame) -> DataFrame:
-    """Per kind of work and status, how long the periods of a `project_status_history` lasted.
+    """Per kind of work and open status, how many periods there were and how long they lasted.
 
-    A period that hasn't ended counts in `n_ongoing` only. Rows that share a project id but order
-    different work each take its periods.
+    Every tracker row begins in its own status and then takes the periods that its id has in the
+    `project_status_history`. So `n_ongoing` counts exactly the rows that are in the status now.
+    The tracker doesn't say when an opening status began: those periods are also counted in
+    `n_unknown_start`, and are left out of the days.
     """
-    work = projects.select("project_id", "improvement").distinct()
-    days = days_between("valid_from", "valid_to")
+    work = projects.select("project_id", "improvement", standard_status().alias("opening"))
+    tracked = count_by(work, "n", *work.columns)
+    is_first = F.col("period_no") == 1
+    goes_on = is_first & F.col("source_status").eqNullSafe(F.col("opening"))
+    reported = splittable_join(history, tracked, "project_id").withColumn(
+        "valid_from", F.when(~goes_on, F.col("valid_from"))
+    )
+    opening = (
+        splittable_join(tracked, history.where(is_first), "project_id", "left")
+        .where(~goes_on.eqNullSafe(True))
+        .select("improvement", "n", "opening", "valid_from")
+        .withColumnsRenamed({"opening": "source_status", "valid_from": "valid_to"})
+    )
+    n, days = F.col("n"), days_between("valid_from", "valid_to")
     return (
-        splittable_join(history.where(F.col("source_status") != COMPLETE), work, "project_id")
+        stacked(reported, opening)
+        .where(F.col("source_status") != COMPLETE)
         .groupBy("improvement", "source_status")
         .agg(
-            F.count(days).alias("n_ended"),
-            F.count_if(days.isNull()).alias("n_ongoing"),
-            F.avg(days).alias("mean_days"),
+            sum_or_zero(F.when(F.isnotnull("valid_to"), n)).alias("n_ended"),
+            sum_or_zero(F.when(F.isnull("valid_to"), n)).alias("n_ongoing"),
+            sum_or_zero(F.when(F.isnull("valid_from"), n)).alias("n_unknown_start"),
+            (F.sum(n * days) / F.sum(F.when(days.isNotNull(), n))).alias("mean_days"),
             F.max(days).alias("longest_days"),
         )
     )
 
 
-def unsupported_projects(projects: DataFrame, calls: DataFrame) -> DataFrame:
-    """The open projects whose work is none of the `repair_calls` for their source.
+def unsupported_projects(projects: DataFrame, needs: DataFrame) -> DataFrame:
+    """The open projects whose work isn't among the `source_needs`, with a verdict and its reason.
 
-    `reason` tells whether the source needs other work or, as far as is known, none. Work matches
-    in any case.
+    The survey has `contradicted` work if it found `other_work_needed` or `no_need` at the source.
+    It `cannot_judge` an `unknown_source`, `work_without_rule` in the repair plan, or a source that
+    was `not_assessed`. Work matches in any case, and new taps whatever their number.
     """
-    work = F.lower("improvement")
-    # Both joins below read the calls; the joins behind them run once.
-    needed = materialize(calls.select("source_id", work.alias("_work")).distinct())
-    pending = projects.where(is_one_of("source_status", BACKLOG, IN_PROGRESS))
-    doubtful = without_partner(pending.withColumn("_work", work), needed, "source_id", "_work")
-    reason = F.when(F.col("_in_need"), "other_work_needed").otherwise("no_known_need")
-    return flag_partner(doubtful, needed, "source_id", "_in_need").select(
-        "project_id", "source_id", "improvement", "source_status", reason.alias("reason")
+    work = kind_of_work("improvement")
+    reason = (
+        F.when(F.isnull("needs"), "unknown_source")
+        .when(work.isNull(), "work_without_rule")
+        .when(F.array_contains("needs", work), None)
+        .when(F.size("needs") > 0, "other_work_needed")
+        .when(F.col("is_assessed"), "no_need")
+        .otherwise("not_assessed")
+    )
+    is_contradicted = F.col("reason").isin("other_work_needed", "no_need")
+    verdict = F.when(is_contradicted, "contradicted").otherwise("cannot_judge")
+    columns = ("project_id", "source_id", "improvement", "source_status")
+    pending = projects.where(is_one_of("source_status", BACKLOG, IN_PROGRESS)).select(*columns)
+    return (
+        splittable_join(pending, needs, "source_id", "left")
+        .withColumn("reason", reason)
+        .where(F.isnotnull("reason"))
+        .select(*columns, verdict.alias("verdict"), "reason")
     )
 
 
@@ -145,8 +172,8 @@ def project_burndown(projects: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def repair_impact(projects: DataFrame, visits: DataFrame, scores: DataFrame) -> DataFrame:
-    """Per visited source with finished work, its visits, queue and score before and after it.
+def repair_impact(projects: DataFrame, follow_ups: DataFrame) -> DataFrame:
+    """Per source with finished work, its follow-up visits, queue and score before and after it.
 
     Before is up to the eve of its first completion, and after is from the day after its last.
     A visit counts once, and one without a queue counts as no wait, since that is the aim.
@@ -159,17 +186,14 @@ def repair_impact(projects: DataFrame, visits: DataFrame, scores: DataFrame) ->
             F.max("date_of_completion").alias("last_completed"),
         )
     )
-    readings = visits.select(
-        "record_id",
+    readings = follow_ups.select(
+        "follow_up_id",
         "source_id",
         F.to_date("time_of_record").alias("day"),
         plausible_queue().alias("queue"),
+        plausible_score().alias("score"),
     )
-    scored = once(splittable_join(readings, repaired, "source_id"), "record_id").join(
-        once(scores.select("record_id", plausible_score().alias("score")), "record_id"),
-        "record_id",
-        "left",
-    )
+    scored = once(splittable_join(readings, repaired, "source_id"), "follow_up_id")
 
     def figures(period: str, is_within: Column) -> list[Column]:
         return [

@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from standpipe.functions.dates import WEEKDAYS, date_label, hour_label, weekday_name, weekday_number
+from standpipe.functions.dates import (
+    WEEKDAYS,
+    date_label,
+    hour_label,
+    month_start,
+    weekday_name,
+    weekday_number,
+)
 from standpipe.functions.ratios import rounded_mean, rounded_ratio, sum_or_zero
 from standpipe.functions.water import (
     LONG_QUEUE,
@@ -12,10 +19,11 @@ from standpipe.functions.water import (
     plausible_queue,
     queue_minutes,
 )
-from standpipe.operators.register import distinct_sources
+from standpipe.operators.register import distinct_sources, placed_sources
 from standpipe.operators.shaping import stacked
 from standpipe.operators.skew import spread_sort
 from standpipe.operators.windows import SortedSlices, runs
+from standpipe.sources.scratch import materialize
 
 # The wait, in minutes, above which a queue is extreme.
 EXTREME_QUEUE = 500
@@ -70,9 +78,12 @@ def queue_by_hour(visits: DataFrame) -> DataFrame:
     return _queue_by(visits, "hour", hour_label(F.col("hour")).alias("hour_of_day"))
 
 
-def queue_report(visits: DataFrame) -> DataFrame:
-    """Visits and mean wait overall, per weekday and per hour, in that order, from one scan."""
-    cells = (
+def queue_cells(visits: DataFrame) -> DataFrame:
+    """Per `weekday` and `hour`, the `visits`, those that found `queues`, and the `minutes` waited.
+
+    All reports on the week's queues follow from these 168 cells.
+    """
+    return (
         queue_slots(visits)
         .groupBy("weekday", "hour")
         .agg(
@@ -81,6 +92,15 @@ def queue_report(visits: DataFrame) -> DataFrame:
             F.sum("minutes").alias("minutes"),
         )
     )
+
+
+def queue_report(visits: DataFrame) -> DataFrame:
+    """Visits and mean wait overall, per weekday and per hour, in that order, from one scan."""
+    return report_of_cells(queue_cells(visits))
+
+
+def report_of_cells(cells: DataFrame) -> DataFrame:
+    """The `queue_report`, from `queue_cells`."""
     minutes, queues = F.sum("minutes"), F.sum("queues")
 
     def level(name: str, keys: list[str], bucket: Column, mean: Column) -> DataFrame:
@@ -102,14 +122,18 @@ def queue_report(visits: DataFrame) -> DataFrame:
 
 def queue_pivot(visits: DataFrame) -> DataFrame:
     """The rounded mean wait with a row per hour that has queues and a column per weekday."""
+    return pivot_of_cells(queue_cells(visits.where(F.col("time_in_queue") != 0)))
+
+
+def pivot_of_cells(cells: DataFrame) -> DataFrame:
+    """The `queue_pivot`, from `queue_cells`."""
     sunday_first = [WEEKDAYS[-1], *WEEKDAYS[:-1]]
+    mean = rounded_ratio(F.col("minutes"), F.col("queues"))
     means = [
-        rounded_mean(F.when(F.col("weekday") == WEEKDAYS.index(day), F.col("minutes"))).alias(
-            day.lower()
-        )
+        F.max(F.when(F.col("weekday") == WEEKDAYS.index(day), mean)).alias(day.lower())
         for day in sunday_first
     ]
-    hours = queue_slots(visits.where(F.col("time_in_queue") != 0)).groupBy("hour").agg(*means)
+    hours = cells.where(F.col("queues") > 0).groupBy("hour").agg(*means)
     return hours.orderBy("hour").select(
         hour_label(F.col("hour")).alias("hour_of_day"), *(day.lower() for day in sunday_first)
     )
@@ -149,6 +173,63 @@ def long_queue_spells(
     )
 
 
+def queue_standard_progress(
+    sources: DataFrame,
+    visits: DataFrame,
+    locations: DataFrame,
+    follow_ups: DataFrame,
+    long_queue: int = LONG_QUEUE,
+) -> DataFrame:
+    """Per town and month, the shared taps and their users, and those whose wait meets the aim.
+
+    A tap counts from its first reading on, and keeps its last mean through months without one. Only
+    the changes are summed, so taps are never multiplied by months.
+    """
+    town = ["province_name", "town_name"]
+    taps = placed_sources(sources.where(is_type(SHARED_TAP)), visits, locations).select(
+        "source_id", *town, F.zeroifnull("number_of_people_served").cast("long").alias("people")
+    )
+    # Both windows see one row per month.
+    before = F.lag("within").over(Window.partitionBy("source_id").orderBy("month"))
+    by_month = Window.partitionBy(*town).orderBy("month")
+    joins, gains = before.isNull().cast("int"), F.col("within") - F.zeroifnull(before)
+    people = {"people_served": joins * F.col("people"), "people_within": gains * F.col("people")}
+    changes = {"n_taps": joins, "n_within": gains, **people}
+    measured = materialize(
+        _monthly_verdicts(visits, follow_ups, long_queue)
+        .join(taps, "source_id")
+        .withColumns(changes)
+        .groupBy(*town, "month")
+        .agg(F.count("*").alias("n_measured"), *(F.sum(name).alias(name) for name in changes))
+    )
+    end = F.add_months(measured.agg(F.max("month")).scalar(), 1)
+    lasts = F.months_between(F.coalesce(F.lead("month").over(by_month), end), "month").cast("int")
+    return (
+        measured.withColumns({name: F.sum(name).over(by_month) for name in changes})
+        .withColumn("lasts", lasts)
+        .withColumn("later", F.explode(F.sequence(F.lit(0), F.col("lasts") - 1)))
+        .withColumn("month", F.add_months("month", F.col("later")))
+        .withColumn("n_measured", F.when(F.col("later") == 0, F.col("n_measured")).otherwise(0))
+        .select(*town, "month", "n_taps", "n_measured", "n_within", *people)
+    )
+
+
+def _monthly_verdicts(visits: DataFrame, follow_ups: DataFrame, long_queue: int) -> DataFrame:
+    """Per source and month with readings, `within`: 1 if their mean is below the aim, else 0."""
+
+    def readings(rows: DataFrame, key: str) -> DataFrame:
+        usable = rows.where(F.isnotnull("time_of_record") & (F.col("time_in_queue") >= 0))
+        month = month_start("time_of_record").alias("month")
+        return usable.select(key, "source_id", month, "time_in_queue").distinct().drop(key)
+
+    is_within = F.sum("time_in_queue") < long_queue * F.count("*")
+    return (
+        stacked(readings(visits, "record_id"), readings(follow_ups, "follow_up_id"))
+        .groupBy("source_id", "month")
+        .agg(is_within.cast("int").alias("within"))
+    )
+
+
 def tanker_schedule(
     visits: DataFrame,
     sources: DataFrame,

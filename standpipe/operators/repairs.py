@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from standpipe.functions.addresses import house_number, street_name
 from standpipe.functions.ratios import percentage, sum_or_zero
-from standpipe.functions.text import is_one_of
+from standpipe.functions.text import is_one_of, standard_spelling
 from standpipe.functions.water import (
     BIOLOGICAL,
     BROKEN_HOME_TAP,
@@ -13,6 +13,7 @@ from standpipe.functions.water import (
     LONG_QUEUE,
     RIVER,
     SHARED_TAP,
+    SOURCE_TYPES,
     WELL,
     is_first_visit,
     is_type,
@@ -67,6 +68,13 @@ def improvement(result: str, long_queue: int = LONG_QUEUE, count_taps: bool = Tr
     return F.coalesce(*(F.when(is_type(kind), work) for kind, work in work_by_type.items()))
 
 
+def kind_of_work(ordered: str) -> Column:
+    """The `improvement` that a text names, without the number of taps; null for any other work."""
+    uncounted = F.regexp_replace(ordered, r"(?i) [0-9]+ taps? ", " taps ")
+    kinds = (DRILL_WELL, INSTALL_RO_FILTER, INSTALL_UV_AND_RO_FILTER, INSTALL_TAPS)
+    return standard_spelling(uncounted, (*kinds, DIAGNOSE_INFRASTRUCTURE))
+
+
 def _sites(
     sources: DataFrame,
     visits: DataFrame,
@@ -98,9 +106,12 @@ def improvement_plan(
     first_visit_only: bool = False,
 ) -> DataFrame:
     """The `source_site_details` with the work each row calls for, null where there is none."""
-    return _sites(sources, visits, locations, tests, first_visit_only).select(
-        *_SITE_COLUMNS, improvement("results", long_queue).alias("improvements")
-    )
+    return plan_of_details(_sites(sources, visits, locations, tests, first_visit_only), long_queue)
+
+
+def plan_of_details(details: DataFrame, long_queue: int = LONG_QUEUE) -> DataFrame:
+    """The `improvement_plan`, from `visit_details`."""
+    return details.select(*_SITE_COLUMNS, improvement("results", long_queue).alias("improvements"))
 
 
 def _repairable(sources: DataFrame) -> DataFrame:
@@ -136,6 +147,36 @@ def repair_calls(
     )
 
 
+def source_needs(
+    sources: DataFrame, visits: DataFrame, tests: DataFrame, long_queue: int = LONG_QUEUE
+) -> DataFrame:
+    """Each registered source with the kinds of work that it `needs`, and whether it `is_assessed`.
+
+    An assessment takes a first visit and a known type; at a shared tap also a reading of the queue,
+    and at a well a usable test.
+    """
+    needs = F.collect_set(kind_of_work("improvement")).alias("needs")
+    calls = repair_calls(sources, visits, tests, long_queue).groupBy("source_id").agg(needs)
+    was_timed = F.count_if(F.col("time_in_queue") >= 0) > 0
+    visited = visits.where(is_first_visit()).groupBy("source_id").agg(was_timed.alias("was_timed"))
+    has_evidence = (
+        F.when(is_type(SHARED_TAP), F.col("was_timed"))
+        .when(is_type(WELL), F.isnotnull("verdict"))
+        .otherwise(is_type(*SOURCE_TYPES))
+    )
+    return (
+        distinct_sources(sources)
+        .join(visited, "source_id", "left")
+        .join(well_verdicts(tests), "source_id", "left")
+        .join(calls, "source_id", "left")
+        .select(
+            "source_id",
+            F.coalesce("needs", F.array()).alias("needs"),
+            (F.isnotnull("was_timed") & has_evidence).eqNullSafe(True).alias("is_assessed"),
+        )
+    )
+
+
 def needed_repairs(
     sources: DataFrame,
     visits: DataFrame,

@@ -16,7 +16,7 @@ from standpipe.functions.water import (
     people_served,
 )
 from standpipe.operators.places import rural_share
-from standpipe.operators.queues import queue_slots
+from standpipe.operators.queues import queue_cells
 from standpipe.operators.shaping import side_by_side
 from standpipe.operators.wells import fix_pollution_results
 
@@ -25,8 +25,16 @@ def survey_summary(
     sources: DataFrame, visits: DataFrame, locations: DataFrame, tests: DataFrame
 ) -> DataFrame:
     """One row: the rural share, access by type of source, clean wells and queues."""
+    cells = queue_cells(visits.where(F.col("time_in_queue") != 0))
+    return summary_of_cells(sources, cells, locations, tests)
+
+
+def summary_of_cells(
+    sources: DataFrame, cells: DataFrame, locations: DataFrame, tests: DataFrame
+) -> DataFrame:
+    """The `survey_summary`, with `queue_cells` in place of the visits."""
     return side_by_side(
-        rural_share(locations), _access(sources), _clean_wells(tests), _queues(visits)
+        rural_share(locations), _access(sources), _clean_wells(tests), _queues(cells)
     )
 
 
@@ -49,11 +57,11 @@ def _clean_wells(tests: DataFrame) -> DataFrame:
     return fix_pollution_results(tests).agg(share.alias("pct_wells_clean"))
 
 
-def _queues(visits: DataFrame) -> DataFrame:
+def _queues(cells: DataFrame) -> DataFrame:
     days = (
-        queue_slots(visits.where(F.col("time_in_queue") != 0))
+        cells.where(F.col("queues") > 0)
         .groupBy("weekday")
-        .agg(F.sum("minutes").alias("minutes"), F.count("*").alias("queues"))
+        .agg(F.sum("minutes").alias("minutes"), F.sum("queues").alias("queues"))
     )
     mean = F.col("minutes") / F.col("queues")
 

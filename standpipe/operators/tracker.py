@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standpipe.functions.text import is_one_of, standard_spelling
-from standpipe.operators.shaping import count_by
+from standpipe.operators.shaping import count_by, stacked
 from standpipe.operators.skew import flag_partner, splittable_join, without_partner
 from standpipe.operators.windows import SortedSlices
 from standpipe.sources.schemas import declared
@@ -45,11 +45,9 @@ def _has_bad_status() -> Column:
 
 
 def _row_rules() -> Rules:
-    """The constraints on the source, on lengths and on the status."""
-    has_source = F.col("source_id").isNotNull()
+    """The constraints that a row can be held to without its id and without other tables."""
     return {
-        ("source_id", "not_null"): ~has_source,
-        ("source_id", "unknown_source"): has_source & ~F.col("_registered"),
+        ("source_id", "not_null"): F.isnull("source_id"),
         **{(name, "too_long"): F.length(name) > most for name, most in MAX_LENGTHS.items()},
         ("source_status", "bad_status"): _has_bad_status(),
     }
@@ -76,16 +74,15 @@ def project_violations(projects: DataFrame, sources: DataFrame) -> DataFrame:
     rules = {
         ("project_id", "not_null"): F.col("project_id").isNull(),
         ("project_id", "duplicate"): F.col("_uses").isNotNull(),
+        ("source_id", "unknown_source"): F.isnotnull("source_id") & ~F.col("_registered"),
         **_row_rules(),
     }
     flagged = flag_partner(counted, sources, "source_id", "_registered")
     return _breaches(flagged, rules, "project_id")
 
 
-def project_backlog(
-    repairs: DataFrame, projects: DataFrame, sources: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Turn the repairs that aren't among the projects yet into new backlog projects.
+def project_backlog(repairs: DataFrame, projects: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Turn the repairs of registered sources that aren't among the projects yet into new ones.
 
     Returns the new projects, numbered on from the highest existing id, and the repairs that were
     turned away, with a row for each constraint that they break.
@@ -98,9 +95,7 @@ def project_backlog(
         }
     )
     rules = _row_rules()
-    checked = flag_partner(drafts, sources, "source_id", "_registered").withColumn(
-        "valid", ~_breaks_any(rules)
-    )
+    checked = drafts.withColumn("valid", ~_breaks_any(rules))
     ordered = SortedSlices(checked, "valid", *repairs.columns)
     last_id = projects.agg(F.greatest(F.max("project_id"), F.lit(0))).scalar()
     accepted = (
@@ -137,15 +132,31 @@ def rejected_updates(updates: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
-def project_status_merge(projects: DataFrame, updates: DataFrame) -> DataFrame:
-    """Give each reported column of a project the latest value that a valid update holds for it."""
-    latest = [
-        F.max_by(name, F.when(F.col(name).isNotNull(), report_order())).alias(f"_new_{name}")
-        for name in REPORTED_COLUMNS
-    ]
-    news = updates.where(~_has_bad_status()).groupBy("project_id").agg(*latest)
+def latest_reports(updates: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """Per project and reported column, the latest `value` in a valid update, with its `order`.
+
+    `earlier` results are folded in, so updates may be given in any number of parts.
+    """
+
+    def stamped(name: str) -> Column:
+        report = F.struct(report_order().alias("order"), F.col(name).alias("value"))
+        return F.when(F.isnotnull(name), report).alias(name)
+
+    valid = updates.where(~_has_bad_status()).select("project_id", *map(stamped, REPORTED_COLUMNS))
+    latest = (F.max(name).alias(name) for name in REPORTED_COLUMNS)
+    return stacked(valid, *earlier).groupBy("project_id").agg(*latest)
+
+
+def with_reports(projects: DataFrame, reports: DataFrame) -> DataFrame:
+    """The projects with the values of their `latest_reports`, where they have any."""
+    values = (F.col(name)["value"].alias(f"_new_{name}") for name in REPORTED_COLUMNS)
     return (
-        splittable_join(projects, news, "project_id", "left")
+        splittable_join(projects, reports.select("project_id", *values), "project_id", "left")
         .withColumns({name: F.coalesce(f"_new_{name}", name) for name in REPORTED_COLUMNS})
         .select(projects.columns)
     )
+
+
+def project_status_merge(projects: DataFrame, updates: DataFrame) -> DataFrame:
+    """Give each reported column of a project the latest value that a valid update holds for it."""
+    return with_reports(projects, latest_reports(updates))

@@ -145,12 +145,14 @@ class SortedSlices:
         def so_far(value: Column) -> Measure:
             return _sum(value, lambda rows: F.sum(value).over(rows.orderBy(step)), F.asc)
 
-        tied = {f"_tied_{name}": _sum(v, lambda _: F.lit(0), F.desc) for name, v in values.items()}
+        tied = {name: _sum(value, lambda _: F.lit(0), F.desc) for name, value in values.items()}
         rows = self.window(group_by, **{name: so_far(value) for name, value in values.items()})
+        # The rest of a tie comes from the slices' summaries alone, so the rows don't move again.
+        rest = F.broadcast(self._from_other_slices(self.rows, [*group_by, step], tied))
         return (
-            self.window([*group_by, step], rows, **tied)
-            .withColumns({name: F.col(name) + F.col(f"_tied_{name}") for name in values})
-            .drop(*tied)
+            join_groups(rows, rest, [*group_by, step, SLICE], "left")
+            .withColumns({name: F.col(name) + F.zeroifnull(f"_outside_{name}") for name in values})
+            .select(rows.columns)
         )
 
     def _from_other_slices(

@@ -50,7 +50,8 @@ def regional_access_report(
     Publishes the view `combined_analysis_table`, and stores the report as `regional_access` and
     its town rows as `town_aggregated_water_access`.
     """
-    tables = Inputs(spark, data_dir).site_tables()
+    inputs = Inputs(spark, data_dir, check_every_file=True)
+    tables = inputs.site_tables()
     publish_view(access.combined_analysis(*tables), "combined_analysis_table")
     people = access.people_by_town_and_type(*tables)
     return store_regional_access(people, Outputs(spark, output_dir))

@@ -51,7 +51,7 @@ def audit_investigation(
     Publishes all mistakes as the view `incorrect_records`, and stores what residents said about
     cash at the suspects' sites as `suspect_statements`.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, check_every_file=True)
     publish_view(audit.incorrect_records(*inputs.audit_tables()), "incorrect_records")
     suspects, evidence = _suspects_and_evidence(inputs, keyword)
     Outputs(spark, output_dir).table("suspect_statements").replace(evidence)
@@ -139,6 +139,43 @@ FROM mistakes SEMI JOIN suspects USING (employee_name) WHERE statements ILIKE '%
 """
 
 
+def water_quality_restatement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Act on the audit: adopt the auditor's scores, and withhold the suspects' unchecked ones.
+
+    Stores the result as `restated_water_quality`.
+    """
+    inputs = Inputs(spark, data_dir, check_every_file=True)
+    suspects = audit.suspect_list(_stored_counts(inputs))
+    restated = audit.restated_scores(*inputs.audit_tables(), suspects)
+    return Outputs(spark, output_dir).table("restated_water_quality").replace(restated)
+
+
+WATER_QUALITY_RESTATEMENT_SQL = f"""
+WITH {_MISTAKES},
+agreed AS (
+    SELECT location_id, min(true_water_source_score) AS audited_score, 1 AS visit_count
+    FROM auditor_report GROUP BY location_id HAVING count(DISTINCT true_water_source_score) = 1
+),
+judged AS (
+    SELECT *, CASE
+        WHEN audited_score IS NOT NULL
+            THEN if(audited_score = surveyor_score, 'confirmed', 'corrected')
+        WHEN employee_name IN (SELECT employee_name FROM suspects) THEN 'withheld'
+        ELSE 'kept'
+    END AS basis
+    FROM (SELECT DISTINCT record_id, subjective_quality_score AS surveyor_score FROM water_quality)
+    LEFT JOIN (SELECT DISTINCT * FROM visits) USING (record_id)
+    LEFT JOIN agreed USING (location_id, visit_count)
+    LEFT JOIN employee USING (assigned_employee_id)
+)
+SELECT record_id, surveyor_score,
+       if(basis = 'kept', surveyor_score, audited_score) AS restated_score, basis
+FROM judged
+"""
+
+
 def cash_statement_check(
     spark: SparkSession, data_dir: str, keyword: str = BRIBE_WORD
 ) -> DataFrame:

@@ -58,3 +58,23 @@ CASE lower(source_status)
     WHEN 'in progress' THEN 'In progress'
     WHEN 'complete' THEN 'Complete'
 END"""
+
+ID_OUTCOMES = """
+steps AS (
+    SELECT *, row_number() OVER (ORDER BY changed_at, change_id) AS step
+    FROM (
+        SELECT DISTINCT change_id, changed_at, source_id AS old_id,
+               if(lower(change_type) = 'rename', new_source_id, NULL) AS new_id
+        FROM source_changes WHERE lower(change_type) = 'delete' OR new_id IS NOT NULL
+    )
+),
+walk AS (
+    SELECT DISTINCT old_id AS source_id, old_id AS current_id, 0::BIGINT AS step,
+           0::BIGINT AS n_renames, NULL::TIMESTAMP AS last_changed_at
+    FROM steps
+    UNION ALL
+    SELECT source_id, new_id, steps.step, n_renames + (new_id IS NOT NULL)::INT, changed_at
+    FROM walk JOIN steps ON old_id = current_id AND steps.step > walk.step
+    QUALIFY steps.step = min(steps.step) OVER (PARTITION BY source_id)
+),
+outcomes AS (FROM walk QUALIFY step = max(step) OVER (PARTITION BY source_id))"""

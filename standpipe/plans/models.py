@@ -21,7 +21,7 @@ def source_segments(
 
     Stores each segment's size and mean features as `segment_profile`.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, check_every_file=True)
     segmented = segments.source_segments(
         inputs.water_source, inputs.visits, inputs.well_pollution, k, seed
     )

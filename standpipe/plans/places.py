@@ -84,7 +84,8 @@ def location_cleanup(
 
     The replacements are stored as `location_spellings`, to be looked over.
     """
-    locations, outputs = Inputs(spark, data_dir).locations, Outputs(spark, output_dir)
+    inputs = Inputs(spark, data_dir, check_every_file=True)
+    locations, outputs = inputs.locations, Outputs(spark, output_dir)
     fixes = outputs.table("location_spellings").replace(places.spelling_fixes(locations))
     return outputs.table("locations").replace(places.respell_places(locations, fixes))
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from standpipe.operators import progress, repairs, tracker
 from standpipe.plans.common_sql import STANDARD_STATUS, VISIT_DETAILS
-from standpipe.plans.tracker import PROJECT_STATUS_MERGE_SQL, present_projects
+from standpipe.plans.stored_tracker import ordered_projects, present_projects, under_present_ids
+from standpipe.plans.tracker import PROJECT_STATUS_MERGE_SQL
 from standpipe.sources.inputs import Inputs
 
 
@@ -41,8 +42,9 @@ def project_progress_report(
 ) -> DataFrame:
     """Show for each town how far the repairs have come and whom the finished ones serve."""
     inputs = Inputs(spark, data_dir)
+    register = under_present_ids(inputs.water_source, tracker_dir)
     return progress.project_progress_report(
-        present_projects(inputs, tracker_dir), inputs.project_updates, inputs.water_source
+        present_projects(inputs, tracker_dir), inputs.project_updates, register
     )
 
 
@@ -71,45 +73,81 @@ def project_cycle_times(
     """Tell how many days each kind of work waits in the backlog and takes once it has begun."""
     inputs = Inputs(spark, data_dir)
     history = progress.project_status_history(inputs.project_updates)
-    return progress.project_cycle_times(present_projects(inputs, tracker_dir), history)
+    return progress.project_cycle_times(ordered_projects(inputs, tracker_dir), history)
 
 
 PROJECT_CYCLE_TIMES_SQL = f"""
-WITH periods AS (
-    SELECT *, date_sub('second', valid_from, valid_to) / 86400 AS days
-    FROM ({PROJECT_STATUS_HISTORY_SQL}) WHERE source_status <> 'Complete'
+WITH tracked AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM project_progress),
+events AS (
+    SELECT row_no, improvement, 0 AS period_no, {STANDARD_STATUS} AS status,
+           NULL::TIMESTAMP AS valid_from
+    FROM tracked
+    UNION ALL
+    SELECT row_no, improvement, period_no, history.source_status, valid_from
+    FROM tracked JOIN ({PROJECT_STATUS_HISTORY_SQL}) AS history USING (project_id)
+),
+changes AS (
+    FROM events
+    QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY row_no ORDER BY period_no)
+),
+periods AS (
+    SELECT *, lead(valid_from) OVER (PARTITION BY row_no ORDER BY period_no) AS valid_to,
+           date_sub('second', valid_from, valid_to) / 86400 AS days
+    FROM changes
 )
-SELECT improvement, source_status, count(days) AS n_ended, count(*) - count(days) AS n_ongoing,
+SELECT improvement, status AS source_status, count(valid_to) AS n_ended,
+       count(*) - count(valid_to) AS n_ongoing, count(*) - count(valid_from) AS n_unknown_start,
        avg(days) AS mean_days, max(days) AS longest_days
-FROM periods JOIN (SELECT DISTINCT project_id, improvement FROM project_progress) USING (project_id)
-GROUP BY ALL
+FROM periods WHERE status <> 'Complete' GROUP BY ALL
 """
 
 
 def unsupported_projects(
     spark: SparkSession, data_dir: str, tracker_dir: str | None = None
 ) -> DataFrame:
-    """List the open projects that order work which the field data doesn't call for."""
+    """List the open projects that the field data contradicts, and those that it can't judge."""
     inputs = Inputs(spark, data_dir)
     projects = present_projects(inputs, tracker_dir)
+    surveyed = inputs.tables("water_source", "visits", "well_pollution")
     return progress.unsupported_projects(
         tracker.project_status_merge(projects, inputs.project_updates),
-        repairs.repair_calls(inputs.water_source, inputs.visits, inputs.well_pollution),
+        repairs.source_needs(*(under_present_ids(table, tracker_dir) for table in surveyed)),
     )
 
 
 UNSUPPORTED_PROJECTS_SQL = f"""
 WITH {VISIT_DETAILS},
-needed AS (
-    SELECT source_id, lower(improvement) AS work FROM sourced_visits
-    WHERE visit_count = 1 AND improvement IS NOT NULL
+assessed AS (
+    SELECT source_id,
+           list(regexp_replace(lower(improvement), '[0-9]+ ', '')) FILTER (improvement IS NOT NULL)
+               AS needs,
+           bool_or(CASE lower(type_of_water_source)
+               WHEN 'shared_tap' THEN time_in_queue >= 0
+               WHEN 'well' THEN lower(results) = 'clean'
+               WHEN 'tap_in_home' THEN true
+           END) AS is_sound
+    FROM sourced_visits WHERE visit_count = 1 GROUP BY ALL
+),
+judged AS (
+    SELECT *, regexp_replace(lower(improvement), ' [0-9]+ taps? ', ' taps ') AS work,
+           CASE
+               WHEN source_id IS NULL OR source_id NOT IN (SELECT source_id FROM water_source)
+                   THEN 'unknown_source'
+               WHEN work IS NULL OR work NOT IN (
+                   'drill well', 'install ro filter', 'install uv and ro filter',
+                   'install taps nearby', 'diagnose local infrastructure') THEN 'work_without_rule'
+               WHEN list_contains(needs, work) THEN NULL
+               WHEN len(needs) > 0 THEN 'other_work_needed'
+               WHEN is_sound THEN 'no_need'
+               ELSE 'not_assessed'
+           END AS reason
+    FROM ({PROJECT_STATUS_MERGE_SQL}) LEFT JOIN assessed USING (source_id)
+    WHERE lower(source_status) IN ('backlog', 'in progress')
 )
 SELECT project_id, source_id, improvement, source_status,
-       if(source_id IN (SELECT source_id FROM needed), 'other_work_needed', 'no_known_need')
-           AS reason
-FROM (SELECT *, lower(improvement) AS work FROM ({PROJECT_STATUS_MERGE_SQL}))
-ANTI JOIN needed USING (source_id, work)
-WHERE lower(source_status) IN ('backlog', 'in progress')
+       if(reason IN ('other_work_needed', 'no_need'), 'contradicted', 'cannot_judge') AS verdict,
+       reason
+FROM judged WHERE reason IS NOT NULL
 """
 
 
@@ -151,8 +189,7 @@ def repair_impact(spark: SparkSession, data_dir: str, tracker_dir: str | None =
     projects = present_projects(inputs, tracker_dir)
     return progress.repair_impact(
         tracker.project_status_merge(projects, inputs.project_updates),
-        inputs.visits,
-        inputs.water_quality,
+        under_present_ids(inputs.follow_up_visits, tracker_dir),
     )
 
 
@@ -164,12 +201,12 @@ WITH repaired AS (
     WHERE lower(source_status) = 'complete' AND date_of_completion IS NOT NULL GROUP BY ALL
 ),
 readings AS (
-    SELECT DISTINCT repaired.*, record_id,
+    SELECT DISTINCT repaired.*, follow_up_id,
            time_of_record::DATE < first_completed AS early,
            time_of_record::DATE > last_completed AS late,
            if(time_in_queue BETWEEN 0 AND 1440, time_in_queue, NULL) AS queue,
            if(subjective_quality_score BETWEEN 0 AND 10, subjective_quality_score, NULL) AS score
-    FROM repaired JOIN visits USING (source_id) LEFT JOIN water_quality USING (record_id)
+    FROM repaired JOIN follow_up_visits USING (source_id)
 )
 SELECT source_id, first_completed, last_completed, count(*) FILTER (early) AS visits_before,
        avg(queue) FILTER (early) AS queue_before, avg(score) FILTER (early) AS score_before,

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from standpipe.functions.water import LONG_QUEUE
 from standpipe.operators import estimates, queues
 from standpipe.operators.queues import EXTREME_QUEUE
+from standpipe.plans.common_sql import PLACED_SOURCES
 from standpipe.sources.inputs import Inputs
 
 _MEAN_WAIT = "avg(time_in_queue) FILTER (time_in_queue <> 0)"
@@ -144,6 +145,41 @@ FROM readings GROUP BY source_id, short_ones_to_come HAVING n_visits >= 3
 """
 
 
+def queue_standard_progress(
+    spark: SparkSession, data_dir: str, long_queue: int = LONG_QUEUE
+) -> DataFrame:
+    """Track by town and month how many shared taps, and users, have queues below `long_queue`."""
+    tables = ("water_source", "visits", "locations", "follow_up_visits")
+    return queues.queue_standard_progress(*Inputs(spark, data_dir).tables(*tables), long_queue)
+
+
+QUEUE_STANDARD_PROGRESS_SQL = f"""
+WITH {PLACED_SOURCES},
+taps AS (SELECT source_id, province_name, town_name, people FROM placed WHERE kind = 'shared_tap'),
+means AS (
+    SELECT source_id, date_trunc('month', time_of_record)::DATE AS read_in,
+           avg(time_in_queue) AS wait
+    FROM (SELECT DISTINCT record_id, source_id, time_of_record, time_in_queue FROM visits
+          UNION ALL
+          SELECT DISTINCT follow_up_id, source_id, time_of_record, time_in_queue
+          FROM follow_up_visits)
+    SEMI JOIN taps USING (source_id)
+    WHERE time_of_record IS NOT NULL AND time_in_queue >= 0 GROUP BY ALL
+),
+months AS (
+    SELECT source_id, unnest(generate_series(
+        min(read_in), (SELECT max(read_in) FROM means), INTERVAL 1 MONTH))::DATE AS month
+    FROM means GROUP BY source_id
+)
+SELECT province_name, town_name, month, count(*) AS n_taps,
+       count(*) FILTER (read_in = month) AS n_measured, count(*) FILTER (wait < 30) AS n_within,
+       sum(people)::BIGINT AS people_served, sum(if(wait < 30, people, 0))::BIGINT AS people_within
+FROM months ASOF JOIN means ON months.source_id = means.source_id AND month >= read_in
+JOIN taps ON taps.source_id = months.source_id
+GROUP BY ALL
+"""
+
+
 def tanker_schedule(
     spark: SparkSession, data_dir: str, stops: int = 10, long_queue: int = LONG_QUEUE
 ) -> DataFrame:

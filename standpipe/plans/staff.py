@@ -1,5 +1,7 @@
 """Jobs on staff records and workload."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from standpipe.operators import staff
@@ -15,7 +17,8 @@ def employee_cleanup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, domain: str = EMAIL_DOMAIN
 ) -> DataFrame:
     """Make an email address from every name, trim phone numbers and store `employee`."""
-    cleaned = staff.clean_employees(Inputs(spark, data_dir).employee, domain)
+    inputs = Inputs(spark, data_dir, check_every_file=True)
+    cleaned = staff.clean_employees(inputs.employee, domain)
     return Outputs(spark, output_dir).table("employee").replace(cleaned)
 
 
@@ -81,10 +84,16 @@ FROM employee WHERE employee_name IS NOT NULL QUALIFY n_sharing > 1
 
 
 def employees_matching_tip(
-    spark: SparkSession, data_dir: str, surname_only: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    position: str = staff.TIP_POSITION,
+    digits: Sequence[str] = staff.TIP_DIGITS,
+    initials: Sequence[str] = staff.TIP_INITIALS,
+    surname_only: bool = False,
 ) -> DataFrame:
-    """Find the field surveyors whose phone number and name fit the anonymous tip."""
-    return staff.employees_matching_tip(Inputs(spark, data_dir).employee, surname_only=surname_only)
+    """Find the employees whose position, phone number and name fit an anonymous tip."""
+    employees = Inputs(spark, data_dir).employee
+    return staff.employees_matching_tip(employees, position, digits, initials, surname_only)
 
 
 EMPLOYEES_MATCHING_TIP_SQL = """

@@ -1,20 +1,25 @@
 """The whole study, from the raw tables to stored reports and a repair plan."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from standpipe.operators import access, audit, places, queues, register, repairs, staff, summary
 from standpipe.operators.profiling import table_inventory
+from standpipe.operators.shaping import stacked
 from standpipe.operators.skew import broadcast_if_few
 from standpipe.operators.staff import EMAIL_DOMAIN
 from standpipe.parallel import in_parallel
 from standpipe.plans.access import COMBINED_ANALYSIS_SQL, store_regional_access
 from standpipe.plans.audit import INCORRECT_RECORDS_SQL
 from standpipe.plans.repairs import IMPROVEMENT_PLAN_SQL
-from standpipe.plans.tracker import open_tracker
+from standpipe.plans.stored_tracker import StoredTracker
 from standpipe.plans.wells import store_corrected_tests
-from standpipe.sources.inputs import Inputs, SiteTables
+from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Outputs
 from standpipe.sources.schemas import FIELD_TABLES
+from standpipe.sources.scratch import materialize
 
 MAIN_OUTPUTS = (
     "well_pollution",
@@ -24,25 +29,27 @@ MAIN_OUTPUTS = (
     "combined_analysis_table",
     "improvement_plan",
 )
+_ANNEX_INPUTS = ("water_source", "visits", "employee")
 
 
 def survey_full_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, domain: str = EMAIL_DOMAIN
 ) -> DataFrame:
-    """Run cleaning, reports, audit, regional access and the repair plan, and store every result.
+    """Run cleaning, reports, audit, regional access, repair plan and annex, and store it all.
 
     Each table is stored under a fingerprint of the input files. A restart therefore skips the
     tables that are finished, and redoes all of them if the input has changed in the meantime.
     Returns the number of rows in the main tables.
     """
-    study = _Study(Inputs(spark, data_dir), Outputs(spark, output_dir), domain)
+    inputs = Inputs(spark, data_dir, check_every_file=True)
+    study = _Study(inputs, Outputs(spark, output_dir), domain)
     tests, employees = in_parallel(spark, study.correct_tests, study.clean_employees)
     in_parallel(
         spark,
         lambda: study.report(tests),
         lambda: study.investigate(employees),
-        lambda: study.compare_regions(tests),
-        lambda: study.plan_repairs(tests),
+        lambda: study.compare_regions_and_plan_repairs(tests),
+        lambda: _store_annex(study.inputs, study.outputs),
     )
     stored = {name: study.outputs.table(name).read() for name in MAIN_OUTPUTS}
     return table_inventory(stored).withColumnRenamed("table_name", "output_name")
@@ -58,6 +65,67 @@ UNION ALL SELECT 'improvement_plan', count(*) FROM ({IMPROVEMENT_PLAN_SQL})
 """
 
 
+def survey_annex_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run only the study's annex: the source priority list, staff figures and survey duration.
+
+    `survey_full_run` stores the same four tables, and either job skips those that the other has
+    finished. Returns them, as stored, in one list.
+    """
+    inputs = Inputs(spark, data_dir, check_every_file=True)
+    stored = _store_annex(inputs, Outputs(spark, output_dir))
+    nothing = F.lit(None)
+
+    def listed(name: str, group: Column, item: Column, value: str) -> DataFrame:
+        return stored[name].select(
+            F.lit(name).alias("output_name"),
+            group.cast("string").alias("group_name"),
+            item.cast("string").alias("item"),
+            F.col(value).cast("long").alias("value"),
+        )
+
+    source_type, source = F.col("type_of_water_source"), F.col("source_id")
+    return stacked(
+        listed("source_priority", source_type, source, "priority_rank"),
+        listed("visits_per_employee", nothing, F.col("assigned_employee_id"), "number_of_visits"),
+        listed("employees_per_town", nothing, F.col("town_name"), "employee_count"),
+        listed("survey_duration", nothing, nothing, "survey_duration_in_days"),
+    )
+
+
+SURVEY_ANNEX_RUN_SQL = """
+SELECT 'source_priority' AS output_name, type_of_water_source AS group_name, source_id AS item,
+       row_number() OVER (PARTITION BY type_of_water_source
+                          ORDER BY number_of_people_served DESC NULLS LAST, source_id) AS value
+FROM water_source
+UNION ALL SELECT 'visits_per_employee', NULL, assigned_employee_id::TEXT, count(*)
+FROM visits GROUP BY assigned_employee_id
+UNION ALL SELECT 'employees_per_town', NULL, town_name, count(*) FROM employee GROUP BY town_name
+UNION ALL SELECT 'survey_duration', NULL, NULL,
+                 max(time_of_record)::DATE - min(time_of_record)::DATE
+FROM visits
+"""
+
+
+def _store_annex(inputs: Inputs, outputs: Outputs) -> dict[str, DataFrame]:
+    sources, visits, employees = inputs.tables(*_ANNEX_INPUTS)
+    batch = inputs.fingerprint(*_ANNEX_INPUTS)
+    results = {
+        "source_priority": partial(register.source_priority, sources),
+        "visits_per_employee": partial(staff.visits_per_employee, visits),
+        "employees_per_town": partial(staff.employees_per_town, employees),
+        "survey_duration": partial(queues.survey_duration, visits),
+    }
+
+    def store(name: str) -> DataFrame:
+        table = outputs.table(name)
+        return table.read() if table.holds(batch) else table.replace(results[name](), batch)
+
+    stored = in_parallel(inputs.spark, *(partial(store, name) for name in results))
+    return dict(zip(results, stored, strict=True))
+
+
 class _Study:
     """The stages of one run. Creating it checks every input, and writes nothing."""
 
@@ -77,9 +145,13 @@ class _Study:
     def report(self, tests: DataFrame) -> None:
         self._store("location_report", places.location_report(self.inputs.locations))
         self._store("source_type_report", register.source_type_report(self.inputs.water_source))
-        self._store("queue_report", queues.queue_report(self.inputs.visits))
-        self._store("queue_pivot", queues.queue_pivot(self.inputs.visits))
-        self._store("survey_summary", summary.survey_summary(*self._site_tables(tests)))
+        if not self._are_stored("queue_report", "queue_pivot", "survey_summary"):
+            sources, visits, locations, _ = self.inputs.site_tables()
+            cells = materialize(queues.queue_cells(visits))
+            self._store("queue_report", queues.report_of_cells(cells))
+            self._store("queue_pivot", queues.pivot_of_cells(cells))
+            headlines = summary.summary_of_cells(sources, cells, locations, tests)
+            self._store("survey_summary", headlines)
 
     def investigate(self, employees: DataFrame) -> None:
         inputs = self.inputs
@@ -91,17 +163,20 @@ class _Study:
         names = broadcast_if_few(suspects)
         self._store("suspect_statements", audit.suspect_statements(incorrect, names))
 
-    def compare_regions(self, tests: DataFrame) -> None:
-        combined = access.combined_analysis(*self._site_tables(tests))
-        stored = self._store("combined_analysis_table", combined)
-        store_regional_access(stored, self.outputs, self.batch)
-
-    def plan_repairs(self, tests: DataFrame) -> None:
-        self._store("improvement_plan", repairs.improvement_plan(*self._site_tables(tests)))
-        open_tracker(self.outputs)
-
-    def _site_tables(self, tests: DataFrame) -> SiteTables:
-        return self.inputs.site_tables()._replace(tests=tests)
+    def compare_regions_and_plan_repairs(self, tests: DataFrame) -> None:
+        if not self._are_stored("combined_analysis_table", "improvement_plan"):
+            # Both tables come from one run of the join.
+            joined = register.visit_details(*self.inputs.site_tables()._replace(tests=tests))
+            unused = ("record_id", "location_id", "time_of_record", "assigned_employee_id")
+            details = materialize(joined.drop(*unused))
+            self._store("combined_analysis_table", access.combined_of_details(details))
+            self._store("improvement_plan", repairs.plan_of_details(details))
+        combined = self.outputs.table("combined_analysis_table").read()
+        store_regional_access(combined, self.outputs, self.batch)
+        StoredTracker(self.inputs, self.outputs.folder).declare()
+
+    def _are_stored(self, *names: str) -> bool:
+        return all(self.outputs.table(name).holds(self.batch) for name in names)
 
     def _store(self, name: str, rows: DataFrame) -> DataFrame:
         return self.outputs.table(name).replace(rows, self.batch)

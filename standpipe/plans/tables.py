@@ -6,10 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from standpipe.operators import linkage, profiling
 from standpipe.parallel import in_parallel
+from standpipe.plans.views import run_query
 from standpipe.sources.catalog import create_database, publish_table
 from standpipe.sources.inputs import Inputs
-from standpipe.sources.outputs import Outputs
-from standpipe.sources.schemas import FIELD_TABLES, SCHEMAS, SURVEY_KEYS
+from standpipe.sources.outputs import FolderInUseError, Outputs
+from standpipe.sources.schemas import FIELD_TABLES, SCHEMAS, SURVEY_KEYS, SchemaError
+
+# Every visit with each of its scores, if any. As two halves, rather than as a left join, Spark can
+# split a much-repeated row of either table between tasks.
+SCORED_VISITS = """
+WITH visit AS (
+    SELECT record_id, location_id, source_id, time_of_record, visit_count, time_in_queue,
+           assigned_employee_id
+    FROM visits
+)
+SELECT visit.*, subjective_quality_score
+FROM visit JOIN water_quality AS score ON visit.record_id = score.record_id
+UNION ALL
+SELECT *, NULL
+FROM visit ANTI JOIN (SELECT DISTINCT record_id AS scored FROM water_quality)
+    ON record_id = scored + 0
+"""
 
 
 def survey_load(
@@ -22,7 +39,7 @@ def survey_load(
 
     All schemas are checked before anything is stored. Loading the same files again writes nothing.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    inputs, outputs = Inputs(spark, data_dir, check_every_file=True), Outputs(spark, output_dir)
     tables = inputs.read_all(*SURVEY_KEYS)
     batch = inputs.fingerprint(*tables)
     in_parallel(
@@ -43,6 +60,36 @@ FROM (SELECT {" || '/' || ".join(key)} AS key FROM {table})
 )
 
 
+def store_query_result(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    name: str = "scored_visits",
+    source: str = SCORED_VISITS,
+    replace: bool = False,
+) -> DataFrame:
+    """Store a copy of a table, or the result of a query, under a new `name` and read it back.
+
+    `source` is the name of a table or a Spark SQL query; by default, each visit with its scores. It
+    sees the input tables and those stored in the output folder. A name that the output folder has
+    already is refused, unless told to `replace` that table.
+    """
+    if not name.isidentifier() or name.startswith("_"):
+        raise SchemaError(f"{name!r} can't name a table: use letters, digits and inner underscores")
+    outputs = Outputs(spark, output_dir)
+    namesakes = [other for other in outputs.names() if other.lower() == name.lower()]
+    if Inputs(spark, outputs.folder).has_files(name) or (namesakes and not replace):
+        raise FolderInUseError(f"{outputs.folder} has a table named {name} already")
+    query = f"SELECT * FROM {source}" if source.strip().isidentifier() else source
+    rows = run_query(spark, query, outputs.folder, data_dir)
+    return outputs.table(namesakes[0] if namesakes else name).replace(rows)
+
+
+STORE_QUERY_RESULT_SQL = """
+SELECT visits.*, subjective_quality_score FROM visits LEFT JOIN water_quality USING (record_id)
+"""
+
+
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the survey tables with their numbers of rows."""
     return profiling.table_inventory(Inputs(spark, data_dir).read_all(*SURVEY_KEYS))

@@ -5,42 +5,24 @@ the last one stored there. Until then, the input folder's `project_progress` sta
 Jobs that only read the tracker take that output folder as `tracker_dir`.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from standpipe.operators import lineage, repairs, tracker
-from standpipe.operators.skew import without_partner
 from standpipe.parallel import in_parallel
-from standpipe.plans.common_sql import STANDARD_STATUS, VISIT_DETAILS
+from standpipe.plans.common_sql import ID_OUTCOMES, STANDARD_STATUS, VISIT_DETAILS
+from standpipe.plans.stored_tracker import StoredTracker, present_projects, under_present_ids
 from standpipe.sources.inputs import Inputs
-from standpipe.sources.outputs import Layout, Outputs, StoredTable
-from standpipe.sources.schemas import SCHEMAS
-
-
-def open_tracker(outputs: Outputs) -> StoredTable:
-    """The tracker table, created with its ten declared columns if it is new."""
-    return outputs.table("project_progress").create(Layout(SCHEMAS["project_progress"]))
-
+from standpipe.sources.outputs import Outputs
 
-def present_projects(inputs: Inputs, tracker_dir: str | None) -> DataFrame:
-    """The tracker stored in `tracker_dir` or, while there is none, the input folder's."""
-    if tracker_dir is None:
-        return inputs.project_progress
-    table = Outputs(inputs.spark, tracker_dir).table("project_progress")
-    return table.read() if table.data_folders() else inputs.project_progress
 
-
-def _add_needed_repairs(table: StoredTable, inputs: Inputs, outputs: Outputs) -> DataFrame:
-    needed = repairs.needed_repairs(*inputs.site_tables())
-    accepted, rejected = tracker.project_backlog(needed, table.read(), inputs.water_source)
+def _order_repairs(stored: StoredTracker, needed: DataFrame) -> DataFrame:
+    accepted, rejected = tracker.project_backlog(needed, stored.known_work())
     in_parallel(
-        outputs.spark,
-        lambda: outputs.table("rejected_projects").replace(rejected),
-        lambda: table.append(accepted),
+        needed.sparkSession,
+        lambda: stored.outputs.table("rejected_projects").replace(rejected),
+        lambda: stored.add_projects(accepted),
     )
-    return table.read()
+    return stored.publish()
 
 
 def project_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,8 +30,11 @@ def project_backlog(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Repairs that would break a constraint go to `rejected_projects`. A second run adds nothing.
     """
-    outputs = Outputs(spark, output_dir)
-    return _add_needed_repairs(open_tracker(outputs), Inputs(spark, data_dir), outputs)
+    inputs = Inputs(spark, data_dir, check_every_file=True)
+    needed = repairs.needed_repairs(*inputs.site_tables())
+    stored = StoredTracker(inputs, output_dir)
+    stored.start_empty()
+    return _order_repairs(stored, needed)
 
 
 _NEEDED_REPAIRS = f"""{VISIT_DETAILS},
@@ -76,13 +61,13 @@ def project_backlog_merge(
     """Add newly needed repairs to the existing tracker, without ordering any work twice.
 
     Existing projects stay as they are, and repairs that would break a constraint go to
-    `rejected_projects`.
+    `rejected_projects`. Work isn't ordered again for a source that has been renamed or deleted.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    table = open_tracker(outputs)
-    if not table.data_folders():
-        table.replace(inputs.project_progress)
-    return _add_needed_repairs(table, inputs, outputs)
+    inputs = Inputs(spark, data_dir, check_every_file=True)
+    needed = repairs.needed_repairs(*inputs.site_tables())
+    stored = StoredTracker(inputs, output_dir)
+    stored.start_from_input(insist=True)
+    return _order_repairs(stored, needed)
 
 
 PROJECT_BACKLOG_MERGE_SQL = f"""
@@ -99,18 +84,13 @@ def project_status_merge(
 ) -> DataFrame:
     """Merge the engineers' reports into the tracker; invalid ones go to `rejected_updates`.
 
-    The tracker keeps no times of reports, so the input must hold all of them, not just new ones.
+    The input may hold all reports or only new ones. A late report never undoes a newer one.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    table = outputs.table("project_progress")
-    projects, updates = present_projects(inputs, output_dir), inputs.project_updates
-    rejected = tracker.rejected_updates(updates, projects)
-    in_parallel(
-        spark,
-        lambda: outputs.table("rejected_updates").replace(rejected),
-        lambda: table.replace(tracker.project_status_merge(projects, updates)),
-    )
-    return table.read()
+    inputs = Inputs(spark, data_dir, check_every_file=True)
+    updates, stored = inputs.project_updates, StoredTracker(inputs, output_dir)
+    stored.start_from_input()
+    stored.add_reports(updates)
+    return stored.publish()
 
 
 PROJECT_STATUS_MERGE_SQL = f"""
@@ -137,42 +117,18 @@ def cascade_source_changes(
 ) -> DataFrame:
     """Make the tracker's projects follow their source's renames, or vanish with its deletion.
 
-    `applied_source_changes` lists the changes of each run. A run counts only once the tracker has
-    been stored under its name, so no change is applied twice or lost when a run stops midway. A
-    change that arrives after a run applies to the tracker as it then stands.
+    The input may hold all changes or only new ones. Each counts once, and a late one takes effect
+    at its own time, even if that saves a project from a deletion that was applied before.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    table, ledger = outputs.table("project_progress"), outputs.table("applied_source_changes")
-    projects, changes = present_projects(inputs, output_dir), inputs.source_changes
-    if ledger.exists():
-        applied = ledger.read().where(F.col("run").isin(table.batches()))
-        changes = without_partner(changes, applied, "change_id")
-    outcomes, run = lineage.id_outcomes(changes), uuid.uuid4().hex
-    ledger.append(changes.select("change_id", F.lit(run).alias("run")))
-    return table.replace(lineage.cascade_source_changes(projects, outcomes), run)
-
-
-_ID_OUTCOMES = """
-steps AS (
-    SELECT *, row_number() OVER (ORDER BY changed_at, change_id) AS step
-    FROM (
-        SELECT DISTINCT change_id, changed_at, source_id AS old_id,
-               if(lower(change_type) = 'rename', new_source_id, NULL) AS new_id
-        FROM source_changes WHERE lower(change_type) = 'delete' OR new_id IS NOT NULL
-    )
-),
-walk AS (
-    SELECT DISTINCT old_id AS source_id, old_id AS current_id, 0::BIGINT AS step,
-           0::BIGINT AS n_renames, NULL::TIMESTAMP AS last_changed_at
-    FROM steps
-    UNION ALL
-    SELECT source_id, new_id, steps.step, n_renames + (new_id IS NOT NULL)::INT, changed_at
-    FROM walk JOIN steps ON old_id = current_id AND steps.step > walk.step
-    QUALIFY steps.step = min(steps.step) OVER (PARTITION BY source_id)
-),
-outcomes AS (FROM walk QUALIFY step = max(step) OVER (PARTITION BY source_id))"""
+    inputs = Inputs(spark, data_dir, check_every_file=True)
+    changes, stored = inputs.source_changes, StoredTracker(inputs, output_dir)
+    stored.start_from_input()
+    stored.add_changes(changes)
+    return stored.publish()
+
+
 CASCADE_SOURCE_CHANGES_SQL = f"""
-WITH RECURSIVE {_ID_OUTCOMES}
+WITH RECURSIVE {ID_OUTCOMES}
 SELECT project_progress.* REPLACE (coalesce(current_id, source_id) AS source_id)
 FROM project_progress LEFT JOIN outcomes USING (source_id)
 WHERE step IS NULL OR current_id IS NOT NULL
@@ -186,7 +142,7 @@ def source_id_lineage(
 
     Stores the register under the present ids, without deleted sources, as `current_water_source`.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, check_every_file=True)
     outcomes = lineage.id_outcomes(inputs.source_changes)
     register = lineage.cascade_source_changes(inputs.water_source, outcomes)
     Outputs(spark, output_dir).table("current_water_source").replace(register)
@@ -194,7 +150,7 @@ def source_id_lineage(
 
 
 SOURCE_ID_LINEAGE_SQL = f"""
-WITH RECURSIVE {_ID_OUTCOMES}
+WITH RECURSIVE {ID_OUTCOMES}
 SELECT DISTINCT source_id, if(step IS NULL, source_id, current_id) AS current_id,
        coalesce(n_renames, 0) AS n_renames, last_changed_at
 FROM water_source LEFT JOIN outcomes USING (source_id)
@@ -204,9 +160,13 @@ FROM water_source LEFT JOIN outcomes USING (source_id)
 def project_violations(
     spark: SparkSession, data_dir: str, tracker_dir: str | None = None
 ) -> DataFrame:
-    """List every breach of the tracker's key, source, length and status constraints."""
+    """List every breach of the tracker's key, source, length and status constraints.
+
+    The register is taken through the same renames and deletions as the tracker in `tracker_dir`.
+    """
     inputs = Inputs(spark, data_dir)
-    return tracker.project_violations(present_projects(inputs, tracker_dir), inputs.water_source)
+    register = under_present_ids(inputs.water_source, tracker_dir)
+    return tracker.project_violations(present_projects(inputs, tracker_dir), register)
 
 
 PROJECT_VIOLATIONS_SQL = """

@@ -1,6 +1,9 @@
 """Offering the survey to analysts who work in SQL."""
 
-from pyspark.sql import SparkSession
+import re
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from standpipe.operators import access, audit
 from standpipe.sources.catalog import publish_view
@@ -15,20 +18,45 @@ _VIEWS = {
 }
 
 
-def publish_folders(spark: SparkSession, *folders: str) -> list[str]:
-    """Name every input and stored table of the folders as a view, and return the names.
+def publish_folders(
+    spark: SparkSession,
+    *folders: str,
+    used_by: str | None = None,
+    check_every_file: bool = False,
+) -> list[str]:
+    """Name the input and stored tables of the folders as views, and return the names.
 
     A later folder's table hides an earlier one's, so a cleaned table can stand in for the raw one.
-    The standard views are added where they aren't stored and their tables are there.
+    The standard views are added where they aren't stored and their tables are there. Given the
+    statement that they are `used_by`, only the tables that it may need are opened.
     """
+    words = set(re.findall(r"\w+", (used_by or "").lower()))
+    words |= {table for view in words & _VIEWS.keys() for table in _VIEWS[view][1]}
+
+    def needed(names: Iterable[str]) -> list[str]:
+        return [name for name in names if used_by is None or name.lower() in words]
+
     tables = {}
     for folder in folders:
-        inputs, outputs = Inputs(spark, folder), Outputs(spark, folder)
-        tables |= {name: outputs.table(name).read() for name in outputs.names()}
-        tables |= inputs.read_all(*filter(inputs.has, SCHEMAS))
+        inputs, outputs = Inputs(spark, folder, check_every_file), Outputs(spark, folder)
+        tables |= {name: outputs.table(name).read() for name in needed(outputs.names())}
+        tables |= inputs.read_all(*filter(inputs.has, needed(SCHEMAS)))
     for name, (define, needs) in _VIEWS.items():
         if name not in tables and tables.keys() >= set(needs):
             tables[name] = define(*(tables[table] for table in needs))
     for name, rows in tables.items():
         publish_view(rows, name)
     return sorted(tables)
+
+
+def run_query(spark: SparkSession, query: str, *folders: str) -> DataFrame:
+    """The result of a query over the folders' tables. Any other kind of statement is refused.
+
+    It runs in a session of its own with the caller's settings, and leaves the caller's views alone.
+    """
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    publish_folders(own, *folders, used_by=query, check_every_file=True)
+    return own.sql(f"SELECT * FROM (\n{query.strip().rstrip(';')}\n)")

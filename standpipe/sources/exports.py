@@ -5,9 +5,12 @@ of quotes is empty text. Statements run over several lines, so a file can't be s
 a large table should come as many files, and be loaded into Parquet once.
 """
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from standpipe.sources.schemas import SchemaError
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -31,6 +34,20 @@ def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     return reader.csv(path, StructType(fields))
 
 
+def check_csv(table: str, rows: DataFrame) -> None:
+    """Parse every file behind the rows, and raise a `SchemaError` for a wrong header or value."""
+    try:
+        rows.write.format("noop").mode("append").save()
+    except Py4JJavaError as error:
+        reasons, cause = [], error.java_exception
+        while cause:
+            reasons.append(str(cause.getMessage()).splitlines()[0])
+            cause = cause.getCause()
+        if "FAILED_READ_FILE" not in reasons[0]:
+            raise
+        raise SchemaError(f"table {table}: {' '.join(reasons)}") from None
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write the rows to a new folder, as one file per task."""
     rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(folder)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standpipe.parallel import in_parallel
-from standpipe.sources.exports import read_csv
+from standpipe.sources.exports import check_csv, read_csv
 from standpipe.sources.files import SharedPath
+from standpipe.sources.footers import Arrivals, check_files
 from standpipe.sources.outputs import Outputs, StoredTable
 from standpipe.sources.schemas import SCHEMAS, SchemaError, check_schema
 
@@ -24,11 +25,17 @@ AUDIT_TABLES = ("auditor_report", "visits", "water_quality", "employee")
 BATCH_BYTES = 256 * 2**30
 
 
-def scan_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+def scan_table(
+    spark: SparkSession, path: str, table: str, check_every_file: bool = False
+) -> DataFrame:
     """Read a table's files, checking its declared columns. Further columns pass through."""
     is_csv = path.endswith(".csv")
+    if check_every_file and not is_csv and not SharedPath(spark, path).is_file():
+        check_files(spark, table, [path])
     rows = read_csv(spark, path, SCHEMAS[table]) if is_csv else spark.read.parquet(path)
     check_schema(table, rows.schema)
+    if check_every_file and is_csv:
+        check_csv(table, rows)
     return rows
 
 
@@ -46,7 +53,10 @@ def _table(name: str) -> cached_property:
 
 
 class Inputs:
-    """The tables of one input folder. Each is opened and checked when first used."""
+    """The tables of one input folder. Each is opened and checked when first used.
+
+    A job that only reports checks one file of a table. Jobs that store tables check every file.
+    """
 
     visits = _table("visits")
     water_quality = _table("water_quality")
@@ -59,25 +69,32 @@ class Inputs:
     project_progress = _table("project_progress")
     project_updates = _table("project_updates")
     source_changes = _table("source_changes")
+    follow_up_visits = _table("follow_up_visits")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, check_every_file: bool = False):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._check_every_file = check_every_file
+        self.arrivals: list[Arrivals] = []
 
     def path(self, table: str, extension: str = "parquet") -> str:
         """Where the table's files lie, if they are in that format."""
         return f"{self.folder}/{table}.{extension}"
 
+    def has_files(self, table: str) -> bool:
+        """Whether the folder holds the table as Parquet or CSV files of its own."""
+        return self._files(table) is not None
+
     def has(self, table: str) -> bool:
         """Whether the folder holds the table in any form."""
-        return bool(self._files(table)) or Outputs(self.spark, self.folder).table(table).exists()
+        return self.has_files(table) or Outputs(self.spark, self.folder).table(table).exists()
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now."""
         if table not in SCHEMAS:
             raise SchemaError(f"{table} is none of the input tables: {', '.join(SCHEMAS)}")
         if path := self._files(table):
-            return scan_table(self.spark, path, table)
+            return scan_table(self.spark, path, table, self._check_every_file)
         rows = self._stored(table).read()
         check_schema(table, rows.schema)
         return rows
@@ -98,18 +115,23 @@ class Inputs:
         """The audit with the visits, their scores and the employees."""
         return self.tables(*AUDIT_TABLES)
 
-    def stream(self, table: str) -> DataFrame:
-        """The table's Parquet files as they arrive, under its declared schema."""
+    def stream(self, table: str, into: StoredTable) -> DataFrame:
+        """The table's Parquet files as they arrive, under its declared schema.
+
+        The files that are there are checked now, and later ones through `arrivals`.
+        """
         path = self.path(table)
         location = SharedPath(self.spark, path)
         if not location.exists():
             raise SchemaError(f"table {table} is missing: nothing to stream at {path}")
-        if any(not name.startswith((".", "_")) for name in location.names()):
-            # A stream would read a missing column as nulls.
-            scan_table(self.spark, path, table)
         if location.is_file():
+            scan_table(self.spark, path, table)
             # The file source takes a folder or a pattern, but not the path of one file.
             path = path.removesuffix("parquet") + "{parquet}"
+        else:
+            arrivals = Arrivals(self.spark, table, path, f"{into.folder}/_checked_files/{table}")
+            arrivals.check()
+            self.arrivals.append(arrivals)
         reader = self.spark.readStream.schema(SCHEMAS[table])
         return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
 

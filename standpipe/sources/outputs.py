@@ -1,63 +1,73 @@
 """The output folder: Parquet tables that a stopped job never leaves half written.
 
 Spark can neither update Parquet in place nor overwrite it safely, so every write goes to a new
-numbered folder and counts only once a marker file for it exists:
+numbered folder, a piece, and counts only once a marker lists it (see `commits`):
 
     <table>/_data/_commit=7/part-*.parquet
-    <table>/_commits/00000007.append.<batch>.json
 
-A table consists of its last `replace` and every `append` since. The marker holds the table's layout
-and names the batch that was written, which lets a restarted job skip what it has already done.
-Nothing is ever deleted, and a table must have one writer at a time.
+The marker also holds the table's layout and names the batch that was written, which lets a
+restarted job skip what it has already done. Nothing is ever deleted, and a table must have one
+writer at a time.
 """
 
-import json
 import logging
 from collections.abc import Callable, Sequence
+from itertools import count
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from standpipe.sources.commits import Commit, Commits
 from standpipe.sources.files import SharedPath
 from standpipe.sources.schemas import SchemaError
 from standpipe.sources.scratch import unused_folder
 
 _COMMIT = "_commit"
-# Later pieces count as many changes from this share of the size of a table's oldest piece.
+# Later pieces count as many changes from this share of the size of the piece before them.
 _MANY_CHANGES = 0.25
+# A look-up in a sorted table reads one Parquet page per key, so its pages are kept small.
+_SORTED_PAGE_ROWS = 128
 
 _log = logging.getLogger(__name__)
 
 
+class FolderInUseError(ValueError):
+    """The output folder holds something that a job would have to replace or mix up."""
+
+
 class Layout(NamedTuple):
-    """A table's columns and partitions. With an `upsert_key`, later rows replace earlier ones."""
+    """A table's columns, partitions and order.
+
+    With an `upsert_key`, later rows replace earlier ones. Readers don't see the rows in which the
+    column `hidden_if` is true.
+    """
 
     schema: StructType
     partition_by: Sequence[str] = ()
     upsert_key: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    hidden_if: str | None = None
 
 
-class _Commit(NamedTuple):
+class _Piece(NamedTuple):
     number: int
-    action: str
+    size: int
     batch: str
 
-    @classmethod
-    def from_marker(cls, name: str) -> "_Commit":
-        number, action, batch = name.removesuffix(".json").split(".", 2)
-        return cls(int(number), action, unquote(batch))
 
-    def marker(self) -> str:
-        return f"{self.number:08d}.{self.action}.{quote(self.batch, safe='')}.json"
+class _State(NamedTuple):
+    """A table as of one commit."""
+
+    number: int = 0
+    layout: Layout | None = None
+    pieces: Sequence[_Piece] = ()
 
 
-def _pieces(commits: list[_Commit]) -> list[_Commit]:
-    """The commits whose rows make up the table."""
-    start = max((commit.number for commit in commits if commit.action == "replace"), default=0)
-    return [commit for commit in commits if commit.action != "create" and commit.number >= start]
+def _has_many_changes(pieces: Sequence[_Piece]) -> bool:
+    later = sum(piece.size for piece in pieces[1:])
+    return len(pieces) > 1 and later >= pieces[0].size * _MANY_CHANGES
 
 
 def newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -73,134 +83,163 @@ class StoredTable:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._commits = Commits(spark, folder)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return self._commits.last() is not None
 
     def batches(self) -> list[str]:
         """The batches written so far, oldest first."""
-        return [commit.batch for commit in self._commits() if commit.batch]
+        return [commit.batch for commit in self._commits.history() if commit.batch]
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether the batch is among the `batches`, without listing them."""
+        return self._commits.has(batch)
+
+    def holds(self, batch: str) -> bool:
+        """Whether the table consists of this batch and nothing else."""
+        return [piece.batch for piece in self._state().pieces] == [batch]
 
     def data_folders(self) -> list[str]:
         """The plain Parquet folders that make up the table, oldest first. Others may be purged."""
-        return [self._data_folder(piece) for piece in _pieces(self._commits())]
+        return [self._data_folder(piece.number) for piece in self._state().pieces]
 
     def has_many_changes(self) -> bool:
         """Whether the later `data_folders` are large next to the oldest."""
-        return self._has_many_changes(_pieces(self._commits()))
+        return _has_many_changes(self._state().pieces)
 
     def versions(self) -> DataFrame:
-        """All rows of the `data_folders`, each with the number of the commit that wrote it."""
-        commits = self._commits()
-        return self._scan(_pieces(commits), self._layout(commits))
+        """All rows of the `data_folders`, each with the number of its folder."""
+        state = self._existing_state()
+        return self._scan(state.pieces, state.layout)
 
     def read(self) -> DataFrame:
         """The present rows. Later writes don't change what the result holds."""
-        # Everything follows from one listing, because a stream may commit at any moment.
-        commits = self._commits()
-        pieces, layout = _pieces(commits), self._layout(commits)
-        versions, key = self._scan(pieces, layout), layout.upsert_key
-        if not key or len(pieces) < 2:
-            return versions.drop(_COMMIT)
-        if self._has_many_changes(pieces):
-            return newest(versions, key)
-        # The oldest piece holds most of the table, and isn't shuffled while the changes are small.
-        oldest = versions.where(F.col(_COMMIT) == pieces[0].number).alias("oldest")
-        changes = versions.where(F.col(_COMMIT) != pieces[0].number).alias("changes")
-        same_key = [F.col(f"oldest.{name}").eqNullSafe(F.col(f"changes.{name}")) for name in key]
-        return oldest.join(changes, same_key, "left_anti").drop(_COMMIT).union(newest(changes, key))
+        _, layout, pieces = self._existing_state()
+        rows = self._merged(pieces, layout)
+        return rows.where(~F.col(layout.hidden_if)) if layout.hidden_if else rows
 
     def create(self, layout: Layout) -> "StoredTable":
         """Declare the table, with no rows, unless it exists."""
         if not self.exists():
-            self._mark(self._next_commit("create", ""), layout)
+            self._commit(_State(layout=layout), "create", "")
         return self
 
     def replace(
-        self, rows: DataFrame, batch: str = "", check: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        batch: str = "",
+        check: Callable[[DataFrame], None] | None = None,
+        layout: Layout | None = None,
     ) -> DataFrame:
         """Make the rows the whole table, unless `batch` is what it holds, and read it back.
 
         `check` sees the written rows before anyone else does, and may raise to reject them.
         """
-        commits = self._commits()
-        if batch and [piece.batch for piece in _pieces(commits)] == [batch]:
+        if batch and self.holds(batch):
             return self.read()
-        layout = self._layout_for(rows, commits)._replace(schema=rows.schema)
-        commit = self._write(rows, layout, "replace", batch)
-        written = self._scan([commit], layout).drop(_COMMIT)
+        state = self._state()._replace(layout=layout or Layout(rows.schema))
+        pieces = [self._write(rows, state, batch)]
+        written = self._merged(pieces, state.layout)
         if check:
             check(written)
-        self._mark(commit, layout)
+        self._commit(state._replace(pieces=pieces), "replace", batch)
         return written
 
     def append(self, rows: DataFrame, batch: str = "") -> None:
         """Add the rows, unless `batch` was written before. Columns that they lack are null."""
-        commits = self._commits()
-        if batch and any(commit.batch == batch for commit in commits):
+        if batch and self.has_batch(batch):
             return
-        layout = self._layout_for(rows, commits)
-        declared = {(field.name, field.dataType.simpleString()) for field in layout.schema}
+        state = self._state()
+        state = state._replace(layout=state.layout or Layout(rows.schema))
+        declared = {(field.name, field.dataType.simpleString()) for field in state.layout.schema}
         if strays := sorted(set(rows.dtypes) - declared):
             raise SchemaError(f"the table at {self.folder} has no columns {strays}")
-        self._mark(self._write(rows, layout, "append", batch), layout)
+        pieces = [*state.pieces, self._write(rows, state, batch)]
+        self._commit(state._replace(pieces=pieces), "append", batch)
 
     def compact(self) -> None:
         """Rewrite the table in one piece."""
-        self.replace(self.read())
+        self._merge_from(self._existing_state(), 0)
+
+    def tidy(self, max_pieces: int) -> None:
+        """If there are too many pieces, merge the newest into one.
 
-    def _write(self, rows: DataFrame, layout: Layout, action: str, batch: str) -> _Commit:
-        commit = self._next_commit(action, batch)
+        An older piece is taken along only if the newer ones are large next to it, which bounds how
+        often any row is rewritten.
+        """
+        state = self._state()
+        if (n := len(state.pieces)) > max_pieces:
+            worthwhile = (first for first in range(n) if _has_many_changes(state.pieces[first:]))
+            self._merge_from(state, next(worthwhile, n - 2))
+
+    def _merge_from(self, state: _State, first: int) -> None:
+        merged = self._write(self._merged(state.pieces[first:], state.layout), state, "")
+        self._commit(state._replace(pieces=[*state.pieces[:first], merged]), "merge", "")
+
+    def _write(self, rows: DataFrame, state: _State, batch: str) -> _Piece:
+        """Write a piece, numbered above the others and above what a stopped write has left."""
+        layout, options = state.layout, {}
+        numbers = count(state.pieces[-1].number + 1 if state.pieces else 1)
+        number = next(n for n in numbers if not self._data_path(n).exists())
         if layout.partition_by:
             # Gathers small partitions into few files, and divides large ones between tasks.
             rows = rows.hint("rebalance", *layout.partition_by)
-        rows.write.partitionBy(*layout.partition_by).parquet(self._data_folder(commit))
-        _log.info("wrote %s", self._data_folder(commit))
-        return commit
-
-    def _mark(self, commit: _Commit, layout: Layout) -> None:
-        content = layout._asdict() | {"schema": layout.schema.toNullable().jsonValue()}
-        self._marker(commit).write_text(json.dumps(content))
+        elif layout.sort_by:
+            # The partition that a row comes from lets the sort divide a hot key between tasks.
+            rows = rows.orderBy(*layout.sort_by, F.spark_partition_id())
+            options = {"parquet.page.row.count.limit": _SORTED_PAGE_ROWS}
+        writer = rows.write.options(**options).partitionBy(*layout.partition_by)
+        writer.parquet(self._data_folder(number))
+        _log.info("wrote %s", self._data_folder(number))
+        return _Piece(number, self._data_path(number).size(), batch)
+
+    def _merged(self, pieces: Sequence[_Piece], layout: Layout) -> DataFrame:
+        """The rows of the pieces, without those that a later one replaces."""
+        versions, key = self._scan(pieces, layout), layout.upsert_key
+        if not key or len(pieces) < 2:
+            return versions.drop(_COMMIT)
+        if _has_many_changes(pieces):
+            return newest(versions, key)
+        # The oldest piece holds most of the table, and isn't shuffled while the changes are small.
+        oldest = versions.where(F.col(_COMMIT) == pieces[0].number).alias("oldest")
+        changes = versions.where(F.col(_COMMIT) != pieces[0].number).alias("changes")
+        same_key = [F.col(f"oldest.{name}").eqNullSafe(F.col(f"changes.{name}")) for name in key]
+        return oldest.join(changes, same_key, "left_anti").drop(_COMMIT).union(newest(changes, key))
 
-    def _scan(self, pieces: list[_Commit], layout: Layout) -> DataFrame:
+    def _scan(self, pieces: Sequence[_Piece], layout: Layout) -> DataFrame:
         schema = StructType([*layout.schema]).add(_COMMIT, "long")
         if not pieces:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/_data")
-        rows = reader.parquet(*map(self._data_folder, pieces))
+        rows = reader.parquet(*(self._data_folder(piece.number) for piece in pieces))
         return rows.select([f"`{name}`" for name in schema.names])
 
-    def _has_many_changes(self, pieces: list[_Commit]) -> bool:
-        sizes = [SharedPath(self.spark, self._data_folder(piece)).size() for piece in pieces]
-        return len(sizes) > 1 and sum(sizes[1:]) >= sizes[0] * _MANY_CHANGES
-
-    def _layout(self, commits: list[_Commit]) -> Layout:
-        if not commits:
+    def _commit(self, state: _State, action: str, batch: str) -> None:
+        layout = state.layout._asdict() | {"schema": state.layout.schema.toNullable().jsonValue()}
+        content = {"layout": layout, "pieces": state.pieces}
+        self._commits.add(Commit(state.number + 1, action, batch), content)
+
+    def _state(self) -> _State:
+        if not (commit := self._commits.last()):
+            return _State()
+        content = self._commits.read(commit)
+        layout = content["layout"] | {"schema": StructType.fromJson(content["layout"]["schema"])}
+        return _State(commit.number, Layout(**layout), [*map(_Piece._make, content["pieces"])])
+
+    def _existing_state(self) -> _State:
+        state = self._state()
+        if not state.layout:
             raise FileNotFoundError(f"no table is stored at {self.folder}")
-        content = json.loads(self._marker(commits[-1]).read_text())
-        return Layout(**content | {"schema": StructType.fromJson(content["schema"])})
-
-    def _layout_for(self, rows: DataFrame, commits: list[_Commit]) -> Layout:
-        return self._layout(commits) if commits else Layout(rows.schema)
-
-    def _commits(self) -> list[_Commit]:
-        names = SharedPath(self.spark, f"{self.folder}/_commits").names()
-        return [_Commit.from_marker(name) for name in names if name.endswith(".json")]
-
-    def _next_commit(self, action: str, batch: str) -> _Commit:
-        """Numbered above every commit, and above every folder that a stopped write has left."""
-        folders = SharedPath(self.spark, f"{self.folder}/_data").names()
-        used = [int(name.split("=")[1]) for name in folders if name.startswith(f"{_COMMIT}=")]
-        used += [commit.number for commit in self._commits()]
-        return _Commit(max(used, default=0) + 1, action, batch)
+        return state
 
-    def _data_folder(self, commit: _Commit) -> str:
-        return f"{self.folder}/_data/{_COMMIT}={commit.number}"
+    def _data_folder(self, number: int) -> str:
+        return f"{self.folder}/_data/{_COMMIT}={number}"
 
-    def _marker(self, commit: _Commit) -> SharedPath:
-        return SharedPath(self.spark, f"{self.folder}/_commits/{commit.marker()}")
+    def _data_path(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, self._data_folder(number))
 
 
 class Outputs:

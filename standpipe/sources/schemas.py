@@ -102,6 +102,13 @@ SCHEMAS = {
         source_id=StringType(),
         new_source_id=StringType(),
     ),
+    "follow_up_visits": _columns(
+        follow_up_id=LongType(),
+        source_id=StringType(),
+        time_of_record=TimestampNTZType(),
+        time_in_queue=IntegerType(),
+        subjective_quality_score=IntegerType(),
+    ),
 }
 
 # The tables of the field survey, as opposed to the repair tracker's, with their keys.

@@ -8,13 +8,14 @@ from standpipe.operators.shaping import stacked
 from standpipe.operators.skew import splittable_join
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Outputs
-from standpipe.streaming.batches import BatchKeys, cached, run_stream
+from standpipe.streaming.batches import BatchKeys, StandingTable, cached, run_stream
 from standpipe.streaming.sinks import InsertOnceSink, UpsertSink
 
 _MISMATCH = """record_id bigint, location_id string, employee_name string, auditor_score int,
     surveyor_score int"""
-_RECORD = """record_id bigint, has_visit boolean, location_id string, assigned_employee_id bigint,
-    has_score boolean, surveyor_score int"""
+_RECORD = """record_id bigint, location_id string, assigned_employee_id bigint, surveyor_score int,
+    is_settled boolean"""
+_DETAILS = ("location_id", "assigned_employee_id", "surveyor_score")
 
 
 def stream_audit_mismatches(
@@ -22,26 +23,28 @@ def stream_audit_mismatches(
 ) -> DataFrame:
     """Report in `audit_mismatches` the first visits whose score contradicts the audit.
 
-    A visit or a score that comes without the other stays in `waiting_records` for as long as it
-    takes. Matched records leave that table when it is next rewritten, so it doesn't grow as the
-    state of a stream-to-stream join without a watermark would.
+    A first visit or a score that comes without the other stays in `waiting_records` for as long as
+    it takes. A record is settled, and leaves that table, once it is matched or can never mismatch.
+    Only its id is remembered, on disk, so that a copy sent later doesn't start to wait again.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    audit, employees = inputs.auditor_report, inputs.employee
-    arriving = _record_halves(inputs.stream("visits"), inputs.stream("water_quality"))
+    inputs, outputs = Inputs(spark, data_dir, check_every_file=True), Outputs(spark, output_dir)
     table = outputs.table("audit_mismatches")
+    arriving = _record_halves(inputs.stream("visits", table), inputs.stream("water_quality", table))
+    audit = StandingTable(inputs, "auditor_report", "location_id", table)
+    employees = StandingTable(inputs, "employee", "assigned_employee_id", table)
     reported = InsertOnceSink(table, _MISMATCH, ["record_id", "auditor_score"])
-    waiting = UpsertSink(outputs.table("waiting_records"), _RECORD, ["record_id"])
+    waiting = UpsertSink(
+        outputs.table("waiting_records"), _RECORD, ["record_id"], hidden_if="is_settled"
+    )
 
     def store(halves: DataFrame, batch: str) -> None:
-        earlier = waiting.look_up(halves).withColumn("has_waited", F.lit(True))
-        is_whole = F.isnotnull("has_visit") & F.isnotnull("has_score")
-        with cached(_put_together(stacked(halves, earlier))) as records:
+        with cached(_put_together(stacked(halves, waiting.look_up(halves)))) as records:
+            matched = records.where(~F.col("is_settled")).dropna(subset=_DETAILS)
             # Mismatches go first: until they are stored, their halves must stay waiting.
-            reported.insert(_mismatches(records.where(is_whole), audit, employees), batch)
-            waiting.upsert(records.where(~is_whole | F.col("has_waited")), batch, is_spent=is_whole)
+            reported.insert(_mismatches(matched, audit, employees), batch)
+            waiting.upsert(_settle(records), batch)
 
-    return run_stream(arriving, table, store, every)
+    return run_stream(inputs, arriving, table, store, every)
 
 
 STREAM_AUDIT_MISMATCHES_SQL = """
@@ -56,20 +59,14 @@ WHERE visits.visit_count = 1 AND auditor_score <> surveyor_score
 
 
 def _record_halves(visits: DataFrame, scores: DataFrame) -> DataFrame:
-    """Visits and scores under one schema. A revisit loses its location, and so meets no audit."""
-    return stacked(
-        visits.select(
-            "record_id",
-            F.lit(True).alias("has_visit"),
-            F.when(is_first_visit(), F.col("location_id")).alias("location_id"),
-            "assigned_employee_id",
-        ),
-        scores.select(
-            "record_id",
-            F.lit(True).alias("has_score"),
-            F.col("subjective_quality_score").alias("surveyor_score"),
-        ),
+    """Visits and scores under one schema. A half that rules out a mismatch settles its record."""
+    lacks_an_id = F.isnull("location_id") | F.isnull("assigned_employee_id")
+    score = F.col("subjective_quality_score")
+    halves = stacked(
+        visits.withColumn("is_settled", lacks_an_id | ~is_first_visit().eqNullSafe(True)),
+        scores.withColumns({"surveyor_score": score, "is_settled": score.isNull()}),
     )
+    return halves.select("record_id", *_DETAILS, "is_settled")
 
 
 def _put_together(halves: DataFrame) -> DataFrame:
@@ -78,16 +75,22 @@ def _put_together(halves: DataFrame) -> DataFrame:
     return halves.groupBy("record_id").agg(*known)
 
 
-def _mismatches(records: DataFrame, audit: DataFrame, employees: DataFrame) -> DataFrame:
-    scored = records.dropna(subset=["location_id", "surveyor_score"])
+def _settle(records: DataFrame) -> DataFrame:
+    """Settle the records that have both halves, and keep the details only of the others."""
+    is_settled = F.col("is_settled") | (F.isnotnull("location_id") & F.isnotnull("surveyor_score"))
+    details = {name: F.when(~is_settled, F.col(name)) for name in _DETAILS}
+    return records.withColumns({**details, "is_settled": is_settled})
+
+
+def _mismatches(scored: DataFrame, audit: StandingTable, employees: StandingTable) -> DataFrame:
     findings = (
-        BatchKeys(scored, ["location_id"])
-        .narrow(audit)
+        audit.narrow(BatchKeys(scored, ["location_id"]))
         .select("location_id", F.col("true_water_source_score").alias("auditor_score"))
         .distinct()
     )
+    surveyors = employees.narrow(BatchKeys(scored, ["assigned_employee_id"]))
     return (
         splittable_join(scored, findings, "location_id")
         .where(F.col("auditor_score") != F.col("surveyor_score"))
-        .join(employees.select("assigned_employee_id", "employee_name"), "assigned_employee_id")
+        .join(surveyors.select("assigned_employee_id", "employee_name"), "assigned_employee_id")
     )

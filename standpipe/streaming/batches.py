@@ -2,15 +2,23 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standpipe.operators.skew import are_few, join_groups
-from standpipe.sources.outputs import StoredTable
+from standpipe.sources.inputs import Inputs
+from standpipe.sources.outputs import Layout, StoredTable
+from standpipe.sources.schemas import declared
+
+# Up to this many ids of a batch are written into the filter of a scan.
+MAX_LISTED_IDS = 512
 
 
 def run_stream(
+    inputs: Inputs,
     stream: DataFrame,
     table: StoredTable,
     store: Callable[[DataFrame, str], object],
@@ -21,18 +29,31 @@ def run_stream(
 
     The checkpoint lies inside the table's folder, so that the two stay together. After a stop,
     Spark repeats the unfinished micro-batch with the same rows and name, and the table recognises
-    a name that it has stored before.
+    a name that it has stored before. A file with a missing or mistyped column stops the stream
+    before its batch is stored; put a sound file in its place and start again.
     """
+
+    def check_and_store(rows: DataFrame, number: int) -> None:
+        for arrivals in inputs.arrivals:
+            arrivals.check()
+            arrivals.note()
+        store(rows, f"micro-batch-{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda rows, number: store(rows, f"micro-batch-{number}"))
+        .foreachBatch(check_and_store)
         .option("checkpointLocation", f"{table.folder}/_checkpoint")
         .trigger(**trigger)
         .start()
     )
     try:
         query.awaitTermination()
+    except StreamingQueryException:
+        # Spark wraps whatever a batch raises. If a file was at fault, say so plainly.
+        for arrivals in inputs.arrivals:
+            arrivals.check()
+        raise
     finally:
         query.stop()
     return table.read()
@@ -48,21 +69,71 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 class BatchKeys:
-    """The keys of a batch, for finding their rows in tables that are far larger than the batch.
+    """The distinct keys of a batch, for finding their rows in tables that are far larger.
 
-    The keys are measured. Few are broadcast, so that the large table is scanned but not shuffled.
+    The ids in the first key column go into the table's scan: one by one if they can be listed, so
+    that a sorted table gives up one small page for each, and otherwise as a range. Keys that
+    measure small are broadcast, so that the table isn't shuffled.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
-        self._key = key
-        self._keys = rows.select(*key)
-        self._are_few = are_few(self._keys)
+        self.key = key
+        self._keys = rows.select(*key).distinct()
+        self._ids = [row[0] for row in rows.select(key[0]).distinct().take(MAX_LISTED_IDS + 1)]
+        self.are_listed = len(self._ids) <= MAX_LISTED_IDS
 
     def rows_in(self, table: DataFrame) -> DataFrame:
         """Exactly the table's rows that have one of the keys."""
-        keys = F.broadcast(self._keys) if self._are_few else self._keys.distinct()
-        return join_groups(table, keys, self._key, "left_semi")
+        near = table.where(self._scan_filter)
+        if self._filter_is_exact:
+            return near
+        keys = F.broadcast(self._keys) if self._are_few else self._keys
+        return join_groups(near, keys, self.key, "left_semi")
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """At least those rows: only them if that is cheap, or else the whole table."""
-        return self.rows_in(table) if self._are_few else table
+        return self.rows_in(table) if self._filter_is_exact or self._are_few else table
+
+    @property
+    def _filter_is_exact(self) -> bool:
+        return self.are_listed and len(self.key) == 1
+
+    @cached_property
+    def _are_few(self) -> bool:
+        return are_few(self._keys)
+
+    @cached_property
+    def _scan_filter(self) -> Column:
+        ids = F.col(self.key[0])
+        if self.are_listed:
+            return _any([ids.isNull() if value is None else ids == value for value in self._ids])
+        return ids.between(*self._keys.agg(F.min(ids), F.max(ids)).first()) | ids.isNull()
+
+
+def _any(tests: Sequence[Column]) -> Column:
+    """A balanced OR. Parquet skips pages for each equality, but for an IN only by its range."""
+    if len(tests) < 2:
+        return tests[0] if tests else F.lit(False)
+    return _any(tests[::2]) | _any(tests[1::2])
+
+
+class StandingTable:
+    """An input table that stands still while a stream looks things up in it by one `key`.
+
+    For small batches the stream keeps a sorted copy beside its own table. The copy is made when
+    first needed, and again if a later run finds that the input has changed.
+    """
+
+    def __init__(self, inputs: Inputs, name: str, key: str, beside: StoredTable):
+        self._inputs, self._name, self._key = inputs, name, key
+        self._rows = declared(inputs.read(name), name)
+        self._copy = StoredTable(beside.spark, f"{beside.folder}/_sorted_inputs/{name}")
+
+    def narrow(self, keys: BatchKeys) -> DataFrame:
+        """At least the rows that have one of the keys."""
+        return keys.narrow(self._sorted if keys.are_listed else self._rows)
+
+    @cached_property
+    def _sorted(self) -> DataFrame:
+        layout = Layout(self._rows.schema, sort_by=[self._key])
+        return self._copy.replace(self._rows, self._inputs.fingerprint(self._name), layout=layout)

@@ -12,7 +12,7 @@ from standpipe.functions.water import LONG_QUEUE, is_first_visit, queue_minutes
 from standpipe.operators.queues import queue_slots
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Layout, Outputs
-from standpipe.streaming.batches import BatchKeys, run_stream
+from standpipe.streaming.batches import BatchKeys, StandingTable, run_stream
 from standpipe.streaming.sinks import UpsertSink
 
 # Both tables keep the count and the sum behind their mean, so that a late visit can be added.
@@ -30,8 +30,10 @@ def stream_queue_pivot(
 
     A week has 168 hours, so the running totals fit in Spark's state store for good.
     """
+    inputs = Inputs(spark, data_dir, check_every_file=True)
+    table = Outputs(spark, output_dir).table("live_queue_pivot")
     figures = (
-        queue_slots(Inputs(spark, data_dir).stream("visits"))
+        queue_slots(inputs.stream("visits", table))
         .dropna()
         .groupBy("weekday", "hour")
         .agg(
@@ -43,13 +45,13 @@ def stream_queue_pivot(
         )
         .drop("weekday", "hour")
     )
-    table = Outputs(spark, output_dir).table("live_queue_pivot").create(Layout(figures.schema))
+    table.create(Layout(figures.schema))
 
     def store(week: DataFrame, _batch: str) -> None:
         # A repeated micro-batch is written again, because Spark saves its state only when it runs.
         table.replace(week.repartition(1))
 
-    return run_stream(figures, table, store, every, output_mode="complete")
+    return run_stream(inputs, figures, table, store, every, output_mode="complete")
 
 
 STREAM_QUEUE_PIVOT_SQL = """
@@ -85,15 +87,17 @@ def stream_daily_town_queues(
     long_queue: int = LONG_QUEUE,
 ) -> DataFrame:
     """Track visits, however late, and long queues per town and day in `daily_town_queues`."""
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    towns = inputs.locations.select("location_id", "province_name", "town_name")
+    inputs, outputs = Inputs(spark, data_dir, check_every_file=True), Outputs(spark, output_dir)
+    table = outputs.table("daily_town_queues")
+    arriving = inputs.stream("visits", table)
+    locations = StandingTable(inputs, "locations", "location_id", table)
     key = ["visit_date", "province_name", "town_name"]
-    sink = UpsertSink(outputs.table("daily_town_queues"), _DAILY_TOWN_QUEUES, key)
+    sink = UpsertSink(table, _DAILY_TOWN_QUEUES, key)
     counts = [F.sum(name).alias(name) for name in ("n_first_visits", "n_long_queues")]
 
     def store(visits: DataFrame, batch: str) -> None:
         days = (
-            visits.join(BatchKeys(visits, ["location_id"]).narrow(towns), "location_id")
+            visits.join(locations.narrow(BatchKeys(visits, ["location_id"])), "location_id")
             .groupBy(key)
             .agg(
                 *_queue_totals(),
@@ -105,12 +109,11 @@ def stream_daily_town_queues(
         sink.merge(days, partial(_add_up, key=key, more=counts), batch)
 
     dated = (
-        inputs.stream("visits")
-        .where(F.col("time_of_record").isNotNull())
+        arriving.where(F.col("time_of_record").isNotNull())
         .withColumn("visit_date", F.to_date("time_of_record"))
         .select("visit_date", "location_id", "visit_count", "time_in_queue")
     )
-    return run_stream(dated, sink.table, store, every).drop("n_queued", "queued_minutes")
+    return run_stream(inputs, dated, sink.table, store, every).drop("n_queued", "queued_minutes")
 
 
 STREAM_DAILY_TOWN_QUEUES_SQL = """
@@ -147,7 +150,7 @@ def queue_totals_refresh(
     `data_dir` holds only the delivery. It is known by `batch`, or else by its files, and counts
     once however often it is submitted.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, check_every_file=True)
     return merge_queue_totals(
         inputs.visits, Outputs(spark, output_dir), batch or inputs.fingerprint("visits")
     )

@@ -10,8 +10,8 @@ from standpipe.operators.tracker import rejected_updates, report_order, standard
 from standpipe.plans.common_sql import STANDARD_STATUS, VISIT_DETAILS
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Layout, Outputs
-from standpipe.streaming.batches import BatchKeys, run_stream
-from standpipe.streaming.sinks import UpsertSink
+from standpipe.streaming.batches import BatchKeys, StandingTable, run_stream
+from standpipe.streaming.sinks import UpsertSink, append_batch
 
 _REQUEST = "source_id string, improvement string, first_reported timestamp_ntz"
 _STATUS = """project_id bigint, update_id bigint, updated_at timestamp_ntz, source_status string,
@@ -31,23 +31,23 @@ def stream_repair_requests(
     long_queue: int = LONG_QUEUE,
 ) -> DataFrame:
     """Request the right repair in `repair_requests`, once, when a source's first visit arrives."""
-    inputs = Inputs(spark, data_dir)
-    sources, tests = inputs.water_source, inputs.well_pollution
-    key = ["source_id", "improvement"]
-    sink = UpsertSink(Outputs(spark, output_dir).table("repair_requests"), _REQUEST, key)
+    inputs = Inputs(spark, data_dir, check_every_file=True)
+    table = Outputs(spark, output_dir).table("repair_requests")
+    arriving = inputs.stream("visits", table)
+    sources = StandingTable(inputs, "water_source", "source_id", table)
+    tests = StandingTable(inputs, "well_pollution", "source_id", table)
+    sink = UpsertSink(table, _REQUEST, ["source_id", "improvement"])
 
     def store(visits: DataFrame, batch: str) -> None:
         visited = BatchKeys(visits, ["source_id"])
-        calls = repair_calls(visited.narrow(sources), visits, visited.narrow(tests), long_queue)
+        calls = repair_calls(sources.narrow(visited), visits, tests.narrow(visited), long_queue)
         requests = _earliest_requests(calls.withColumnRenamed("time_of_record", "first_reported"))
         sink.merge(requests, _earliest_requests, batch)
 
-    first_visits = (
-        inputs.stream("visits")
-        .where(is_first_visit())
-        .select("source_id", "visit_count", "time_of_record", "time_in_queue")
+    first_visits = arriving.where(is_first_visit()).select(
+        "source_id", "visit_count", "time_of_record", "time_in_queue"
     )
-    return run_stream(first_visits, sink.table, store, every)
+    return run_stream(inputs, first_visits, sink.table, store, every)
 
 
 STREAM_REPAIR_REQUESTS_SQL = f"""
@@ -70,21 +70,23 @@ def stream_project_status(
 
     Invalid reports go to `rejected_status_reports` with a reason.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    tracker, arriving = inputs.project_progress, inputs.stream("project_updates")
-    sink = UpsertSink(outputs.table("project_status"), _STATUS, ["project_id"])
+    inputs, outputs = Inputs(spark, data_dir, check_every_file=True), Outputs(spark, output_dir)
+    table = outputs.table("project_status")
+    arriving = inputs.stream("project_updates", table)
+    tracker = StandingTable(inputs, "project_progress", "project_id", table)
+    sink = UpsertSink(table, _STATUS, ["project_id"])
     quarantine = outputs.table("rejected_status_reports")
     quarantine.create(Layout(arriving.withColumn("reason", F.lit("")).schema))
 
     def store(updates: DataFrame, batch: str) -> None:
-        projects = BatchKeys(updates, ["project_id"]).narrow(tracker)
-        quarantine.append(rejected_updates(updates, projects), batch)
+        projects = tracker.narrow(BatchKeys(updates, ["project_id"]))
+        append_batch(quarantine, rejected_updates(updates, projects), batch)
         stated = updates.withColumn("source_status", standard_status())
         latest = _latest_reports(stated.where(F.isnotnull("source_status")))
         tracked = with_partner(latest, projects, "project_id")
         sink.merge(tracked, _latest_reports, batch)
 
-    return run_stream(arriving, sink.table, store, every)
+    return run_stream(inputs, arriving, sink.table, store, every)
 
 
 STREAM_PROJECT_STATUS_SQL = f"""

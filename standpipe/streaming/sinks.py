@@ -1,4 +1,4 @@
-"""Ways of writing batches into a stored table that has one row per key.
+"""Ways of writing batches into a stored table.
 
 Each batch counts exactly once, and writes only the rows that it adds or changes. Rows with the same
 key must have the same values in the `partition_by` columns.
@@ -6,7 +6,7 @@ key must have the same values in the `partition_by` columns.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,11 +14,16 @@ from standpipe.operators.skew import join_groups
 from standpipe.sources.outputs import Layout, StoredTable, newest
 from standpipe.streaming.batches import BatchKeys, cached
 
-# A table of upserts is rewritten in one piece once it has more pieces than this and many changes.
-# Waiting for many changes bounds how often any row is rewritten.
+# A table's newest pieces are merged once it has more than this.
 MAX_PIECES = 16
 
 
+def append_batch(table: StoredTable, rows: DataFrame, batch: str) -> None:
+    """Add the rows, and keep the table in few pieces however many batches come."""
+    table.append(rows, batch)
+    table.tidy(MAX_PIECES)
+
+
 class InsertOnceSink:
     """Keeps the first row that arrives for each key."""
 
@@ -33,22 +38,31 @@ class InsertOnceSink:
         """Add the rows whose key is new. The batch must have one row per key."""
         rows = rows.select(self._layout.schema.names)
         if not self.table.data_folders():
-            self.table.append(rows, batch)
+            append_batch(self.table, rows, batch)
             return
         with cached(rows):
             seen = _stored_versions(self.table, rows, self._key, self._layout.partition_by)
             unseen = join_groups(rows, seen.select(*self._key), self._key, "left_anti")
-            self.table.append(unseen, batch)
+            append_batch(self.table, unseen, batch)
 
 
 class UpsertSink:
-    """Keeps the row last written for each key."""
+    """Keeps the row last written for each key, in the order of the keys unless it is partitioned.
+
+    Rows in which the column `hidden_if` is true are remembered for look-ups, but not shown.
+    """
 
     def __init__(
-        self, table: StoredTable, schema: str, key: Sequence[str], partition_by: Sequence[str] = ()
+        self,
+        table: StoredTable,
+        schema: str,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+        hidden_if: str | None = None,
     ):
         self._key = key
-        self._layout = Layout(StructType.fromDDL(schema), partition_by, upsert_key=key)
+        sort_by = () if partition_by else key
+        self._layout = Layout(StructType.fromDDL(schema), partition_by, key, sort_by, hidden_if)
         self.table = table.create(self._layout)
 
     def look_up(self, rows: DataFrame) -> DataFrame:
@@ -56,12 +70,9 @@ class UpsertSink:
         versions = _stored_versions(self.table, rows, self._key, self._layout.partition_by)
         return newest(versions, self._key)
 
-    def upsert(self, rows: DataFrame, batch: str, is_spent: Column | None = None) -> None:
-        """Add or replace rows, one per key. Spent rows are dropped when the table is rewritten."""
-        self.table.append(rows.select(self._layout.schema.names), batch)
-        if len(self.table.data_folders()) > MAX_PIECES and self.table.has_many_changes():
-            present = self.table.read()
-            self.table.replace(present if is_spent is None else present.where(~is_spent))
+    def upsert(self, rows: DataFrame, batch: str) -> None:
+        """Add or replace rows, one per key."""
+        append_batch(self.table, rows.select(self._layout.schema.names), batch)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str) -> None:
         """Fold a batch that has one row per key into the table.
@@ -79,16 +90,10 @@ class UpsertSink:
 def _stored_versions(
     table: StoredTable, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str]
 ) -> DataFrame:
-    """The stored rows with the keys of `rows`.
-
-    They are looked for only in the partitions of `rows` and in their range of ids. Where ids rise
-    with time, Parquet then skips the table's older history by its statistics.
-    """
+    """The stored rows with the keys of `rows`, looked for only in the partitions of `rows`."""
     stored = table.versions()
     if not table.data_folders():
         return stored
-    ids = F.col(key[0])
-    stored = stored.where(ids.between(*rows.agg(F.min(ids), F.max(ids)).first()) | ids.isNull())
     for name in partition_by:
         touched = rows.agg(F.collect_set(name)).scalar()
         stored = stored.where(F.array_contains(touched, F.col(name)) | F.isnull(name))

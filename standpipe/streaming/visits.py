@@ -9,9 +9,8 @@ from standpipe.operators.register import distinct_sources
 from standpipe.operators.skew import splittable_join
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Layout, Outputs
-from standpipe.sources.schemas import declared
-from standpipe.streaming.batches import BatchKeys, cached, run_stream
-from standpipe.streaming.sinks import InsertOnceSink, UpsertSink
+from standpipe.streaming.batches import BatchKeys, StandingTable, cached, run_stream
+from standpipe.streaming.sinks import InsertOnceSink, UpsertSink, append_batch
 
 _REQUIRED_COLUMNS = (
     "location_id",
@@ -45,19 +44,20 @@ def stream_visit_ingest(
     Keeps `ingested_visits` and `rejected_visits`. A copy falls in its original's month, so only
     the ids of the months that a batch touches are read to recognise it.
     """
-    outputs = Outputs(spark, output_dir)
-    arriving = Inputs(spark, data_dir).stream("visits")
+    inputs, outputs = Inputs(spark, data_dir, check_every_file=True), Outputs(spark, output_dir)
+    table = outputs.table("ingested_visits")
+    arriving = inputs.stream("visits", table)
     checked = arriving.withColumn("reason", visit_fault())
     schema = f"{arriving.schema.toDDL()}, visit_month date"
-    sink = InsertOnceSink(outputs.table("ingested_visits"), schema, ["record_id"], ["visit_month"])
+    sink = InsertOnceSink(table, schema, ["record_id"], ["visit_month"])
     quarantine = outputs.table("rejected_visits").create(Layout(checked.schema))
 
     def store(visits: DataFrame, batch: str) -> None:
-        quarantine.append(visits.where(F.col("reason").isNotNull()), batch)
+        append_batch(quarantine, visits.where(F.col("reason").isNotNull()), batch)
         valid = visits.where(F.col("reason").isNull()).drop("reason").distinct()
         sink.insert(valid.withColumn("visit_month", month_start("time_of_record")), batch)
 
-    return run_stream(checked, sink.table, store, every)
+    return run_stream(inputs, checked, sink.table, store, every)
 
 
 STREAM_VISIT_INGEST_SQL = """
@@ -76,19 +76,21 @@ def stream_long_queue_alerts(
     minutes: int = EXTREME_QUEUE,
 ) -> DataFrame:
     """Raise one alert in `long_queue_alerts`, with place and source, for each extreme queue."""
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    register, locations = inputs.water_source, declared(inputs.locations, "locations")
-    sink = InsertOnceSink(outputs.table("long_queue_alerts"), _ALERT, ["record_id"])
+    inputs, outputs = Inputs(spark, data_dir, check_every_file=True), Outputs(spark, output_dir)
+    table = outputs.table("long_queue_alerts")
+    arriving = inputs.stream("visits", table).select("source_id", "location_id", *_READING)
+    register = StandingTable(inputs, "water_source", "source_id", table)
+    locations = StandingTable(inputs, "locations", "location_id", table)
+    sink = InsertOnceSink(table, _ALERT, ["record_id"])
 
     def store(visits: DataFrame, batch: str) -> None:
         with cached(visits.distinct()) as alerts:
-            sources = distinct_sources(BatchKeys(alerts, ["source_id"]).narrow(register))
-            places = BatchKeys(alerts, ["location_id"]).narrow(locations)
+            sources = distinct_sources(register.narrow(BatchKeys(alerts, ["source_id"])))
+            places = locations.narrow(BatchKeys(alerts, ["location_id"]))
             sourced = splittable_join(alerts, sources, "source_id", "left")
             sink.insert(sourced.join(places, "location_id", "left"), batch)
 
-    arriving = inputs.stream("visits").select("source_id", "location_id", *_READING)
-    return run_stream(long_queue_visits(arriving, minutes), sink.table, store, every)
+    return run_stream(inputs, long_queue_visits(arriving, minutes), sink.table, store, every)
 
 
 STREAM_LONG_QUEUE_ALERTS_SQL = """
@@ -130,14 +132,15 @@ def stream_source_latest_visit(
 
     The table also holds the reading before the latest, which a late visit may replace.
     """
-    outputs = Outputs(spark, output_dir)
-    sink = UpsertSink(outputs.table("source_latest_visit"), _LATEST_VISIT, ["source_id"])
+    inputs, outputs = Inputs(spark, data_dir, check_every_file=True), Outputs(spark, output_dir)
+    table = outputs.table("source_latest_visit")
+    arriving = inputs.stream("visits", table).select("source_id", *_READING).dropna()
+    sink = UpsertSink(table, _LATEST_VISIT, ["source_id"])
 
     def store(readings: DataFrame, batch: str) -> None:
         sink.merge(latest_visits(readings), _combine_latest_visits, batch)
 
-    arriving = Inputs(spark, data_dir).stream("visits").select("source_id", *_READING).dropna()
-    return run_stream(arriving, sink.table, store, every).drop("previous")
+    return run_stream(inputs, arriving, sink.table, store, every).drop("previous")
 
 
 STREAM_SOURCE_LATEST_VISIT_SQL = """

@@ -1,5 +1,7 @@
 """The stream of laboratory results."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from standpipe.functions.water import SAFE_READING
@@ -8,6 +10,7 @@ from standpipe.plans.common_sql import CORRECTED_TESTS
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Layout, Outputs
 from standpipe.streaming.batches import run_stream
+from standpipe.streaming.sinks import append_batch
 
 
 def stream_well_test_corrections(
@@ -18,10 +21,12 @@ def stream_well_test_corrections(
     limit: float = SAFE_READING,
 ) -> DataFrame:
     """Correct tests as they arrive, so that no unsafe well reaches `well_tests` as clean."""
-    arriving = Inputs(spark, data_dir).stream("well_pollution")
+    inputs = Inputs(spark, data_dir, check_every_file=True)
+    table = Outputs(spark, output_dir).table("well_tests")
+    arriving = inputs.stream("well_pollution", table)
     corrected = correct_tests(flag_corrections(arriving, limit), limit)
-    table = Outputs(spark, output_dir).table("well_tests").create(Layout(corrected.schema))
-    return run_stream(corrected, table, table.append, every)
+    table.create(Layout(corrected.schema))
+    return run_stream(inputs, corrected, table, partial(append_batch, table), every)
 
 
 STREAM_WELL_TEST_CORRECTIONS_SQL = f"""

@@ -171,6 +171,12 @@ def made_up_tables(sources: int = 600, seed: int = 1) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         rng.shuffle(rows)
+    tables["follow_up_visits"] = with_copies(
+        [
+            (n, maybe(source_id()), maybe(moment()), maybe(*QUEUES), maybe(0, 4, 10, 99))
+            for n in range(sources * 2)
+        ]
+    )
     return {
         table: [dict(zip(SCHEMAS[table].names, row, strict=True)) for row in rows]
         for table, rows in tables.items()

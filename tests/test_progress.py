@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from standpipe.operators import progress
+from standpipe.operators import progress, repairs
 from tests.support import assert_rows, make
 
 
@@ -31,7 +31,7 @@ def test_history_merges_runs_of_one_status(spark):
     )
 
 
-def test_cycle_times_leave_out_periods_that_have_not_ended(spark):
+def test_cycle_times_account_for_every_row_of_the_tracker(spark):
     updates = make(
         spark,
         "project_updates",
@@ -39,27 +39,49 @@ def test_cycle_times_leave_out_periods_that_have_not_ended(spark):
         (2, 7, day(2), "In progress"),
         (3, 8, day(1), "Backlog"),
         (4, 8, day(5), "Complete"),
+        (5, 9, day(3), "backlog"),
+        (6, 10, day(3), "In progress"),
+        (7, 10, day(6), "Complete"),
     )
-    wells = [{"project_id": n, "improvement": "Drill well"} for n in (7, 7, 8)]
+    opening = [(7, None), (7, None), (8, "Complete")] + [(n, "Backlog") for n in (9, 10, 11, None)]
+    wells = [{"project_id": n, "improvement": "Drill well", "source_status": s} for n, s in opening]
     history = progress.project_status_history(updates)
     assert_rows(
         progress.project_cycle_times(make(spark, "project_progress", *wells), history),
-        [("Drill well", "Backlog", 2, 0, 2.5, 4), ("Drill well", "In progress", 0, 1, None, None)],
+        [("Drill well", "Backlog", 4, 3, 4, 2, 4), ("Drill well", "In progress", 1, 2, 0, 3, 3)],
     )
 
 
-def test_open_projects_are_held_against_the_repairs_called_for(spark):
+def test_contradicted_work_is_told_from_work_that_cannot_be_judged(spark):
+    kinds = ("river", "tap_in_home", "shared_tap", "well")
+    needs = repairs.source_needs(
+        make(spark, "water_source", *((kind, kind) for kind in kinds), ("unseen", "river")),
+        make(spark, "visits", *((n, None, kind, None, 1, 95) for n, kind in enumerate(kinds))),
+        make(spark, "well_pollution", ("well", None, None, "pending")),
+    )
     orders = [
         (1, "river", "DRILL WELL", "Backlog"),
-        (2, "river", "Paint the pump", "in progress"),
-        (3, "tap", "Drill well", "Backlog"),
-        (4, "tap", "Drill well", "Complete"),
+        (2, "shared_tap", "Install 1 tap nearby", "Backlog"),
+        (3, "tap_in_home", "Drill well", "Complete"),
+        (4, "tap_in_home", "Drill well", "Backlog"),
+        (5, "river", "Install RO filter", "in progress"),
+        (6, "river", "Paint the pump", "Backlog"),
+        (7, "well", "Install RO filter", "Backlog"),
+        (8, "unseen", "Drill well", "Backlog"),
+        (9, None, "Drill well", "Backlog"),
     ]
     columns = ["project_id", "source_id", "improvement", "source_status"]
-    calls = spark.createDataFrame([("river", "Drill well")] * 2, columns[1:3])
-    doubtful = progress.unsupported_projects(spark.createDataFrame(orders, columns), calls)
+    doubtful = progress.unsupported_projects(spark.createDataFrame(orders, columns), needs)
     assert_rows(
-        doubtful.select("project_id", "reason"), [(2, "other_work_needed"), (3, "no_known_need")]
+        doubtful.select("project_id", "verdict", "reason"),
+        [
+            (4, "contradicted", "no_need"),
+            (5, "contradicted", "other_work_needed"),
+            (6, "cannot_judge", "work_without_rule"),
+            (7, "cannot_judge", "not_assessed"),
+            (8, "cannot_judge", "not_assessed"),
+            (9, "cannot_judge", "unknown_source"),
+        ],
     )
 
 
@@ -93,10 +115,10 @@ def test_impact_leaves_out_the_visits_during_the_work_and_faulty_readings(spark)
         for status, completed in [("Complete", first), ("COMPLETE", last), ("Backlog", date.min)]
     ]
     waits = {1: 80, 9: 40, 10: 500, 12: 500, 13: 0, 14: 10, 15: 9999}
-    visits = [(n, None, "S", day(n), None, wait) for n, wait in waits.items()]
+    scores = {1: 2, 9: 3, 13: 99, 15: 8}
+    visits = [(n, "S", day(n), wait, scores.get(n)) for n, wait in waits.items()]
     impact = progress.repair_impact(
         make(spark, "project_progress", *projects),
-        make(spark, "visits", *visits, visits[0]),
-        make(spark, "water_quality", (1, 2), (1, 2), (9, 3), (13, 99), (15, 8)),
+        make(spark, "follow_up_visits", *visits, visits[0]),
     )
     assert_rows(impact, [("S", first, last, 2, 60, 2.5, 3, 5, 8)])

@@ -48,8 +48,16 @@ HOT_VALUES = {
     "project_progress": {"project_id": 5000, "source_id": "S11003"},
     "project_updates": {"project_id": 5001},
     "source_changes": {"change_type": "rename", "new_source_id": "S11003"},
+    "follow_up_visits": {"source_id": "S11000"},
 }
-KEYED = ("visits", "water_quality", "water_source", "project_updates", "source_changes")
+KEYED = (
+    "visits",
+    "water_quality",
+    "water_source",
+    "project_updates",
+    "source_changes",
+    "follow_up_visits",
+)
 
 
 def with_hot_keys(table, rows):
@@ -70,6 +78,7 @@ def with_hot_copies(table, rows):
         "water_source": [{"source_id": f"S{SOURCES}"}],
         "project_updates": [{"update_id": -1, "source_status": "Complete"}],
         "source_changes": [{"change_id": -1}],
+        "follow_up_visits": [{"follow_up_id": -1, "time_in_queue": 10}],
     }.get(table, [{}])
     return rows + [complete | row for row in originals for _ in range(len(rows) // 2)]
 
@@ -95,7 +104,7 @@ def observed(request, tmp_path_factory):
         JOBS[name](spark, data_dir).write.format("noop").mode("append").save()
 
     try:
-        with patch.object(batches, "are_few", return_value=False):
+        with patch.multiple(batches, are_few=lambda keys: False, MAX_LISTED_IDS=0):
             runs = run_all(JOBS, run)
     finally:
         spark.stop()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from standpipe.operators import skew
 from standpipe.plans.tables import survey_load
+from standpipe.sources import commits
 from standpipe.sources.catalog import publish_table
 from standpipe.sources.exports import write_csv
 from standpipe.sources.files import SharedPath
@@ -15,7 +16,7 @@ from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Layout, Outputs
 from standpipe.sources.schemas import SCHEMAS, SURVEY_KEYS, SchemaError
 from standpipe.sources.scratch import materialize, shared_folder
-from standpipe.streaming import sinks
+from standpipe.streaming import batches, sinks
 from tests.support import (
     assert_rows,
     files_under,
@@ -88,6 +89,22 @@ def test_a_batch_counts_once_even_after_compaction(spark, outputs):
     assert spark.read.parquet(*table.data_folders()).count() == 4
 
 
+def test_a_long_history_makes_a_batch_no_dearer(spark, outputs, monkeypatch):
+    monkeypatch.setattr(commits, "MARKERS_PER_FOLDER", 4)
+    monkeypatch.setattr(sinks, "MAX_PIECES", 3)
+    table, names, listed = outputs.table("numbers"), SharedPath.names, []
+    with monkeypatch.context() as watched:
+        watched.setattr(SharedPath, "names", lambda path: listed.append(names(path)) or listed[-1])
+        sinks.append_batch(table, spark.range(100, 100_000), "large")
+        (large,) = table.data_folders()
+        for n in [*range(14), 0]:
+            sinks.append_batch(table, spark.range(n, n + 1, numPartitions=1), str(n))
+    assert max(map(len, listed)) == 4
+    assert len(table.data_folders()) <= 3 and table.data_folders()[0] == large
+    assert table.batches() == ["large", *map(str, range(14))]
+    assert_rows(table.read().where("id < 100"), [(n,) for n in range(14)])
+
+
 def test_appended_rows_may_lack_columns_but_not_bring_new_ones(spark, outputs):
     table = outputs.table("numbers")
     table.replace(spark.range(1).withColumn("note", F.lit("kept")))
@@ -108,7 +125,10 @@ def test_a_batch_is_looked_up_only_in_its_own_partitions(spark, outputs):
     assert_rows(sink.table.read().where("part = 1"), [("a", 1), ("c", 1)])
 
 
-def test_the_range_of_a_batch_reaches_the_scan_of_the_stored_table(spark, outputs, capsys):
+def test_the_range_of_a_batch_reaches_the_scan_of_the_stored_table(
+    spark, outputs, capsys, monkeypatch
+):
+    monkeypatch.setattr(batches, "MAX_LISTED_IDS", 3)
     sink = sinks.UpsertSink(outputs.table("ids"), "id bigint, n int", ["id"])
     sink.upsert(spark.range(100).withColumn("n", F.lit(1)), "first")
     found = sink.look_up(spark.range(98, 102))

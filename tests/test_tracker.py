@@ -2,11 +2,13 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from standpipe.operators import tracker
 from standpipe.plans import tracker as jobs
 from standpipe.plans.progress import project_progress_report
 from standpipe.sources.inputs import Inputs
-from standpipe.sources.outputs import Outputs
+from standpipe.sources.outputs import FolderInUseError, Outputs
 from tests.support import (
     assert_rows,
     files_under,
@@ -67,8 +69,9 @@ def test_merging_keeps_stored_ids_and_quarantines_long_rows(spark, tmp_path):
     tables = rivers((5, "5 Mill Road"), (6, "x" * 51), (7, "x" * 50))
     tables["project_progress"] = existing
     data_dir, out = write_tables(tmp_path / "in", tables), tmp_path / "out"
-    with stopping_before_commit("project_progress", "append"):
-        jobs.project_backlog_merge(spark, data_dir, out)
+    for commit in (("ordered_projects", "append"), ("project_progress", "replace")):
+        with stopping_before_commit(*commit):
+            jobs.project_backlog_merge(spark, data_dir, out)
     merged = jobs.project_backlog_merge(spark, data_dir, out)
     assert_rows(merged.select("project_id", "source_id"), [(40, "S5"), (41, "S7")])
 
@@ -114,7 +117,39 @@ def test_the_jobs_carry_on_from_one_anothers_tracker(spark, tmp_path):
         projects = job(spark, data_dir, out)
     assert rows_of(projects, "project_id", "source_id", "source_status") == [(1, "S9", "Complete")]
     assert values_of(project_progress_report(spark, data_dir, out), "n_complete") == [1]
-    assert values_of(jobs.project_violations(spark, data_dir, out), "rule") == ["unknown_source"]
+    assert jobs.project_violations(spark, data_dir, out).isEmpty()
+
+    merged_again = jobs.project_backlog_merge(spark, data_dir, out)
+    assert rows_of(merged_again) == rows_of(projects)
+
+
+def test_a_late_rename_gives_what_a_fresh_run_gives(spark, tmp_path):
+    changes = [(1, day(2), "rename", "B", "C"), (2, day(3), "delete", "A")]
+    tables = {"project_progress": [(1, "A")], "source_changes": changes}
+    data_dir, out = write_tables(tmp_path / "in", tables), tmp_path / "out"
+    assert jobs.cascade_source_changes(spark, data_dir, out).isEmpty()
+    late = write_tables(tmp_path / "late", {"source_changes": [(3, day(1), "rename", "A", "B")]})
+    assert values_of(jobs.cascade_source_changes(spark, late, out), "source_id") == ["C"]
+
+
+def test_a_late_report_fills_gaps_but_undoes_no_newer_one(spark, tmp_path):
+    updates = [(1, 7, day(9), "Complete"), (2, 8, day(9), "Complete")]
+    tables = {"project_progress": [(7, "S")], "project_updates": updates}
+    out = tmp_path / "out"
+    jobs.project_status_merge(spark, write_tables(tmp_path / "in", tables), out)
+    late = {"project_updates": [(3, 7, day(1), "Backlog", None, "Parts ordered")]}
+    merged = jobs.project_status_merge(spark, write_tables(tmp_path / "late", late), out)
+    assert rows_of(merged, "source_status", "comments") == [("Complete", "Parts ordered")]
+    rejected = Outputs(spark, out).table("rejected_updates").read()
+    assert values_of(rejected, "update_id") == [2]
+
+
+def test_a_tracker_started_empty_refuses_to_pass_for_the_input_tracker(spark, tmp_path):
+    tables = rivers((5, "5 Mill Road")) | {"project_progress": [(1, "S4")]}
+    data_dir, out = write_tables(tmp_path / "in", tables), tmp_path / "out"
+    jobs.project_backlog(spark, data_dir, out)
+    with pytest.raises(FolderInUseError, match="was started empty"):
+        jobs.project_backlog_merge(spark, data_dir, out)
 
 
 def test_no_source_change_is_applied_twice_or_lost(spark, tmp_path):
