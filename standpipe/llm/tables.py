@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from standpipe.sources.files import SharedPath
 from standpipe.sources.schemas import SchemaError
 
 # The columns that each table must have. Others pass through.
@@ -12,12 +13,22 @@ COLUMNS = {
     "labels": ("doc_id", "quality"),
     "conversations": ("conv_id", "turn", "role", "text"),
 }
+# Parquet's usual row group. A smaller file is often a single one, which only one task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
+_BYTES_PER_TASK = 2**19
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read `<table>.parquet`, a file or a folder of files, and check that it has its columns."""
-    rows = spark.read.parquet(f"{str(folder).rstrip('/')}/{table}.parquet")
+    """Read `<table>.parquet`, a file or a folder of files, and check that it has its columns.
+
+    Work on text costs far more than reading it, so one small file is dealt out to several tasks.
+    """
+    path = f"{str(folder).rstrip('/')}/{table}.parquet"
+    rows, location = spark.read.parquet(path), SharedPath(spark, path)
     present = {name.lower() for name in rows.columns}
     if missing := [name for name in COLUMNS[table] if name not in present]:
         raise SchemaError(f"table {table} lacks the columns {', '.join(missing)}")
+    if location.is_file() and _BYTES_PER_TASK < (size := location.size()) < _ROW_GROUP_BYTES:
+        n_cores = spark.sparkContext.defaultParallelism
+        return rows.repartition(min(n_cores, size // _BYTES_PER_TASK + 1))
     return rows
