@@ -108,9 +108,9 @@ def _part(both: DataFrame, part: str) -> DataFrame:
 
 
 def _check_references(both: DataFrame) -> None:
-    strays = without_partner(_part(both, "tracker"), _part(both, "register"), "source_id")
-    if n_strays := strays.count():
-        raise RuntimeError(f"{n_strays} projects would refer to no registered source")
+    used = _part(both, "tracker").select("source_id").distinct()
+    if n_strays := without_partner(used, _part(both, "register"), "source_id").count():
+        raise RuntimeError(f"projects would refer to {n_strays} sources that aren't registered")
 
 
 def tracker_register_sync(
