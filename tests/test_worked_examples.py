@@ -8,7 +8,7 @@ from standpipe.cli import find_jobs
 from tests.support import assert_rows, rows_of, run_all, write_tables
 
 JAN, FEB, APR = (datetime(2024, month, 5, 8) for month in (1, 2, 4))
-CHEMICAL = "Contaminated: Chemical"
+CHEMICAL, BIOLOGICAL = "Contaminated: Chemical", "Contaminated: Biological"
 
 TABLES = {
     # Two provinces have a town named Ford. L4 has a padded type, and L5 nothing but its id.
@@ -75,9 +75,9 @@ TABLES = {
     ],
     # Two employees share a name, and the last made no visit.
     "employee": [
-        (1, "Ada", None, None, None, "Ford"),
+        (1, "Ada", " +99 1 ", "old@example.org", None, "Ford"),
         (2, "Ada", None, None, None, "ford"),
-        (3, "Bo", None, None, None, "Ford"),
+        (3, "Bo", "\t+99 3", None, None, "Ford"),
         (4, None),
         (5, "Cy"),
     ],
@@ -89,6 +89,7 @@ TABLES = {
         ("L3", None, None),
         (None, None, 1),
     ],
+    "global_water_access": [],
     "follow_up_visits": [
         *[(6, "T1", FEB, 35)] * 2,
         (7, "T1", APR, 0),
@@ -112,6 +113,21 @@ def at_every_level(province, town, work, *figures):
     ]
 
 
+# Per spelling of a type: sources, people, mean people, percentage of all people and rank.
+TYPES = [
+    ("river", 3, 1100, 1100 / 3, 50, 1),
+    ("shared_tap", 2, 300, 300, 14, 2),
+    ("Shared_Tap", 1, 300, 300, 14, 2),
+    ("tap_in_home", 2, 200, 100, 9, 4),
+    ("well", 4, 167, 167 / 3, 8, 5),
+    ("RIVER", 1, 100, 100, 5, 6),
+    ("Tap_in_home_broken", 1, 40, 40, 2, 7),
+    (None, 1, 5, 5, 0, 8),
+]
+CORRECTED_TESTS = [("W1", None, 0.5, BIOLOGICAL), *TABLES["well_pollution"][1:]]
+L1, L2 = ("1 Mill Road", "Ford", "North"), ("2 Mill Road", "Ford", "North")
+L3, L4 = ("3 Mill Road", "Ford", "South"), ("4 Mill Road", "Bay", "South")
+
 EXPECTED = {
     "survey_integrity_check": [
         ("visit_without_location", 2),
@@ -261,6 +277,81 @@ EXPECTED = {
     "avg_mistakes": [(6.0,)],
     "locations_per_town": [(3, "Ford"), (1, "Bay"), (1, None)],
     "locations_per_province": [(2, "North"), (2, "South"), (1, None)],
+    "locations_per_province_town": [
+        ("North", "Ford", 2),
+        ("South", "Ford", 1),
+        ("South", "Bay", 1),
+        (None, None, 1),
+    ],
+    "locations_per_type": [(1, kind) for kind in ("Rural", "rural", "Rural ", "URBAN", None)],
+    "scan_table": [*TABLES["locations"][:4], ("L5", None, None, None, None)],
+    "table_inventory": [
+        ("visits", 18),
+        ("water_quality", 10),
+        ("water_source", 15),
+        ("locations", 5),
+        ("well_pollution", 9),
+        ("employee", 5),
+        ("auditor_report", 6),
+        ("global_water_access", 0),
+    ],
+    "source_type_report": [(*row[:4], 2212, 0, *row[4:]) for row in TYPES],
+    "source_types": [row[:1] for row in TYPES],
+    "sources_per_type": [row[:2] for row in TYPES],
+    "avg_people_per_type": [(row[0], row[3]) for row in TYPES],
+    "source_id_counts": [
+        ("R1", 2),
+        ("H1", 2),
+        *((source, 1) for source in "R2 R3 T1 T2 T3 B1 W1 W2 W3 W4 N1".split()),
+    ],
+    "revisited_top_scores": [(6, 10, 2)],
+    "province_access_pivot": [("North", 45, 27, 18, 0, 11), ("South", 15, 46, 0, 6, 32)],
+    "town_access_pivot": [
+        ("North", "Ford", 45, 27, 18, 0, 11),
+        ("South", "Ford", 17, 50, 0, 0, 33),
+        ("South", "Bay", 0, 0, 0, 85, 15),
+    ],
+    "queue_by_weekday": [("Monday", 26), ("Friday", 95), (None, None)],
+    "queue_by_hour": [("08:00", 44), (None, None)],
+    "visit_date_labels": [
+        *((record, "5 January 2024") for record in (1, 1, 2, 5, *range(8, 17))),
+        *((record, "5 February 2024") for record in (3, 6, 6, 7)),
+        (4, None),
+    ],
+    "publish_view": CORRECTED_TESTS,
+    "snapshot_table": CORRECTED_TESTS,
+    "untested_wells": [("W4", 7, "no_usable_result")],
+    "well_result_share": [
+        *((result, 2, 22) for result in ("Clean", "CLEAN", CHEMICAL)),
+        *((result, 1, 11) for result in ("Clean ", BIOLOGICAL, None)),
+    ],
+    "fill_employee_emails": [
+        (1, "Ada", " +99 1 ", "ada@example.org", None, "Ford"),
+        (2, "Ada", None, "ada@example.org", None, "ford"),
+        (3, "Bo", "\t+99 3", "bo@example.org", None, "Ford"),
+        (4, None, None, None, None, None),
+        (5, "Cy", None, "cy@example.org", None, None),
+    ],
+    "trim_phone_numbers": [
+        (1, "Ada", "+99 1", "old@example.org", None, "Ford"),
+        (2, "Ada", None, None, None, "ford"),
+        (3, "Bo", "\t+99 3", None, None, "Ford"),
+        (4, None, None, None, None, None),
+        (5, "Cy", None, None, None, None),
+    ],
+    "source_site_details": [
+        *[(*L1, "R1", "river", None)] * 4,
+        *((*site, "R2", "RIVER", None) for site in (L1, L3)),
+        *[(*L2, "T1", "shared_tap", None)] * 3,
+        (*L3, "T2", "Shared_Tap", None),
+        (None, None, None, "T3", "shared_tap", None),
+        *[(*L2, "H1", "tap_in_home", None)] * 2,
+        (*L4, "B1", "Tap_in_home_broken", None),
+        *((*L1, "W1", "well", result) for result in (BIOLOGICAL, CHEMICAL)),
+        *[(*L3, "W2", "well", "CLEAN")] * 2,
+        *((*L3, "W3", "well", result) for result in ("Clean", CHEMICAL)),
+        (*L4, "W4", "well", "Clean "),
+    ],
 }
 
 
