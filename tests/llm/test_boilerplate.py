@@ -47,6 +47,7 @@ def test_lines_go_only_where_their_site_is_full_of_them(spark):
 
 
 def test_hosts(spark):
+    # The addresses and the login are made up for the test.
     hosts = [
         ("https://User:pw@WWW.Example.com.:8080/a?b=c@d", "www.example.com"),
         ("http://example.org#top", "example.org"),
