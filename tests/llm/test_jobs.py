@@ -1,5 +1,6 @@
 """The jobs and the pipeline, from a folder of tables to their results."""
 
+import hashlib
 import re
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from standpipe.llm import jobs
 from standpipe.llm.__main__ import main
+from standpipe.llm.license_templates import PHRASES
 from standpipe.llm.tables import read_table
 from standpipe.sources.schemas import SchemaError
 from standpipe.sources.scratch import materialize
@@ -15,10 +17,14 @@ from tests.llm.support import (
     assert_clashes_survive,
     corpus_sql,
     documents,
+    plain_words,
     prose,
     records,
     table,
 )
+from tests.llm.test_quality import brute_counts
+from tests.llm.test_repeats import brute_force as brute_repeats
+from tests.llm.test_secret_scans import pattern_spans
 from tests.support import assert_rows, rows_of, run_all, statement_of
 
 # For each job, the input that it gives one row for.
@@ -59,6 +65,49 @@ def test_a_job_gives_what_its_sql_states(results, sample_dir, name):
     assert_rows(rows, expected)
 
 
+def expected_licenses(docs):
+    for doc_id, text in docs:
+        words = plain_words(text)
+        places = {
+            at: label
+            for phrase, label in PHRASES.items()
+            for at, word in enumerate(words)
+            if phrase.startswith(word) and words[at:][: len(phrase.split())] == phrase.split()
+        }
+        ends = min(places, default=None), max(places, default=None)
+        yield doc_id, len(words), len(places), *ends, ",".join(sorted({*places.values()}))
+
+
+def expected_repeats(docs):
+    sizes = {doc_id: len((text or "").encode()) for doc_id, text in docs}
+    for doc_id, spans, kept in brute_repeats(docs, 50):
+        digest = hashlib.sha256(kept).hexdigest()
+        yield doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(spans), digest
+
+
+def expected_secrets(docs):
+    for doc_id, text in docs:
+        spans = pattern_spans(text or "")
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in spans)
+        counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
+        yield doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
+
+
+BRUTE_FORCE = {
+    "license_report": expected_licenses,
+    "repeat_report": expected_repeats,
+    "secret_report": expected_secrets,
+    "quality_report": lambda docs: ((doc_id, *brute_counts(text)) for doc_id, text in docs),
+}
+
+
+@pytest.mark.parametrize("name", BRUTE_FORCE)
+def test_a_reports_leading_columns_agree_with_brute_force(results, sample_dir, name):
+    docs = corpus_sql(sample_dir, "SELECT doc_id, text FROM documents")[1]
+    expected = list(BRUTE_FORCE[name](docs))
+    assert_rows([row[: len(expected[0])] for row in results[name].result()[1]], expected)
+
+
 @pytest.mark.parametrize("name", WITHOUT_PYTHON)
 def test_a_native_job_stays_in_the_jvm(results, capsys, name):
     results[name].result()[0].explain()
