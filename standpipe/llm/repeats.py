@@ -47,8 +47,9 @@ _BYTES_PER_HOLDER = 256
 _MIN_CROWD = 16
 _NOBODY = np.iinfo(np.int64).max
 
-_PIECES_SCHEMA = "shard long, doc_id long, key long, start int, end int, piece binary"
-_CUTS_SCHEMA = "key long, start int, end int"
+# Equal pieces of one document, and the cuts that follow from them, are one row with all `starts`.
+_CUTS_SCHEMA = "key long, starts array<int>, size int"
+_PIECES_SCHEMA = f"{_CUTS_SCHEMA}, doc_id long, shard long, piece binary"
 _RESULT_SCHEMA = (
     "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>,"
     " kept binary, mended string"
@@ -149,41 +150,60 @@ def _anchor_sets(texts: pa.ChunkedArray, length: int) -> np.ndarray:
 
 def _shared_pieces(docs: pa.Table, holders: Holders, length: int, crowd: int) -> pa.Table:
     """The pieces of a block that other texts may share. Those without contents are repeats."""
-    data, offsets = from_binary(docs["text"])
-    ids, keys = docs["doc_id"].to_numpy(), docs["key"].to_numpy()
-
-    def as_table(pieces: _Pieces, contents: pa.Array) -> pa.Table:
-        return pa.table(
-            {
-                "shard": pieces.shard.view(np.int64),
-                "doc_id": ids[pieces.row],
-                "key": keys[pieces.row],
-                "start": (pieces.start - offsets[pieces.row]).astype(np.int32),
-                "end": (pieces.end - offsets[pieces.row]).astype(np.int32),
-                "piece": contents,
-            }
-        )
-
-    def combined(pieces: _Pieces) -> tuple[_Pieces, pa.Table]:
-        """Leave it to the block's first holder of a piece to send it; the others are repeats."""
-        firsts, codes = _first_occurrences(pieces.contents(data))
-        is_repeat = ids[pieces.row[firsts[codes]]] < ids[pieces.row]
-        repeats = pieces.take(is_repeat)
-        anywhere = repeats._replace(shard=keys[repeats.row] ^ repeats.start)
-        return pieces.take(~is_repeat), as_table(anywhere, pa.nulls(is_repeat.sum(), pa.binary()))
-
-    pieces = _anchored_pieces(data, offsets, length)
+    block = _Block(docs)
+    pieces = _anchored_pieces(block.data, block.offsets, length)
     n_holders = holders(pieces.shard)
-    shared = pieces.take((n_holders > 1) & (n_holders <= crowd))
-    common, repeated_pieces = combined(pieces.take(n_holders > crowd))
-    windows, repeated_windows = combined(_single_windows(common, length))
-    contents = windows.contents(data)
-    hashes = pd.util.hash_array(contents.to_numpy(zero_copy_only=False), categorize=False)
-    by_anchor = as_table(shared, shared.contents(data))
-    by_window = as_table(windows._replace(shard=hashes), contents)
+    by_anchor = block.to_shards(pieces.take((n_holders > 1) & (n_holders <= crowd)))
+
+    common, repeated_pieces = block.combine(pieces.take(n_holders > crowd))
+    windows, repeated_windows = block.combine(_single_windows(common, length))
+    contents = windows.contents(block.data).to_numpy(zero_copy_only=False)
+    hashes = pd.util.hash_array(contents, categorize=False)
+    by_window = block.to_shards(windows._replace(shard=hashes))
     return pa.concat_tables([by_anchor, by_window, repeated_pieces, repeated_windows])
 
 
+class _Block:
+    """The texts of a block, in the order of their ids."""
+
+    def __init__(self, docs: pa.Table):
+        self.data, self.offsets = from_binary(docs["text"])
+        self._ids, self._keys = docs["doc_id"].to_numpy(), docs["key"].to_numpy()
+
+    def to_shards(self, pieces: _Pieces) -> pa.Table:
+        """Each document's distinct pieces, with their contents."""
+        codes = _first_occurrences(pieces.contents(self.data))[1]
+        distinct, columns = self._rows(pieces, alike=codes)
+        return pa.table({**columns, "piece": distinct.contents(self.data)})
+
+    def combine(self, pieces: _Pieces) -> tuple[_Pieces, pa.Table]:
+        """The pieces that no earlier text of the block has, and the others as repeats."""
+        firsts, codes = _first_occurrences(pieces.contents(self.data))
+        is_repeat = self._ids[pieces.row[firsts[codes]]] < self._ids[pieces.row]
+        repeats = pieces._replace(shard=self._keys[pieces.row]).take(is_repeat)
+        listed, columns = self._rows(repeats, alike=repeats.end - repeats.start)
+        no_contents = pa.nulls(len(listed.row), pa.binary())
+        return pieces.take(~is_repeat), pa.table({**columns, "piece": no_contents})
+
+    def _rows(self, pieces: _Pieces, alike: np.ndarray) -> tuple[_Pieces, dict]:
+        """One row for the pieces of a document that are alike, and the first of each row."""
+        order = np.lexsort((alike, pieces.row))
+        pieces = pieces.take(order)
+        firsts = np.flatnonzero(changes(pieces.row) | changes(alike[order]))
+        first, starts = pieces.take(firsts), pieces.start - self.offsets[pieces.row]
+        return first, {
+            "key": self._keys[first.row],
+            "starts": _int_lists(starts, np.append(firsts, len(starts))),
+            "size": (first.end - first.start).astype(np.int32),
+            "doc_id": self._ids[first.row],
+            "shard": first.shard.view(np.int64),
+        }
+
+
+def _int_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets, values.astype(np.int32))
+
+
 def _single_windows(pieces: _Pieces, length: int) -> _Pieces:
     counts = pieces.end - pieces.start - length + 1
     starts = ranges(pieces.start, counts)
@@ -202,7 +222,7 @@ def _cuts(
     """What to cut, from pieces in the order of shard and id, `shard_bytes` of them at a time."""
     waiting, size = [], 0
     for batch in batches:
-        yield batch.filter(batch["piece"].is_null()).select(["key", "start", "end"])
+        yield batch.filter(batch["piece"].is_null()).select(["key", "starts", "size"])
         pieces = batch.drop_null()
         offsets = from_binary(pieces["piece"])[1]
         parts = np.flatnonzero(changes((size + offsets[:-1]) // shard_bytes))
@@ -237,10 +257,16 @@ def _repeated_windows(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
     found = np.flatnonzero(_earliest_holders(text, holders, length)[places] < ids[rows])
     begins = np.flatnonzero(changes(rows[found]) | changes(found - np.arange(len(found))))
     row, place = rows[found[begins]], places[found[begins]]
-    start = pieces["start"].to_numpy()[row] + place - offsets[codes[row]]
-    end = start + np.diff(begins, append=len(found)) + length - 1
-    cuts = {"start": start.astype(np.int32), "end": end.astype(np.int32)}
-    return pa.record_batch({"key": pieces["key"].take(row), **cuts})
+    starts = pieces["starts"].take(row)
+    n_starts = starts.value_lengths().to_numpy()
+    shifted = starts.flatten().to_numpy() + (place - offsets[codes[row]]).repeat(n_starts)
+    return pa.record_batch(
+        {
+            "key": pieces["key"].take(row),
+            "starts": _int_lists(shifted, offsets_of(n_starts)),
+            "size": (np.diff(begins, append=len(found)) + length - 1).astype(np.int32),
+        }
+    )
 
 
 def _earliest_holders(text: np.ndarray, holders: np.ndarray, length: int) -> np.ndarray:
@@ -280,9 +306,12 @@ def _cut_out(docs: pa.Table, cuts: pa.Table, length: int) -> pa.Table:
 
 def _merged_cuts(cuts: pa.Table) -> dict[int, list[tuple[int, int]]]:
     """Each key's cuts, joined where they touch or overlap."""
+    lists = cuts["starts"].combine_chunks()
+    n_starts = lists.value_lengths().to_numpy()
     keys, rows = np.unique(cuts["key"].to_numpy(), return_inverse=True)
     # With the row in the upper half, positions of different documents never touch.
-    starts, ends = (np.sort(rows << 32 | cuts[edge].to_numpy()) for edge in ("start", "end"))
+    starts = rows.repeat(n_starts) << 32 | lists.flatten().to_numpy()
+    starts, ends = np.sort(starts), np.sort(starts + cuts["size"].to_numpy().repeat(n_starts))
     begins = np.ones(len(starts), bool)
     begins[1:] = starts[1:] > ends[:-1]
     spans = {}

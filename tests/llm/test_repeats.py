@@ -53,6 +53,7 @@ ROWS = [
     (18, prose(6, 30_000)),
     (19, prose(6, 30_000).replace(" ba ", " ab ")),
     *((100 + n, f"{prose(100 + n, 12)}\n{BANNER}\n{prose(300 + n, 12)}") for n in range(200)),
+    *((400 + n, f"{n} {'la di ' * (20 + n)}{BANNER * 3}") for n in range(150)),
 ]
 
 
