@@ -3,12 +3,16 @@
 A line is boilerplate where it stands on too large a share of one site's pages. The same line may
 be content on another site, and stays there. Lines are compared by a 64-bit hash, without the white
 space around them.
+
+Copies of a page count as one page. Otherwise an article that a site serves under many addresses
+would pass for boilerplate, and vanish from every one of them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standpipe.llm.rows import ROW, named, packed, row_key, unpacked
+from standpipe.llm.words import or_empty
 from standpipe.operators.skew import broadcast_if_few, splittable_join
 from standpipe.sources.scratch import materialize
 
@@ -42,9 +46,10 @@ def drop_boilerplate(
     counts once however often it has the line, and a share of exactly `max_ratio` passes. Blank
     lines stay, and the others keep their order and spacing. Adds `n_dropped_lines`.
 
-    Every input row gives one output row and counts as a page, even if it is repeated or its id or
-    text is null. A null text stays null, a page without a site stays whole, and no rows give no
-    rows. Other columns pass through; one that is named like a result is replaced by it.
+    Every input row gives one output row, even if it is repeated or its id is null. Rows of a site
+    that have the same set of lines count as one page, and so do its null and blank texts. A null
+    text stays null, a page without a site stays whole, and no rows give no rows. Other columns pass
+    through; one that is named like a result is replaced by it.
     """
     dropped = (
         _dropped_lines(docs, site, max_ratio, min_pages)
@@ -64,14 +69,16 @@ def drop_boilerplate(
 
 def _dropped_lines(docs: DataFrame, site: Column, max_ratio: float, min_pages: int) -> DataFrame:
     """Every occurrence of a line that is boilerplate on its site."""
-    pages = docs.select(*named(key=row_key(site), site=site), "text").where(F.isnotnull("site"))
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
-    line_id = F.xxhash64("site", "line").alias("line_id")
+    rows = docs.select(*named(key=row_key(site), site=site), "text").where(F.isnotnull("site"))
+    written = F.split(or_empty("text"), "\n")
+    trimmed = F.transform(written, lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
+    line_ids = F.transform(F.array_remove(trimmed, ""), lambda line: F.xxhash64(line))
+    line_set = F.sort_array(F.array_distinct(line_ids))
+    pages = materialize(rows.select("site", line_set.alias("line_ids")).distinct())
 
     recurring = (
-        pages.select("site", F.explode(F.array_distinct(trimmed)).alias("line"))
-        .where(F.col("line") != "")
-        .groupBy("site", line_id)
+        pages.select("site", F.explode("line_ids").alias("line_id"))
+        .groupBy("site", "line_id")
         .agg(F.count("*").alias("n_pages"))
         .where(F.col("n_pages") >= min_pages)
     )
@@ -81,7 +88,6 @@ def _dropped_lines(docs: DataFrame, site: Column, max_ratio: float, min_pages: i
         .withColumn("ratio", F.col("n_pages") / F.col("site_pages"))
         .where(F.col("ratio") > max_ratio)
     )
-    lines = pages.select("key", "site", F.posexplode(trimmed).alias("line_no", "line"))
-    return splittable_join(
-        lines.select("*", line_id), broadcast_if_few(boilerplate), ["site", "line_id"]
-    )
+    lines = rows.select("key", "site", F.posexplode(trimmed).alias("line_no", "line"))
+    hashed = lines.withColumn("line_id", F.xxhash64("line"))
+    return splittable_join(hashed, broadcast_if_few(boilerplate), ["site", "line_id"])

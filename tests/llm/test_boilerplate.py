@@ -5,12 +5,13 @@ from tests.llm.support import assert_clashes_survive, documents, records, table
 from tests.support import assert_rows
 
 LONG = "\n".join(f"line {n}" for n in range(30_000))
-# Of the six pages of site a, four have the menu and three have the notice.
+# Of the six different pages of site a, four have the menu and three have the notice.
 PAGES = [
     (1, "Menu\nfirst\n\nMenu\nNotice", "a"),
     (2, "  Menu\r\nsecond\nsecond\nsecond\nsecond\n\nNotice", "a"),
     (3, f"Notice\n\n{LONG}\nMenu", "a"),
     (None, "Menu", "a"),
+    (4, "fourth", "a"),
     (5, None, "a"),
     (6, "", "a"),
     (7, "Menu\nis content here", "b"),
@@ -33,6 +34,7 @@ def test_lines_go_only_where_their_site_is_full_of_them(spark):
             (2, "second\nsecond\nsecond\nsecond\n\nNotice", 1),
             (3, f"Notice\n\n{LONG}", 1),
             (None, "", 1),
+            (4, "fourth", 0),
             (5, None, 0),
             (6, "", 0),
             (7, "Menu\nis content here", 0),
@@ -43,7 +45,16 @@ def test_lines_go_only_where_their_site_is_full_of_them(spark):
         ],
     )
     listed = boilerplate_lines(pages, F.col("site"), max_ratio=0.5, min_pages=2)
-    assert_rows(listed, [("a", "Menu", 4, 4 / 6), ("b", "Footer", 3, 0.75)])
+    assert_rows(listed, [("a", "Menu", 4, 4 / 6), ("b", "Footer", 2, 2 / 3)])
+
+
+def test_many_copies_neither_lose_their_text_nor_hide_the_boilerplate_of_others(spark):
+    articles = [(n, f"Menu\narticle {n}" + "\nAdvert" * (n < 5), "a") for n in range(20)]
+    copies = [(n, "Menu\nmuch copied" + " " * (n % 7), "a") for n in range(100, 300)]
+    cleaned = drop_boilerplate(documents(spark, articles + copies, ", site string"), F.col("site"))
+    expected = [(n, f"article {n}") for n in range(20)]
+    expected += [(n, text.removeprefix("Menu\n")) for n, text, _ in copies]
+    assert_rows(cleaned.select("doc_id", "text"), expected)
 
 
 def test_hosts(spark):
