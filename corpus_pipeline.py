@@ -22,7 +22,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that recur throughout a source, and the documents that held nothing else.
 
-    `n_chars` is counted anew. A document without a source or a text stays as it is.
+    Copies count as one document, so their text lives on for the next stage to keep once. `n_chars`
+    is counted anew. A document without a source or a text stays as it is.
     """
     rows = packed(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
     cleaned = boilerplate.drop_boilerplate(rows, site=F.col("source"))
@@ -33,7 +34,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles agree by 0.8 or more.
 
-    Documents without words or without an id belong to no group and stay.
+    A repeated row stays once. Documents without words or without an id belong to no group and stay.
     """
     return jaccard.drop_near_duplicates(docs)
 
@@ -66,8 +67,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`.
 
-    Every stage reads whole texts, treats repeated rows alike, passes other columns through, and
-    turns an empty table into an empty one.
+    Every stage reads whole texts, passes other columns through, and turns an empty table into an
+    empty one. Repeated rows fare alike, except that one of them outlasts the near-duplicate stage.
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:

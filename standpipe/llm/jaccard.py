@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from standpipe.llm import shingle_sets as kernels
 from standpipe.llm.blocks import Blocks
-from standpipe.llm.rows import named, packed, unpacked
+from standpipe.llm.rows import ROW, named, packed, row_key, unpacked
 from standpipe.operators.graphs import components, with_root
 from standpipe.operators.skew import broadcast_if_few, splittable_join
 from standpipe.sources.scratch import materialize
@@ -81,11 +81,28 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows that have their group's smallest id, or no id, unchanged."""
-    groups = near_duplicate_groups(docs, shingle_words, threshold)
-    later = materialize(groups.where(F.col("component_id") < F.col("doc_id")).select("doc_id"))
-    rows = packed(docs, doc_id=F.col("doc_id"))
-    return unpacked(rows.join(broadcast_if_few(later), "doc_id", "left_anti"))
+    """The rows that have their group's smallest id, or no id, unchanged.
+
+    Of rows that agree in id and in a text with words, one stays, and the same one in every run.
+    Different texts under one id stay or go together.
+    """
+    is_later = F.col("component_id") < F.col("doc_id")
+    surplus = materialize(
+        near_duplicate_groups(docs, shingle_words, threshold)
+        .where(F.col("n_shingles") > 0)
+        .groupBy("doc_id")
+        .agg(*named(is_later=F.bool_or(is_later), is_reused=F.count("*") > 1))
+        .where(F.col("is_later") | F.col("is_reused"))
+    )
+    surplus = broadcast_if_few(surplus)
+    rows = packed(docs, doc_id=F.col("doc_id"), key=row_key())
+    single = splittable_join(rows, surplus, "doc_id", "left_anti")
+    thinned = (
+        splittable_join(rows, surplus.where(~F.col("is_later")), "doc_id", "left_semi")
+        .groupBy("key")
+        .agg(F.min_by(ROW, F.xxhash64(F.to_json(ROW))).alias(ROW))
+    )
+    return unpacked(single.select(ROW).union(thinned.select(ROW)))
 
 
 class _Join:

@@ -74,17 +74,27 @@ ODD = [
     (None, prose(2, 50)),
     (None, prose(3, 10)),
 ]
+REPEATED = [
+    *[(1, prose(4, 40), "web")] * 3,
+    (1, prose(4, 40), "books"),
+    (2, prose(4, 39), "web"),
+    (3, prose(5, 40), "web"),
+    *[(3, prose(6, 40), "web")] * 2,
+    *[(4, "", "web")] * 2,
+]
 
 
 @pytest.fixture(scope="module")
 def results(spark):
     drifting, odd = documents(spark, DRIFTING), documents(spark, ODD)
+    repeated = documents(spark, REPEATED, ", source string")
     columns = ("doc_id", "n_shingles", "component_id")
     runs = {
         "pairs": lambda: rows_of(similar_pairs(drifting, 2, 0.7, cell_sets=4)),
         "groups": lambda: rows_of(near_duplicate_groups(drifting, 2, 0.8, cell_sets=3), *columns),
         "odd": lambda: rows_of(near_duplicate_groups(odd), *columns),
         "kept": lambda: records(drop_near_duplicates(odd)),
+        "thinned": lambda: records(drop_near_duplicates(repeated)),
         "empty": lambda: rows_of(near_duplicate_groups(documents(spark, []))),
     }
     return run_all(runs, lambda name: runs[name]())
@@ -119,5 +129,12 @@ def test_one_document_of_each_group_stays(results):
     assert_rows([(row["doc_id"],) for row in kept], [(doc_id,) for doc_id in ids])
 
 
+def test_a_repeated_row_stays_once_and_a_reused_id_loses_no_text(results):
+    kept = results["thinned"].result()
+    assert_clashes_survive(kept)
+    expected = [(1, prose(4, 40)), (3, prose(5, 40)), (3, prose(6, 40)), (4, ""), (4, "")]
+    assert_rows([(row["doc_id"], row["text"]) for row in kept], expected)
+
+
 def test_no_documents(results):
     assert results["empty"].result() == []

@@ -179,7 +179,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(staged):
 
 
 @pytest.mark.parametrize(
-    "stage, n_rows", list(zip(dict(corpus_pipeline.STAGES), [3, 5, 5, 5, 3], strict=True))
+    "stage, n_rows", list(zip(dict(corpus_pipeline.STAGES), [3, 5, 4, 5, 3], strict=True))
 )
 def test_each_stage_takes_odd_rows(staged, stage, n_rows):
     rows = staged[stage].result()
