@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from standpipe.llm.html_styles import StyleSheet
 from standpipe.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse
 from standpipe.llm.rows import packed, unpacked
 
@@ -42,7 +43,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Add the `title` and the visible `text` of each page's `html`.
 
     Scripts, comments, closed dialogs and whatever the `hidden` attribute or an inline style hides
-    are left out. Style sheets aren't applied. Broken markup is mended, and never an error.
+    are left out, as is what the page's own style sheets surely don't display. Linked sheets aren't
+    fetched. Broken markup is mended, and never an error.
 
     Every row is rendered alone and in full, so repeated rows stay and no rows give no rows. Null
     markup gives a null text, a page with nothing to see an empty one, and a page without a title a
@@ -60,13 +62,14 @@ def _render_all(pages: pa.Array) -> pa.Array:
 
 def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
-    root, title = parse(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", ""))
-    return title, "\n".join(_lines(root.children, _Style()))
+    root, title, css = parse(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", ""))
+    return title, "\n".join(_lines(root.children, _Style(StyleSheet(css))))
 
 
 class _Style(NamedTuple):
     """What an element inherits."""
 
+    sheet: StyleSheet
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
@@ -166,6 +169,8 @@ def _computed(element: Element, inherited: _Style) -> tuple[str, _Style]:
     if tag in _UNSEEN or (tag == "dialog" and element.attribute("open") is None):
         return "none", inherited
     display = "block" if tag in _ON_OWN_LINES else "inline"
+    if inherited.sheet.hides(element):
+        display = "none"
     style = inherited._replace(preformatted=True) if tag in _PREFORMATTED else inherited
     if not element.written:
         return display, style

@@ -77,9 +77,9 @@ class Element:
         return None
 
 
-def parse(html: str) -> tuple[Element, str | None]:
-    """The tree of any string, and the page's title. Time is linear in the length."""
-    builder, title, done = _Builder(), None, 0
+def parse(html: str) -> tuple[Element, str | None, str]:
+    """The tree of any string, its title and its style sheets. Time is linear in the length."""
+    builder, title, sheets, done = _Builder(), None, [], 0
     while markup := _MARKUP.search(html, done):
         if markup.start() > done:
             builder.open[-1].children.append(_decoded(html[done : markup.start()]))
@@ -97,8 +97,11 @@ def parse(html: str) -> tuple[Element, str | None]:
             builder.open[-1].children.append(text)
             if tag == "title" and title is None and not builder.counts["svg"]:
                 title = " ".join(text.split())
+            elif tag == "style" and not builder.counts["template"]:
+                medium = (builder.open[-1].attribute("media") or "all").lower()
+                sheets.append(text if medium in ("all", "screen") else f"@media {{{text}}}")
     builder.open[-1].children.append(_decoded(html[done:]))
-    return builder.open[0], title
+    return builder.open[0], title, "\n".join(sheets)
 
 
 def _decoded(text: str) -> str:

@@ -28,6 +28,9 @@ LAYOUTS = {
     "display changes": ("a<div style=display:inline>b</div><b style=display:block>c</b>", "ab\nc"),
     "visibility": ("<p style=visibility:hidden>a<b style=visibility:visible>b</b>c", "b"),
     "not hiding": ("<p class=hidden aria-hidden=true data-style=display:none>a", "a"),
+    "inline over sheet": ("<style>p{display:none}</style><p>a<p style=display:block>b", "b"),
+    "sheet for print": ("<style media=print>p{display:none}</style><p>a", "a"),
+    "inert sheet": ("<template><style>p{display:none}</style></template><p>a", "a"),
     "widgets": ("<details><summary>a</summary>b</details><dialog>c</dialog><template>d", "a"),
     "graphics": ("<svg><title>a</title><path/><style/><text>b</text></svg>c", "bc"),
     "misnested": ("<b>a<p>b</b>c</p>d</div></td>e", "a\n\nbc\n\nde"),
@@ -49,6 +52,32 @@ def test_layout(html, text):
     assert render(html)[1] == text
 
 
+STYLED = "<p class=x>a <b class=z>b</b><p class='x y md:on' id=k>c<div class=X>d</div>"
+SHEETS = {
+    "class": (".x { color: red; DISPLAY: none }", "d"),
+    "tag and list": ("DIV , #k{display:none}", "a b"),
+    "all names needed": ("p.x.y, div.x {display:none}", "a b d"),
+    "more specific": (".x.y{display:block} .x{display:none} p{display:block}", "c d"),
+    "later": (".y{display:block} .x{display:none}", "d"),
+    "important": (".x{display:none !important} #k{display:block}", "d"),
+    "doubt doesn't hide": ("nav .x, p:hover, p[lang], p::after {display:none}", "a b c d"),
+    "doubt shows": (".z, .y {display:none} p:hover > .z{display:inline}", "a b d"),
+    "media don't hide": ("@media print { .x{display:none} } div{display:none}", "a b c"),
+    "media show": (r".x{display:none} @media (min-width:9em){.md\:on{display:block}}", "c d"),
+    "noise": ("@import 'a'; /* p{display:none} */ b{content:'}'} .z{display:none", "a c d"),
+}
+
+
+@pytest.mark.parametrize("css, words", SHEETS.values(), ids=SHEETS)
+def test_style_sheets(css, words):
+    assert render(f"{STYLED}<style>{css}</style>")[1].split() == words.split()
+
+
+@pytest.mark.parametrize("piece", ["{", "}", "a{", "/*", "'", "(", "[", ".", " ", "\\", "a,", ":"])
+def test_endless_style_sheets(piece):
+    assert render(f"<style>{piece * 50_000} i{{display:none}}</style><p>kept")[1] == "kept"
+
+
 @pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<a b='", "<!-"])
 def test_endless_nesting_and_unfinished_markup(opening):
     assert render("kept " + opening * 3000 + "&#" + "9" * 5000)[1].startswith("kept")
