@@ -99,8 +99,8 @@ TABLE_INVENTORY_SQL = f"SELECT table_name, n_rows FROM ({SURVEY_LOAD_SQL})"
 
 
 def scan_table(spark: SparkSession, data_dir: str, table: str = "locations") -> DataFrame:
-    """Read one table whole, after checking its columns."""
-    return Inputs(spark, data_dir).read(table)
+    """Read one table whole, after checking the columns of every file."""
+    return Inputs(spark, data_dir, check_every_file=True).read(table)
 
 
 SCAN_TABLE_SQL = "FROM locations"

@@ -47,6 +47,13 @@ def test_the_file_and_its_column_are_named(spark, tmp_path, job, fault):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_scan_names_the_faulty_file(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"well_pollution": [("S",)] * 3}, files=3)
+    add_faulty_test(tmp_path, "is missing")
+    with pytest.raises(SchemaError, match="biological is missing .*zz late"):
+        JOBS["scan_table"](spark, data_dir, "well_pollution")
+
+
 def test_a_running_stream_stops_at_a_faulty_arrival(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", {"well_pollution": [("S",)]})
     table = Outputs(spark, tmp_path / "out").table("well_tests")
