@@ -87,8 +87,8 @@ def join_groups(
     return rows.join(other.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def repeated(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its positive `times` says.
+def repeated(rows: DataFrame, times: str, number: str | None = None) -> DataFrame:
+    """Each row as often as its positive `times` says, counted from 1 in `number` if that is named.
 
     A million copies are made as a thousand pieces of a thousand, which are dealt out to all tasks.
     """
@@ -96,7 +96,10 @@ def repeated(rows: DataFrame, times: str) -> DataFrame:
     pieces = rows.withColumn("_to_go", F.explode(F.sequence(wanted, F.lit(1), -piece)))
     copies = F.explode(F.sequence(F.lit(1), F.least("_to_go", piece)))
     tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return pieces.repartition(tasks).withColumn("_copy", copies).drop(times, "_to_go", "_copy")
+    copied = pieces.repartition(tasks).withColumn("_copy", copies).drop(times)
+    if number:
+        copied = copied.withColumn(number, F.col("_to_go") - F.col("_copy") + 1)
+    return copied.drop("_to_go", "_copy")
 
 
 def spread_sort(rows: DataFrame, *order: Column | str) -> DataFrame:
