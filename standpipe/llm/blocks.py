@@ -1,10 +1,4 @@
-"""A corpus in blocks that fit a task's memory, and exact counts of its fingerprints.
-
-Deduplication needs to know, for every shingle or anchor, how many texts hold it. A row for each
-would shuffle many times the corpus. Instead each block counts its own fingerprints and sends them,
-packed four bytes apiece, to buckets; a bucket answers only for those that several texts hold. A
-fingerprint that is in every document thus reaches its bucket once per block.
-"""
+"""A corpus in blocks that fit a task's memory, whatever is copied or repeated in it."""
 
 import math
 from collections.abc import Callable
@@ -15,26 +9,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from standpipe.llm.arrays import SCRAMBLE, changes, from_binary, offsets_of, to_binary
+from standpipe.llm.counting import SCHEMA, Holders, count_between
 from standpipe.llm.rows import named
 from standpipe.llm.words import or_empty
-from standpipe.operators.skew import splittable_join
+from standpipe.operators.skew import broadcast_if_few, repeated, splittable_join
 from standpipe.sources.scratch import materialize
 
 BLOCK_BYTES = 12 * 2**20
 
-# From 64-bit fingerprints to the number of distinct texts that hold each.
-Holders = Callable[[np.ndarray], np.ndarray]
-
-_COUNTS_SCHEMA = "block int, bucket int, slots binary, counts binary"
-_HALF = np.uint64(32)
+# The most that the repeats of one row may add to its block, and what a row weighs beside its text.
+_MAX_REPEAT_BYTES = BLOCK_BYTES // 16
+_ROW_BYTES = 32
 
 
 class Blocks:
     """The documents, dealt evenly into blocks by a hash of id and text, which is their `key`.
 
     `members` has, for every input row, its `doc_id` and `key`, and the `first_id` and `first_key`
-    of the smallest id with the same text. A null text counts as empty.
+    of the smallest id with the same text. A null text counts as empty. A row whose repeats would
+    flood its block enters it only once.
     """
 
     def __init__(self, docs: DataFrame):
@@ -51,7 +44,11 @@ class Blocks:
         members = splittable_join(digests, firsts, "digest")
         self.members = materialize(members.drop("digest", "size"))
 
-        n_bytes = digests.agg(F.zeroifnull(F.sum("size"))).first()[0]
+        keys = digests.groupBy("key", "size").agg((F.count("*") - 1).alias("n_repeats"))
+        size, n_repeats = F.col("size"), F.col("n_repeats")
+        floods = n_repeats * (size + _ROW_BYTES) > _MAX_REPEAT_BYTES
+        dealt = F.when(floods, size).otherwise(size * (n_repeats + 1))
+        n_bytes, n_floods = keys.agg(F.zeroifnull(F.sum(dealt)), F.count_if(floods)).first()
         self.n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self.n_blocks = self.n_tasks * max(1, math.ceil(n_bytes / BLOCK_BYTES / self.n_tasks))
         self.mean_bytes = n_bytes // self.n_blocks
@@ -59,6 +56,9 @@ class Blocks:
         # all passes over the blocks share one shuffle.
         marks = self.members.where(F.col("first_id") < F.col("doc_id")).select("key")
         self._rows = texts.unionByName(marks, allowMissingColumns=True)
+        self._floods = self._flood_rows = None
+        if n_floods:
+            self._collapse(keys.where(floods).select("key", "n_repeats"))
 
     def with_counts(
         self,
@@ -72,26 +72,41 @@ class Blocks:
         fingerprints share a count once in a few thousand, so a count can be too high, but it is
         never too low and is the same in every block.
         """
-        n_buckets = self.n_blocks
+        count = count_between(self.n_blocks)
 
-        def count(rows: pa.Table) -> pa.Table:
-            slots = _slots(fingerprints(_distinct_texts(rows)["text"]), n_buckets)
-            return _by_bucket(rows["block"][0].as_py(), *np.unique(slots, return_counts=True))
+        def ask(rows: pa.Table) -> pa.Table:
+            return count.ask(rows["block"][0].as_py(), fingerprints(_distinct_texts(rows)["text"]))
 
-        def apply(rows: pa.Table, totals: pa.Table) -> pa.Table:
-            return work(_distinct_texts(rows), _holders(totals, n_buckets))
+        def apply(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            return work(_distinct_texts(rows), count.holders(answers))
 
-        own_counts = self._by_key(self._rows).applyInArrow(count, _COUNTS_SCHEMA)
-        totals = self._grouped(own_counts, "bucket").applyInArrow(_add_up, _COUNTS_SCHEMA)
-        answered = self._by_key(self._rows).cogroup(self._grouped(totals, "block"))
+        answers = count.answer(self._by_key(self._rows).applyInArrow(ask, SCHEMA), self._grouped)
+        answered = self._by_key(self._rows).cogroup(self._grouped(answers, "asker"))
         return answered.applyInArrow(apply, schema)
 
     def with_notes(
         self, notes: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
-        """Apply `work` to all rows of each block, with `is_copy`, and the notes on their `key`."""
-        both = self._by_key(self._rows).cogroup(self._by_key(notes))
-        return both.applyInArrow(lambda rows, own: work(_documents(rows), own), schema)
+        """Apply `work` to the rows of each block, with `is_copy`, and the notes on their `key`.
+
+        It must return one result for each row, with its `key`. Every input row then has one.
+        """
+
+        def apply(rows: DataFrame) -> DataFrame:
+            both = self._by_key(rows).cogroup(self._by_key(notes))
+            return both.applyInArrow(lambda block, own: work(_documents(block), own), schema)
+
+        if self._floods is None:
+            return apply(self._rows)
+        left_out = splittable_join(apply(self._flood_rows), self._floods, "key")
+        return apply(self._rows).unionByName(repeated(left_out, "n_repeats"))
+
+    def _collapse(self, floods: DataFrame) -> None:
+        self._floods = broadcast_if_few(materialize(floods))
+        flooding = splittable_join(self._rows, self._floods, "key", "left_semi")
+        self._flood_rows = materialize(flooding.distinct())
+        others = splittable_join(self._rows, self._floods, "key", "left_anti")
+        self._rows = others.unionByName(self._flood_rows)
 
     def _by_key(self, rows: DataFrame) -> GroupedData:
         block = F.pmod("key", F.lit(self.n_blocks)).cast("int")
@@ -113,56 +128,3 @@ def _distinct_texts(rows: pa.Table) -> pa.Table:
     takes_part = pc.and_not(docs["doc_id"].is_valid(), docs["is_copy"]).to_numpy()
     firsts = firsts[takes_part[firsts]]
     return docs.take(firsts[np.argsort(docs["doc_id"].take(firsts).to_numpy(), kind="stable")])
-
-
-def _slots(fingerprints: np.ndarray, n_buckets: int) -> np.ndarray:
-    """A fingerprint's bucket in the upper half, and its own lower half."""
-    buckets = ((fingerprints * SCRAMBLE >> _HALF) * np.uint64(n_buckets)) >> _HALF
-    return buckets << _HALF | fingerprints.astype(np.uint32)
-
-
-def _by_bucket(block: int, slots: np.ndarray, counts: np.ndarray) -> pa.Table:
-    buckets = (slots >> _HALF).astype(np.int32)
-    offsets = np.append(np.flatnonzero(changes(buckets)), len(slots))
-    return pa.table(
-        {
-            "block": np.full(len(offsets) - 1, block, np.int32),
-            "bucket": buckets[offsets[:-1]],
-            "slots": to_binary(slots.astype(np.uint32), offsets),
-            "counts": to_binary(counts.astype(np.uint32), offsets),
-        }
-    )
-
-
-def _add_up(bucket: pa.Table) -> pa.Table:
-    """Answer each block with the totals of its slots that more than one text holds."""
-    slots, offsets = from_binary(bucket["slots"], np.uint32)
-    # Sorting slot and position as one number is several times faster than an indirect sort.
-    ordered = np.sort(slots.astype(np.uint64) << _HALF | np.arange(len(slots), dtype=np.uint64))
-    order, firsts = ordered.astype(np.uint32), np.flatnonzero(changes(ordered >> _HALF))
-    sums = np.add.reduceat(from_binary(bucket["counts"], np.uint32)[0][order], firsts, dtype="i8")
-    totals = np.empty(len(slots), np.int64)
-    totals[order] = np.repeat(sums, np.diff(firsts, append=len(slots)))
-
-    is_shared = totals > 1
-    offsets = offsets_of(is_shared)[offsets]
-    answers = {
-        "block": bucket["block"],
-        "bucket": bucket["bucket"],
-        "slots": to_binary(slots[is_shared], offsets),
-        "counts": to_binary(totals[is_shared], offsets),
-    }
-    return pa.table(answers).filter(np.diff(offsets) > 0)
-
-
-def _holders(totals: pa.Table, n_buckets: int) -> Holders:
-    lower_halves, offsets = from_binary(totals["slots"], np.uint32)
-    buckets = np.repeat(totals["bucket"].to_numpy().astype(np.uint64), np.diff(offsets))
-    shared = pa.array(buckets << _HALF | lower_halves)
-    counts = np.append(from_binary(totals["counts"], np.int64)[0], 1)
-
-    def holders(fingerprints: np.ndarray) -> np.ndarray:
-        places = pc.index_in(_slots(fingerprints, n_buckets), shared)
-        return counts[places.fill_null(len(shared)).to_numpy()]
-
-    return holders

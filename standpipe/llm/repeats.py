@@ -32,7 +32,8 @@ from standpipe.llm.arrays import (
     sorted_sets,
     to_binary,
 )
-from standpipe.llm.blocks import Blocks, Holders
+from standpipe.llm.blocks import Blocks
+from standpipe.llm.counting import Holders
 from standpipe.llm.suffix_arrays import permuted_lcp, suffix_array
 
 MIN_BYTES = 50
@@ -51,7 +52,7 @@ _NOBODY = np.iinfo(np.int64).max
 _CUTS_SCHEMA = "key long, starts array<int>, size int"
 _PIECES_SCHEMA = f"{_CUTS_SCHEMA}, doc_id long, shard long, piece binary"
 _RESULT_SCHEMA = (
-    "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>,"
+    "key long, doc_id long, n_bytes long, spans array<struct<start: long, end: long>>,"
     " kept binary, mended string"
 )
 
@@ -86,7 +87,7 @@ def remove_repeats(
     )
     cleaned = blocks.with_notes(cuts, partial(_cut_out, length=min_bytes), _RESULT_SCHEMA)
     text = F.coalesce("mended", F.col("kept").cast("string"))
-    return cleaned.withColumn("text", text).drop("mended")
+    return cleaned.withColumn("text", text).drop("key", "mended")
 
 
 class _Pieces(NamedTuple):
@@ -295,6 +296,7 @@ def _cut_out(docs: pa.Table, cuts: pa.Table, length: int) -> pa.Table:
     span = pa.struct({"start": pa.int64(), "end": pa.int64()})
     return pa.table(
         {
+            "key": docs["key"],
             "doc_id": docs["doc_id"],
             "n_bytes": pc.binary_length(docs["text"]).cast(pa.int64()),
             "spans": pa.array(all_spans, pa.list_(span)),

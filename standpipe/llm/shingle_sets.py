@@ -22,7 +22,7 @@ from standpipe.llm.arrays import (
     sorted_sets,
     to_binary,
 )
-from standpipe.llm.blocks import Holders
+from standpipe.llm.counting import Holders
 
 SETS_SCHEMA = (
     "doc_id long, key long, size long, n_private long, prefix array<long>,"

@@ -80,3 +80,11 @@ def test_small_shards_and_short_windows_give_the_same_as_brute_force(spark):
 
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_rows_that_would_flood_a_block_all_get_their_result(spark):
+    own, quoting = prose(8, 1500), f"{prose(9, 1500)} {PASSAGE}"
+    distinct = [(1, PASSAGE), (2, own), (3, own), (4, quoting), (None, own)]
+    result = outcome(records(remove_repeats(documents(spark, distinct[:1] + distinct[1:] * 120))))
+    first, *others = brute_force(distinct, 50)
+    assert result == sorted([first, *others * 120], key=repr)
