@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from standpipe.llm.rows import named, packed, row_key, unpacked
+from standpipe.llm.rows import ROW, named, packed, row_key, unpacked
 from standpipe.llm.words import spaced_words
-from standpipe.operators.skew import splittable_join
+from standpipe.operators.skew import are_few, repeated, splittable_join
 from standpipe.sources.scratch import materialize
 
 # Each pass over the sources tries all midpoints that its halvings can reach.
@@ -65,30 +65,47 @@ def mix_sources(
 
     Null is a source like any other, and sources of equal size get equal weights. Documents without
     tokens, such as null and empty texts, are never drawn, and no rows give no rows. Ids may be null
-    or reused; repeated rows all count and are drawn together. Other columns pass through; one that
-    is named like a result is replaced by it.
+    or reused, and each repeat of a row is drawn as a document of its own. Other columns pass
+    through; one that is named like a result is replaced by it.
     """
     ledger = materialize(_ledger(docs, n_tokens))
-    draws = _draws(ledger, materialize(_weights(ledger, recipe)), recipe.seed)
+    weights = materialize(_weights(ledger, recipe))
+    rows, repeats = packed(docs, key=_whole_row_key()), ledger.where(F.col("n_rows") > 1)
+    lots = ledger.where(F.col("n_rows") == 1).withColumnRenamed("n_rows", "repeat")
+    if not repeats.isEmpty():
+        rows = _without_repeats(rows, repeats.select("key"))
+        lots = lots.unionByName(repeated(repeats, "n_rows", number="repeat"))
     results = {name: F.col(name) for name in ("n_tokens", "weight", "epoch", "position")}
-    return unpacked(packed(docs, key=row_key(F.col("source"))).join(draws, "key"), **results)
+    return unpacked(rows.join(_draws(lots, weights, recipe.seed), "key"), **results)
+
+
+def _whole_row_key() -> Column:
+    return row_key(F.to_json(F.struct("*").dropFields("text")))
+
+
+def _without_repeats(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row for each of the `keys`, and all other rows."""
+    keys = F.broadcast(keys) if are_few(keys.select("key.*")) else keys
+    once = rows.join(keys, "key", "left_semi").groupBy("key").agg(F.first(ROW).alias(ROW))
+    return rows.join(keys, "key", "left_anti").unionByName(once)
 
 
 def _ledger(docs: DataFrame, n_tokens: Column | None) -> DataFrame:
-    """The `origin` and `n_tokens` of each distinct row, and the `tokens` of all its repeats."""
+    """The `origin` and `n_tokens` of each distinct row, and in `n_rows` how often it occurs."""
     size = (F.size(spaced_words("text")) if n_tokens is None else n_tokens).cast("long")
     origin = F.struct(F.col("source").alias("source"))
     return (
-        docs.select(*named(key=row_key(F.col("source")), origin=origin, size=size))
+        docs.select(*named(key=_whole_row_key(), origin=origin, size=size))
         .groupBy("key", "origin")
-        .agg(F.max("size").alias("n_tokens"), F.sum("size").alias("tokens"))
-        .where(F.col("tokens") > 0)
+        .agg(F.max("size").alias("n_tokens"), F.count("*").alias("n_rows"))
+        .where(F.col("n_tokens") > 0)
     )
 
 
 def _weights(ledger: DataFrame, recipe: Recipe) -> DataFrame:
+    tokens = F.col("n_tokens") * F.col("n_rows")
     sources = materialize(
-        ledger.groupBy("origin").agg(*named(n_docs=F.count("*"), source_tokens=F.sum("tokens")))
+        ledger.groupBy("origin").agg(*named(n_docs=F.sum("n_rows"), source_tokens=F.sum(tokens)))
     )
     n_sources, total = sources.agg(F.count("*"), F.zeroifnull(F.sum("source_tokens"))).first()
     budget = total if recipe.budget is None else recipe.budget
@@ -131,8 +148,8 @@ def _lowest(passes: Callable[[Sequence[float]], dict[float, bool]]) -> float:
     return high
 
 
-def _draws(ledger: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
-    """One row per use of a document, with its `epoch` and `position`.
+def _draws(lots: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
+    """One row per use of a document (a `key` and `repeat`), with its `epoch` and `position`.
 
     A source of n documents has √n blocks, so even the largest source puts only about √n rows into
     the window over its blocks, and as many into that over one block's documents.
@@ -141,8 +158,8 @@ def _draws(ledger: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
     def shuffled(purpose: str, *columns: str) -> Column:
         return F.xxhash64(F.lit(seed), F.lit(purpose), *columns)
 
-    number = F.pmod(shuffled("deal", "key"), F.ceil(F.sqrt("n_docs")))
-    dealt = splittable_join(ledger, weights, "origin").withColumn(
+    number = F.pmod(shuffled("deal", "key", "repeat"), F.ceil(F.sqrt("n_docs")))
+    dealt = splittable_join(lots, weights, "origin").withColumn(
         "block", F.struct("origin", number.alias("number"))
     )
     in_epoch = Window.partitionBy("block.origin", "epoch").orderBy(
@@ -151,16 +168,18 @@ def _draws(ledger: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
     epochs = F.sequence(F.lit(0), F.floor(F.col("quota") / F.col("source_tokens")).cast("int"))
     schedule = (
         dealt.groupBy("block", "source_tokens", "quota")
-        .agg(F.sum("tokens").alias("tokens"))
+        .agg(F.sum("n_tokens").alias("n_tokens"))
         .withColumn("epoch", F.explode(epochs))
         .withColumn("start", F.col("epoch") * F.col("source_tokens") + _tokens_before(in_epoch))
         .where(F.col("start") < F.col("quota"))
         .select("block", "epoch", "start")
     )
-    in_block = Window.partitionBy("block").orderBy(shuffled("documents", "key"), "key")
+    in_block = Window.partitionBy("block").orderBy(
+        shuffled("documents", "key", "repeat"), "key", "repeat"
+    )
     position = F.try_divide(F.col("start") + F.col("middle"), "quota")
     return (
-        dealt.withColumn("middle", _tokens_before(in_block) + F.col("tokens") / 2)
+        dealt.withColumn("middle", _tokens_before(in_block) + F.col("n_tokens") / 2)
         .join(schedule, "block")
         .select("key", "n_tokens", "weight", "epoch", position.alias("position"))
         .where(F.col("position") < 1)
@@ -168,4 +187,4 @@ def _draws(ledger: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
 
 
 def _tokens_before(order: WindowSpec) -> Column:
-    return F.zeroifnull(F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    return F.zeroifnull(F.sum("n_tokens").over(order.rowsBetween(Window.unboundedPreceding, -1)))

@@ -73,6 +73,22 @@ def test_odd_rows_of_even_sources_are_drawn_once(spark):
     assert_rows(drawn, [(1, 30_000, 0.5, 0), (1, 10_000, 0.5, 0), *[(None, 10_000, 0.5, 0)] * 2])
 
 
+def test_a_much_repeated_row_is_drawn_within_its_quota_and_spread_out(spark):
+    rows = [(n, prose(n, 5), "web" if n < 300 else "books") for n in range(400)]
+    rows += [(-1, prose(1000, 5), "web")] * 600
+    drawn = records(mix_sources(corpus(spark, rows), Recipe(1.0, max_epochs=10)))
+    assert Counter(row["source"] for row in drawn) == {"web": 500, "books": 500}
+    positions = {row["position"] for row in drawn if row["doc_id"] == -1}
+    assert len(positions) == pytest.approx(500 * 2 / 3, abs=30)
+    assert min(positions) < 0.05 and max(positions) > 0.95
+
+
+def test_rows_that_differ_only_in_another_column_keep_their_values(spark):
+    rows = [(1, "the same text", "web", {"tag": tag}) for tag in "aab"]
+    docs = documents(spark, rows, ", source string, tags map<string, string>")
+    assert_rows(mix_sources(docs).select("tags.tag"), [("a",), ("a",), ("b",)])
+
+
 def test_no_documents_and_too_few(spark):
     assert mix_sources(corpus(spark, [])).count() == 0
     with pytest.raises(ValueError, match="don't fill"):
