@@ -11,7 +11,7 @@ would pass for boilerplate, and vanish from every one of them.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from standpipe.llm.rows import ROW, named, packed, row_key, unpacked
+from standpipe.llm.rows import ROW, named, packed, row_key, unpacked, with_findings
 from standpipe.llm.words import or_empty
 from standpipe.operators.skew import broadcast_if_few, splittable_join
 from standpipe.sources.scratch import materialize
@@ -57,7 +57,7 @@ def drop_boilerplate(
         .agg(F.collect_set("line_no").alias("dropped"))
     )
     text, lines = F.col(ROW)["text"], F.col("lines")
-    rows = packed(docs, key=row_key(site)).join(dropped, "key", "left")
+    rows = with_findings(packed(docs, key=row_key(site)), dropped)
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
     shortened = F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")
     return unpacked(

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from standpipe.llm.rows import named, packed, row_key, unpacked
+from standpipe.llm.rows import named, packed, row_key, unpacked, with_findings
 from standpipe.llm.words import plain_words, share_of, shingle_hash, starts
 from standpipe.operators.skew import are_few, broadcast_if_few, splittable_join
 from standpipe.sources.scratch import materialize
@@ -63,7 +63,7 @@ def flag_contamination(
         )
     )
     return unpacked(
-        packed(docs, key=row_key()).join(hits, "key", "left"),
+        with_findings(packed(docs, key=row_key()), hits),
         n_hit=F.zeroifnull("n_hit"),
         item_ids=F.coalesce("item_ids", F.array()),
         contaminated=F.col("n_hit").isNotNull(),
@@ -97,7 +97,7 @@ def _passages(
         hits = shingles.join(F.broadcast(prefixes), "token")
     else:
         # Shingles are shuffled without their document's words, which only the hits fetch.
-        hits = splittable_join(shingles.drop("words"), prefixes, "token")
+        hits = splittable_join(shingles.drop("words"), prefixes, "token").distinct()
         hits = hits.join(texts.dropDuplicates(["key"]), "key")
     return splittable_join(_verified(hits, min_containment), broadcast_if_few(items), "window")
 

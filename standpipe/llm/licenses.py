@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standpipe.llm.license_templates import PHRASES, TEMPLATES
-from standpipe.llm.rows import computed_once, named, packed, row_key, unpacked
+from standpipe.llm.rows import computed_once, named, packed, row_key, unpacked, with_findings
 from standpipe.llm.words import let, or_empty, plain_words, share_of, shingle_hash, starts
 from standpipe.operators.skew import are_few
 from standpipe.sources.scratch import materialize
@@ -70,7 +70,7 @@ def scan_licenses(
     rows = computed_once(rows, "mentions", _mentions(F.col("text"), phrases)).drop("text")
     matches = F.coalesce("matches", F.array())
     return unpacked(
-        rows.join(found, "key", "left"),
+        with_findings(rows, found),
         n_words=F.col("n_words"),
         mentions=F.col("mentions"),
         matches=matches,

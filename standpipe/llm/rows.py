@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from standpipe.sources.scratch import materialize
+
 ROW = "row"
 
 
@@ -34,6 +36,15 @@ def unpacked(rows: DataFrame, /, **results: Column) -> DataFrame:
     return rows.select(*own, *named(**results))
 
 
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add to the rows what was found for their `key`, or nulls.
+
+    The findings are stored first. Spark then knows whether they are few enough to leave the rows
+    where they are, and otherwise can split the repeats of one row over many tasks.
+    """
+    return rows.join(materialize(findings), "key", "left")
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column in a form that the optimizer won't copy into later filters."""
     return rows.withColumn(name, F.explode(F.array(value)))
