@@ -30,6 +30,11 @@ _SPAN = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "confirmed
 _SECRETS = pa.list_(pa.struct(_SPAN))
 _ARMOUR = r"-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 _ARMOURED = rf"({_ARMOUR}(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]++-----)"
+# Encoders break base64 into lines of 60 characters or more. A short line may end the run.
+_LINE_BREAK = r"[ \t]*\r?\n[ \t]*"
+_FULL_LINE = "[A-Za-z0-9+/]{60,}"
+_WRAPPED = rf"(?<![A-Za-z0-9+/]){_FULL_LINE}+(?:{_LINE_BREAK}{_FULL_LINE}+)*+"
+_LAST_LINE = rf"(?:{_LINE_BREAK}[A-Za-z0-9+/]++)?"
 
 
 class _Detector(NamedTuple):
@@ -59,7 +64,7 @@ def _armoured_key(block: str) -> str | None:
 
 def _encoded_key(encoded: str) -> str | None:
     """A key in base64, or a whole PEM block in base64, as configuration files hold it."""
-    data = from_base64(encoded)
+    data = from_base64("".join(encoded.split()))
     wrapped = re.search(_ARMOURED, data.decode("latin-1"))
     return _armoured_key(wrapped[1]) if wrapped else private_key(data)
 
@@ -73,6 +78,9 @@ _DETECTORS = (
     _Detector("[0-9a-f]{24}", "([0-9a-f]{24,})", _at_least(24, "hex")),
     _Detector(_ARMOUR, _ARMOURED, _armoured_key),
     _Detector("[A-Za-z0-9+/_-]{64}", "([A-Za-z0-9+/_-]{64,}={0,2})", _encoded_key),
+    # What follows the full lines may be the key's last line, or the next word of the text.
+    _Detector(_FULL_LINE + _LINE_BREAK, f"({_WRAPPED}{_LAST_LINE}=?=?)", _encoded_key),
+    _Detector(_FULL_LINE + _LINE_BREAK, f"({_WRAPPED})", _encoded_key),
     _Detector(
         "[0-9A-Fa-f]{96}", "([0-9A-Fa-f]{96,})", lambda digits: private_key(bytes.fromhex(digits))
     ),

@@ -23,9 +23,12 @@ def der(tag: int, *contents: bytes) -> bytes:
     return bytes([tag]) + size + body
 
 
+def wrapped(data: bytes, width: int = 64) -> str:
+    return "\n".join(textwrap.wrap(b64(data), width))
+
+
 def armoured(label: str, data: bytes, extra: str = "") -> str:
-    body = "\n".join(textwrap.wrap(b64(data), 64))
-    return f"-----BEGIN {label}-----\n{extra}{body}\n-----END {label}-----"
+    return f"-----BEGIN {label}-----\n{extra}{wrapped(data)}\n-----END {label}-----"
 
 
 def jwt(header: object, signature_bytes: int) -> str:
@@ -51,6 +54,10 @@ CONFIRMED = [
     (RSA_PEM.replace("\n", "\\n"), "rsa_key"),
     (b64(RSA_PEM.encode()), "rsa_key"),
     (b64(RSA), "rsa_key"),
+    (wrapped(RSA), "rsa_key"),
+    (wrapped(RSA, 62), "rsa_key"),
+    (wrapped(OPENSSH, 70).replace("\n", "\r\n    "), "openssh_key"),
+    (wrapped(RSA_PEM.encode(), 76), "rsa_key"),
     (PKCS8.hex().upper(), "pkcs8_key"),
     (armoured("PRIVATE KEY", PKCS8), "pkcs8_key"),
     (armoured("EC PRIVATE KEY", EC), "ec_key"),
@@ -71,6 +78,8 @@ LOOK_ALIKES = [
     "-----BEGIN PRIVATE KEY-----\n<your key hére>\n-----END PRIVATE KEY-----",
     b64(der(0x30, ALGORITHM, der(3, FILLER * 2))),
     b64(b"\x89PNG" + FILLER * 50),
+    wrapped(b"\x89PNG" + FILLER * 5000),
+    wrapped(RSA[:-9]),
     "3" * 97,
     jwt({"alg": "HS256"}, 31),
     jwt({"alg": "none", "typ": "JWT"}, 32),
@@ -101,6 +110,12 @@ def test_look_alikes_are_not(confirmed, number):
     assert confirmed[len(CONFIRMED) + number] == []
 
 
+def test_a_wrapped_key_ends_before_the_next_line_of_text(spark):
+    keys = [wrapped(RSA, 62), wrapped(RSA)]
+    found = spans_by_id(spark, [f"{key}\nRegards" for key in keys])
+    assert found == {n: [("rsa_key", 0, len(key), True)] for n, key in enumerate(keys)}
+
+
 def pattern_spans(text: str) -> list[tuple]:
     names = "(?ai)(password|passwd|secret|token|api_?key)"
     kinds = [
