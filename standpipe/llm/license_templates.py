@@ -75,6 +75,10 @@ TEMPLATES = (
     ("cc-by-sa-name", "cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     ("cc-by-nc-notice", "cc-by-nc", "CC BY-NC"),
     ("cc-by-nc-name", "cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    ("cc-by-nc-sa-notice", "cc-by-nc-sa", "CC BY-NC-SA"),
+    ("cc-by-nc-sa-name", "cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+    ("cc-by-nc-nd-notice", "cc-by-nc-nd", "CC BY-NC-ND"),
+    ("cc-by-nc-nd-name", "cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
     ("cc-by-nd-notice", "cc-by-nd", "CC BY-ND"),
     ("cc-by-nd-name", "cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
     ("reserved-notice", "all-rights-reserved", "All rights reserved"),
