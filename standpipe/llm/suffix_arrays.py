@@ -11,6 +11,8 @@ from standpipe.llm.arrays import changes, offsets_of, ranges
 
 # From this many suffixes per symbol on, whole buckets are moved faster than single suffixes.
 _WIDE_BUCKET = 256
+# Substrings of up to this many symbols are sorted faster by their symbols than by inducing.
+_SHORT_SUBSTRING = 64
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -25,13 +27,14 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     is_smaller = _classify(text)
     is_leftmost = is_smaller & ~np.roll(is_smaller, 1)
     leftmost = np.flatnonzero(is_leftmost)
-    # Inducing from the leftmost suffixes in any order sorts the substrings between them.
-    roughly = _induce(text, is_smaller, leftmost)
-    order = (np.cumsum(is_leftmost) - 1)[roughly[is_leftmost[roughly]]]
-    names = _name_substrings(text, leftmost, order)
-    if names.max() + 1 < len(names):
-        order = suffix_array(names)
-    return _induce(text, is_smaller, leftmost[order])[1:]
+    if np.diff(leftmost).max(initial=0) < _SHORT_SUBSTRING:
+        names = _name_short_substrings(2 * text.astype(np.int64) + is_smaller, leftmost)
+    else:
+        # Inducing from the leftmost suffixes in any order sorts the substrings between them.
+        roughly = _induce(text, is_smaller, leftmost)
+        order = (np.cumsum(is_leftmost) - 1)[roughly[is_leftmost[roughly]]]
+        names = _name_substrings(text, leftmost, order)
+    return _induce(text, is_smaller, leftmost[_sort_reduced(names)])[1:]
 
 
 def permuted_lcp(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -88,6 +91,44 @@ def _name_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray)
     return names
 
 
+def _name_short_substrings(symbols: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+    """How many substrings sort before each one. Every pass splits ties by the next few symbols.
+
+    A symbol includes whether its suffix is smaller, so no substring is the beginning of another.
+    """
+    ends = np.append(leftmost[1:], leftmost[-1])
+    bits = int(symbols.max()).bit_length()
+    names, tied, depth = np.zeros(len(leftmost), np.int64), np.arange(len(leftmost)), 0
+    while tied.size:
+        keys, starts, lasts = names[tied], leftmost[tied], ends[tied]
+        for _ in range((63 - len(leftmost).bit_length()) // bits):
+            keys = keys << bits | symbols[np.minimum(starts + depth, lasts)]
+            depth += 1
+        order, places = np.argsort(keys), np.arange(len(tied))
+        tied, is_new = tied[order], changes(keys[order])
+        tie_starts = np.maximum.accumulate(places * changes(names[tied]))
+        names[tied] += np.maximum.accumulate(places * is_new) - tie_starts
+        is_alone = is_new & np.roll(is_new, -1)
+        tied = tied[~is_alone & (leftmost[tied] + depth <= ends[tied])]
+    return names
+
+
+def _sort_reduced(names: np.ndarray) -> np.ndarray:
+    """The suffix array of the names, by recursion.
+
+    A unique name ends every comparison, so the recursion needs it only right after a shared one.
+    """
+    sizes = np.bincount(names)
+    is_shared = sizes[names] > 1
+    needed = np.flatnonzero(is_shared | np.roll(is_shared, 1))
+    renamed = np.cumsum(np.bincount(names[needed]) > 0)[names[needed]] - 1
+    in_order = needed[suffix_array(renamed)]
+    order = np.empty(len(names), np.int64)
+    order[offsets_of(sizes)[names]] = np.arange(len(names))
+    order[np.repeat(sizes > 1, sizes)] = in_order[is_shared[in_order]]
+    return order
+
+
 def _induce(text: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Put the seeds at the ends of their buckets, and derive all other suffixes' places.
 
