@@ -11,6 +11,7 @@ COLUMNS = {
     "pages": ("page_id", "url", "html"),
     "benchmark": ("item_id", "text"),
     "labels": ("doc_id", "quality"),
+    "embeddings": ("vec_id", "embedding"),
     "conversations": ("conv_id", "turn", "role", "text"),
 }
 # Parquet's usual row group. A smaller file is often a single one, which only one task can read.
