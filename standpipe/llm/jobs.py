@@ -1,5 +1,7 @@
 """Each operator applied, with its production settings, to the tables of one folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,19 +9,26 @@ from standpipe.llm import (
     boilerplate,
     chat,
     decontamination,
+    filter_audit,
     html_text,
     jaccard,
     licenses,
     mixing,
+    personal_data,
     quality,
     repeats,
     secret_scans,
+    whitening,
 )
 from standpipe.llm.rows import named
 from standpipe.llm.tables import read_table
 from standpipe.llm.words import plain_words
 from standpipe.sources.scratch import materialize
 
+# Embeddings are reported on a grid of integers: so many steps to 1, from this origin.
+_GRID_STEPS = 64
+_GRID_ORIGIN = 1_000_000
+
 
 def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell for each document which licences it names, where, and which it quotes."""
@@ -150,17 +159,20 @@ def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count and locate the credentials in each document, without repeating them."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    fields = ("kind", "start", "end")
-
-    def count(kind: str) -> Column:
-        return F.size(F.filter("secrets", lambda secret: secret["kind"] == kind)).cast("long")
-
     by_pattern = F.filter("secrets", lambda secret: ~secret["confirmed"])
     return secret_scans.find_secrets(docs).select(
-        "doc_id",
-        *(count(kind).alias(f"n_{kind}") for kind in secret_scans.PATTERN_KINDS),
-        F.sha2(_spelled_out(by_pattern, *fields), 256).alias("base_sha256"),
-        _spelled_out(F.col("secrets"), *fields).alias("spans"),
+        "doc_id", *_span_summary(F.col("secrets"), by_pattern, secret_scans.PATTERN_KINDS)
+    )
+
+
+def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count and locate the personal data in each document, without repeating it."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    tagger = personal_data.train_tagger(personal_data.planted_examples(docs))
+    found = F.col("personal_data")
+    by_pattern = F.filter(found, lambda span: span["by_pattern"])
+    return personal_data.find_personal_data(docs, tagger).select(
+        "doc_id", *_span_summary(found, by_pattern, personal_data.PATTERN_KINDS)
     )
 
 
@@ -177,6 +189,115 @@ def page_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return boilerplate.drop_boilerplate(texts, F.col("host")).withColumnRenamed("doc_id", "page_id")
 
 
+def whitening_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give each embedding's 16 strongest whitened components, fitted to the distinct embeddings.
+
+    Entries are first rounded down to a grid of integers, on which copies and sums are exact. Rows
+    that the fit leaves out, or whose entries lie beyond that grid's 64 bits, are dropped. The
+    `deviation` is n² times the squared distance from the mean, or null if that exceeds 64 bits.
+    """
+    vector = F.col("embedding")
+    on_grid = F.transform(vector, lambda x: F.floor(x.cast("double") * _GRID_STEPS) + _GRID_ORIGIN)
+    rows = (
+        read_table(spark, sf_dir, "embeddings")
+        .where(whitening.is_usable(vector, largest=(2**63 - 2 * _GRID_ORIGIN) / _GRID_STEPS))
+        .select("vec_id", on_grid.alias("embedding"))
+    )
+    fitted = whitening.distinct_vectors(rows)
+    model = whitening.fit_whitening(fitted, n_components=16)
+    whitened = whitening.whiten(rows, model).withColumn("deviation", _deviation(vector, model))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        *named(
+            component=F.col("pos") + 1,
+            n=F.lit(model.n).cast("long"),
+            deviation=F.col("deviation"),
+            whitened=F.col("col"),
+            explained=F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos"),
+            identity_error=F.lit(whitening.identity_error(fitted, model)),
+        ),
+    )
+
+
+def _deviation(vector: Column, model: whitening.Whitening) -> Column:
+    sums = F.lit([str(total) for total in model.sums]).try_cast("array<long>")
+    offsets = F.zip_with(
+        vector, sums, lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(model.n)), total)
+    )
+    return F.aggregate(
+        offsets, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x))
+    )
+
+
+def filter_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell for each language what five filters remove, and at what cost, in each of their orders.
+
+    A fails short texts, B repetitive ones, C those with many capitals, D those with symbols, and E
+    copies. `good_lost` and `toxic_lost` count the removed documents that are labelled so.
+    """
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    audit = filter_audit.audit_filters(
+        filter_audit.measure_documents(docs, labels, part=F.col("lang")),
+        fails=dict(zip("ABCDE", filter_audit.common_filters().values(), strict=True)),
+        part=F.col("part"),
+        losses={"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")},
+    )
+    counts = ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+    order = F.array_join("filter_order", "").alias("filter_order")
+    return audit.select("part", order, "step", *counts)
+
+
+FILTER_REPORT_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+verdicts AS (
+    SELECT part, concat(
+               if(len(words) < 200, 'A', ''),
+               if(100 * list_unique(words) < 50 * len(words), 'B', ''),
+               if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+               if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+               if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders AS (
+    SELECT '' AS filter_order
+    UNION ALL
+    SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)),
+fates AS (
+    SELECT *, instr(filter_order, letter)::INT AS step, contains(failed, letter) AS fails,
+           translate(failed, left(filter_order, step - 1), '') = failed AS arrives
+    FROM (SELECT *, count(*) AS n FROM verdicts GROUP BY ALL), orders, letters
+    WHERE length(filter_order) = 5)
+SELECT part, filter_order, step,
+       sum(if(arrives AND NOT fails, n, 0))::BIGINT AS kept,
+       sum(if(arrives AND fails, n, 0))::BIGINT AS removed,
+       sum(if(fails AND NOT arrives, n, 0))::BIGINT AS redundant,
+       sum(if(failed = letter, n, 0))::BIGINT AS unique_fails,
+       sum(if(arrives AND fails AND good, n, 0))::BIGINT AS good_lost,
+       sum(if(arrives AND fails AND toxic, n, 0))::BIGINT AS toxic_lost,
+       sum(removed) OVER (PARTITION BY part, letter)::BIGINT AS shapley
+FROM fates GROUP BY part, filter_order, step, letter
+"""
+
+
+def _span_summary(spans: Column, by_pattern: Column, kinds: Sequence[str]) -> list[Column]:
+    """The number of pattern matches of each kind, a digest of them, and all the spans."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda span: span["kind"] == kind)).cast("long")
+
+    fields = ("kind", "start", "end")
+    return [
+        *(count(kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(_spelled_out(by_pattern, *fields), 256).alias("base_sha256"),
+        _spelled_out(spans, *fields).alias("spans"),
+    ]
+
+
 def _spelled_out(spans: Column, *fields: str) -> Column:
     each = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
     return F.array_join(each, ",")

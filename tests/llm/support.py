@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from standpipe.llm.tables import COLUMNS
+
 _SYLLABLES = "ba be di do fu ga hi jo ka lu mé ni ño pa qu ro sü ta ve wo xi yo zu 水".split()
 # Names that the operators use for their working columns, and names that need quoting.
 CLASHING = (
@@ -67,7 +69,7 @@ def spaced_words(text: str | None) -> list[str]:
 def corpus_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables of a corpus folder."""
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark", "labels", "pages", "conversations"):
+        for name in COLUMNS:
             database.execute(f"CREATE VIEW {name} AS FROM '{Path(folder, name)}.parquet'")
         result = database.sql(statement)
         return list(result.columns), result.fetchall()

@@ -35,6 +35,8 @@ ROW_FOR_EACH = {
     "license_report": "doc_id FROM documents",
     "quality_report": "doc_id FROM documents",
     "secret_report": "doc_id FROM documents",
+    "personal_data_report": "doc_id FROM documents",
+    "whitening_report": "vec_id FROM embeddings, range(16)",
     "page_texts": "page_id FROM pages",
     "page_contents": "page_id FROM pages",
     "formatted_chats": "DISTINCT conv_id FROM conversations",
@@ -48,7 +50,7 @@ def results(spark, sample_dir):
         result = getattr(jobs, name)(spark, sample_dir)
         return result, rows_of(result)
 
-    return run_all([*ROW_FOR_EACH, "source_mixture"], run)
+    return run_all([*ROW_FOR_EACH, "source_mixture", "filter_report"], run)
 
 
 @pytest.mark.parametrize("name", ROW_FOR_EACH)
@@ -57,7 +59,7 @@ def test_a_job_covers_its_whole_table(results, sample_dir, name):
     assert_rows(ids, corpus_sql(sample_dir, f"SELECT {ROW_FOR_EACH[name]}")[1])
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_report", "contamination_report"])
+@pytest.mark.parametrize("name", ["near_duplicate_report", "contamination_report", "filter_report"])
 def test_a_job_gives_what_its_sql_states(results, sample_dir, name):
     result, rows = results[name].result()
     columns, expected = corpus_sql(sample_dir, statement_of(getattr(jobs, name)))
