@@ -13,11 +13,31 @@ MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
+def size_measures(rows: DataFrame) -> list[Column]:
+    """Aggregates that give the arguments of `may_broadcast`."""
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    return [F.count("*"), sum_or_zero(F.octet_length(as_text))]
+
+
+def may_broadcast(n_rows: int, n_bytes: int) -> bool:
+    """Whether rows of this measured size may be sent to every executor."""
+    return n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
+
+
 def are_few(rows: DataFrame) -> bool:
     """Whether the rows are few and short enough to be broadcast."""
-    length = F.octet_length(F.concat_ws("", *rows.columns))
-    n_rows, n_bytes = rows.agg(F.count("*"), sum_or_zero(length)).first()
-    return n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
+    return may_broadcast(*rows.agg(*size_measures(rows)).first())
+
+
+def planned_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the rows' size, from that of their files. It reads no rows."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_broadcast_anyway(rows: DataFrame) -> bool:
+    """Whether Spark takes the rows to be so few that it would join them without a shuffle."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return planned_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
@@ -54,7 +74,8 @@ def splittable_join(
 
 
 def _wrapped(key: str) -> Column:
-    return F.when(F.isnotnull(key), F.col(key))
+    """The key itself, in a form that the optimizer doesn't see through, nullable or not."""
+    return F.greatest(key, key)
 
 
 def splittable_left_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
