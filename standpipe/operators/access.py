@@ -29,10 +29,14 @@ from standpipe.sources.scratch import materialize
 
 
 def combined_analysis(
-    sources: DataFrame, visits: DataFrame, locations: DataFrame, tests: DataFrame
+    sources: DataFrame,
+    visits: DataFrame,
+    locations: DataFrame,
+    tests: DataFrame,
+    paired: bool = False,
 ) -> DataFrame:
     """Every first visit with its place, its source and each test's corrected result, if any."""
-    return combined_of_details(visit_details(sources, visits, locations, tests))
+    return combined_of_details(visit_details(sources, visits, locations, tests, paired))
 
 
 def combined_of_details(details: DataFrame) -> DataFrame:

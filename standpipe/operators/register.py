@@ -127,16 +127,24 @@ def revisited_top_scores(
 
 
 def visit_details(
-    sources: DataFrame, visits: DataFrame, locations: DataFrame, tests: DataFrame
+    sources: DataFrame,
+    visits: DataFrame,
+    locations: DataFrame,
+    tests: DataFrame,
+    paired: bool = False,
 ) -> DataFrame:
     """Every combination of a visit, its source, its location and each of the source's tests.
 
     `results` is the corrected result. A source without tests keeps its rows, with a null there.
+    Sources and tests that are `paired` in equal, even buckets are joined where they lie.
     """
     results = fix_pollution_results(tests).select("source_id", "results")
     # Without null ids, both halves of the left join need the same rows and share their shuffle.
     registered = sources.select(*SOURCE_COLUMNS).where(F.isnotnull("source_id"))
-    tested = splittable_left_join(registered, results, "source_id")
+    if paired:
+        tested = registered.join(results, "source_id", "left")
+    else:
+        tested = splittable_left_join(registered, results, "source_id")
     # Locations come last, so that their addresses pass through one shuffle only.
     return splittable_join(declared(visits, "visits"), tested, "source_id").join(
         declared(locations, "locations"), "location_id"

@@ -81,9 +81,10 @@ def _sites(
     locations: DataFrame,
     tests: DataFrame,
     first_visit_only: bool,
+    paired: bool,
 ) -> DataFrame:
     chosen = visits.where(is_first_visit()) if first_visit_only else visits
-    return visit_details(sources, chosen, locations, tests)
+    return visit_details(sources, chosen, locations, tests, paired)
 
 
 def source_site_details(
@@ -92,9 +93,11 @@ def source_site_details(
     locations: DataFrame,
     tests: DataFrame,
     first_visit_only: bool = False,
+    paired: bool = False,
 ) -> DataFrame:
     """Each source with its address and corrected result, once per visit and test."""
-    return _sites(sources, visits, locations, tests, first_visit_only).select(*_SITE_COLUMNS)
+    sites = _sites(sources, visits, locations, tests, first_visit_only, paired)
+    return sites.select(*_SITE_COLUMNS)
 
 
 def improvement_plan(
@@ -104,9 +107,11 @@ def improvement_plan(
     tests: DataFrame,
     long_queue: int = LONG_QUEUE,
     first_visit_only: bool = False,
+    paired: bool = False,
 ) -> DataFrame:
     """The `source_site_details` with the work each row calls for, null where there is none."""
-    return plan_of_details(_sites(sources, visits, locations, tests, first_visit_only), long_queue)
+    sites = _sites(sources, visits, locations, tests, first_visit_only, paired)
+    return plan_of_details(sites, long_queue)
 
 
 def plan_of_details(details: DataFrame, long_queue: int = LONG_QUEUE) -> DataFrame:

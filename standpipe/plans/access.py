@@ -22,7 +22,8 @@ _TYPE_SHARES = ", ".join(
 
 def combined_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish first visits with place, source and corrected result as `combined_analysis_table`."""
-    combined = access.combined_analysis(*Inputs(spark, data_dir).site_tables())
+    inputs = Inputs(spark, data_dir)
+    combined = access.combined_analysis(*inputs.site_tables(), inputs.are_paired)
     return publish_view(combined, "combined_analysis_table")
 
 

@@ -15,8 +15,9 @@ def improvement_plan(
     first_visit_only: bool = False,
 ) -> DataFrame:
     """Decide, visit by visit, what repair a source's type, corrected test and queue call for."""
-    tables = Inputs(spark, data_dir).site_tables()
-    return repairs.improvement_plan(*tables, long_queue, first_visit_only)
+    inputs = Inputs(spark, data_dir)
+    tables = inputs.site_tables()
+    return repairs.improvement_plan(*tables, long_queue, first_visit_only, inputs.are_paired)
 
 
 IMPROVEMENT_PLAN_SQL = f"""
@@ -31,7 +32,8 @@ def source_site_details(
     spark: SparkSession, data_dir: str, first_visit_only: bool = False
 ) -> DataFrame:
     """List each visited source with its address and corrected test result."""
-    return repairs.source_site_details(*Inputs(spark, data_dir).site_tables(), first_visit_only)
+    inputs = Inputs(spark, data_dir)
+    return repairs.source_site_details(*inputs.site_tables(), first_visit_only, inputs.are_paired)
 
 
 SOURCE_SITE_DETAILS_SQL = f"SELECT * EXCLUDE (improvements) FROM ({IMPROVEMENT_PLAN_SQL})"

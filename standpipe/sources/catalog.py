@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from standpipe.sources.buckets import enter_folder
 from standpipe.sources.files import SharedPath
 from standpipe.sources.outputs import Outputs, StoredTable
 
@@ -26,8 +27,8 @@ def create_database(outputs: Outputs, database: str) -> None:
 def publish_table(table: StoredTable, name: str) -> DataFrame:
     """Enter a table that was written in one piece in the catalog, and return what it reads.
 
-    The entry is external, so replacing it touches no files. Anyone else's table of the same name
-    is refused, because dropping it could delete its data.
+    The entry declares any buckets. It is external, so replacing it touches no files. Anyone else's
+    table of the same name is refused, because dropping it could delete its data.
     """
     spark = table.spark
     (folder,) = table.data_folders()
@@ -36,5 +37,5 @@ def publish_table(table: StoredTable, name: str) -> DataFrame:
         if (entry.tableType, entry.description) != ("EXTERNAL", _OWN_ENTRY):
             raise ValueError(f"{name} already exists and was not published by standpipe")
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    location = SharedPath(spark, folder).uri()
-    return spark.catalog.createTable(name, location, "parquet", table.read().schema, _OWN_ENTRY)
+    layout = table.layout()
+    return enter_folder(spark, name, folder, layout.schema, layout.buckets, _OWN_ENTRY)

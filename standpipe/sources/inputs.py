@@ -20,6 +20,8 @@ from standpipe.sources.schemas import SCHEMAS, SchemaError, check_schema
 # The tables that many operators take together, in the order of their arguments.
 SITE_TABLES = ("water_source", "visits", "locations", "well_pollution")
 AUDIT_TABLES = ("auditor_report", "visits", "water_quality", "employee")
+# The tables that are loaded in equal buckets by `source_id`. Visits aren't: one tap has too many.
+PAIRED_TABLES = ("water_source", "well_pollution")
 
 # The most input that one micro-batch of a stream takes in, unless a single file is larger.
 BATCH_BYTES = 256 * 2**30
@@ -108,8 +110,23 @@ class Inputs:
         return dict(zip(names, self.tables(*names), strict=True))
 
     def site_tables(self) -> SiteTables:
-        """The sources with their visits, locations and well tests."""
-        return SiteTables(*self.tables(*SITE_TABLES))
+        """The sources with their visits, locations and well tests.
+
+        Where they `are_paired`, sources and tests are read by bucket; see `buckets`.
+        """
+        tables = SiteTables(*self.tables(*SITE_TABLES))
+        if not self.are_paired:
+            return tables
+        sources, tests = (self._stored(name).read_bucketed() for name in PAIRED_TABLES)
+        return tables._replace(sources=sources, tests=tests)
+
+    @cached_property
+    def are_paired(self) -> bool:
+        """Whether the sources and their tests are stored in equal buckets."""
+        if any(map(self.has_files, PAIRED_TABLES)):
+            return False
+        sources, tests = (self._stored(name).layout().buckets for name in PAIRED_TABLES)
+        return sources is not None and sources == tests
 
     def audit_tables(self) -> list[DataFrame]:
         """The audit with the visits, their scores and the employees."""

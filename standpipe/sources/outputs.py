@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from standpipe.sources.buckets import Buckets, if_even, read_buckets, write_buckets
 from standpipe.sources.commits import Commit, Commits
 from standpipe.sources.files import SharedPath
 from standpipe.sources.schemas import SchemaError
@@ -41,7 +42,7 @@ class Layout(NamedTuple):
     """A table's columns, partitions and order.
 
     With an `upsert_key`, later rows replace earlier ones. Readers don't see the rows in which the
-    column `hidden_if` is true.
+    column `hidden_if` is true. Only a table in one piece has `buckets`.
     """
 
     schema: StructType
@@ -49,6 +50,7 @@ class Layout(NamedTuple):
     upsert_key: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     hidden_if: str | None = None
+    buckets: Buckets | None = None
 
 
 class _Piece(NamedTuple):
@@ -89,6 +91,14 @@ class StoredTable:
         """Whether anything has been committed."""
         return self._commits.last() is not None
 
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._state().number
+
+    def layout(self) -> Layout | None:
+        """How the table is stored, if it exists."""
+        return self._state().layout
+
     def batches(self) -> list[str]:
         """The batches written so far, oldest first."""
         return [commit.batch for commit in self._commits.history() if commit.batch]
@@ -120,6 +130,14 @@ class StoredTable:
         rows = self._merged(pieces, layout)
         return rows.where(~F.col(layout.hidden_if)) if layout.hidden_if else rows
 
+    def read_bucketed(self) -> DataFrame:
+        """The same as `read`, but so that Spark makes use of the table's buckets, if it has any."""
+        _, layout, pieces = self._existing_state()
+        if not (layout.buckets and pieces):
+            return self.read()
+        folder = self._data_folder(pieces[0].number)
+        return read_buckets(self.spark, folder, layout.schema, layout.buckets)
+
     def create(self, layout: Layout) -> "StoredTable":
         """Declare the table, with no rows, unless it exists."""
         if not self.exists():
@@ -135,11 +153,14 @@ class StoredTable:
     ) -> DataFrame:
         """Make the rows the whole table, unless `batch` is what it holds, and read it back.
 
-        `check` sees the written rows before anyone else does, and may raise to reject them.
+        `check` sees the written rows before anyone else does, and may raise to reject them. Without
+        a `layout`, the table keeps any buckets that the new rows fill evenly.
         """
         if batch and self.holds(batch):
             return self.read()
-        state = self._state()._replace(layout=layout or Layout(rows.schema))
+        state = self._state()
+        buckets = state.layout and state.layout.buckets
+        state = state._replace(layout=layout or Layout(rows.schema, buckets=if_even(rows, buckets)))
         pieces = [self._write(rows, state, batch)]
         written = self._merged(pieces, state.layout)
         if check:
@@ -147,16 +168,23 @@ class StoredTable:
         self._commit(state._replace(pieces=pieces), "replace", batch)
         return written
 
-    def append(self, rows: DataFrame, batch: str = "") -> None:
-        """Add the rows, unless `batch` was written before. Columns that they lack are null."""
+    def append(
+        self, rows: DataFrame, batch: str = "", check: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Add the rows, unless `batch` was written before or `check` rejects them as written.
+
+        Columns that they lack are null.
+        """
         if batch and self.has_batch(batch):
             return
         state = self._state()
-        state = state._replace(layout=state.layout or Layout(rows.schema))
+        state = state._replace(layout=(state.layout or Layout(rows.schema))._replace(buckets=None))
         declared = {(field.name, field.dataType.simpleString()) for field in state.layout.schema}
         if strays := sorted(set(rows.dtypes) - declared):
             raise SchemaError(f"the table at {self.folder} has no columns {strays}")
         pieces = [*state.pieces, self._write(rows, state, batch)]
+        if check:
+            check(self._merged(pieces[-1:], state.layout))
         self._commit(state._replace(pieces=pieces), "append", batch)
 
     def compact(self) -> None:
@@ -190,13 +218,19 @@ class StoredTable:
             # The partition that a row comes from lets the sort divide a hot key between tasks.
             rows = rows.orderBy(*layout.sort_by, F.spark_partition_id())
             options = {"parquet.page.row.count.limit": _SORTED_PAGE_ROWS}
-        writer = rows.write.options(**options).partitionBy(*layout.partition_by)
-        writer.parquet(self._data_folder(number))
+        if layout.buckets:
+            write_buckets(rows, self._data_folder(number), layout.buckets)
+        else:
+            writer = rows.write.options(**options).partitionBy(*layout.partition_by)
+            writer.parquet(self._data_folder(number))
         _log.info("wrote %s", self._data_folder(number))
         return _Piece(number, self._data_path(number).size(), batch)
 
     def _merged(self, pieces: Sequence[_Piece], layout: Layout) -> DataFrame:
         """The rows of the pieces, without those that a later one replaces."""
+        if pieces and not (layout.upsert_key or layout.partition_by):
+            folders = (self._data_folder(piece.number) for piece in pieces)
+            return self.spark.read.schema(layout.schema).parquet(*folders)
         versions, key = self._scan(pieces, layout), layout.upsert_key
         if not key or len(pieces) < 2:
             return versions.drop(_COMMIT)
@@ -209,6 +243,8 @@ class StoredTable:
         return oldest.join(changes, same_key, "left_anti").drop(_COMMIT).union(newest(changes, key))
 
     def _scan(self, pieces: Sequence[_Piece], layout: Layout) -> DataFrame:
+        if _COMMIT in map(str.lower, layout.schema.names):
+            raise SchemaError(f"the table at {self.folder} needs the name {_COMMIT} for itself")
         schema = StructType([*layout.schema]).add(_COMMIT, "long")
         if not pieces:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -226,8 +262,10 @@ class StoredTable:
         if not (commit := self._commits.last()):
             return _State()
         content = self._commits.read(commit)
-        layout = content["layout"] | {"schema": StructType.fromJson(content["layout"]["schema"])}
-        return _State(commit.number, Layout(**layout), [*map(_Piece._make, content["pieces"])])
+        saved = Layout(**content["layout"])
+        buckets = saved.buckets and Buckets(*saved.buckets)
+        layout = saved._replace(schema=StructType.fromJson(saved.schema), buckets=buckets)
+        return _State(commit.number, layout, [*map(_Piece._make, content["pieces"])])
 
     def _existing_state(self) -> _State:
         state = self._state()
@@ -257,3 +295,7 @@ class Outputs:
         """The tables that are stored in the folder."""
         entries = SharedPath(self.spark, self.folder).names()
         return [name for name in entries if name.isidentifier() and self.table(name).exists()]
+
+    def namesake(self, name: str) -> str | None:
+        """The stored table that SQL, which ignores case, would take this name for."""
+        return next((own for own in self.names() if own.lower() == name.lower()), None)
