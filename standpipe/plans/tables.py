@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from standpipe.operators import linkage, profiling
 from standpipe.parallel import in_parallel
-from standpipe.plans.views import run_query
+from standpipe.plans.views import Names, checked_name
+from standpipe.session import session_like
+from standpipe.sources.buckets import Buckets, if_even
 from standpipe.sources.catalog import create_database, publish_table
-from standpipe.sources.inputs import Inputs
-from standpipe.sources.outputs import FolderInUseError, Outputs
-from standpipe.sources.schemas import FIELD_TABLES, SCHEMAS, SURVEY_KEYS, SchemaError
+from standpipe.sources.inputs import PAIRED_TABLES, Inputs
+from standpipe.sources.outputs import FolderInUseError, Layout, Outputs
+from standpipe.sources.schemas import FIELD_TABLES, SCHEMAS, SURVEY_KEYS
 
 # Every visit with each of its scores, if any. As two halves, rather than as a left join, Spark can
 # split a much-repeated row of either table between tasks.
@@ -28,23 +30,39 @@ FROM visit ANTI JOIN (SELECT DISTINCT record_id AS scored FROM water_quality)
     ON record_id = scored + 0
 """
 
+# Only Spark's newer Parquet reader can answer a count from the files' footers.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "csv",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 def survey_load(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     database: str = "water_survey",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Store the eight survey tables as named tables of a database, and count their rows and keys.
 
     All schemas are checked before anything is stored. Loading the same files again writes nothing.
+    The register and the well tests are stored in sorted `buckets` by source, so that later jobs
+    join them without a shuffle. There is one per shuffle partition by default, and none for 0 or
+    for a table with a hot source.
     """
     inputs, outputs = Inputs(spark, data_dir, check_every_file=True), Outputs(spark, output_dir)
     tables = inputs.read_all(*SURVEY_KEYS)
     batch = inputs.fingerprint(*tables)
-    in_parallel(
-        spark, *(partial(outputs.table(name).replace, rows, batch) for name, rows in tables.items())
-    )
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) if buckets is None else buckets
+
+    def store(name: str, rows: DataFrame) -> None:
+        table = outputs.table(name)
+        wanted = Buckets("source_id", n_buckets) if n_buckets and name in PAIRED_TABLES else None
+        if not table.holds(batch):
+            table.replace(rows, batch, layout=Layout(rows.schema, buckets=if_even(rows, wanted)))
+
+    in_parallel(spark, *(partial(store, name, rows) for name, rows in tables.items()))
     create_database(outputs, database)
     stored = {name: publish_table(outputs.table(name), f"{database}.{name}") for name in tables}
     return profiling.key_inventory(stored, SURVEY_KEYS)
@@ -71,18 +89,20 @@ def store_query_result(
     """Store a copy of a table, or the result of a query, under a new `name` and read it back.
 
     `source` is the name of a table or a Spark SQL query; by default, each visit with its scores. It
-    sees the input tables and those stored in the output folder. A name that the output folder has
-    already is refused, unless told to `replace` that table.
+    sees the input's tables, and before those the output folder's tables and views. A view's name is
+    refused, and so is any table's unless told to `replace` it. The input itself never changes: the
+    stored table hides it from later queries.
     """
-    if not name.isidentifier() or name.startswith("_"):
-        raise SchemaError(f"{name!r} can't name a table: use letters, digits and inner underscores")
-    outputs = Outputs(spark, output_dir)
-    namesakes = [other for other in outputs.names() if other.lower() == name.lower()]
-    if Inputs(spark, outputs.folder).has_files(name) or (namesakes and not replace):
-        raise FolderInUseError(f"{outputs.folder} has a table named {name} already")
+    outputs, wanted = Outputs(spark, output_dir), checked_name(name).lower()
+    names = Names(session_like(spark), [data_dir, outputs.folder])
+    if wanted in names.tables:
+        if not replace or Inputs(spark, outputs.folder).has_files(wanted):
+            raise FolderInUseError(f"the input or output has a table named {name} already")
+    elif wanted in names.views:
+        raise FolderInUseError(f"there is a view named {name} already")
     query = f"SELECT * FROM {source}" if source.strip().isidentifier() else source
-    rows = run_query(spark, query, outputs.folder, data_dir)
-    return outputs.table(namesakes[0] if namesakes else name).replace(rows)
+    spelling = outputs.namesake(name) or (wanted if wanted in SCHEMAS else name)
+    return outputs.table(spelling).replace(names.query(query))
 
 
 STORE_QUERY_RESULT_SQL = """
@@ -91,8 +111,9 @@ SELECT visits.*, subjective_quality_score FROM visits LEFT JOIN water_quality US
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the survey tables with their numbers of rows."""
-    return profiling.table_inventory(Inputs(spark, data_dir).read_all(*SURVEY_KEYS))
+    """List the survey tables with their numbers of rows, as the files' footers give them."""
+    inputs = Inputs(session_like(spark, _COUNT_FROM_FOOTERS), data_dir)
+    return profiling.table_inventory(inputs.read_all(*SURVEY_KEYS))
 
 
 TABLE_INVENTORY_SQL = f"SELECT table_name, n_rows FROM ({SURVEY_LOAD_SQL})"

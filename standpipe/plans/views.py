@@ -1,62 +1,208 @@
-"""Offering the survey to analysts who work in SQL."""
+"""Offering the survey to analysts who work in SQL: tables by name, and views that last.
 
+A query sees the input tables, stored tables and saved views of some folders. A later folder's name
+hides an earlier one's, so a cleaned table can stand in for the raw one. A saved view keeps only its
+query and its folders, and is worked out from their present tables whenever it is read.
+"""
+
+import logging
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from standpipe.operators import access, audit
+from standpipe.session import session_like
 from standpipe.sources.catalog import publish_view
+from standpipe.sources.files import SharedPath
 from standpipe.sources.inputs import AUDIT_TABLES, SITE_TABLES, Inputs
-from standpipe.sources.outputs import Outputs
-from standpipe.sources.schemas import SCHEMAS
+from standpipe.sources.outputs import FolderInUseError, Outputs
+from standpipe.sources.saved_views import SavedViews, View
+from standpipe.sources.schemas import SCHEMAS, SchemaError
 
 # Each standard view with the operator that defines it and the tables that this takes.
-_VIEWS = {
+_STANDARD_VIEWS = {
     "incorrect_records": (audit.incorrect_records, AUDIT_TABLES),
     "combined_analysis_table": (access.combined_analysis, SITE_TABLES),
 }
 
+# First visits with their places, and over those the progress and the queues of each town.
+FIRST_VISIT_VIEWS = {
+    "placed_first_visits": """
+        SELECT visit.record_id, location_id, visit.source_id, visit.time_of_record,
+               visit.visit_count, visit.time_in_queue, visit.assigned_employee_id,
+               place.address, place.province_name, place.town_name, place.location_type
+        FROM visits AS visit JOIN locations AS place USING (location_id)
+        WHERE visit.visit_count = 1""",
+    "town_first_visits": """
+        SELECT province_name, town_name, count(*) AS n_first_visits,
+               avg(nullif(time_in_queue, 0)) AS avg_queue_time, max(time_of_record) AS last_visit
+        FROM placed_first_visits
+        GROUP BY province_name, town_name""",
+}
+
+_log = logging.getLogger(__name__)
 
-def publish_folders(
-    spark: SparkSession,
-    *folders: str,
-    used_by: str | None = None,
-    check_every_file: bool = False,
-) -> list[str]:
-    """Name the input and stored tables of the folders as views, and return the names.
-
-    A later folder's table hides an earlier one's, so a cleaned table can stand in for the raw one.
-    The standard views are added where they aren't stored and their tables are there. Given the
-    statement that they are `used_by`, only the tables that it may need are opened.
+
+class Names:
+    """The `tables` and `views` of some folders by their lower-case names, each opened on demand.
+
+    `opening` lists the folder and name of each saved view whose query is being worked out.
     """
-    words = set(re.findall(r"\w+", (used_by or "").lower()))
-    words |= {table for view in words & _VIEWS.keys() for table in _VIEWS[view][1]}
 
-    def needed(names: Iterable[str]) -> list[str]:
-        return [name for name in names if used_by is None or name.lower() in words]
+    def __init__(
+        self, spark: SparkSession, folders: Sequence[str], opening: Sequence[tuple[str, str]] = ()
+    ):
+        self._spark, self._opening = spark, opening
+        self.tables: dict[str, Callable[[], DataFrame]] = {}
+        self.views: dict[str, Callable[[], DataFrame]] = {}
+        for folder in (SharedPath(spark, str(folder)).uri() for folder in folders):
+            for name in SavedViews(spark, folder).names():
+                self.tables.pop(name, None)
+                self.views[name] = partial(self._saved_view, folder, name)
+            inputs, outputs = Inputs(spark, folder, check_every_file=True), Outputs(spark, folder)
+            self.tables |= {name.lower(): outputs.table(name).read for name in outputs.names()}
+            in_files = filter(inputs.has_files, SCHEMAS)
+            self.tables |= {name: partial(getattr, inputs, name) for name in in_files}
+        for name, (_, needs) in _STANDARD_VIEWS.items():
+            if self.tables.keys() >= set(needs):
+                self.views.setdefault(name, partial(self._standard_view, name))
+
+    def query(self, query: str) -> DataFrame:
+        """The result of a query. Any other kind of statement is refused.
+
+        Every name that occurs in it as a word is offered, and Spark decides which are meant. So a
+        name that can't be opened is an error only if the query does read from it.
+        """
+        offered, faults = self.publish(set(re.findall(r"\w+", query.lower())))
+        try:
+            return self._spark.sql(f"SELECT * FROM (\n{query.strip().rstrip(';')}\n)")
+        except AnalysisException as error:
+            missing = (error.getMessageParameters() or {}).get("relationName", "")
+            raise faults.get(missing.strip("`").lower(), error) from None
+        finally:
+            for name in offered:
+                self._spark.catalog.dropTempView(name)
 
-    tables = {}
-    for folder in folders:
-        inputs, outputs = Inputs(spark, folder, check_every_file), Outputs(spark, folder)
-        tables |= {name: outputs.table(name).read() for name in needed(outputs.names())}
-        tables |= inputs.read_all(*filter(inputs.has, needed(SCHEMAS)))
-    for name, (define, needs) in _VIEWS.items():
-        if name not in tables and tables.keys() >= set(needs):
-            tables[name] = define(*(tables[table] for table in needs))
-    for name, rows in tables.items():
-        publish_view(rows, name)
-    return sorted(tables)
+    def publish(self, only: set[str] | None = None) -> tuple[list[str], dict[str, Exception]]:
+        """Make names views of the session. Returns those published, and the others' faults."""
+        opened, faults = {}, {}
+        for name, open_it in (self.views | self.tables).items():
+            if only is None or name in only:
+                try:
+                    opened[name] = open_it()
+                except (SchemaError, AnalysisException) as fault:
+                    faults[name] = fault
+        for name, rows in opened.items():
+            publish_view(rows, name)
+        return sorted(opened), faults
+
+    def _saved_view(self, folder: str, name: str) -> DataFrame:
+        view = SavedViews(self._spark, folder).get(name)
+        return _worked_out(self._spark, folder, name, view, self._opening)
+
+    def _standard_view(self, name: str) -> DataFrame:
+        define, needs = _STANDARD_VIEWS[name]
+        return define(*(self.tables[table]() for table in needs))
+
+
+def _worked_out(
+    spark: SparkSession, folder: str, name: str, view: View, opening: Sequence[tuple[str, str]] = ()
+) -> DataFrame:
+    path = [*opening, (folder, name)]
+    if (folder, name) in opening:
+        raise SchemaError(f"a view depends on itself: {' -> '.join(step for _, step in path)}")
+    return Names(spark, [*view.input_folders, folder], path).query(view.query)
+
+
+def publish_folders(spark: SparkSession, *folders: str) -> list[str]:
+    """Make all the folders' tables and views views of this session, and return their names.
+
+    One that can't be opened, such as a view of a column that is gone, is left out with a warning.
+    """
+    names, faults = Names(spark, folders).publish()
+    for name, fault in faults.items():
+        _log.warning("left out %s: %s", name, fault)
+    return names
 
 
 def run_query(spark: SparkSession, query: str, *folders: str) -> DataFrame:
-    """The result of a query over the folders' tables. Any other kind of statement is refused.
+    """The result of a query over the folders. It leaves the caller's own views alone."""
+    return Names(session_like(spark), folders).query(query)
 
-    It runs in a session of its own with the caller's settings, and leaves the caller's views alone.
+
+def read_view(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """What a view that was saved in the folder shows now."""
+    return run_query(spark, f"SELECT * FROM `{checked_name(name)}`", folder)
+
+
+def save_view(
+    spark: SparkSession, folder: str, name: str, query: str, *inputs: str, replace: bool = False
+) -> DataFrame:
+    """Save a query over the folder and any `inputs` folders as a view, and return what it shows.
+
+    Nothing is saved if the name is a table's, or a view's unless told to `replace` that, or if the
+    query names an unknown table or column, repeats a column's name or depends on itself.
     """
-    own = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if own.conf.isModifiable(name):
-            own.conf.set(name, value)
-    publish_folders(own, *folders, used_by=query, check_every_file=True)
-    return own.sql(f"SELECT * FROM (\n{query.strip().rstrip(';')}\n)")
+    own, name = session_like(spark), checked_name(name).lower()
+    folder, *inputs = (SharedPath(spark, str(path)).uri() for path in (folder, *inputs))
+    in_use = Names(own, [*inputs, folder])
+    if name in in_use.tables or (name in in_use.views and not replace):
+        kind = "table" if name in in_use.tables else "view"
+        raise FolderInUseError(f"there is a {kind} named {name} already")
+    view = View(query, [path for path in inputs if path != folder])
+    rows = _worked_out(own, folder, name, view)
+    if len({column.lower() for column in rows.columns}) < len(rows.columns):
+        raise SchemaError(f"a view's columns need different names, unlike {rows.columns}")
+    SavedViews(spark, folder).put(name, view)
+    return rows
+
+
+def drop_view(spark: SparkSession, folder: str, name: str) -> None:
+    """Free the name of a saved view. Views that read from it fail until it has a meaning again."""
+    saved = SavedViews(spark, folder)
+    if not saved.get(checked_name(name)):
+        raise SchemaError(f"no view named {name} is saved in {folder}")
+    saved.put(name, None)
+
+
+def checked_name(name: str) -> str:
+    """The name, if a table or view may have it."""
+    if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
+        raise SchemaError(f"{name!r} can't be a name: use letters, digits and inner underscores")
+    return name
+
+
+def saved_views(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    name: str | None = None,
+    query: str | None = None,
+    replace: bool = False,
+) -> DataFrame:
+    """Save a query as a view that later sessions read by `name`, and that is always up to date.
+
+    The query sees the input's tables, and the output folder's tables and views. A name that a view
+    has already is refused, unless told to `replace` it. Without a name and a query, this saves
+    `placed_first_visits` and `town_first_visits` where they are missing, and shows the latter.
+    """
+    folder = Outputs(spark, output_dir).folder
+    if (name is None) != (query is None):
+        raise SchemaError("a view needs both a name and a query")
+    if name is not None:
+        return save_view(spark, folder, name, query, data_dir, replace=replace)
+    for name, query in FIRST_VISIT_VIEWS.items():
+        if replace or not SavedViews(spark, folder).get(name):
+            save_view(spark, folder, name, query, data_dir, replace=replace)
+    return read_view(spark, folder, "town_first_visits")
+
+
+SAVED_VIEWS_SQL = """
+SELECT province_name, town_name, count(*) AS n_first_visits,
+       avg(time_in_queue) FILTER (time_in_queue <> 0) AS avg_queue_time,
+       max(time_of_record) AS last_visit
+FROM visits JOIN locations USING (location_id) WHERE visit_count = 1 GROUP BY ALL
+"""

@@ -31,3 +31,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def session_like(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A new session with the settings of this one and any further ones, but with its own views."""
+    own = spark.newSession()
+    changed = spark.conf.getAll.items() - own.conf.getAll.items()
+    for name, value in [*changed, *(settings or {}).items()]:
+        own.conf.set(name, value)
+    return own
