@@ -8,13 +8,23 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from standpipe.operators.skew import are_few, join_groups
+from standpipe.operators.shaping import stacked
+from standpipe.operators.skew import (
+    is_broadcast_anyway,
+    join_groups,
+    may_broadcast,
+    planned_bytes,
+    size_measures,
+)
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Layout, StoredTable
 from standpipe.sources.schemas import declared
 
-# Up to this many ids of a batch are written into the filter of a scan.
-MAX_LISTED_IDS = 512
+# The most ids of a batch that the driver lists, and how many go into the filter of one scan.
+MAX_LISTED_IDS = 32_768
+_IDS_PER_SCAN = 512
+# About what a sorted table gives up for one id. Ids that would read it all this way aren't listed.
+_BYTES_PER_ID = 2048
 
 
 def run_stream(
@@ -71,43 +81,48 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 class BatchKeys:
     """The distinct keys of a batch, for finding their rows in tables that are far larger.
 
-    The ids in the first key column go into the table's scan: one by one if they can be listed, so
-    that a sorted table gives up one small page for each, and otherwise as a range. Keys that
-    measure small are broadcast, so that the table isn't shuffled.
+    The ids in the first key column are sorted and written into the filters of as many scans as
+    they need, so that a sorted table gives up one small page for each. Where that would read about
+    the whole table, or they are too many to list, one scan reads their range instead. Keys that
+    measure small are then broadcast, so that the table isn't shuffled.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         self.key = key
         self._keys = rows.select(*key).distinct()
-        self._ids = [row[0] for row in rows.select(key[0]).distinct().take(MAX_LISTED_IDS + 1)]
-        self.are_listed = len(self._ids) <= MAX_LISTED_IDS
+        measures = F.min(key[0]), F.max(key[0]), *size_measures(self._keys)
+        *self._range, self._n_keys, n_bytes = self._keys.agg(*measures).first()
+        self._are_few = may_broadcast(self._n_keys, n_bytes)
+
+    def are_listed(self, table: DataFrame) -> bool:
+        """Whether the ids are looked up in the table one by one."""
+        worthwhile = max(_IDS_PER_SCAN, planned_bytes(table) // _BYTES_PER_ID)
+        return self._n_keys <= min(worthwhile, MAX_LISTED_IDS)
 
     def rows_in(self, table: DataFrame) -> DataFrame:
         """Exactly the table's rows that have one of the keys."""
-        near = table.where(self._scan_filter)
-        if self._filter_is_exact:
-            return near
-        keys = F.broadcast(self._keys) if self._are_few else self._keys
-        return join_groups(near, keys, self.key, "left_semi")
+        ids = F.col(self.key[0])
+        if not self.are_listed(table):
+            return self._matching(table.where(ids.between(*self._range) | ids.isNull()))
+        near = stacked(*map(table.where, self._scan_filters))
+        return near if len(self.key) == 1 else self._matching(near)
 
     def narrow(self, table: DataFrame) -> DataFrame:
-        """At least those rows: only them if that is cheap, or else the whole table."""
-        return self.rows_in(table) if self._filter_is_exact or self._are_few else table
+        """At least those rows: only them if that is cheap and saves work, or else the table."""
+        pays = self.are_listed(table) or (self._are_few and not is_broadcast_anyway(table))
+        return self.rows_in(table) if pays else table
 
-    @property
-    def _filter_is_exact(self) -> bool:
-        return self.are_listed and len(self.key) == 1
-
-    @cached_property
-    def _are_few(self) -> bool:
-        return are_few(self._keys)
+    def _matching(self, rows: DataFrame) -> DataFrame:
+        keys = F.broadcast(self._keys) if self._are_few else self._keys
+        return join_groups(rows, keys, self.key, "left_semi")
 
     @cached_property
-    def _scan_filter(self) -> Column:
+    def _scan_filters(self) -> list[Column]:
         ids = F.col(self.key[0])
-        if self.are_listed:
-            return _any([ids.isNull() if value is None else ids == value for value in self._ids])
-        return ids.between(*self._keys.agg(F.min(ids), F.max(ids)).first()) | ids.isNull()
+        values = {value for (value,) in self._keys.select(ids).collect()}
+        tests = [ids.isNull()] * (None in values) + [ids == v for v in sorted(values - {None})]
+        starts = range(0, max(len(tests), 1), _IDS_PER_SCAN)
+        return [_any(tests[start : start + _IDS_PER_SCAN]) for start in starts]
 
 
 def _any(tests: Sequence[Column]) -> Column:
@@ -131,7 +146,7 @@ class StandingTable:
 
     def narrow(self, keys: BatchKeys) -> DataFrame:
         """At least the rows that have one of the keys."""
-        return keys.narrow(self._sorted if keys.are_listed else self._rows)
+        return keys.narrow(self._sorted if keys.are_listed(self._rows) else self._rows)
 
     @cached_property
     def _sorted(self) -> DataFrame:

@@ -104,7 +104,7 @@ def observed(request, tmp_path_factory):
         JOBS[name](spark, data_dir).write.format("noop").mode("append").save()
 
     try:
-        with patch.multiple(batches, are_few=lambda keys: False, MAX_LISTED_IDS=0):
+        with patch.multiple(batches, may_broadcast=lambda *size: False, MAX_LISTED_IDS=0):
             runs = run_all(JOBS, run)
     finally:
         spark.stop()
