@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from standpipe.functions.text import mentions
 from standpipe.functions.water import is_first_visit
+from standpipe.operators.bloom import likely_partners
 from standpipe.operators.shaping import count_by
+from standpipe.operators.significance import binomial_tests
 from standpipe.operators.skew import (
     flag_partner,
     join_groups,
@@ -22,11 +24,14 @@ from standpipe.operators.skew import (
     with_partner,
     without_partner,
 )
+from standpipe.operators.spellings import collated
 from standpipe.operators.windows import SortedSlices
 from standpipe.sources.scratch import materialize
 
 # The word in residents' statements that hints at a bribe.
 BRIBE_WORD = "cash"
+# The share of the flagged surveyors that may be expected to be honest.
+FALSE_DISCOVERY_RATE = 0.05
 
 _FINDING = ("location_id", "auditor_score")
 _STRATUM = ("province_name", "location_type")
@@ -46,8 +51,17 @@ def _scores_differ() -> Column:
     return F.col("auditor_score") != F.col("surveyor_score")
 
 
+def _near_audits(
+    audit: DataFrame, visits: DataFrame, scores: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The visits and scores without most of those that no audit concerns, before any shuffle."""
+    visits = likely_partners(visits, audit, "location_id")
+    return visits, likely_partners(scores, visits, "record_id")
+
+
 def _audited_visits(audit: DataFrame, visits: DataFrame, scores: DataFrame) -> DataFrame:
     """Every combination of an audit, a visit to its location and that visit's score."""
+    visits, scores = _near_audits(audit, visits, scores)
     findings = audit.select(
         "location_id",
         F.col("type_of_water_source").alias("auditor_source"),
@@ -133,9 +147,8 @@ def _comparisons(
             F.count_if(mentions("statements", keyword)).alias("accusing_audits"),
         )
     )
-    first_visits = visits.where(is_first_visit()).select(
-        "record_id", "location_id", "assigned_employee_id"
-    )
+    visits, scores = _near_audits(audit, visits.where(is_first_visit()), scores)
+    first_visits = visits.select("record_id", "location_id", "assigned_employee_id")
     audited = splittable_join(first_visits, findings, "location_id")
     scored = (
         _surveyor_scores(scores)
@@ -187,9 +200,10 @@ def tally_records(incorrect: DataFrame, keyword: str = BRIBE_WORD) -> DataFrame:
     )
 
 
-def mistakes_per_employee(tally: DataFrame) -> DataFrame:
-    """The names and counts of a `mistake_tally`."""
-    return tally.select("employee_name", "number_of_mistakes")
+def mistakes_per_employee(tally: DataFrame, collation: str | None = None) -> DataFrame:
+    """The names and counts of a `mistake_tally`, with names merged under any `collation`."""
+    counts = tally.select("employee_name", "number_of_mistakes")
+    return collated(counts, "number_of_mistakes", collation)
 
 
 def avg_mistakes(tally: DataFrame) -> DataFrame:
@@ -213,6 +227,30 @@ def suspect_list(tally: DataFrame) -> DataFrame:
     return mistakes_per_employee(tally).where(above_mean)
 
 
+def surveyor_error_significance(
+    audit: DataFrame,
+    visits: DataFrame,
+    scores: DataFrame,
+    employees: DataFrame,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+) -> DataFrame:
+    """Per employee, the `binomial_tests` of their mismatches, and whether they are `flagged`.
+
+    A trial is a distinct scored first visit to a location with an audited score, and a mismatch if
+    any audit there differs. Namesakes stay apart, and a heavy workload is no ground for suspicion.
+    """
+    records = (
+        _comparisons(audit, visits, scores)
+        .groupBy("record_id", "assigned_employee_id")
+        .agg(F.bool_or(_scores_differ()).alias("is_mismatch"))
+        .groupBy("assigned_employee_id")
+        .agg(F.count("*").alias("n_trials"), F.count_if("is_mismatch").alias("n_mismatched"))
+    )
+    named = _names(employees).join(records, "assigned_employee_id")
+    tested = binomial_tests(named, "n_trials", "n_mismatched")
+    return tested.withColumn("flagged", F.col("q_value") <= false_discovery_rate)
+
+
 def accusing_records(audit: DataFrame, mistakes: DataFrame, keyword: str = BRIBE_WORD) -> DataFrame:
     """The `incorrect_records` that mention the keyword, spelled out from `distinct_mistakes`."""
     statements = audit.where(mentions("statements", keyword)).select(

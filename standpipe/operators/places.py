@@ -8,6 +8,7 @@ from standpipe.functions.text import folded
 from standpipe.functions.water import RURAL, is_located
 from standpipe.operators.shaping import count_by, stacked
 from standpipe.operators.skew import splittable_join
+from standpipe.operators.spellings import count_names
 
 _PLACE_COLUMNS = ("province_name", "town_name", "location_type")
 _REPORT_LEVELS = {
@@ -18,25 +19,26 @@ _REPORT_LEVELS = {
 }
 
 
-def locations_per_town(locations: DataFrame) -> DataFrame:
+def locations_per_town(locations: DataFrame, collation: str | None = None) -> DataFrame:
     """Locations per town name, most first. Towns of one name merge across provinces."""
-    counts = count_by(locations, "records_per_town", "town_name")
+    counts = count_names(locations, "records_per_town", "town_name", collation=collation)
     return counts.select("records_per_town", "town_name").orderBy(
         F.desc("records_per_town"), "town_name"
     )
 
 
-def locations_per_province(locations: DataFrame) -> DataFrame:
+def locations_per_province(locations: DataFrame, collation: str | None = None) -> DataFrame:
     """Locations per province, most first."""
-    counts = count_by(locations, "records_per_province", "province_name")
+    counts = count_names(locations, "records_per_province", "province_name", collation=collation)
     return counts.select("records_per_province", "province_name").orderBy(
         F.desc("records_per_province"), "province_name"
     )
 
 
-def locations_per_province_town(locations: DataFrame) -> DataFrame:
+def locations_per_province_town(locations: DataFrame, collation: str | None = None) -> DataFrame:
     """Locations per town of each province, by province and then most first."""
-    counts = count_by(locations, "records_per_town", "province_name", "town_name")
+    names = ("province_name", "town_name")
+    counts = count_names(locations, "records_per_town", *names, collation=collation)
     return counts.orderBy("province_name", F.desc("records_per_town"), "town_name")
 
 

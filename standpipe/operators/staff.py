@@ -9,6 +9,7 @@ from standpipe.functions.dates import seconds_between
 from standpipe.functions.text import folded, is_one_of, mentions
 from standpipe.operators.shaping import count_by
 from standpipe.operators.skew import splittable_join
+from standpipe.operators.spellings import count_names
 from standpipe.operators.windows import SortedSlices, last_before
 
 EMAIL_DOMAIN = "example.org"
@@ -96,9 +97,9 @@ def employees_matching_tip(
     )
 
 
-def employees_per_town(employees: DataFrame) -> DataFrame:
+def employees_per_town(employees: DataFrame, collation: str | None = None) -> DataFrame:
     """The number of employees who live in each town."""
-    return count_by(employees, "employee_count", "town_name")
+    return count_names(employees, "employee_count", "town_name", collation=collation)
 
 
 def _workload(visits: DataFrame) -> DataFrame:

@@ -45,6 +45,16 @@ def group_sum(value: Column) -> Measure:
     )
 
 
+def least_from_here(value: Column) -> Measure:
+    """The least value in this row and the group's later ones."""
+    return Measure(
+        inside=lambda rows: F.min(value).over(_up_to(rows, F.desc(POSITION), 0)),
+        slice_summary=F.min(value),
+        outside=lambda summary, slices: F.min(summary).over(_up_to(slices, F.desc(SLICE))),
+        combine=F.least,
+    )
+
+
 def last_before(value: Column) -> Measure:
     """The nearest non-null value in the group's earlier rows."""
     return _nearest(value, F.asc, F.max_by)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from standpipe.operators import audit
-from standpipe.operators.audit import BRIBE_WORD
+from standpipe.operators import audit, spellings
+from standpipe.operators.audit import BRIBE_WORD, FALSE_DISCOVERY_RATE
+from standpipe.operators.spellings import IGNORE_CASE_AND_ACCENTS
 from standpipe.sources.catalog import publish_view
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Outputs
@@ -30,9 +31,9 @@ def _tally(inputs: Inputs) -> DataFrame:
     return audit.mistake_tally(audit.distinct_mistakes(*inputs.audit_tables()))
 
 
-def _stored_counts(inputs: Inputs) -> DataFrame:
+def _stored_counts(inputs: Inputs, collation: str | None = None) -> DataFrame:
     # The counts are read for their mean and again for their rows; the joins behind them run once.
-    return materialize(audit.mistakes_per_employee(_tally(inputs)))
+    return materialize(audit.mistakes_per_employee(_tally(inputs), collation))
 
 
 def _suspects_and_evidence(inputs: Inputs, keyword: str) -> tuple[DataFrame, DataFrame]:
@@ -102,30 +103,116 @@ FROM disputed JOIN water_source USING (source_id)
 """
 
 
-def mistakes_per_employee(spark: SparkSession, data_dir: str) -> DataFrame:
+def mistakes_per_employee(
+    spark: SparkSession, data_dir: str, collation: str | None = None
+) -> DataFrame:
     """Count, per name, the first visits whose score differs from the audit."""
-    return audit.mistakes_per_employee(_tally(Inputs(spark, data_dir)))
+    return audit.mistakes_per_employee(_tally(Inputs(spark, data_dir)), collation)
 
 
 MISTAKES_PER_EMPLOYEE_SQL = f"WITH {_MISTAKES} SELECT employee_name, number_of_mistakes FROM tally"
 
 
-def avg_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_mistakes(spark: SparkSession, data_dir: str, collation: str | None = None) -> DataFrame:
     """Give the mean number of mistakes among those who made any: the bar for a suspect."""
-    return audit.avg_mistakes(_tally(Inputs(spark, data_dir)))
+    return audit.avg_mistakes(mistakes_per_employee(spark, data_dir, collation))
 
 
 AVG_MISTAKES_SQL = f"WITH {_MISTAKES} SELECT max(avg_mistakes) AS avg_mistakes FROM tally"
 
 
-def suspect_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the names with more mistakes than the mean."""
-    return audit.suspect_list(_stored_counts(Inputs(spark, data_dir)))
+def suspect_list(
+    spark: SparkSession,
+    data_dir: str,
+    collation: str | None = None,
+    false_discovery_rate: float | None = None,
+) -> DataFrame:
+    """List the names with more mistakes than the mean.
+
+    Given a `false_discovery_rate`, it lists instead those whom `surveyor_error_significance`
+    flags at that rate, with their own mistakes and none of their honest namesakes'.
+    """
+    inputs = Inputs(spark, data_dir)
+    if false_discovery_rate is None:
+        return audit.suspect_list(_stored_counts(inputs, collation))
+    *findings, employees = inputs.audit_tables()
+    tested = audit.surveyor_error_significance(*findings, employees, false_discovery_rate)
+    mistakes = audit.distinct_mistakes(*findings, tested.where("flagged"))
+    return audit.mistakes_per_employee(audit.mistake_tally(mistakes), collation)
 
 
 SUSPECT_LIST_SQL = f"WITH {_MISTAKES} SELECT employee_name, number_of_mistakes FROM suspects"
 
 
+def surveyor_error_significance(
+    spark: SparkSession, data_dir: str, false_discovery_rate: float = FALSE_DISCOVERY_RATE
+) -> DataFrame:
+    """Flag the surveyors whose mismatches with the audit are too many to be chance.
+
+    Each is tested against the mismatch rate of all. Of those flagged, no more than the
+    `false_discovery_rate` are expected to be accused wrongly.
+    """
+    tables = Inputs(spark, data_dir).audit_tables()
+    return audit.surveyor_error_significance(*tables, false_discovery_rate)
+
+
+SURVEYOR_ERROR_SIGNIFICANCE_SQL = f"""
+WITH {_MISTAKES},
+records AS (
+    SELECT assigned_employee_id, employee_name, count(DISTINCT record_id) AS n_trials,
+           count(DISTINCT record_id) FILTER (auditor_score <> surveyor_score) AS n_mismatched,
+           sum(n_mismatched) OVER () / sum(n_trials) OVER () AS base_rate
+    FROM audited JOIN employee USING (assigned_employee_id)
+    WHERE visit_count = 1 AND auditor_score IS NOT NULL AND surveyor_score IS NOT NULL
+    GROUP BY assigned_employee_id, employee_name
+),
+tests AS (
+    SELECT *, CASE WHEN n_mismatched = 0 OR base_rate = 1 THEN 1 ELSE list_sum([
+        exp(lgamma(n_trials + 1) - lgamma(k + 1) - lgamma(n_trials - k + 1)
+            + k * ln(base_rate) + (n_trials - k) * ln(1 - base_rate))
+        FOR k IN range(n_mismatched, n_trials + 1)
+    ]) END AS p_value
+    FROM records
+),
+bounds AS (SELECT *, p_value / cume_dist() OVER (ORDER BY p_value) AS bound FROM tests)
+SELECT * EXCLUDE (bound), min(bound) OVER (ORDER BY p_value DESC) AS q_value,
+       q_value <= 0.05 AS flagged
+FROM bounds
+"""
+
+
+def merged_spelling_report(
+    spark: SparkSession, data_dir: str, collation: str = IGNORE_CASE_AND_ACCENTS
+) -> DataFrame:
+    """Count staff, locations and mistakes with names grouped regardless of case and accents."""
+    inputs = Inputs(spark, data_dir)
+    mistakes = audit.mistakes_per_employee(_tally(inputs))
+    return spellings.merged_spelling_report(inputs.employee, inputs.locations, mistakes, collation)
+
+
+# DuckDB strips accents instead of collating, which comes to the same but for letters like ø or ß.
+MERGED_SPELLING_REPORT_SQL = f"""
+WITH {_MISTAKES},
+named(report, province_name, town_name, employee_name) AS (
+    SELECT 'employees_per_town', NULL, town_name, NULL FROM employee
+    UNION ALL SELECT 'locations_per_town', NULL, town_name, NULL FROM locations
+    UNION ALL SELECT 'locations_per_province', province_name, NULL, NULL FROM locations
+    UNION ALL SELECT 'locations_per_province_town', province_name, town_name, NULL FROM locations
+    UNION ALL SELECT 'mistakes_per_employee', NULL, NULL, employee_name FROM mistakes
+)
+SELECT * EXCLUDE (n),
+       if(report = 'mistakes_per_employee' AND employee_name IS NULL, 0, sum(n) OVER alike)::BIGINT
+           AS n_rows,
+       count(*) OVER alike AS n_spellings
+FROM (SELECT *, count(*) AS n FROM named GROUP BY ALL)
+WINDOW alike AS (
+    PARTITION BY report, strip_accents(lower(province_name)), strip_accents(lower(town_name)),
+                 strip_accents(lower(employee_name))
+)
+QUALIFY row_number() OVER (alike ORDER BY n DESC, province_name, town_name, employee_name) = 1
+"""
+
+
 def suspect_statements(spark: SparkSession, data_dir: str, keyword: str = BRIBE_WORD) -> DataFrame:
     """Gather the statements that mention cash where a suspect's score was wrong."""
     _, evidence = _suspects_and_evidence(Inputs(spark, data_dir), keyword)

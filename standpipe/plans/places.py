@@ -1,4 +1,7 @@
-"""Jobs that count and clean the surveyed locations."""
+"""Jobs that count and clean the surveyed locations.
+
+Names compare exactly, unless a job is given a `collation` such as UNICODE_CI_AI.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,9 +28,11 @@ GROUP BY GROUPING SETS (CUBE (province_name, town_name), (location_type))
 """
 
 
-def locations_per_town(spark: SparkSession, data_dir: str) -> DataFrame:
+def locations_per_town(
+    spark: SparkSession, data_dir: str, collation: str | None = None
+) -> DataFrame:
     """Count the locations under each town name, most first."""
-    return places.locations_per_town(Inputs(spark, data_dir).locations)
+    return places.locations_per_town(Inputs(spark, data_dir).locations, collation)
 
 
 LOCATIONS_PER_TOWN_SQL = """
@@ -36,9 +41,11 @@ GROUP BY ALL ORDER BY 1 DESC, 2 NULLS FIRST
 """
 
 
-def locations_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
+def locations_per_province(
+    spark: SparkSession, data_dir: str, collation: str | None = None
+) -> DataFrame:
     """Count the locations in each province, most first."""
-    return places.locations_per_province(Inputs(spark, data_dir).locations)
+    return places.locations_per_province(Inputs(spark, data_dir).locations, collation)
 
 
 LOCATIONS_PER_PROVINCE_SQL = """
@@ -47,9 +54,11 @@ GROUP BY ALL ORDER BY 1 DESC, 2 NULLS FIRST
 """
 
 
-def locations_per_province_town(spark: SparkSession, data_dir: str) -> DataFrame:
+def locations_per_province_town(
+    spark: SparkSession, data_dir: str, collation: str | None = None
+) -> DataFrame:
     """Count the locations in each province's towns, largest town first."""
-    return places.locations_per_province_town(Inputs(spark, data_dir).locations)
+    return places.locations_per_province_town(Inputs(spark, data_dir).locations, collation)
 
 
 LOCATIONS_PER_PROVINCE_TOWN_SQL = """

@@ -104,9 +104,11 @@ WHERE lower("position") = 'field surveyor'
 """
 
 
-def employees_per_town(spark: SparkSession, data_dir: str) -> DataFrame:
+def employees_per_town(
+    spark: SparkSession, data_dir: str, collation: str | None = None
+) -> DataFrame:
     """Count the staff who live in each town."""
-    return staff.employees_per_town(Inputs(spark, data_dir).employee)
+    return staff.employees_per_town(Inputs(spark, data_dir).employee, collation)
 
 
 EMPLOYEES_PER_TOWN_SQL = "SELECT town_name, count(*) AS employee_count FROM employee GROUP BY ALL"

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from standpipe.cli import find_jobs
+from standpipe.operators.skew import splittable_join
 from tests.support import settings
 
 JOBS = find_jobs()
@@ -30,6 +31,10 @@ def scans(plan, table):
     return [line for line in plan.splitlines() if f"/{table}.parquet]" in line]
 
 
+def columns_read(scan):
+    return set(re.findall(r"(\w+):", scan.split("ReadSchema: ")[1]))
+
+
 @pytest.mark.parametrize(
     ("name", "table", "pushed"),
     [
@@ -42,8 +47,8 @@ def scans(plan, table):
     ],
 )
 def test_filters_reach_the_scan(plan_of, name, table, pushed):
-    (scan,) = scans(plan_of(name), table)
-    assert pushed in scan
+    table_scans = scans(plan_of(name), table)
+    assert table_scans and all(pushed in scan for scan in table_scans)
 
 
 @pytest.mark.parametrize(
@@ -54,12 +59,28 @@ def test_filters_reach_the_scan(plan_of, name, table, pushed):
         ("improvement_plan", "visits", {"location_id", "source_id", "time_in_queue"}),
         ("improvement_plan", "water_source", {"source_id", "type_of_water_source"}),
         ("river_drilling_priority", "locations", {"location_id", "province_name"}),
-        ("audit_score_comparison", "auditor_report", {"location_id", "true_water_source_score"}),
     ],
 )
 def test_a_table_is_scanned_once_for_the_columns_needed(plan_of, name, table, columns):
     (scan,) = scans(plan_of(name), table)
-    assert set(re.findall(r"(\w+):", scan.split("ReadSchema: ")[1])) == columns
+    assert columns_read(scan) == columns
+
+
+def test_the_audit_is_read_for_its_scores_and_for_its_filter_only_by_location(plan_of):
+    read = map(columns_read, scans(plan_of("audit_score_comparison"), "auditor_report"))
+    wider = [columns for columns in read if columns != {"location_id"}]
+    assert wider == [{"location_id", "true_water_source_score"}]
+
+
+def test_the_inventory_takes_its_counts_from_the_footers(plan_of):
+    assert plan_of("table_inventory").count("PushedAggregation: [COUNT(*)]") == 8
+
+
+def test_a_join_on_a_hashed_key_does_not_share_its_aggregates_shuffle(spark, capsys):
+    rows = spark.range(10).selectExpr("xxhash64(id) AS key", "id")
+    with settings(spark, LARGE_TABLES):
+        splittable_join(rows, rows.groupBy("key").count(), "key").explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
 
 
 @pytest.mark.parametrize("name", ["publish_view", "visit_date_labels", "preview_table"])
