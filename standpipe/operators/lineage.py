@@ -20,6 +20,9 @@ from standpipe.sources.scratch import materialize
 RENAME = "rename"
 DELETE = "delete"
 
+# What describes the far end of a path.
+_END = ("chain", "current_id", "last_changed_at", "next_change")
+
 
 def id_outcomes(changes: DataFrame) -> DataFrame:
     """For each id that a change names, what becomes of a source that starts out with it.
@@ -29,7 +32,7 @@ def id_outcomes(changes: DataFrame) -> DataFrame:
     """
     outcome = F.struct("current_id", "n_renames", "last_changed_at")
     return (
-        _follow_to_the_end(_link_successors(changes))
+        chain_ends(effective_steps(changes))
         .groupBy("source_id")
         .agg(F.min_by(outcome, F.struct("changed_at", "change_id")).alias("outcome"))
         .select("source_id", "outcome.*")
@@ -67,28 +70,39 @@ def cascade_source_changes(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _link_successors(changes: DataFrame) -> DataFrame:
-    """Each change that has an effect, as a path of one step that points to the `next_change`."""
+def effective_steps(changes: DataFrame) -> DataFrame:
+    """Each change that has an effect, once, with the `new_id` that it gives unless it deletes."""
     new_id = F.when(is_one_of("change_type", RENAME), F.col("new_source_id"))
-    steps = (
+    return (
         changes.where(is_one_of("change_type", DELETE) | new_id.isNotNull())
-        .select("change_id", "changed_at", "source_id", new_id.alias("current_id"))
+        .select("change_id", "changed_at", "source_id", new_id.alias("new_id"))
         .distinct()
     )
+
+
+def chain_ends(steps: DataFrame) -> DataFrame:
+    """The `effective_steps`, each with the outcome for a source that takes it.
+
+    A step's `chain` is the last change on that way. Further columns pass through.
+    """
+    return _follow_to_the_end(_link_successors(steps))
+
+
+def _link_successors(steps: DataFrame) -> DataFrame:
+    """Each step as a path of its own that points to the `next_change`."""
     # A change leaves one id (side 0) and then, unless it is a deletion, enters another (side 1).
     events = steps.select(
-        "*", F.posexplode(F.array("source_id", "current_id")).alias("side", "id")
+        "*", F.posexplode(F.array("source_id", "new_id")).alias("side", "id")
     ).where(F.col("id").isNotNull())
     leaves = F.col("side") == 0
     linked = SortedSlices(events, "id", "changed_at", "change_id", "side").window(
         ["id"], next_to_leave=first_after(F.when(leaves, F.col("change_id")))
     )
-    is_rename = F.col("current_id").isNotNull()
+    is_rename = F.col("new_id").isNotNull()
     return linked.where(leaves != is_rename).select(
-        "change_id",
-        "changed_at",
-        "source_id",
-        "current_id",
+        *steps.columns,
+        F.col("change_id").alias("chain"),
+        F.col("new_id").alias("current_id"),
         is_rename.cast("long").alias("n_renames"),
         F.col("changed_at").alias("last_changed_at"),
         F.when(is_rename, F.col("next_to_leave")).alias("next_change"),
@@ -107,13 +121,9 @@ def _follow_to_the_end(steps: DataFrame) -> DataFrame:
             .alias("path")
             .join(onward, F.col("path.next_change") == F.col("onward.change_id"))
             .select(
-                "path.change_id",
-                "path.changed_at",
-                "path.source_id",
-                "onward.current_id",
+                *(f"path.{name}" for name in steps.drop("n_renames", *_END).columns),
                 (F.col("path.n_renames") + F.col("onward.n_renames")).alias("n_renames"),
-                "onward.last_changed_at",
-                "onward.next_change",
+                *(f"onward.{name}" for name in _END),
             )
         )
         ended.append(paths.where(~is_open))
