@@ -3,6 +3,7 @@
 Parquet enforces no keys, references or checks, so they are applied here as joins and filters.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -10,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standpipe.functions.text import is_one_of, standard_spelling
+from standpipe.operators.observed import Tally
 from standpipe.operators.shaping import count_by, stacked
 from standpipe.operators.skew import flag_partner, splittable_join, without_partner
 from standpipe.operators.windows import SortedSlices
-from standpipe.sources.schemas import declared
+from standpipe.sources.schemas import SCHEMAS, SchemaError, declared
+from standpipe.sources.scratch import materialize
 
 # The statuses that a project may have.
 BACKLOG = "Backlog"
@@ -39,6 +42,10 @@ REPORTED_COLUMNS = ("source_status", "date_of_completion", "comments")
 Rules = dict[tuple[str, str], Column]
 
 
+class ConstraintError(SchemaError):
+    """Projects that were about to be stored break the tracker's constraints."""
+
+
 def _has_bad_status() -> Column:
     """Whether a status is given but isn't one of the allowed ones."""
     return is_one_of("source_status", *STATUSES).eqNullSafe(False)
@@ -53,6 +60,11 @@ def _row_rules() -> Rules:
     }
 
 
+def _reference_rule() -> Rules:
+    """The constraint on rows that are flagged by whether their source is `_registered`."""
+    return {("source_id", "unknown_source"): F.isnotnull("source_id") & ~F.col("_registered")}
+
+
 def _breaks_any(rules: Rules) -> Column:
     return reduce(or_, rules.values()).eqNullSafe(True)
 
@@ -74,13 +86,99 @@ def project_violations(projects: DataFrame, sources: DataFrame) -> DataFrame:
     rules = {
         ("project_id", "not_null"): F.col("project_id").isNull(),
         ("project_id", "duplicate"): F.col("_uses").isNotNull(),
-        ("source_id", "unknown_source"): F.isnotnull("source_id") & ~F.col("_registered"),
+        **_reference_rule(),
         **_row_rules(),
     }
     flagged = flag_partner(counted, sources, "source_id", "_registered")
     return _breaches(flagged, rules, "project_id")
 
 
+def guarded(projects: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """The projects to write, and a check to call afterwards, which reads nothing.
+
+    Missing ids, over-long values and invalid statuses are counted as the rows are written. The
+    check raises a `ConstraintError` if there were any.
+    """
+    tally = Tally(projects, {("project_id", "not_null"): F.isnull("project_id"), **_row_rules()})
+    return tally.rows, lambda: _refuse_breaches(tally.counts())
+
+
+def check_keys(new: DataFrame, projects: DataFrame, sources: DataFrame) -> None:
+    """Raise a `ConstraintError` if new projects reuse an id or name an unregistered source."""
+    strays = without_partner(new.select("source_id"), sources, "source_id")
+    counts = (rows.agg(F.count("*")).scalar() for rows in (_reused_ids(new, projects), strays))
+    rules = ("project_id", "duplicate"), ("source_id", "unknown_source")
+    _refuse_breaches(dict(zip(rules, new.sparkSession.range(1).select(*counts).first())))
+
+
+def _refuse_breaches(counts: dict[tuple[str, str], int]) -> None:
+    if breaches := [f"{column} {rule} ({n} times)" for (column, rule), n in counts.items() if n]:
+        raise ConstraintError(f"the tracker is unchanged, because of {', '.join(breaches)}")
+
+
+def _reused_ids(new: DataFrame, projects: DataFrame) -> DataFrame:
+    """The ids that a new project shares with another, new or not."""
+    ids = stacked(new.select("project_id", F.lit(1).alias("new")), projects.select("project_id"))
+    is_reused = (F.count("project_id") > 1) & (F.count("new") > 0)
+    uses = ids.groupBy("project_id").agg(is_reused.alias("is_reused"))
+    return uses.where("is_reused").select("project_id")
+
+
+def project_intake(
+    entries: DataFrame, sources: DataFrame, projects: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Turn hand-written entries into new projects, and refuse those that break a constraint.
+
+    Identical entries count once, and one that is among the `projects` already is passed over: with
+    its id if it gives one, and under any id if not. Entries that are otherwise sound but share an
+    id are all refused. A missing status becomes Backlog, and missing ids are numbered on from the
+    highest in sight. Returns the new projects, and the refused entries with their `reasons`.
+    """
+    rules = _reference_rule() | _row_rules()
+    reasons = F.array_compact(F.array(*(F.when(rules[rule], " ".join(rule)) for rule in rules)))
+    entries = declared(entries, "project_progress")
+    judged = materialize(
+        flag_partner(entries.distinct(), sources, "source_id", "_registered")
+        .withColumn("reasons", reasons)
+        .drop("_registered")
+    )
+    is_sound, status = F.size("reasons") == 0, F.coalesce("source_status", F.lit(BACKLOG))
+    known = F.array(_digest(), _digest(project_id=F.lit(None).cast("long")))
+    fresh = without_partner(
+        judged.where(is_sound).withColumn("_digest", _digest(source_status=status)),
+        projects.select(F.explode(known).alias("_digest")),
+        "_digest",
+    )
+    flagged = flag_partner(fresh, _reused_ids(fresh, projects), "project_id", "_is_reused")
+    clashing = flagged.where("_is_reused").withColumn("reasons", F.lit(["project_id duplicate"]))
+
+    all_ids = stacked(judged.select("project_id"), projects.select("project_id"))
+    last_id = all_ids.agg(F.greatest(F.max("project_id"), F.lit(0))).scalar()
+    has_id = F.isnotnull("project_id")
+    drafts = fresh.where(~has_id).withColumn("source_status", status)
+    numbered = SortedSlices(drafts, *entries.columns).numbered([], "_number")
+    accepted = stacked(
+        flagged.where(has_id & ~F.col("_is_reused")).withColumn("source_status", status),
+        numbered.withColumn("project_id", F.col("_number") + last_id),
+    )
+    refused = stacked(judged.where(~is_sound), clashing)
+    return accepted.select(entries.columns), refused.select(judged.columns)
+
+
+def still_refused(refused: DataFrame, entries: DataFrame) -> DataFrame:
+    """Those of the entries refused earlier that aren't among these, which get a new verdict."""
+    resubmitted = entries.select(_digest().alias("_digest"))
+    waiting = without_partner(refused.withColumn("_digest", _digest()), resubmitted, "_digest")
+    return waiting.select(refused.columns)
+
+
+def _digest(**instead: Column) -> Column:
+    """Stands for all the declared columns of a project, some of them with values given instead."""
+    names = SCHEMAS["project_progress"].names
+    values = (instead.get(name, F.col(name)).alias(name) for name in names)
+    return F.sha2(F.to_json(F.struct(*values)), 256)
+
+
 def project_backlog(repairs: DataFrame, projects: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Turn the repairs of registered sources that aren't among the projects yet into new ones.
 

@@ -6,8 +6,7 @@ derived anew. Any order of runs and deliveries thus ends in the same tracker.
 
     ordered_projects     every project as it was entered, under its source's id in the survey
     latest_reports       per project and column, the latest reported value with its time
-    source_change_log    every rename and deletion seen so far
-    source_id_outcomes   where that log leads each id
+    source_id_chains     every rename and deletion seen so far, with where it leads
 """
 
 from pyspark.sql import DataFrame
@@ -18,7 +17,8 @@ from standpipe.operators.skew import with_partner, without_partner
 from standpipe.parallel import in_parallel
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import FolderInUseError, Layout, Outputs
-from standpipe.sources.schemas import SCHEMAS, declared
+from standpipe.sources.schemas import SCHEMAS
+from standpipe.streaming.chains import ChainIndex
 
 _TAKEN_OVER = "input tracker"
 
@@ -32,8 +32,7 @@ class StoredTracker:
         self._present = self.outputs.table("project_progress")
         self._ordered = self.outputs.table("ordered_projects")
         self._reports = self.outputs.table("latest_reports")
-        self._changes = self.outputs.table("source_change_log")
-        self._outcomes = self.outputs.table("source_id_outcomes")
+        self._chains = _chains(self.outputs)
 
     def declare(self) -> None:
         """Create `project_progress` with its ten declared columns, if it is new."""
@@ -68,11 +67,33 @@ class StoredTracker:
     def known_work(self) -> DataFrame:
         """Each project's id and work, under its source's original id and under its present one."""
         work = self._ordered.read().select("project_id", "source_id", "improvement")
-        return stacked(work, self._under_present_ids(work)) if self._outcomes.exists() else work
+        return stacked(work, self._under_present_ids(work)) if self._chains.exists() else work
 
-    def add_projects(self, projects: DataFrame) -> None:
-        """Record new projects."""
-        self._ordered.append(projects)
+    def add_projects(self, projects: DataFrame, sources: DataFrame | None = None) -> None:
+        """Record new projects, unless any row as written breaks a constraint of its own.
+
+        Given the register of `sources`, their ids and references are verified as well.
+        """
+        earlier, (rows, check_rows) = self._ordered.read(), tracker.guarded(projects)
+
+        def check(written: DataFrame) -> None:
+            check_rows()
+            if sources is not None:
+                tracker.check_keys(written, earlier, sources)
+
+        self._ordered.append(rows, check=check)
+
+    def take_in(self, entries: DataFrame, sources: DataFrame) -> None:
+        """Record hand-written projects, and keep those turned away in `refused_projects`."""
+        accepted, refused = tracker.project_intake(entries, sources, self._ordered.read())
+        quarantine = self.outputs.table("refused_projects")
+        if quarantine.exists():
+            refused = stacked(refused, tracker.still_refused(quarantine.read(), entries))
+        in_parallel(
+            self.outputs.spark,
+            lambda: quarantine.replace(refused),
+            lambda: self.add_projects(accepted, sources),
+        )
 
     def add_reports(self, updates: DataFrame) -> None:
         """Record engineers' reports, and add the invalid ones to `rejected_updates`."""
@@ -89,12 +110,8 @@ class StoredTracker:
         )
 
     def add_changes(self, changes: DataFrame) -> None:
-        """Record renames and deletions, and follow every id through the whole log again."""
-        changes = declared(changes, "source_changes")
-        if self._changes.exists():
-            changes = without_partner(changes, self._changes.read(), "change_id")
-        self._changes.append(changes)
-        self._outcomes.replace(lineage.id_outcomes(self._changes.read()))
+        """Record renames and deletions. Only the chains that new ones touch are followed again."""
+        self._chains.add(changes)
 
     def publish(self) -> DataFrame:
         """Derive `project_progress` from the records, store it and read it back."""
@@ -121,12 +138,21 @@ def ordered_projects(inputs: Inputs, tracker_dir: str | None) -> DataFrame:
 def under_present_ids(rows: DataFrame, tracker_dir: str | None) -> DataFrame:
     """Survey rows with the source ids that the tracker in `tracker_dir` has moved on to."""
     if tracker_dir is not None:
-        outcomes = Outputs(rows.sparkSession, tracker_dir).table("source_id_outcomes")
-        if outcomes.exists():
-            return lineage.cascade_source_changes(rows, outcomes.read())
+        chains = _chains(Outputs(rows.sparkSession, tracker_dir))
+        if chains.exists():
+            return lineage.cascade_source_changes(rows, chains.outcomes())
     return rows
 
 
+def is_derived(outputs: Outputs, table: str) -> bool:
+    """Whether the next tracker job on this folder would work the table out anew."""
+    return table == "project_progress" and outputs.table("ordered_projects").exists()
+
+
+def _chains(outputs: Outputs) -> ChainIndex:
+    return ChainIndex(outputs.table("source_id_chains"))
+
+
 def _first_stored(inputs: Inputs, tracker_dir: str | None, *names: str) -> DataFrame:
     for name in names if tracker_dir is not None else ():
         table = Outputs(inputs.spark, tracker_dir).table(name)

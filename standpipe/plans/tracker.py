@@ -79,6 +79,40 @@ FROM needed ANTI JOIN project_progress USING (source_id, improvement)
 """
 
 
+def project_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Enter the input's hand-written `project_progress` into the tracker, under its constraints.
+
+    Entries get any missing id and status. Those that break a rule go to `refused_projects` with
+    their reasons. A second run adds nothing twice, and stored ids stay.
+    """
+    inputs = Inputs(spark, data_dir, check_every_file=True)
+    entries, sources = inputs.tables("project_progress", "water_source")
+    stored = StoredTracker(inputs, output_dir)
+    stored.start_empty()
+    stored.take_in(entries, sources)
+    return stored.publish()
+
+
+PROJECT_INTAKE_SQL = f"""
+WITH accepted AS (
+    SELECT * REPLACE (coalesce(source_status, 'Backlog') AS source_status)
+    FROM (SELECT DISTINCT * FROM project_progress) SEMI JOIN water_source USING (source_id)
+    WHERE greatest(length(source_id) - 20, length(town) - 30, length(province) - 30,
+                   length(address) - 50, length(source_type) - 50, length(improvement) - 50) <= 0
+      AND (source_status IS NULL OR {STANDARD_STATUS} IS NOT NULL)
+    QUALIFY count(project_id) OVER (PARTITION BY project_id) <= 1
+)
+FROM accepted WHERE project_id IS NOT NULL
+UNION ALL
+SELECT (SELECT greatest(max(project_id), 0) FROM project_progress) + row_number() OVER (
+    ORDER BY source_id, address NULLS FIRST, town NULLS FIRST, province NULLS FIRST,
+             source_type NULLS FIRST, improvement NULLS FIRST, source_status,
+             date_of_completion NULLS FIRST, comments NULLS FIRST
+), * EXCLUDE (project_id)
+FROM accepted WHERE project_id IS NULL
+"""
+
+
 def project_status_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -118,7 +152,8 @@ def cascade_source_changes(
     """Make the tracker's projects follow their source's renames, or vanish with its deletion.
 
     The input may hold all changes or only new ones. Each counts once, and a late one takes effect
-    at its own time, even if that saves a project from a deletion that was applied before.
+    at its own time, even if that saves a project from a deletion that was applied before. Only the
+    chains of renames that new changes touch are followed again.
     """
     inputs = Inputs(spark, data_dir, check_every_file=True)
     changes, stored = inputs.source_changes, StoredTracker(inputs, output_dir)
