@@ -1,68 +1,93 @@
 """Keeping the register of sources and the repair tracker in step, one delivery at a time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from standpipe.operators import lineage
 from standpipe.operators.shaping import stacked
 from standpipe.operators.skew import (
+    flag_partner,
     once,
     splittable_join,
     splittable_left_join,
-    with_partner,
     without_partner,
 )
-from standpipe.operators.tracker import report_order, standard_status
+from standpipe.operators.tracker import ConstraintError, report_order, standard_status
 from standpipe.parallel import in_parallel
 from standpipe.plans.common_sql import ID_OUTCOMES, STANDARD_STATUS
 from standpipe.sources.inputs import Inputs
-from standpipe.sources.outputs import Layout, Outputs
-from standpipe.sources.schemas import declared
-from standpipe.streaming.sinks import append_batch
+from standpipe.sources.outputs import Layout, Outputs, newest
+from standpipe.sources.scratch import materialize
+from standpipe.streaming.batches import BatchKeys
+from standpipe.streaming.chains import ChainIndex
+from standpipe.streaming.sinks import MAX_PIECES
 
-_PARTS = ("register", "tracker")
+_SOURCE = "original_source_id"
+_KEY = (_SOURCE, "row_no")
+# The `row_no` of a source's own row. Those of projects count from 0.
+_REGISTER_ROW = -1
+_REPORT = "struct<updated_at: timestamp_ntz, update_id: bigint>"
 
 
 class SyncedTables:
-    """The register and the tracker, as two partitions of the stored table `register_and_tracker`.
+    """The register and the tracker as one stored table, in which each source precedes its projects.
 
-    One commit replaces both, so no reader sees one old and the other new. They are worked out from
-    the starting tables and everything delivered so far, which puts a late change or report in its
-    proper place in time.
+    One commit changes both, so no reader sees one old and the other new. A batch reads the sources
+    that it concerns and appends new versions of the rows that it changes. Deleted rows are only
+    hidden, and a project keeps the time of its status, which puts a late change or report in its
+    proper place.
     """
 
     def __init__(self, outputs: Outputs):
         self._outputs = outputs
-        self._start = outputs.table("starting_register_and_tracker")
-        self._changes = outputs.table("delivered_source_changes")
-        self._statuses = outputs.table("delivered_statuses")
         self._present = outputs.table("register_and_tracker")
+        self._project_sources = outputs.table("project_sources")
+        self._chains = ChainIndex(outputs.table("register_id_chains"))
 
     def have_started(self) -> bool:
         """Whether the starting tables are stored."""
-        return self._start.exists()
+        return self._present.exists()
 
     def start(self, sources: DataFrame, projects: DataFrame) -> None:
         """Store the starting tables. Projects without a source go to `orphan_projects`."""
-        orphans = without_partner(projects, sources, "source_id")
-        self._outputs.table("orphan_projects").replace(orphans)
         register = _as_part(once(sources, "source_id"), "register")
-        tracker = _as_part(with_partner(projects, sources, "source_id"), "tracker")
-        self._start.replace(stacked(register, tracker))
+        # Rows that are read from files get the same numbers in every attempt of a task.
+        entered = materialize(
+            flag_partner(_as_part(projects, "tracker"), register, _SOURCE, "has_source")
+        ).withColumn("row_no", F.monotonically_increasing_id())
+        tracker, orphans = entered.where("has_source"), entered.where("NOT has_source")
+        links = tracker.select("tracker.project_id", _SOURCE).distinct()
+        by_project = Layout(links.schema, sort_by=links.columns)
+        in_parallel(
+            self._outputs.spark,
+            lambda: self._outputs.table("orphan_projects").replace(orphans.select("tracker.*")),
+            lambda: self._project_sources.replace(links, layout=by_project),
+        )
+        both = stacked(register.withColumn("row_no", F.lit(_REGISTER_ROW)), tracker).select(
+            *_KEY,
+            F.col(_SOURCE).alias("source_id"),
+            F.lit(False).alias("is_deleted"),
+            "register",
+            "tracker",
+            F.lit(None).cast(_REPORT).alias("reported"),
+        )
+        self._present.replace(both, layout=Layout(both.schema, (), _KEY, _KEY, "is_deleted"))
 
     def merge(self, changes: DataFrame, updates: DataFrame, batch: str) -> None:
         """Bring both tables up to date with a named batch, unless it is in them already."""
         if self._present.has_batch(batch):
             return
-        stated = updates.where(standard_status().isNotNull())
-        stated = stated.select("project_id", "updated_at", "update_id", "source_status")
-        in_parallel(
-            self._outputs.spark,
-            lambda: append_batch(self._changes, declared(changes, "source_changes"), batch),
-            lambda: append_batch(self._statuses, stated, batch),
+        _, (reports, reported_sources) = in_parallel(
+            self._outputs.spark, partial(self._chains.add, changes), partial(self._reports, updates)
         )
-        both = self._brought_up_to_date()
-        self._present.replace(both, batch, _check_references, Layout(both.schema, ["part"]))
+        with self._chains.news() as outcomes:
+            moves = materialize(outcomes.select(F.col("source_id").alias(_SOURCE), "current_id"))
+            concerned = BatchKeys(stacked(moves, reported_sources), [_SOURCE])
+            before = materialize(newest(concerned.rows_in(self._present.versions()), _KEY))
+            changed = _changed_rows(before, moves, reports)
+            self._present.append(changed, batch, partial(_check_references, before))
+        self._present.tidy(MAX_PIECES)
 
     def register(self) -> DataFrame:
         """The surviving sources under their present ids, with their `original_source_id`."""
@@ -74,43 +99,59 @@ class SyncedTables:
 
     def overview(self) -> DataFrame:
         """Each source with each of its projects, or once if it has none."""
-        both, key = self._present.read(), "original_source_id"
+        both, key = self._present.read(), _SOURCE
         sources = _part(both, "register").select(key, "source_id", "number_of_people_served")
         projects = _part(both, "tracker").select(key, "project_id", "improvement", "source_status")
         return splittable_left_join(sources, projects, key)
 
-    def _brought_up_to_date(self) -> DataFrame:
-        latest = F.max_by("source_status", report_order()).alias("status")
-        statuses = self._statuses.read().groupBy("project_id").agg(latest)
-        start = self._start.read().withColumn("source_id", F.col("original_source_id"))
-        moved = lineage.cascade_source_changes(start, lineage.id_outcomes(self._changes.read()))
-        moved = moved.withColumns(
-            {part: F.col(part).withField("source_id", F.col("source_id")) for part in _PARTS}
-        )
-        projects = moved.where("part = 'tracker'").select("*", "tracker.project_id")
-        status = F.coalesce("status", "tracker.source_status")
-        reported = splittable_join(projects, statuses, "project_id", "left").withColumn(
-            "tracker", F.col("tracker").withField("source_status", status)
-        )
-        both = stacked(moved.where("part = 'register'"), reported)
-        return both.select("original_source_id", *_PARTS, "part")
+    def _reports(self, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The latest status that the updates give each project, and those projects' sources."""
+        latest = F.max(F.struct(report_order().alias("order"), "source_status")).alias("report")
+        stated = updates.where(standard_status().isNotNull() & F.isnotnull("project_id"))
+        reports = materialize(stated.groupBy("project_id").agg(latest))
+        links = BatchKeys(reports, ["project_id"]).rows_in(self._project_sources.read())
+        return reports, materialize(links)
 
 
 def _as_part(rows: DataFrame, part: str) -> DataFrame:
-    original = F.col("source_id").alias("original_source_id")
-    return rows.select(original, F.struct("*").alias(part), F.lit(part).alias("part"))
+    return rows.select(F.col("source_id").alias(_SOURCE), F.struct("*").alias(part))
 
 
-def _part(both: DataFrame, part: str) -> DataFrame:
-    own = F.col(part).dropFields("original_source_id").alias(part)
-    rows = both.where(F.col("part") == part).select("original_source_id", own)
-    return rows.select("original_source_id", f"{part}.*")
+def _is_source() -> Column:
+    return F.col("row_no") == _REGISTER_ROW
 
 
-def _check_references(both: DataFrame) -> None:
-    used = _part(both, "tracker").select("source_id").distinct()
-    if n_strays := without_partner(used, _part(both, "register"), "source_id").count():
-        raise RuntimeError(f"projects would refer to {n_strays} sources that aren't registered")
+def _part(both: DataFrame, part: str) -> DataFrame:
+    own = F.col(part).withField("source_id", F.col("source_id")).dropFields(_SOURCE)
+    rows = both.where(_is_source() if part == "register" else ~_is_source())
+    return rows.select(_SOURCE, own.alias(part)).select(_SOURCE, f"{part}.*")
+
+
+def _changed_rows(before: DataFrame, moves: DataFrame, reports: DataFrame) -> DataFrame:
+    """New versions of the rows whose source has moved, or whose project has a later report."""
+    rows = before.withColumn("project_id", F.col("tracker.project_id"))
+    rows = splittable_join(rows, moves.withColumn("is_named", F.lit(True)), _SOURCE, "left")
+    rows = splittable_join(rows, reports, "project_id", "left")
+    has_moved = F.col("is_named") & ~F.col("current_id").eqNullSafe(F.col("source_id"))
+    reported = F.greatest("reported", "report.order")
+    is_news = ~reported.eqNullSafe(F.col("reported"))
+    source_id = F.when(has_moved, F.col("current_id")).otherwise(F.col("source_id"))
+    restated = F.col("tracker").withField("source_status", F.col("report.source_status"))
+    versions = {
+        "source_id": source_id,
+        "is_deleted": source_id.isNull(),
+        "tracker": F.when(is_news, restated).otherwise(F.col("tracker")),
+        "reported": reported,
+    }
+    return rows.where(has_moved | is_news).withColumns(versions).select(before.columns)
+
+
+def _check_references(before: DataFrame, written: DataFrame) -> None:
+    """Verify the sources that a batch concerns. All others are as they were when last verified."""
+    after = stacked(without_partner(before, written, *_KEY), written).where("NOT is_deleted")
+    ids = after.groupBy(_SOURCE, "source_id").agg(F.bool_or(_is_source()).alias("is_registered"))
+    if n_strays := ids.where("NOT is_registered").count():
+        raise ConstraintError(f"projects would refer to {n_strays} sources that aren't registered")
 
 
 def tracker_register_sync(

@@ -32,7 +32,7 @@ def test_late_rows_take_effect_at_their_own_time_in_both_tables(spark, tmp_path)
     orphans = Outputs(spark, out).table("orphan_projects").read()
     assert_rows(orphans.select("project_id"), [(3,), (4,)])
 
-    with stopping_before_commit("register_and_tracker", "replace"):
+    with stopping_before_commit("register_and_tracker", "append"):
         tracker_register_sync(spark, second, out)
     assert_rows(tables.overview(), before)
 
