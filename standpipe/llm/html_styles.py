@@ -1,56 +1,87 @@
 """Which elements a page's own style sheets hide.
 
-Only selectors made of a tag, classes and an id are evaluated. A rule that also depends on
-ancestors, attributes, the pointer or the medium can show an element but never hide one, so that in
-case of doubt the text is kept.
+Selectors made of tags, classes and ids are evaluated, also along ancestors and parents. A rule that
+depends on siblings, attributes, the pointer or the medium can show an element but never hide one,
+so that in case of doubt the text is kept.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 from standpipe.llm.html_tree import Element
 
 _COMMENT_OR_STRING = re.compile(r"""/\*.*?(?:\*/|\Z)|"[^"\n]*+"?|'[^'\n]*+'?""", re.DOTALL)
 _UP_TO_BRACE = re.compile(r"([^{}]*+)([{}]|\Z)")
-_DISPLAY = re.compile(r"(?:^|;)\s*+display\s*+:\s*+([a-z-]++)\s*+(!\s*+important)?")
+_DECLARATION = re.compile(
+    r"(?:^|;)\s*+(display|visibility)\s*+:\s*+([a-z-]++)\s*+(!\s*+important)?"
+)
 _SELECTOR_PART = re.compile(
     r"(?P<name>[.#]?(?:[\w-]|\\.)++)"
     r"|(?P<comma>\s*+,\s*+)"
     r"|(?P<combinator>[\s>+~]++)"
     r"|(?P<condition>\[[^\]]*+\]?|\([^)]*+\)?|:[\w-]*+|[^*])"
 )
+_HIDING = ("none", "hidden", "collapse")
+
+# One element's part of a selector: whether it must be a child of the part before, and its names.
+_Step = tuple[bool, list[str]]
+
+
+class Matches(NamedTuple):
+    """The beginnings of selectors that an element matches, and that it or any ancestor matches."""
+
+    own: frozenset[int] = frozenset()
+    lineage: frozenset[int] = frozenset([0])
 
 
 class StyleSheet:
-    """The rules that set `display`, each under the last of the names that it asks of an element."""
+    """The rules that set `display` or `visibility`.
+
+    Each beginning of a selector has a number, 0 for the empty one. An element's matches follow from
+    its parent's, so no ancestor is looked at twice.
+    """
 
     def __init__(self, css: str):
-        # Of the rules that ask for the same names, only the strongest can ever win.
-        self._rules: dict[str, dict[frozenset[str], tuple]] = defaultdict(dict)
-        self._hides_any = False
+        # Under the last of its names, each step from one beginning to a longer one.
+        self._steps: dict[str, dict[tuple[int, bool, frozenset[str]], int]] = defaultdict(dict)
+        # By number and property, the strength and value of the strongest declaration.
+        self._declared: list[dict[str, tuple]] = [{}]
+        self.hides_any = False
         for order, (selectors, declarations, is_nested) in enumerate(_rules(css)):
-            for display, important in _DISPLAY.findall(declarations.lower())[-1:]:
-                for names, specificity, is_certain in _subjects(selectors):
-                    hides = display == "none"
-                    if not hides or (is_certain and not is_nested):
-                        self._add(names, (bool(important), specificity, order), hides)
-
-    def hides(self, element: Element) -> bool:
-        """Whether the strongest rule that may apply to the element says `display: none`."""
-        if not self._hides_any:
-            return False
+            latest = {name: rest for name, *rest in _DECLARATION.findall(declarations.lower())}
+            for name, (value, important) in latest.items():
+                for steps, specificity, is_certain in _selectors(selectors):
+                    if value not in _HIDING or (is_certain and not is_nested):
+                        declaration = (bool(important), specificity, order), value
+                        self._add(steps, name, declaration)
+                        self.hides_any |= value in _HIDING
+
+    def apply(self, element: Element, parent: Matches) -> tuple[dict[str, str], Matches]:
+        """The values that the strongest rules give an element, and its matches."""
         names = {"*", element.tag, f"#{element.attribute('id') or ''}"}
         names.update(f".{name}" for name in (element.attribute("class") or "").split())
-        filed = (rule for name in names for rule in self._rules.get(name, {}).items())
-        _, hides = max((verdict for asked, verdict in filed if asked <= names), default=((), False))
-        return hides
+        own = frozenset(
+            number
+            for name in names
+            for (before, is_child, asked), number in self._steps.get(name, {}).items()
+            if before in (parent.own if is_child else parent.lineage) and asked <= names
+        )
+        weakest_first = sorted(entry for number in own for entry in self._declared[number].items())
+        lineage = parent.lineage if own <= parent.lineage else parent.lineage | own
+        return {name: value for name, (_, value) in weakest_first}, Matches(own, lineage)
 
-    def _add(self, names: list[str], strength: tuple, hides: bool) -> None:
-        rivals, asked = self._rules[names[-1]], frozenset(names)
-        rivals[asked] = max(rivals.get(asked, ()), (strength, hides))
-        self._hides_any |= hides
+    def _add(self, steps: list[_Step], name: str, declaration: tuple) -> None:
+        number = 0
+        for is_child, names in steps:
+            step = number, is_child, frozenset(names)
+            number = self._steps[names[-1]].setdefault(step, len(self._declared))
+            if number == len(self._declared):
+                self._declared.append({})
+        declared = self._declared[number]
+        declared[name] = max(declared.get(name, ()), declaration)
 
 
 def _rules(css: str) -> Iterator[tuple[str, str, bool]]:
@@ -66,23 +97,26 @@ def _rules(css: str) -> Iterator[tuple[str, str, bool]]:
             opened.pop()
 
 
-def _subjects(selectors: str) -> Iterator[tuple[list[str], tuple[int, int, int], bool]]:
-    """Per selector: the names asked of the element, its specificity, and whether that is all."""
+def _selectors(selectors: str) -> Iterator[tuple[list[_Step], tuple[int, int, int], bool]]:
+    """Per selector: the steps that can be evaluated, its specificity, and whether that is all."""
     parts = _SELECTOR_PART.finditer(selectors)
     for is_comma, selector in groupby(parts, lambda part: part.lastgroup == "comma"):
         if is_comma:
             continue
-        names, counts, is_certain = ["*"], [0, 0, 0], True
+        steps, counts, is_certain = [(False, ["*"])], [0, 0, 0], True
         for part in selector:
-            is_certain &= part.lastgroup == "name"
-            if part.lastgroup == "combinator":
-                names = ["*"]
-            elif part.lastgroup == "condition":
+            if part.lastgroup == "condition":
                 counts[1] += 1
+                is_certain = False
+            elif part.lastgroup == "combinator":
+                if part[0].strip() in ("", ">"):
+                    steps.append((">" in part[0], ["*"]))
+                else:
+                    steps, is_certain = [(False, ["*"])], False
             elif (name := part[0].replace("\\", "")).startswith(("#", ".")):
-                names.append(name)
+                steps[-1][1].append(name)
                 counts["#.".index(name[0])] += 1
             else:
-                names.append(name.lower())
+                steps[-1][1].append(name.lower())
                 counts[2] += 1
-        yield names, tuple(counts), is_certain
+        yield steps, tuple(counts), is_certain

@@ -6,9 +6,8 @@ bullet or number, and the cells of a table are padded into columns.
 """
 
 import re
-import unicodedata
 from collections.abc import Iterator
-from itertools import zip_longest
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from standpipe.llm.html_styles import StyleSheet
+from standpipe.llm.html_layout import Cell, Flow, table_box
+from standpipe.llm.html_styles import Matches, StyleSheet
 from standpipe.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse
 from standpipe.llm.rows import packed, unpacked
 
@@ -29,22 +29,25 @@ _SET_APART = HEADINGS | {"blockquote", "dl", "figure", "hr", "listing", "p", "pr
 _ON_OWN_LINES = BLOCKS | CELLS | {"caption", "option", "textarea", "tr"}
 _PREFORMATTED = frozenset(("listing", "pre", "textarea", "xmp"))
 _INDENTED = frozenset(("blockquote", "dd"))
+_SECTIONS = HEADINGS | {"article", "aside", "footer", "header", "main", "nav", "section"}
+# The HTML standard's limit on `colspan`.
+_MOST_COLUMNS = 1000
 
-# A longer cell sticks out instead of widening every row, and a cell spans at most so many others.
-_MAX_COLUMN_WIDTH = 60
-_MAX_SPAN = 32
-
-_WHITE_SPACE = re.compile(r"[ \t\n\r\f]+")
 _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
 _PAGE = pa.struct({"title": pa.string(), "text": pa.string()})
 
+# A piece of layout. In place of calling further pieces it yields them, and goes on once they are
+# done, so that the depth of a page is no concern of the call stack.
+_Work = Iterator["_Work"]
+
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Add the `title` and the visible `text` of each page's `html`.
 
     Scripts, comments, closed dialogs and whatever the `hidden` attribute or an inline style hides
-    are left out, as is what the page's own style sheets surely don't display. Linked sheets aren't
-    fetched. Broken markup is mended, and never an error.
+    are left out, as is what the page's own style sheets surely hide. Linked sheets aren't fetched.
+    Broken markup is mended, and never an error. Nesting may be of any depth. Long cells are wrapped
+    within their columns, and a table that only arranges the page is read cell after cell.
 
     Every row is rendered alone and in full, so repeated rows stay and no rows give no rows. Null
     markup gives a null text, a page with nothing to see an empty one, and a page without a title a
@@ -63,69 +66,41 @@ def _render_all(pages: pa.Array) -> pa.Array:
 def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     root, title, css = parse(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", ""))
-    return title, "\n".join(_lines(root.children, _Style(StyleSheet(css))))
+    flow = Flow()
+    stack = [_lay_out([root], _Style(StyleSheet(css)), flow)]
+    while stack:
+        if inner := next(stack[-1], None):
+            stack.append(inner)
+        else:
+            stack.pop()
+    flow.end_line()
+    return title, flow.text()
 
 
 class _Style(NamedTuple):
     """What an element inherits."""
 
     sheet: StyleSheet
+    matches: Matches = Matches()
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
 
 
-class _Flow:
-    """Lines of text in the making."""
+class _Part(NamedTuple):
+    """A visible row or cell, with the style of its contents."""
 
-    def __init__(self):
-        self.lines: list[str] = []
-        self._line: list[str] = []
-        self._wants_gap = False
-
-    def write(self, text: str, preformatted: bool) -> None:
-        if preformatted:
-            *finished, text = text.split("\n")
-            for line in finished:
-                self._line.append(line)
-                self.end_line(even_if_empty=True)
-        else:
-            if "  " in text or "\n" in text or "\t" in text or "\r" in text or "\f" in text:
-                text = _WHITE_SPACE.sub(" ", text)
-            if not self._line or self._line[-1].endswith(" "):
-                text = text.removeprefix(" ")
-        if text:
-            self._line.append(text)
-
-    def end_line(self, gap: bool = False, even_if_empty: bool = False) -> None:
-        if self._line or (even_if_empty and self.lines and not self._wants_gap):
-            self.add_lines(["".join(self._line).replace("\xa0", " ").rstrip(" ")])
-            self._line = []
-        self._wants_gap |= gap
-
-    def add_lines(self, lines: list[str]) -> None:
-        if lines:
-            if self._wants_gap and self.lines and self.lines[-1] and lines[0]:
-                self.lines.append("")
-            self.lines += lines
-            self._wants_gap = False
-
-
-def _lines(nodes: list[Element | str], style: _Style) -> list[str]:
-    """The nodes laid out on their own, without blank lines at either end."""
-    flow = _Flow()
-    _lay_out(nodes, style, flow)
-    flow.end_line()
-    text = "\n".join(flow.lines).strip("\n")
-    return text.split("\n") if text else []
+    parent: Element
+    element: Element
+    style: _Style
 
 
 def _lay_out(
     nodes: list[Element | str],
     style: _Style,
-    flow: _Flow,
+    flow: Flow,
     numbers: dict[Element, int] | None = None,
-) -> None:
+) -> _Work:
     for node in nodes:
         if isinstance(node, str):
             if style.visible:
@@ -136,47 +111,50 @@ def _lay_out(
             continue
         if node.tag == "br":
             flow.end_line(even_if_empty=True)
-        elif display.startswith(("inline", "contents")):
-            _lay_out(node.children, own, flow)
+        elif display.startswith(("inline", "contents")) and node.tag != "table":
+            yield _lay_out(node.children, own, flow)
         else:
             gap = node.tag in _SET_APART or (node.tag in LISTS and not style.in_list)
+            flow.has_sections |= node.tag in _SECTIONS
             flow.end_line(gap)
-            _lay_out_block(node, own, flow, numbers.get(node) if numbers else None)
+            yield _lay_out_block(node, own, flow, numbers.get(node) if numbers else None)
             flow.end_line(gap)
 
 
-def _lay_out_block(block: Element, style: _Style, flow: _Flow, number: int | None) -> None:
+def _lay_out_block(block: Element, style: _Style, flow: Flow, number: int | None) -> _Work:
     tag, children = block.tag, block.children
     if tag == "li" or tag in _INDENTED:
-        marker = "  " if tag != "li" else "- " if number is None else f"{number}. "
-        first, *rest = _lines(children, style) or [None]
-        if first:
-            flow.add_lines([marker + first, *(line and " " * len(marker) + line for line in rest)])
+        flow.open_item("  " if tag != "li" else "- " if number is None else f"{number}. ")
+        yield _lay_out(children, style, flow)
+        flow.close_item()
     elif tag in LISTS:
         numbers = _item_numbers(block, style) if tag == "ol" else None
-        _lay_out(children, style._replace(in_list=True), flow, numbers)
+        yield _lay_out(children, style._replace(in_list=True), flow, numbers)
     elif tag == "table":
-        _lay_out_table(block, style, flow)
+        yield _lay_out_table(block, style, flow)
     elif tag == "details" and block.attribute("open") is None:
-        _lay_out(_children(block, "summary")[:1], style, flow)
+        yield _lay_out(_children(block, "summary")[:1], style, flow)
     else:
-        _lay_out(children, style, flow)
+        yield _lay_out(children, style, flow)
 
 
-def _computed(element: Element, inherited: _Style) -> tuple[str, _Style]:
+def _computed(element: Element, style: _Style) -> tuple[str, _Style]:
     """An element's `display`, and the style of its contents."""
-    tag = element.tag
+    tag, declarations = element.tag, []
     if tag in _UNSEEN or (tag == "dialog" and element.attribute("open") is None):
-        return "none", inherited
+        return "none", style
     display = "block" if tag in _ON_OWN_LINES else "inline"
-    if inherited.sheet.hides(element):
-        display = "none"
-    style = inherited._replace(preformatted=True) if tag in _PREFORMATTED else inherited
-    if not element.written:
-        return display, style
-    if element.attribute("hidden") is not None:
-        display = "none"
-    for name, value in _DECLARATION.findall((element.attribute("style") or "").lower()):
+    if tag in _PREFORMATTED:
+        style = style._replace(preformatted=True)
+    if style.sheet.hides_any:
+        declared, matches = style.sheet.apply(element, style.matches)
+        style = style._replace(matches=matches)
+        display = "none" if declared.pop("display", None) == "none" else display
+        declarations += declared.items()
+    if element.written:
+        display = display if element.attribute("hidden") is None else "none"
+        declarations += _DECLARATION.findall((element.attribute("style") or "").lower())
+    for name, value in declarations:
         if name == "display":
             display = value
         elif name == "white-space":
@@ -205,39 +183,49 @@ def _item_numbers(ordered_list: Element, style: _Style) -> dict[Element, int]:
     return numbers
 
 
-def _lay_out_table(table: Element, style: _Style, flow: _Flow) -> None:
-    rows = [
-        [(cell, _lines(cell.children, own)) for cell, own in _parts(row, row_style, CELLS, flow)]
-        for row, row_style in _parts(table, style, {"tr"}, flow)
-    ]
-    # Cells that hold several paragraphs arrange the page, and are read one after the other.
-    if any("" in lines for row in rows for _, lines in row):
-        for _, lines in (cell for row in rows for cell in row):
+def _lay_out_table(table: Element, style: _Style, flow: Flow) -> _Work:
+    rows, row_groups, flows, has_headers = [], [], [], False
+    yield _gather(table, style, {"tr"}, flow, rows)
+    for _, group in groupby(rows, lambda row: row.parent):
+        row_groups.append([])
+        for row in group:
+            parts, cells = [], []
+            yield _gather(row.element, row.style, CELLS, flow, parts)
+            for _, element, own in parts:
+                content = Flow()
+                yield _lay_out(element.children, own, content)
+                content.end_line()
+                cells.append(_cell(element, content))
+                flows.append(content)
+                has_headers |= element.tag == "th"
+            row_groups[-1].append(cells)
+
+    flow.has_sections |= any(content.has_sections for content in flows)
+    # Paragraphs under headings, or in a single row, make the cells parts of a page and not data.
+    holds_page = any(own.has_gaps and (own.has_sections or len(rows) == 1) for own in flows)
+    if table.attribute("role") in ("presentation", "none") or (holds_page and not has_headers):
+        for content in flows:
             flow.end_line(gap=True)
-            flow.add_lines(lines)
-        return
-    grid, widths = list(_grid(rows)), {}
-    for row in grid:
-        for column, lines in enumerate(row):
-            fitting = [width for width in map(_width, lines) if width <= _MAX_COLUMN_WIDTH]
-            widths[column] = max([widths.get(column, 0), *fitting])
-    for row in grid:
-        for cells in zip_longest(*row, fillvalue=""):
-            padded = (text + " " * (widths[n] - _width(text)) for n, text in enumerate(cells))
-            flow.add_lines(["  ".join(padded).rstrip(" ")])
-
-
-def _parts(
-    parent: Element, style: _Style, tags: set[str], flow: _Flow
-) -> Iterator[tuple[Element, _Style]]:
-    """The visible rows or cells. Captions and stray text are written above the table."""
+            flow.add_box(content.box())
+    else:
+        flow.add_box(table_box(row_groups))
+
+
+def _gather(
+    parent: Element, style: _Style, tags: set[str], flow: Flow, parts: list[_Part]
+) -> _Work:
+    """Add the visible rows or cells to `parts`. Captions and stray text go above the table."""
     for node in parent.children:
         if isinstance(node, str) or not (node.tag in tags or _wraps(node, tags)):
-            _lay_out([node], style, flow)
+            yield _lay_out([node], style, flow)
             continue
         display, own = _computed(node, style)
-        if display != "none":
-            yield from [(node, own)] if node.tag in tags else _parts(node, own, tags, flow)
+        if display == "none":
+            continue
+        if node.tag in tags:
+            parts.append(_Part(parent, node, own))
+        else:
+            yield _gather(node, own, tags, flow, parts)
     flow.end_line()
 
 
@@ -245,24 +233,6 @@ def _wraps(element: Element, tags: set[str]) -> bool:
     return element.tag in ROW_GROUPS or any(_children(element, tag) for tag in tags)
 
 
-def _grid(rows: list[list[tuple[Element, list[str]]]]) -> Iterator[list[list[str]]]:
-    """Each row's cells in their columns, with empty ones where another cell spans the place."""
-    taken_until = {}
-    for row_no, row in enumerate(rows):
-        cells = []
-        for cell, lines in row:
-            while taken_until.get(len(cells), 0) > row_no:
-                cells.append([])
-            across, down = (min(_integer(cell, by, 1), _MAX_SPAN) for by in ("colspan", "rowspan"))
-            for content in [lines] + [[]] * (across - 1):
-                taken_until[len(cells)] = row_no + down
-                cells.append(content)
-        yield cells
-
-
-def _width(text: str) -> int:
-    """The columns that a text takes in a fixed-width font."""
-    if text.isascii():
-        return len(text)
-    spacing = (letter for letter in text if not unicodedata.combining(letter))
-    return sum(1 + (unicodedata.east_asian_width(letter) in ("W", "F")) for letter in spacing)
+def _cell(element: Element, content: Flow) -> Cell:
+    across, down = (_integer(element, span, 1) for span in ("colspan", "rowspan"))
+    return Cell(content, min(max(across, 1), _MOST_COLUMNS), down if down >= 0 else 1)

@@ -1,7 +1,7 @@
 """A forgiving HTML tree builder, which supplies the tags that authors may leave out."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 
 
@@ -27,7 +27,7 @@ _TABLE_SCOPES = _tags("table template")
 _INLINE_SCOPES = _SCOPES | BLOCKS
 # Inline elements whose end tag leaves a block inside them open.
 _PHRASES = _tags("abbr b big cite code em font i q s small span strong sub sup tt u")
-# Every page has these, written or not, so they add nothing to the tree.
+# Every page has these, written or not, so their tags add only attributes to the tree.
 _FRAME = _tags("html head body")
 
 # For a start tag: the open elements that it ends, each with those at which the search stops.
@@ -43,9 +43,6 @@ _ENDS |= {tag: [({tag}, _INLINE_SCOPES)] for tag in ("a", "button", "option")}
 _ENDS["optgroup"] = [*_ENDS["option"], ({"optgroup"}, _INLINE_SCOPES)]
 _ENDS["rt"] = _ENDS["rp"] = [({"rt", "rp"}, _INLINE_SCOPES | {"ruby"})]
 
-# As in browsers, elements nested deeper than this become siblings.
-_MAX_DEPTH = 128
-
 _MARKUP = re.compile(
     r"""<(?:
         (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >?
@@ -85,9 +82,12 @@ def parse(html: str) -> tuple[Element, str | None, str]:
             builder.open[-1].children.append(_decoded(html[done : markup.start()]))
         done = markup.end()
         slash, name, written = markup.groups()
-        if not name or (tag := name.lower()) in _FRAME:
+        if not name:
             continue
-        if slash:
+        if (tag := name.lower()) in _FRAME:
+            if not slash and (element := builder.frame.get(tag)) and not element.written:
+                element.written = written
+        elif slash:
             builder.end(tag)
         elif builder.start(tag, written) and tag in _RAW_TEXT:
             closing = _RAW_ENDS[tag].search(html, done)
@@ -95,13 +95,13 @@ def parse(html: str) -> tuple[Element, str | None, str]:
             done += len(text)
             text = _decoded(text) if tag in ("title", "textarea") else text
             builder.open[-1].children.append(text)
-            if tag == "title" and title is None and not builder.counts["svg"]:
+            if tag == "title" and title is None and not builder.depths["svg"]:
                 title = " ".join(text.split())
-            elif tag == "style" and not builder.counts["template"]:
+            elif tag == "style" and not builder.depths["template"]:
                 medium = (builder.open[-1].attribute("media") or "all").lower()
                 sheets.append(text if medium in ("all", "screen") else f"@media {{{text}}}")
     builder.open[-1].children.append(_decoded(html[done:]))
-    return builder.open[0], title, "\n".join(sheets)
+    return builder.frame["html"], title, "\n".join(sheets)
 
 
 def _decoded(text: str) -> str:
@@ -109,34 +109,37 @@ def _decoded(text: str) -> str:
 
 
 class _Builder:
-    """The stack of `open` elements, with `counts` of their tags."""
+    """The stack of `open` elements, with the `depths` at which each tag is open.
+
+    So no tag has to search the stack. An element that ended out of turn leaves None in its place.
+    """
 
     def __init__(self):
-        self.open = [Element("body")]
-        self.counts = Counter()
+        self.frame = {"html": Element("html"), "body": Element("body")}
+        self.frame["html"].children.append(self.frame["body"])
+        self.open: list[Element | None] = [self.frame["body"]]
+        self.depths: dict[str, list[int]] = defaultdict(list)
 
     def start(self, tag: str, written: str = "") -> bool:
         """Add an element after ending those that it implies the end of. True if it stays open."""
-        if tag in _TABLE_PARTS and not self.counts["table"]:
+        if tag in _TABLE_PARTS and not self.depths["table"]:
             return False
         for tags, scopes in _ENDS.get(tag, ()):
             self._close(tags, scopes)
         if tag in CELLS and not self._depth_of({"tr"}, _TABLE_SCOPES):
             self.start("tr")
-        if len(self.open) > _MAX_DEPTH:
-            self._cut_to(_MAX_DEPTH)
         element = Element(tag, written)
         self.open[-1].children.append(element)
         if tag in _VOID or (written.endswith("/") and self._is_foreign(tag)):
             return False
+        self.depths[tag].append(len(self.open))
         self.open.append(element)
-        self.counts[tag] += 1
         return True
 
     def end(self, tag: str) -> None:
         """End the nearest such element, with all that are still open inside it."""
         if self.open[-1].tag == tag:
-            self.counts[self.open.pop().tag] -= 1
+            self._cut_to(len(self.open) - 1)
         elif tag in _TABLE_PARTS or tag == "table":
             self._close({tag}, _TABLE_SCOPES)
         elif tag in HEADINGS:
@@ -147,20 +150,19 @@ class _Builder:
             self.end(tag)
 
     def _end_phrase(self, tag: str) -> None:
-        if not self._close({tag}, _INLINE_SCOPES) and (depth := self._depth_of({tag}, _SCOPES)):
-            self.counts[self.open.pop(depth).tag] -= 1
+        if not self._close({tag}, _INLINE_SCOPES) and self._depth_of({tag}, _SCOPES):
+            self.open[self.depths[tag].pop()] = None
 
     def _is_foreign(self, tag: str) -> bool:
-        return any(tag == root or self.counts[root] for root in ("svg", "math"))
+        return any(tag == root or self.depths[root] for root in ("svg", "math"))
 
     def _depth_of(self, tags: set[str], scopes: set[str]) -> int:
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.open[depth].tag
-            if tag in tags:
-                return depth
-            if tag in scopes:
-                break
-        return 0
+        """Where the innermost of the tags is open, unless a scope is open inside it; or else 0."""
+        depth = self._innermost(tags)
+        return 0 if 0 < depth < len(self.open) - 1 and self._innermost(scopes) > depth else depth
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max((own[-1] for own in map(self.depths.get, tags) if own), default=0)
 
     def _close(self, tags: set[str], scopes: set[str]) -> bool:
         if depth := self._depth_of(tags, scopes):
@@ -168,5 +170,6 @@ class _Builder:
         return depth > 0
 
     def _cut_to(self, depth: int) -> None:
-        while len(self.open) > depth:
-            self.counts[self.open.pop().tag] -= 1
+        while len(self.open) > depth or self.open[-1] is None:
+            if element := self.open.pop():
+                self.depths[element.tag].pop()

@@ -1,3 +1,8 @@
+import random
+import re
+import time
+from itertools import count, product
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,6 +49,33 @@ LAYOUTS = {
     ),
     "stray text": ("<table>a<form><tr><td>b<br>c<td>d</form></table>e", "a\nb  d\nc\n\ne"),
     "layout table": ("<table><td><p>a<p>b<td>c</table>", "a\n\nb\n\nc"),
+    "page in a table": ("<table><td>a<td><h1>b</h1>c<tr><td>d</table>", "a\n\nb\n\nc\n\nd"),
+    "paragraphs in a cell": ("<table><td><p>a<p>b<td>c<tr><td>dd<td>e", "a   c\n\nb\ndd  e"),
+    "table in a cell": (
+        "<table><td><table><td>a<td>b<tr><td>cc<td>d</table><td>e<tr><td>f<td>g",
+        "a   b  e\ncc  d\nf      g",
+    ),
+    "table in an item": ("<ol><li><table><td>a<td>b<tr><td>c<td>d", "1. a  b\n   c  d"),
+    "long span": (
+        "<table><td rowspan=40>a<td>b" + "<tr><td>c" * 40,
+        "a  b" + "\n   c" * 39 + "\nc",
+    ),
+    "span of a row group": (
+        "<table><thead><td rowspan=0>a<td rowspan=9>b<tr><td>c<tbody><td>d<td>e<td>f",
+        "a  b\n      c\nd  e  f",
+    ),
+    "long word": (f"<table><td>{'x' * 61}<td>a<tr><td>b<td>c", f"{'x' * 61}  a\n{'b':61}  c"),
+    "long cell": (
+        f"<table><td>{'word ' * 13}<td>{'more ' * 13}<tr><td>b<td>c",
+        f"{'word ' * 12}{' more' * 13}\nword\n{'b':59}  c",
+    ),
+    "long cell without spaces": (f"<table><td>{'水' * 31}<td>a", f"{'水' * 30}  a\n水"),
+    "hidden body": ("<html><body hidden><p>a", ""),
+    "hidden at any depth": ("<div>" * 5000 + "<div hidden><p>a</p></div>b", "b"),
+    "layout at any depth": (
+        "<font>" * 5000 + "<i style=display:none><b>x</b></i><ol><li>y</ol><table><td>a<td>b",
+        "1. y\n\na  b",
+    ),
 }
 
 
@@ -62,6 +94,11 @@ SHEETS = {
     "important": (".x{display:none !important} #k{display:block}", "d"),
     "doubt doesn't hide": ("nav .x, p:hover, p[lang], p::after {display:none}", "a b c d"),
     "doubt shows": (".z, .y {display:none} p:hover > .z{display:inline}", "a b d"),
+    "descendant": ("body .x .z, div .x, .z p {display:none}", "a c d"),
+    "child": ("body > .z, html > body > div {display:none}", "a b c"),
+    "shown below another": (".z{display:none} div .z{display:inline}", "a c d"),
+    "siblings don't hide": ("p + p, p ~ div {display:none}", "a b c d"),
+    "visibility": (".x{visibility:hidden} .z{visibility:visible}", "b d"),
     "media don't hide": ("@media print { .x{display:none} } div{display:none}", "a b c"),
     "media show": (r".x{display:none} @media (min-width:9em){.md\:on{display:block}}", "c d"),
     "noise": ("@import 'a'; /* p{display:none} */ b{content:'}'} .z{display:none", "a c d"),
@@ -83,6 +120,79 @@ def test_endless_nesting_and_unfinished_markup(opening):
     assert render("kept " + opening * 3000 + "&#" + "9" * 5000)[1].startswith("kept")
 
 
+@pytest.mark.parametrize(
+    "level",
+    ["<div>w ", "<b><div>w </b>", "<span>w </p></a>", "<table><td>w ", "<table><td>w<td>", "<dd>w"],
+)
+def test_deep_nesting_keeps_every_word_and_takes_linear_time(level):
+    def seconds(depth):
+        page = "<style>div div i{display:none}</style>" + level * depth + "<p hidden>secret"
+        start = time.process_time()
+        assert render(page)[1].split() == ["w"] * depth
+        return time.process_time() - start
+
+    assert min(seconds(20_000) for _ in range(2)) < 40 * seconds(2000)
+
+
+HIDING = ("hidden", "style=display:none", "class=off", "class=sub")
+NESTS = ["<div {}>|</div>", "<span {}>|</span>", "<blockquote {}>|</blockquote>"]
+NESTS += ["<ol><li {}>|</ol>", "<table><tr {}><td>|</table>", "<table><td {}>|</table>"]
+
+
+def random_tree(chance, words, depth, in_menu=False, is_shown=True):
+    """Markup, and the words in it that a reader sees."""
+    html, visible = "", []
+    for _ in range(chance.randint(1, 3)):
+        if not depth or chance.random() < 0.3:
+            html += f" {(word := next(words))} "
+            visible += [word] * is_shown
+            continue
+        attribute = chance.choice([*HIDING, *[""] * 12, *["class=menu"] * 4])
+        hides = attribute in HIDING and (in_menu or attribute != "class=sub")
+        below = in_menu or attribute == "class=menu", is_shown and not hides
+        inner, seen = random_tree(chance, words, depth - 1, *below)
+        html += chance.choice(NESTS).format(attribute).replace("|", inner)
+        visible += seen
+    return html, visible
+
+
+def test_random_trees_show_exactly_their_visible_words_in_order():
+    for seed in range(300):
+        html, visible = random_tree(random.Random(seed), (f"w{n}" for n in count()), 6)
+        text = render(f"<style>.off, .menu .sub {{display:none}}</style>{html}")[1]
+        assert [word for word in text.split() if word != "1."] == visible
+
+
+def random_table(chance, n_rows, n_columns):
+    """Markup that tiles a grid with cells, each of which begins with its own row and column."""
+    free, html = set(product(range(n_rows), range(n_columns))), "<table>"
+    for row, column in sorted(free):
+        html += "<tr>" * (column == 0)
+        if (row, column) in free:
+            down, across = (chance.choice([1, 1, 1, 2, 3]) for _ in range(2))
+            area = set(product(range(row, row + down), range(column, column + across)))
+            down, across, area = (down, across, area) if area <= free else (1, 1, {(row, column)})
+            free -= area
+            more = chance.choice(["", " x" * chance.randrange(70), "<p>y<p>z", "<ul><li>item</ul>"])
+            html += f"<td rowspan={down} colspan={across}>r{row}c{column}{more}"
+    return html
+
+
+def test_random_tables_keep_their_rows_and_columns():
+    for seed in range(300):
+        html = random_table(random.Random(seed), 6, 5)
+        places = [
+            ((int(cell[1]), number), (int(cell[2]), cell.start()))
+            for number, line in enumerate(render(html)[1].splitlines())
+            for cell in re.finditer(r"(?<!\S)r(\d)c(\d)(?!\S)", line)
+        ]
+        assert len(places) == html.count("<td")
+        for along in zip(*places, strict=True):
+            indices, positions = zip(*sorted(set(along)), strict=True)
+            assert len(set(indices)) == len(indices)
+            assert list(positions) == sorted(set(positions))
+
+
 SOUP = "p div b ul ol li table tr td th tbody caption h1 pre dl dd br a form select option".split()
 
 
