@@ -3,9 +3,6 @@
 A line is boilerplate where it stands on too large a share of one site's pages. The same line may
 be content on another site, and stays there. Lines are compared by a 64-bit hash, without the white
 space around them.
-
-Copies of a page count as one page. Otherwise an article that a site serves under many addresses
-would pass for boilerplate, and vanish from every one of them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +10,15 @@ from pyspark.sql import functions as F
 
 from standpipe.llm.rows import ROW, named, packed, row_key, unpacked, with_findings
 from standpipe.llm.words import or_empty
-from standpipe.operators.skew import broadcast_if_few, splittable_join
+from standpipe.operators.skew import broadcast_if_few, splittable_join, with_partner
 from standpipe.sources.scratch import materialize
 
 MAX_RATIO = 0.05
-MIN_PAGES = 5
+MIN_PAGES = 2
 
+# A page with less than this share of its characters outside recurring lines counts as a copy.
+_MIN_OWN_SHARE = 0.5
+_LINE = ("site", "line_id")
 _WHITE_SPACE = " \t\r\f\v"
 # An optional scheme and user, then a bracketed address or a name.
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:\s]*)"
@@ -38,21 +38,28 @@ def boilerplate_lines(
 
 
 def drop_boilerplate(
-    docs: DataFrame, site: Column, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame,
+    site: Column,
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Take the lines out of `text` that stand on more than `max_ratio` of their site's pages.
 
-    A line must also stand on `min_pages` pages, or a small site would lose everything. A page
-    counts once however often it has the line, and a share of exactly `max_ratio` passes. Blank
-    lines stay, and the others keep their order and spacing. Adds `n_dropped_lines`.
+    A line must also recur, on `min_pages` pages, since on a small site one page is a large share.
+    A page counts once however often it has the line, and a share of exactly `max_ratio` passes.
+    Blank lines stay, and the others keep their order and spacing. Adds `n_dropped_lines`.
 
-    Every input row gives one output row, even if it is repeated or its id is null. Rows of a site
-    that have the same set of lines count as one page, and so do its null and blank texts. A null
-    text stays null, a page without a site stays whole, and no rows give no rows. Other columns pass
-    through; one that is named like a result is replaced by it.
+    An article of which a site has enough copies or near copies exceeds the ratio too. With
+    `spare_copies` it stays, for deduplication to keep once: a line then goes only if it also meets
+    the rule among the pages that have half their text or more to themselves.
+
+    Every input row is a page and gives one output row, even if it is repeated or its id or text is
+    null. A null text stays null, a page without a site stays whole, and no rows give no rows. Other
+    columns pass through; one that is named like a result is replaced by it.
     """
     dropped = (
-        _dropped_lines(docs, site, max_ratio, min_pages)
+        _dropped_lines(docs, site, max_ratio, min_pages, spare_copies)
         .groupBy("key")
         .agg(F.collect_set("line_no").alias("dropped"))
     )
@@ -67,27 +74,53 @@ def drop_boilerplate(
     )
 
 
-def _dropped_lines(docs: DataFrame, site: Column, max_ratio: float, min_pages: int) -> DataFrame:
+def _dropped_lines(
+    docs: DataFrame, site: Column, max_ratio: float, min_pages: int, spare_copies: bool = False
+) -> DataFrame:
     """Every occurrence of a line that is boilerplate on its site."""
     rows = docs.select(*named(key=row_key(site), site=site), "text").where(F.isnotnull("site"))
     written = F.split(or_empty("text"), "\n")
     trimmed = F.transform(written, lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
-    line_ids = F.transform(F.array_remove(trimmed, ""), lambda line: F.xxhash64(line))
-    line_set = F.sort_array(F.array_distinct(line_ids))
-    pages = materialize(rows.select("site", line_set.alias("line_ids")).distinct())
+    described = F.transform(
+        F.array_distinct(F.array_remove(trimmed, "")),
+        lambda line: F.struct(*named(line_id=F.xxhash64(line), length=F.length(line))),
+    )
+    pages = materialize(rows.select("site", described.alias("lines")))
+    boilerplate = materialize(_frequent_lines(pages, max_ratio, min_pages))
+    if spare_copies:
+        confirmed = _frequent_lines(_originals(pages, boilerplate), max_ratio, min_pages)
+        boilerplate = materialize(with_partner(boilerplate, confirmed, *_LINE))
+    lines = rows.select("key", "site", F.posexplode(trimmed).alias("line_no", "line"))
+    hashed = lines.withColumn("line_id", F.xxhash64("line"))
+    return splittable_join(hashed, broadcast_if_few(boilerplate), _LINE)
 
+
+def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     recurring = (
-        pages.select("site", F.explode("line_ids").alias("line_id"))
-        .groupBy("site", "line_id")
+        pages.select("site", F.explode("lines.line_id").alias("line_id"))
+        .groupBy(*_LINE)
         .agg(F.count("*").alias("n_pages"))
         .where(F.col("n_pages") >= min_pages)
     )
     sites = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
-    boilerplate = materialize(
+    return (
         splittable_join(recurring, sites, "site")
         .withColumn("ratio", F.col("n_pages") / F.col("site_pages"))
         .where(F.col("ratio") > max_ratio)
     )
-    lines = rows.select("key", "site", F.posexplode(trimmed).alias("line_no", "line"))
-    hashed = lines.withColumn("line_id", F.xxhash64("line"))
-    return splittable_join(hashed, broadcast_if_few(boilerplate), ["site", "line_id"])
+
+
+def _originals(pages: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The stored pages that have enough text outside the frequent lines."""
+    # Rows that are read from files get the same numbers in every attempt of a task.
+    numbered = pages.withColumn("page", F.monotonically_increasing_id())
+    lines = numbered.select("page", "site", F.inline("lines"))
+    is_frequent = F.isnotnull("ratio")
+    own_share = F.sum(F.when(~is_frequent, F.col("length"))) / F.sum("length")
+    frequent_lines = F.collect_list(F.when(is_frequent, F.struct("line_id")))
+    return (
+        splittable_join(lines, broadcast_if_few(frequent), _LINE, "left")
+        .groupBy("page", "site")
+        .agg(*named(own_share=own_share, lines=frequent_lines))
+        .where(F.col("own_share") >= _MIN_OWN_SHARE)
+    )

@@ -1,11 +1,16 @@
+from collections import Counter
+from urllib.parse import urlsplit
+
+import pytest
 from pyspark.sql import functions as F
 
 from standpipe.llm.boilerplate import boilerplate_lines, drop_boilerplate, host_of
-from tests.llm.support import assert_clashes_survive, documents, records, table
-from tests.support import assert_rows
+from standpipe.llm.jobs import page_contents, page_texts
+from tests.llm.support import assert_clashes_survive, documents, prose, records, table
+from tests.support import assert_rows, rows_of
 
 LONG = "\n".join(f"line {n}" for n in range(30_000))
-# Of the six different pages of site a, four have the menu and three have the notice.
+# Of the seven pages of site a, four have the menu and three have the notice.
 PAGES = [
     (1, "Menu\nfirst\n\nMenu\nNotice", "a"),
     (2, "  Menu\r\nsecond\nsecond\nsecond\nsecond\n\nNotice", "a"),
@@ -45,18 +50,44 @@ def test_lines_go_only_where_their_site_is_full_of_them(spark):
         ],
     )
     listed = boilerplate_lines(pages, F.col("site"), max_ratio=0.5, min_pages=2)
-    assert_rows(listed, [("a", "Menu", 4, 4 / 6), ("b", "Footer", 2, 2 / 3)])
+    assert_rows(listed, [("a", "Menu", 4, 4 / 7), ("b", "Footer", 3, 3 / 4)])
+
+
+def test_a_line_on_every_page_goes_from_small_sites_and_from_those_full_of_copies(spark):
+    pages = [(n, f"Banner\n{'Log in' if n >= 3 else n}", "a") for n in range(93)]
+    pages += [(n, f"{n}\nFooter", "b") for n in range(100, 104)]
+    cleaned = drop_boilerplate(documents(spark, pages, ", site string"), F.col("site"))
+    expected = [(n, "" if "Log in" in text else str(n)) for n, text, _ in pages]
+    assert_rows(cleaned.select("doc_id", "text"), expected)
 
 
-def test_many_copies_neither_lose_their_text_nor_hide_the_boilerplate_of_others(spark):
-    articles = [(n, f"Menu\narticle {n}" + "\nAdvert" * (n < 5), "a") for n in range(20)]
+def test_spared_copies_keep_their_text_and_lose_their_boilerplate(spark):
+    articles = [(n, f"Menu\n{prose(n, 9)}" + "\nAdvert" * (n < 15), "a") for n in range(20)]
     copies = [(n, "Menu\nmuch copied" + " " * (n % 7), "a") for n in range(100, 300)]
-    cleaned = drop_boilerplate(documents(spark, articles + copies, ", site string"), F.col("site"))
-    expected = [(n, f"article {n}") for n in range(20)]
+    copies += [(n, f"Menu\n{prose(99, 50)}\nposted {n}", "a") for n in range(300, 330)]
+    pages = documents(spark, articles + copies, ", site string")
+    cleaned = drop_boilerplate(pages, F.col("site"), spare_copies=True)
+    expected = [(n, prose(n, 9)) for n in range(20)]
     expected += [(n, text.removeprefix("Menu\n")) for n, text, _ in copies]
     assert_rows(cleaned.select("doc_id", "text"), expected)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_page_contents_equal_plain_counting(spark, test_data, scale):
+    folder = str(test_data / scale)
+    texts = rows_of(page_texts(spark, folder), "page_id", "url", "text")
+    pages = [(page_id, urlsplit(url).hostname, text.split("\n")) for page_id, url, text in texts]
+    n_pages = Counter(host for _, host, _ in pages)
+    holders = Counter((host, line) for _, host, own in pages for line in {*map(str.strip, own)})
+    frequent = {key for key, n in holders.items() if key[1] and n > max(1, n_pages[key[0]] / 20)}
+    expected = []
+    for page_id, host, lines in pages:
+        kept = [line for line in lines if (host, line.strip()) not in frequent]
+        expected.append((page_id, host, "\n".join(kept), len(lines) - len(kept)))
+    assert frequent
+    assert_rows(page_contents(spark, folder), expected)
+
+
 def test_hosts(spark):
     # The addresses and the login are made up for the test.
     hosts = [
