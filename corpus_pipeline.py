@@ -10,24 +10,30 @@ from pyspark.sql import functions as F
 from standpipe.llm import boilerplate, decontamination, jaccard, mixing, quality
 from standpipe.llm.rows import packed, unpacked
 from standpipe.llm.tables import read_table
+from standpipe.llm.words import spaced_words
 from standpipe.sources.scratch import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn rules from `labels` and drop what they reject, null and empty texts included."""
+    """Learn rules from `labels` and drop what they reject, null and empty texts included.
+
+    Documents that tie in all their statistics get the same verdict.
+    """
     rules = quality.learn_quality_rules(docs, read_table(spark, sf_dir, "labels"))
     return quality.drop_low_quality(docs, rules)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that recur throughout a source, and the documents that held nothing else.
+    """Drop the lines that recur throughout a source, and the documents that this leaves too short.
 
-    Copies count as one document, so their text lives on for the next stage to keep once. `n_chars`
-    is counted anew. A document without a source or a text stays as it is.
+    Lines that only copies and near copies share are spared, so the next stage keeps their text
+    once. A line on exactly the limiting share of the pages stays. `n_chars` is counted anew, and a
+    document without a source or a text stays as it is.
     """
     rows = packed(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
-    cleaned = boilerplate.drop_boilerplate(rows, site=F.col("source"))
-    kept = cleaned.where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(r"\S"))
+    cleaned = boilerplate.drop_boilerplate(rows, site=F.col("source"), spare_copies=True)
+    has_enough_left = F.size(spaced_words("text")) >= quality.MIN_WORDS
+    kept = cleaned.where((F.col("n_dropped_lines") == 0) | has_enough_left)
     return unpacked(kept, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
@@ -50,7 +56,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw as many tokens as there are, with the sources evened out; one row per use.
 
-    Documents without a source form one, and those without words aren't drawn.
+    Sources of equal size get equal weights. Documents without a source form one, and those without
+    words aren't drawn.
     """
     return mixing.mix_sources(docs)
 
