@@ -130,15 +130,18 @@ def test_a_missing_column_is_named(spark, tmp_path):
 # A made-up corpus with something planted for every stage.
 BANNER = "Subscribe to the newsletter of this site to hear about all our news"
 QUESTION = prose(0, 15)
+ARTICLE = "\n".join(prose(n, 30) for n in range(400, 410))
 CLEAN = [(n, prose(n, 80), "web" if n < 170 else "books") for n in range(100, 200)]
 JUNK = [(n, prose(n, 80).replace(" ", " | "), "web") for n in range(1, 13)]
 PLANTED = [
     *((n, f"{BANNER}\n{prose(n, 80)}", "books") for n in range(20, 26)),
     (26, BANNER, "books"),
+    (28, f"{BANNER}\nposted today", "books"),
     (27, f"{BANNER}\n{prose(27, 80)}", None),
     (300, prose(100, 80), "books"),
     (301, prose(100, 78), "web"),
     (302, f"{prose(302, 80)} {QUESTION}", "web"),
+    *((n, f"{ARTICLE}\nposted {n}", "web") for n in range(400, 408)),
 ]
 ODD = [(1, None, "a"), (2, "", None), (None, prose(3, 30_000), "a"), *[(4, prose(4, 40), "a")] * 2]
 
@@ -173,7 +176,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(staged):
     ids = [{row[0] for row in CLEAN + JUNK + PLANTED}]
     ids += [{row["doc_id"] for row in rows} for rows in kept[:4]]
     removed = [before - after for before, after in zip(ids, ids[1:])]
-    assert removed == [set(range(1, 13)), {26}, {300, 301}, {302}]
+    assert removed == [set(range(1, 13)), {26, 28}, {300, 301, *range(401, 408)}, {302}]
+    assert [row["text"] for row in kept[3] if "posted" in row["text"]] == [f"{ARTICLE}\nposted 400"]
     assert [row["doc_id"] for row in kept[3] if BANNER in row["text"]] == [27]
     assert all(row["n_chars"] == len(row["text"]) for row in kept[4])
     assert sum(row["source"] == "web" for row in kept[4]) < 65
@@ -181,11 +185,12 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(staged):
 
 
 @pytest.mark.parametrize(
-    "stage, n_rows", list(zip(dict(corpus_pipeline.STAGES), [3, 5, 4, 5, 3], strict=True))
+    "stage, kept",
+    list(zip(dict(corpus_pipeline.STAGES), [ODD[2:], ODD, ODD[:4], ODD, ODD[2:]], strict=True)),
 )
-def test_each_stage_takes_odd_rows(staged, stage, n_rows):
+def test_each_stage_takes_odd_rows(staged, stage, kept):
     rows = staged[stage].result()
-    assert len(rows) == n_rows
+    assert_rows([(row["doc_id"], row["text"], row["source"]) for row in rows], kept)
     assert_clashes_survive(rows)
 
 
