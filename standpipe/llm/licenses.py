@@ -3,6 +3,10 @@
 A block is a paragraph: the text between blank lines. Its tokens are its pairs of neighbouring
 words, so line breaks, comment marks, case and punctuation make no difference, while words that
 merely lie scattered over a long paragraph don't add up to a licence.
+
+A template of several paragraphs is held against longer blocks. Its stride is their number, rounded
+up to a power of two, and a block of two strides starts at every stride. So any copy of it lies
+whole in one of them, while each paragraph is in only two.
 """
 
 import re
@@ -36,8 +40,8 @@ def license_blocks(
 ) -> DataFrame:
     """Every block that holds at least `min_containment` of a template's tokens.
 
-    Returns `doc_id`, `block` (from 0), `template`, `label` and `containment`. Repeated rows are
-    listed once. Null texts, and templates of fewer than two words, match nothing.
+    Returns `doc_id`, `block` (its first paragraph, from 0), `template`, `label` and `containment`.
+    Repeated rows are listed once. Null texts, and templates of fewer than two words, match nothing.
     """
     matches = _matching_blocks(docs, templates, min_containment)
     return matches.select("key.doc_id", "block", "template", "label", "containment")
@@ -109,18 +113,19 @@ def _matching_blocks(
 ) -> DataFrame:
     if templates is None:
         templates = standard_templates(docs.sparkSession)
-    identity = F.struct("template", "label", F.xxhash64("text").alias("wording"))
-    wordings = templates.select(identity.alias("id"), "text")
+    split = F.split("text", _BLANK_LINE)
+    stride = F.pow(2, F.ceil(F.log2(F.array_size(split)))).cast("int")
+    identity = F.struct("template", "label", *named(wording=F.xxhash64("text"), stride=stride))
+    wordings = templates.withColumn("id", identity).select("id", F.explode(split).alias("text"))
     template_tokens = materialize(_tokens(wordings).distinct())
     # Everything that derives from the templates has at most as many tokens as they do.
     shipped = F.broadcast if are_few(template_tokens.select("id.*", "token")) else lambda rows: rows
 
     # Tokens that no template has can't add to an overlap, and never leave the scan.
-    paragraphs = docs.select(
-        row_key().alias("key"), F.posexplode(F.split("text", _BLANK_LINE)).alias("block", "text")
-    )
-    vocabulary = shipped(template_tokens.select("token"))
-    block_tokens = materialize(_tokens(paragraphs).join(vocabulary, "token", "semi").distinct())
+    paragraphs = docs.select(row_key().alias("key"), F.posexplode(split).alias("paragraph", "text"))
+    vocabulary = shipped(template_tokens.select("token", "id.stride").distinct())
+    placed = _tokens(paragraphs).join(vocabulary, "token").withColumn("block", _blocks())
+    block_tokens = materialize(placed.select("key", "block", "token").distinct())
     frequencies = shipped(block_tokens.groupBy("token").agg(F.count("*").alias("frequency")))
 
     blocks = _rarest_first(block_tokens, frequencies, "key", "block")
@@ -133,10 +138,20 @@ def _matching_blocks(
         .join(blocks, ["key", "block"])
         .join(shipped(wanted), "id")
         .where(overlap >= F.col("needed"))
-        .select("key", "block", "id.*", (overlap / F.size("wanted")).alias("containment"))
+        .withColumns({"block": F.col("block.first"), "containment": overlap / F.size("wanted")})
+        .select("key", "block", "id.*", "containment")
     )
 
 
+def _blocks() -> Column:
+    """One row for each block of a `stride` that a `paragraph` lies in."""
+    stride = F.col("stride")
+    latest = F.col("paragraph") - F.col("paragraph") % stride
+    earliest = F.when(stride > 1, F.greatest(latest - stride, F.lit(0))).otherwise(latest)
+    firsts = F.sequence(earliest, latest, stride)
+    return F.explode(F.transform(firsts, lambda first: F.struct(first.alias("first"), stride)))
+
+
 def _tokens(texts: DataFrame) -> DataFrame:
     """One row per token of each `text`, with the other columns."""
     words, others = F.col("words"), [name for name in texts.columns if name != "text"]
@@ -171,5 +186,6 @@ def _candidates(blocks: DataFrame, prefixes: DataFrame) -> DataFrame:
     is_long_enough = F.col("size") >= F.col("needed")
     # No token before the first shared one is shared, so the rest of the block must do.
     has_enough_left = F.col("size") - F.col("at") >= F.col("needed")
-    hits = probes.join(prefixes, "token").where(is_long_enough & has_enough_left)
+    is_meant = F.col("block.stride") == F.col("id.stride")
+    hits = probes.join(prefixes, "token").where(is_meant & is_long_enough & has_enough_left)
     return hits.select("key", "block", "id").distinct()
