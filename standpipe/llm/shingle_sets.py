@@ -2,7 +2,8 @@
 
 A set is a sorted array of 64-bit shingle hashes. Its bitmap has one bit flipped per shingle, so two
 bitmaps differ in at most as many bits as their sets differ in shingles (Sandes, Teodoro and Melo
-2020). That bounds the overlap from above.
+2020). That bounds the overlap from above. A bitmap grows with its set, in powers of two, and is
+folded to the width of a narrower one to be compared with it.
 """
 
 from collections.abc import Iterator
@@ -31,8 +32,11 @@ SETS_SCHEMA = (
 PAIRS_SCHEMA = "a long, b long"
 LINKS_SCHEMA = "a long, b long, similarity double"
 
-_BITMAP_WORDS = 32
+_BITS_PER_SHINGLE = 4
+# Bounds a cell of huge sets at a few megabytes. Their overlaps are then bounded less tightly.
+_MAX_BITMAP_WORDS = 2**12
 _PAIRS_AT_ONCE = 2**13
+_WORDS_AT_ONCE = 2**20
 
 
 def shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,19 +94,37 @@ def describe_sets(docs: pa.Table, holders: Holders, width: int, threshold: Fract
 
 
 def _bitmaps(shingles: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    offsets = offsets_of((sizes > 0) * _BITMAP_WORDS)
-    word, bit = np.divmod((shingles >> np.uint64(32)).astype(np.int64) % (64 * _BITMAP_WORDS), 64)
+    wanted = (sizes * _BITS_PER_SHINGLE / 64).clip(1, _MAX_BITMAP_WORDS)
+    widths = (sizes > 0) << np.ceil(np.log2(wanted)).astype(np.int64)
+    offsets = offsets_of(widths)
+    place = (shingles >> np.uint64(32)).astype(np.int64) % (64 * widths).repeat(sizes)
+    word, bit = np.divmod(place, 64)
     words = np.zeros(offsets[-1], np.int64)
     np.bitwise_xor.at(words, offsets[:-1].repeat(sizes) + word, 1 << bit)
     return to_binary(words, offsets)
 
 
-def _bitmap_rows(column: pa.Array) -> np.ndarray:
-    return from_binary(column, np.uint64)[0].reshape(-1, _BITMAP_WORDS)
+class Bitmaps:
+    """A column of bitmaps, with their `widths` in 64-bit words."""
 
+    def __init__(self, column: pa.Array):
+        self._words, self._offsets = from_binary(column, np.uint64)
+        self.widths = np.diff(self._offsets)
 
-def _most_overlap(left: np.ndarray, right: np.ndarray, total_size: np.ndarray) -> np.ndarray:
-    return (total_size - np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)) // 2
+    def least_difference(self, a: np.ndarray, other: "Bitmaps", b: np.ndarray) -> np.ndarray:
+        """The fewest shingles in which the sets `a` here differ from the other's sets `b`."""
+        shapes = self.widths[a] << 32 | other.widths[b]
+        differing = np.zeros(len(a), np.int64)
+        for shape in np.unique(shapes):
+            own, (here, there) = shapes == shape, divmod(shape, 2**32)
+            common = min(here, there)
+            flipped = self._folded(a[own], here, common) ^ other._folded(b[own], there, common)
+            differing[own] = np.bitwise_count(flipped).sum(axis=1)
+        return differing
+
+    def _folded(self, rows: np.ndarray, width: int, to_width: int) -> np.ndarray:
+        words = self._words[self._offsets[rows, None] + np.arange(width)]
+        return np.bitwise_xor.reduce(words.reshape(len(rows), -1, to_width), axis=1)
 
 
 def _is_enough(overlap: np.ndarray, total_size: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -118,8 +140,9 @@ def scan_cells(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterat
         (left, left_offsets), (right, right_offsets) = map(_side, cells.columns)
         n_right = np.diff(right_offsets)
         pair_offsets = offsets_of(np.diff(left_offsets) * n_right)
-        for low in range(0, pair_offsets[-1], _PAIRS_AT_ONCE):
-            pairs = np.arange(low, min(low + _PAIRS_AT_ONCE, pair_offsets[-1]))
+        at_once = min(_PAIRS_AT_ONCE, _WORDS_AT_ONCE // right["bitmap"].widths.max(initial=1))
+        for low in range(0, pair_offsets[-1], at_once):
+            pairs = np.arange(low, min(low + at_once, pair_offsets[-1]))
             cell = np.searchsorted(pair_offsets, pairs, "right") - 1
             a, b = np.divmod(pairs - pair_offsets[cell], n_right[cell])
             a, b = a + left_offsets[cell], b + right_offsets[cell]
@@ -127,17 +150,17 @@ def scan_cells(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterat
             is_open &= left["size"][a] <= right["size"][b]
             a, b = a[is_open], b[is_open]
             total = left["size"][a] + right["size"][b]
-            bound = _most_overlap(left["bitmap"][a], right["bitmap"][b], total)
+            bound = (total - left["bitmap"].least_difference(a, right["bitmap"], b)) // 2
             passes = _is_enough(bound, total, threshold)
             if passes.any():
                 ends = left["doc_id"][a[passes]], right["doc_id"][b[passes]]
                 yield pa.record_batch({"a": np.minimum(*ends), "b": np.maximum(*ends)})
 
 
-def _side(lists: pa.ListArray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+def _side(lists: pa.ListArray) -> tuple[dict[str, np.ndarray | Bitmaps], np.ndarray]:
     sets = lists.flatten()
     fields = {name: sets.field(name).to_numpy() for name in ("doc_id", "group", "size")}
-    fields["bitmap"] = _bitmap_rows(sets.field("bitmap"))
+    fields["bitmap"] = Bitmaps(sets.field("bitmap"))
     return fields, offsets_of(lists.value_lengths().to_numpy())
 
 
@@ -149,8 +172,9 @@ def verify_pairs(
         left, left_offsets = from_binary(pairs["a_shingles"], np.uint64)
         right, right_offsets = from_binary(pairs["b_shingles"], np.uint64)
         total = np.diff(left_offsets) + np.diff(right_offsets)
-        bitmaps = _bitmap_rows(pairs["a_bitmap"]), _bitmap_rows(pairs["b_bitmap"])
-        overlap = _most_overlap(*bitmaps, total)
+        rows = np.arange(len(pairs))
+        apart = Bitmaps(pairs["a_bitmap"]).least_difference(rows, Bitmaps(pairs["b_bitmap"]), rows)
+        overlap = (total - apart) // 2
         for row in np.flatnonzero(_is_enough(overlap, total, threshold)):
             overlap[row] = _overlap(
                 left[left_offsets[row] : left_offsets[row + 1]],

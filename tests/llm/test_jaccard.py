@@ -2,9 +2,12 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from standpipe.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from standpipe.llm.shingle_sets import Bitmaps, describe_sets
 from tests.llm.support import (
     assert_clashes_survive,
     documents,
@@ -138,3 +141,13 @@ def test_a_repeated_row_stays_once_and_a_reused_id_loses_no_text(results):
 
 def test_no_documents(results):
     assert results["empty"].result() == []
+
+
+@pytest.mark.parametrize("size", [40, 512, 7000, 60_000])
+def test_bitmaps_of_any_width_rule_out_strangers_and_never_a_near_copy(size):
+    texts = [prose(1, size), prose(1, size + size // 10), prose(2, size)]
+    docs = pa.table({"doc_id": [0, 1, 2], "key": [0, 1, 2], "text": texts})
+    sets = describe_sets(docs, lambda shingles: np.full(len(shingles), 2), 5, Fraction(4, 5))
+    bitmaps = Bitmaps(sets["bitmap"])
+    near, far = bitmaps.least_difference(np.array([0, 0]), bitmaps, np.array([1, 2]))
+    assert 0 < near <= size // 10 and far > size
