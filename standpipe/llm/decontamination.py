@@ -36,7 +36,9 @@ def benchmark_passages(
     Returns `doc_id`, `item_id`, the `start` (from 0) and `end` (exclusive) in words, and the
     `containment`. Repeated rows are listed once; null and empty texts match nothing.
     """
-    passages = _passages(docs, benchmark, window_words, min_containment)
+    items = _item_windows(benchmark, window_words)
+    occurrences = _occurrences(docs, items, min_containment)
+    passages = splittable_join(occurrences, broadcast_if_few(items), "window")
     return passages.select("key.doc_id", "item_id", "start", "end", "containment")
 
 
@@ -53,14 +55,24 @@ def flag_contamination(
     rows give no rows. An item without an id contaminates but isn't listed. Other columns pass
     through; one that is named like a result is replaced by it.
     """
+    items = _item_windows(benchmark, window_words)
+    # Windows that the same items share, such as those of an instruction, fetch these items once.
+    digests = (F.bit_xor(F.xxhash64(F.lit(salt), "item_id")).alias(salt) for salt in "ab")
+    owners = materialize(items.groupBy("window").agg(F.struct(*digests).alias("owners")))
+    members = splittable_join(items, owners, "window").select("owners", "item_id").distinct()
     covered = F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1)))
-    hits = (
-        _passages(docs, benchmark, window_words, min_containment)
+    n_hit = F.size(F.array_distinct(covered)).cast("long")
+    occurrences = _occurrences(docs, items, min_containment)
+    counted = (
+        splittable_join(occurrences, broadcast_if_few(owners), "window")
         .groupBy("key")
-        .agg(
-            F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+        .agg(*named(n_hit=n_hit, owners=F.collect_set("owners")))
+        .withColumn("owners", F.explode("owners"))
+    )
+    hits = (
+        splittable_join(counted, members, "owners")
+        .groupBy("key", "n_hit")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     return unpacked(
         with_findings(packed(docs, key=row_key()), hits),
@@ -77,16 +89,13 @@ def drop_contaminated(
     min_containment: float = 1.0,
 ) -> DataFrame:
     """The rows that `flag_contamination` finds clean, unchanged."""
-    passages = _passages(docs, benchmark, window_words, min_containment)
-    leaks = materialize(passages.select("key").distinct())
-    leaks = F.broadcast(leaks) if are_few(leaks.select("key.*")) else leaks
+    occurrences = _occurrences(docs, _item_windows(benchmark, window_words), min_containment)
+    leaks = broadcast_if_few(materialize(occurrences.select("key").distinct()))
     return unpacked(packed(docs, key=row_key()).join(leaks, "key", "left_anti"))
 
 
-def _passages(
-    docs: DataFrame, benchmark: DataFrame, window_words: int | None, min_containment: float
-) -> DataFrame:
-    items = materialize(_item_windows(benchmark, window_words))
+def _occurrences(docs: DataFrame, items: DataFrame, min_containment: float) -> DataFrame:
+    """Each place where a document holds one of the items' windows, whichever items have it."""
     texts = docs.select(*named(key=row_key(), words=plain_words("text")))
     # Items shorter than a shingle are looked for with shorter shingles.
     widths = [row[0] for row in items.select(_width(F.col("window"))).distinct().collect()]
@@ -99,7 +108,7 @@ def _passages(
         # Shingles are shuffled without their document's words, which only the hits fetch.
         hits = splittable_join(shingles.drop("words"), prefixes, "token").distinct()
         hits = hits.join(texts.dropDuplicates(["key"]), "key")
-    return splittable_join(_verified(hits, min_containment), broadcast_if_few(items), "window")
+    return _verified(hits, min_containment)
 
 
 def _item_windows(benchmark: DataFrame, window_words: int | None) -> DataFrame:
@@ -107,7 +116,7 @@ def _item_windows(benchmark: DataFrame, window_words: int | None) -> DataFrame:
         raise ValueError("a window needs at least one word")
     words = F.col("words")
     length = F.least(F.size(words), F.lit(window_words))
-    return (
+    return materialize(
         benchmark.select("item_id", plain_words("text").alias("words"))
         .where(F.size(words) > 0)
         .withColumn("at", F.explode(starts(words, length)))
