@@ -17,6 +17,8 @@ from standpipe.sources.scratch import materialize
 
 BLOCK_BYTES = 12 * 2**20
 
+# A corpus that would give each task more blocks than this gets more tasks instead.
+_BLOCKS_PER_TASK = 8
 # The most that the repeats of one row may add to its block, and what a row weighs beside its text.
 _MAX_REPEAT_BYTES = BLOCK_BYTES // 16
 _ROW_BYTES = 32
@@ -49,7 +51,8 @@ class Blocks:
         floods = n_repeats * (size + _ROW_BYTES) > _MAX_REPEAT_BYTES
         dealt = F.when(floods, size).otherwise(size * (n_repeats + 1))
         n_bytes, n_floods = keys.agg(F.zeroifnull(F.sum(dealt)), F.count_if(floods)).first()
-        self.n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        least_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.n_tasks = max(least_tasks, math.ceil(n_bytes / (_BLOCKS_PER_TASK * BLOCK_BYTES)))
         self.n_blocks = self.n_tasks * max(1, math.ceil(n_bytes / BLOCK_BYTES / self.n_tasks))
         self.mean_bytes = n_bytes // self.n_blocks
         # A row without text marks its key as a later copy. It travels with the documents, so that
