@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from standpipe.llm.mixing import Recipe, mix_sources, source_weights
@@ -34,6 +35,21 @@ def test_the_exponent_meets_the_target_entropy(weights):
     assert books["weight"] == weights["news"]["weight"]
 
 
+@pytest.mark.parametrize("recipe", [Recipe(0.9, 10), Recipe(0.99, 3), Recipe(0.1), Recipe(1, 99)])
+def test_the_weights_are_those_that_trying_every_exponent_finds(spark, recipe):
+    tokens = Counter()
+    for _, text, source in ROWS:
+        tokens[source] += len(text.split())
+    shares = np.array(list(tokens.values())) / tokens.total()
+    raised = shares ** np.linspace(0, 1, 1_000_001)[:, None]
+    tried = raised / raised.sum(axis=1, keepdims=True)
+    passes = -(tried * np.log(tried)).sum(axis=1) <= recipe.target_entropy * math.log(len(shares))
+    passes &= (tried / shares).max(axis=1) <= recipe.max_epochs
+    expected = tried[passes][0] if passes.any() else shares
+    found = dict(rows_of(source_weights(corpus(spark), recipe), "source", "weight"))
+    assert [found[source] for source in tokens] == pytest.approx(expected, abs=1e-5)
+
+
 def test_the_repetition_limit_comes_before_the_target(spark):
     limited = records(source_weights(corpus(spark), Recipe(1.0, max_epochs=2.5)))
     assert max(row["quota"] / row["source_tokens"] for row in limited) == pytest.approx(2.5)
