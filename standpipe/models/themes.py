@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from standpipe.functions.ratios import percentage, sum_or_zero
 from standpipe.operators.graphs import tree_roots, with_root
+from standpipe.operators.observed import materialize_with
 from standpipe.operators.shaping import count_by
 from standpipe.operators.skew import join_groups, splittable_join, with_partner
 from standpipe.sources.scratch import materialize
@@ -54,8 +55,8 @@ def statement_themes(
     )
     said = statements.select("statement", "province_name", F.explode("sentences").alias("terms"))
     said = said.where(F.size("terms") > 0).withColumn("sentence", F.xxhash64("terms"))
-    sentences = materialize(count_by(said, "n", "sentence", "terms"))
-    n_sentences = sentences.agg(sum_or_zero("n")).first()[0]
+    counted = count_by(said, "n", "sentence", "terms")
+    sentences, n_sentences = materialize_with(counted, sum_or_zero("n"))
     vocabulary = materialize(
         sentences.select("n", F.explode(F.array_distinct("terms")).alias("term"))
         .groupBy("term")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from standpipe.operators.observed import materialize_with
 from standpipe.operators.skew import splittable_join
 from standpipe.sources.scratch import materialize
 
@@ -18,8 +19,9 @@ def tree_roots(parents: DataFrame) -> DataFrame:
     """The `root` of each `node` of a forest, given its `parent`. Each pass halves all paths."""
     roots = materialize(parents.select("node", F.col("parent").alias("root")))
     while True:
-        jumped = materialize(with_root(roots, roots, "root", "further"))
-        if jumped.where(F.col("further") != F.col("root")).isEmpty():
+        moved = F.count_if(F.col("further") != F.col("root"))
+        jumped, n_moved = materialize_with(with_root(roots, roots, "root", "further"), moved)
+        if not n_moved:
             return roots
         roots = jumped.select("node", F.col("further").alias("root"))
 
@@ -35,8 +37,9 @@ def components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
         if roots is not None:
             links = with_root(with_root(links, roots, "a", "a"), roots, "b", "b")
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        links = materialize(links.where(F.col("a") != F.col("b")).select(*ends))
-        if roots is not None and links.isEmpty():
+        crossing = links.where(F.col("a") != F.col("b")).select(*ends)
+        links, n_links = materialize_with(crossing, F.count("*"))
+        if roots is not None and not n_links:
             return roots
         parents = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
         roots = tree_roots(parents if roots is None else parents.union(roots))

@@ -5,6 +5,8 @@ from collections.abc import Hashable, Mapping
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from standpipe.sources.scratch import materialize
+
 
 class Tally:
     """Counts, for each condition, the `rows` that meet it during the first action on them."""
@@ -18,3 +20,10 @@ class Tally:
     def counts(self) -> dict[Hashable, int]:
         """Each condition's count. This waits for the action, so it must have been started."""
         return dict(zip(self._names, self._observation.get["counts"], strict=True))
+
+
+def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
+    """The rows after `materialize`, and the value of an aggregate over them from the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]

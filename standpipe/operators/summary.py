@@ -16,7 +16,7 @@ from standpipe.functions.water import (
     people_served,
 )
 from standpipe.operators.places import rural_share
-from standpipe.operators.queues import queue_cells
+from standpipe.operators.queues import queue_slots
 from standpipe.operators.shaping import side_by_side
 from standpipe.operators.wells import fix_pollution_results
 
@@ -25,8 +25,9 @@ def survey_summary(
     sources: DataFrame, visits: DataFrame, locations: DataFrame, tests: DataFrame
 ) -> DataFrame:
     """One row: the rural share, access by type of source, clean wells and queues."""
-    cells = queue_cells(visits.where(F.col("time_in_queue") != 0))
-    return summary_of_cells(sources, cells, locations, tests)
+    # Each queue stands as a cell of its own, so the visits are grouped only once, by weekday.
+    queues = queue_slots(visits.where(F.col("time_in_queue") != 0)).withColumn("queues", F.lit(1))
+    return summary_of_cells(sources, queues, locations, tests)
 
 
 def summary_of_cells(

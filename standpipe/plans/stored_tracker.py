@@ -53,9 +53,7 @@ class StoredTracker:
         """
         inputs = self._inputs
         if not self._ordered.exists():
-            is_stored = self._present.data_folders()
-            projects = self._present.read() if is_stored else inputs.project_progress
-            self._ordered.replace(projects, _TAKEN_OVER)
+            self._ordered.replace(self._projects(), _TAKEN_OVER)
         elif insist and not self._ordered.has_batch(_TAKEN_OVER):
             is_other = inputs.folder != self.outputs.folder and inputs.has("project_progress")
             if is_other and not inputs.project_progress.isEmpty():
@@ -96,8 +94,11 @@ class StoredTracker:
         )
 
     def add_reports(self, updates: DataFrame) -> None:
-        """Record engineers' reports, and add the invalid ones to `rejected_updates`."""
-        projects, quarantine = self._ordered.read(), self.outputs.table("rejected_updates")
+        """Record engineers' reports, and add the invalid ones to `rejected_updates`.
+
+        A folder without a tracker takes over the input's projects at the same time.
+        """
+        projects, quarantine = self._projects(), self.outputs.table("rejected_updates")
         rejected = tracker.rejected_updates(updates, projects)
         if quarantine.exists():
             rejected = stacked(rejected, without_partner(quarantine.read(), updates, "update_id"))
@@ -105,6 +106,7 @@ class StoredTracker:
         latest = with_partner(tracker.latest_reports(updates, *earlier), projects, "project_id")
         in_parallel(
             self.outputs.spark,
+            self.start_from_input,
             lambda: quarantine.replace(rejected),
             lambda: self._reports.replace(latest),
         )
@@ -120,6 +122,12 @@ class StoredTracker:
             projects = tracker.with_reports(projects, self._reports.read())
         return self._present.replace(self._under_present_ids(projects))
 
+    def _projects(self) -> DataFrame:
+        """The projects as they were entered, or those that a new tracker would start from."""
+        if self._ordered.exists():
+            return self._ordered.read()
+        return present_projects(self._inputs, self.outputs.folder)
+
     def _under_present_ids(self, rows: DataFrame) -> DataFrame:
         return under_present_ids(rows, self.outputs.folder)
 

@@ -122,7 +122,6 @@ def project_status_merge(
     """
     inputs = Inputs(spark, data_dir, check_every_file=True)
     updates, stored = inputs.project_updates, StoredTracker(inputs, output_dir)
-    stored.start_from_input()
     stored.add_reports(updates)
     return stored.publish()
 
