@@ -113,7 +113,7 @@ def _drawn(rows: DataFrame, n: int, /, **wanted: Column) -> pa.Table:
     """
     lots = rows.withColumn("lot", F.shiftrightunsigned(F.xxhash64(*rows.columns), 2))
     lucky = lots.where(F.col("lot") <= 2.0**62 * 2 * n / max(rows.count(), 1))
-    return lucky.select("lot", *named(**wanted)).distinct().orderBy("lot").limit(n).toArrow()
+    return lucky.select("lot", *named(**wanted)).distinct().toArrow().sort_by("lot")[:n]
 
 
 def _searched(
