@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from standpipe.llm.decision_diagrams import Diagram
 from standpipe.llm.rows import named
 from standpipe.llm.words import count_matches, or_empty, spaced_words
-from standpipe.operators.skew import splittable_join
+from standpipe.operators.skew import broadcast_if_few, splittable_join
 from standpipe.sources.scratch import materialize
 
 # A part's report has n · n! rows: 322,560 for this many filters.
@@ -101,7 +101,7 @@ def measure_documents(docs: DataFrame, labels: DataFrame, part: Column) -> DataF
     measured = materialize(
         texts.withColumn("words", spaced_words(text)).select("doc_id", "part", *measures)
     )
-    copied = (
+    copied = materialize(
         measured.groupBy("digest")
         .agg(*named(first_id=F.min("doc_id"), last_id=F.max("doc_id")))
         .where(F.col("first_id") < F.col("last_id"))
@@ -110,7 +110,7 @@ def measure_documents(docs: DataFrame, labels: DataFrame, part: Column) -> DataF
         *named(is_good=F.bool_or(F.col("quality") == 1), is_toxic=F.bool_or(F.col("toxic") == 1))
     )
     marked = (
-        splittable_join(measured, copied, "digest", "left")
+        splittable_join(measured, broadcast_if_few(copied), "digest", "left")
         .withColumn("is_copy", (F.col("doc_id") > F.col("first_id")).eqNullSafe(True))
         .drop(*copied.columns)
     )

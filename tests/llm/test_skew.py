@@ -28,15 +28,23 @@ def without_leaks(spark, folder):
     return decontamination.drop_contaminated(*tables)
 
 
+def without_near_copies(spark, folder):
+    return jaccard.drop_near_duplicates(spark.read.parquet(f"{folder}/near_copies.parquet"))
+
+
 # Each job with the number of rows that it returns.
 JOBS = {
     without_near_duplicates: N_ROWS + 1,
+    without_near_copies: 1,
     without_boilerplate: 1.5 * N_ROWS,
     without_leaks: N_ROWS,
     jobs.repeat_report: 1.5 * N_ROWS,
     jobs.license_report: 1.5 * N_ROWS,
     jobs.contamination_report: 1.5 * N_ROWS,
     jobs.quality_report: 1.5 * N_ROWS,
+    jobs.personal_data_report: 1.5 * N_ROWS,
+    jobs.filter_report: 4 * 600,
+    jobs.whitening_report: 3 * N_ROWS,
     jobs.source_mixture: pytest.approx(1.5 * N_ROWS, abs=2),
     jobs.formatted_chats: N_ROWS // 4 + 2,
 }
@@ -50,9 +58,13 @@ def corpus() -> dict[str, list[dict]]:
         for n in range(N_ROWS)
     ]
     turns = [{"conv_id": n // 4, "turn": n, "role": "user", "text": "hi"} for n in range(N_ROWS)]
+    labelled = [*range(100), *[10**6] * (N_ROWS // 2)]
+    vectors = [{"vec_id": n, "embedding": [n / 64, n % 7.0]} for n in range(N_ROWS)]
     return {
-        "documents": docs + [hot] * (N_ROWS // 2),
-        "labels": [{"doc_id": n, "quality": 1} for n in [*range(100), *[10**6] * (N_ROWS // 2)]],
+        "documents": [doc | {"lang": doc["source"]} for doc in docs + [hot] * (N_ROWS // 2)],
+        "near_copies": [{"doc_id": n, "text": f"{prose(0, 14)} {n}"} for n in range(N_ROWS)],
+        "labels": [{"doc_id": n, "quality": 1, "toxic": 0} for n in labelled],
+        "embeddings": vectors + vectors[:1] * (N_ROWS // 2),
         "benchmark": [{"item_id": 1, "text": QUOTED}] * 12,
         "conversations": turns + [turns[0] | {"conv_id": -1}] * (N_ROWS // 2),
     }
