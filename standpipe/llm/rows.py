@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from standpipe.operators.skew import broadcast_if_few
 from standpipe.sources.scratch import materialize
 
 ROW = "row"
@@ -39,10 +40,10 @@ def unpacked(rows: DataFrame, /, **results: Column) -> DataFrame:
 def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
     """Add to the rows what was found for their `key`, or nulls.
 
-    The findings are stored first. Spark then knows whether they are few enough to leave the rows
-    where they are, and otherwise can split the repeats of one row over many tasks.
+    The findings are stored and measured first. If they are few, the rows stay where they are, and
+    otherwise Spark can split the repeats of one row over many tasks.
     """
-    return rows.join(materialize(findings), "key", "left")
+    return rows.join(broadcast_if_few(materialize(findings)), "key", "left")
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
