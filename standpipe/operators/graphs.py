@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from standpipe.operators.observed import materialize_with
 from standpipe.operators.skew import splittable_join
-from standpipe.sources.scratch import materialize
+from standpipe.sources.scratch import materialize, release
 
 
 def with_root(rows: DataFrame, roots: DataFrame, node: str, root: str) -> DataFrame:
@@ -17,13 +17,14 @@ def with_root(rows: DataFrame, roots: DataFrame, node: str, root: str) -> DataFr
 
 def tree_roots(parents: DataFrame) -> DataFrame:
     """The `root` of each `node` of a forest, given its `parent`. Each pass halves all paths."""
-    roots = materialize(parents.select("node", F.col("parent").alias("root")))
+    stored = roots = materialize(parents.select("node", F.col("parent").alias("root")))
+    moved = F.count_if(F.col("further") != F.col("root"))
     while True:
-        moved = F.count_if(F.col("further") != F.col("root"))
         jumped, n_moved = materialize_with(with_root(roots, roots, "root", "further"), moved)
+        release(stored)
+        stored, roots = jumped, jumped.select("node", F.col("further").alias("root"))
         if not n_moved:
             return roots
-        roots = jumped.select("node", F.col("further").alias("root"))
 
 
 def components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -58,9 +59,13 @@ class SharedPath:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.uri())
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when Spark exits."""
+    def make_temporary_folder(self) -> Callable[[], object]:
+        """Create this folder, which must be new, and have it removed when Spark exits.
+
+        Returns a function that removes it sooner.
+        """
         if self.exists():
             raise FileExistsError(self.uri())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+        return lambda: self._files.delete(self._path, True)

@@ -2,11 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from standpipe.sources.files import SharedPath
 
+# For each result of `materialize`, what removes the folder that was made for it.
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
+# The results of `materialize` within the innermost running `materialize_only`.
+_working_tables: ContextVar[list[DataFrame]] = ContextVar("working_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -29,10 +37,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     This cuts their lineage in a way that survives the loss of any executor, and gives the
-    planner their true size. The files last until Spark exits.
+    planner their true size. The files last until Spark exits, unless they are `release`d.
     """
     spark = rows.sparkSession
     folder = unused_folder(spark, "scratch")
-    SharedPath(spark, folder).make_temporary_folder()
+    remove = SharedPath(spark, folder).make_temporary_folder()
     rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _removers[stored] = remove
+    _working_tables.get([]).append(stored)
+    return stored
+
+
+def release(rows: DataFrame) -> None:
+    """Free the files of a result of `materialize` that nothing needs any more; ignore any other."""
+    if remove := _removers.pop(rows, None):
+        remove()
+
+
+def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and `release` whatever it materialized on the way."""
+    working: list[DataFrame] = []
+    outer = _working_tables.set(working)
+    try:
+        rows = build()
+    finally:
+        _working_tables.reset(outer)
+    stored = materialize(rows)
+    for table in working:
+        release(table)
+    return stored

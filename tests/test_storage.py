@@ -15,7 +15,7 @@ from standpipe.sources.files import SharedPath
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Layout, Outputs
 from standpipe.sources.schemas import SCHEMAS, SURVEY_KEYS, SchemaError
-from standpipe.sources.scratch import materialize, shared_folder
+from standpipe.sources.scratch import materialize, materialize_only, release, shared_folder
 from standpipe.streaming import batches, sinks
 from tests.support import (
     assert_rows,
@@ -238,6 +238,19 @@ def test_working_tables_lie_in_the_checkpoint_folder(spark, tmp_path, monkeypatc
     assert files and all(name.startswith(tmp_path.as_uri()) for name in files)
 
 
+def test_only_working_tables_that_are_done_with_are_removed(spark, tmp_path):
+    def exists(rows):
+        return all(SharedPath(spark, name).exists() for name in rows.inputFiles())
+
+    given = Inputs(spark, write_tables(tmp_path, {"visits": [(1,)]})).visits
+    earlier, inner = materialize(given), []
+    result = materialize_only(lambda: inner.append(materialize(earlier)) or inner[0])
+    assert [exists(rows) for rows in (given, earlier, *inner)] == [True, True, False]
+    for rows in (given, earlier, result.select("record_id")):
+        release(rows)
+    assert (exists(given), exists(earlier), result.count()) == (True, False, 1)
+
+
 def session_without_checkpoint_folder(master):
     folders = [None]
     context = SimpleNamespace(
