@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from standpipe.functions.text import is_one_of
+from standpipe.operators.observed import materialize_with
 from standpipe.operators.shaping import stacked
 from standpipe.operators.skew import splittable_join
 from standpipe.operators.windows import SortedSlices, first_after
-from standpipe.sources.scratch import materialize
 
 # The kinds of change.
 RENAME = "rename"
@@ -113,8 +113,8 @@ def _follow_to_the_end(steps: DataFrame) -> DataFrame:
     """Extend every path by the path that it points to, until none points further."""
     is_open = F.col("next_change").isNotNull()
     ended = []
-    paths = materialize(steps)
-    while not paths.where(is_open).isEmpty():
+    paths, n_open = materialize_with(steps, F.count_if(is_open))
+    while n_open:
         onward = stacked(paths, *ended).alias("onward")
         extended = (
             paths.where(is_open)
@@ -127,5 +127,5 @@ def _follow_to_the_end(steps: DataFrame) -> DataFrame:
             )
         )
         ended.append(paths.where(~is_open))
-        paths = materialize(extended)
+        paths, n_open = materialize_with(extended, F.count_if(is_open))
     return stacked(paths, *ended)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standpipe.operators import lineage
+from standpipe.operators.observed import materialize_with
 from standpipe.operators.shaping import stacked
 from standpipe.operators.skew import flag_partner, with_partner, without_partner
 from standpipe.sources.files import SharedPath
@@ -49,8 +50,9 @@ class ChainIndex:
             {"may_be_first": F.lit(True), "old_chain": F.lit(None).cast("long")}
         )
         if self._table.data_folders():
-            steps = self._with_touched_chains(materialize(steps))
-            if steps.isEmpty():
+            affected = self._with_touched_chains(materialize(steps))
+            steps, n_steps = materialize_with(affected, F.count("*"))
+            if not n_steps:
                 return
         revision = F.lit(self._table.version() + 1).cast("long")
         entries = _entries(lineage.chain_ends(steps), steps).withColumn("revision", revision)
@@ -82,7 +84,7 @@ class ChainIndex:
         known = self._filed_under(chains).select(
             *_STEP, F.col("is_first").alias("may_be_first"), F.col("chain").alias("old_chain")
         )
-        return materialize(stacked(new, known))
+        return stacked(new, known)
 
     def _filed_under(self, entries: DataFrame) -> DataFrame:
         versions = BatchKeys(entries, ["entry"]).rows_in(self._table.versions())

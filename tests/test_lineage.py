@@ -48,8 +48,8 @@ def test_lineage_and_cascade_equal_a_replay(spark, n_ids, deletions):
 
 def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     writes = []
-    materialize = lineage.materialize
-    monkeypatch.setattr(lineage, "materialize", lambda rows: writes.append(1) or materialize(rows))
+    store = lineage.materialize_with
+    monkeypatch.setattr(lineage, "materialize_with", lambda *args: writes.append(1) or store(*args))
     renames = [(n, START, "rename", f"S{n}", f"S{n + 1}") for n in range(1000)]
     chain = make(spark, "source_changes", *renames)
     assert_rows(
