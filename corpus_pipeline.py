@@ -1,9 +1,12 @@
 """From raw documents to a training mixture, in five stages.
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to the
-shared folder and read again, so the loss of an executor never repeats an earlier stage.
+shared folder and read again, so the loss of an executor never repeats an earlier stage. The stage's
+working tables and its predecessor's result are then removed.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from standpipe.llm import boilerplate, decontamination, jaccard, mixing, quality
 from standpipe.llm.rows import packed, unpacked
 from standpipe.llm.tables import read_table
 from standpipe.llm.words import spaced_words
-from standpipe.sources.scratch import materialize
+from standpipe.sources.scratch import materialize_only, release
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,5 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        kept = materialize_only(partial(stage, spark, docs, sf_dir))
+        release(docs)
+        docs = kept
     return docs
