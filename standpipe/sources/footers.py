@@ -5,9 +5,9 @@ nulls. The passes here run on the executors, and of a sound file they read only
 any time column.
 """
 
-import uuid
 from collections.abc import Sequence
 from functools import reduce
+from itertools import islice
 from operator import or_
 from urllib.parse import unquote
 
@@ -17,8 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from standpipe.sources.files import SharedPath
+from standpipe.sources.outputs import StoredTable
 from standpipe.sources.schemas import SCHEMAS, SchemaError, check_schema
+from standpipe.sources.scratch import materialize, release
+
+_FILES_AT_ONCE = 10_000
+_MAX_NOTE_PIECES = 16
 
 # For each type, a value far outside the range of real data.
 _UNLIKELY = {
@@ -39,30 +43,33 @@ def check_files(spark: SparkSession, table: str, paths: Sequence[str]) -> None:
 
 
 class Arrivals:
-    """The files of a streamed folder. Each is checked once, and `notes` is where that is kept."""
+    """The files of a streamed folder, each of which is checked once.
+
+    Which ones were is kept in the table at `notes`, and only new names pass through the driver.
+    """
 
     def __init__(self, spark: SparkSession, table: str, folder: str, notes: str):
-        self._spark, self._table, self._folder, self._notes = spark, table, folder, notes
-        noted = spark.read.text(notes).collect() if SharedPath(spark, notes).exists() else []
-        self._checked = {row.value for row in noted}
-        self._unnoted: list[str] = []
+        self._spark, self._table, self._folder = spark, table, folder
+        self._notes = StoredTable(spark, notes)
+        self._unnoted: list[DataFrame] = []
 
     def check(self) -> None:
         """Check the files that are new."""
-        names = SharedPath(self._spark, self._folder).names()
-        if new := [name for name in names if name[0] not in "._" and name not in self._checked]:
-            paths = [f"{self._folder}/{name}" for name in new] if self._checked else [self._folder]
-            check_files(self._spark, self._table, paths)
-            # A partition's folder may gain files, so it is never done with.
-            self._unnoted += [name for name in new if "=" not in name]
-            self._checked.update(self._unnoted)
+        listing = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        new = listing.load(self._folder).select("path")
+        for checked in self._unnoted + ([self._notes.read()] if self._notes.exists() else []):
+            new = new.join(checked, "path", "left_anti")
+        self._unnoted.append(materialize(new.hint("rebalance")))
+        paths = (file.path for file in self._unnoted[-1].toLocalIterator())
+        while some := list(islice(paths, _FILES_AT_ONCE)):
+            check_files(self._spark, self._table, some)
 
     def note(self) -> None:
         """Spare later runs the files that have been checked."""
-        if self._unnoted:
-            note = SharedPath(self._spark, f"{self._notes}/{uuid.uuid4().hex}.txt")
-            note.write_text("\n".join(self._unnoted))
-            self._unnoted = []
+        while self._unnoted:
+            self._notes.append(self._unnoted[-1])
+            release(self._unnoted.pop())
+        self._notes.tidy(_MAX_NOTE_PIECES)
 
 
 def _check_file(spark: SparkSession, table: str, file: str) -> None:

@@ -42,11 +42,15 @@ def run_stream(
     a name that it has stored before. A file with a missing or mistyped column stops the stream
     before its batch is stored; put a sound file in its place and start again.
     """
+    watched = list(inputs.arrivals)
 
     def check_and_store(rows: DataFrame, number: int) -> None:
-        for arrivals in inputs.arrivals:
+        for arrivals in watched:
             arrivals.check()
             arrivals.note()
+        if not every:
+            # A stream that ends has settled on all its files by its first batch.
+            watched.clear()
         store(rows, f"micro-batch-{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
