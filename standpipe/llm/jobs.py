@@ -205,8 +205,11 @@ def whitening_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     fitted = whitening.distinct_vectors(rows)
     model = whitening.fit_whitening(fitted, n_components=16)
-    whitened = whitening.whiten(rows, model).withColumn("deviation", _deviation(vector, model))
-    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+    whitened = whitening.whiten(rows.where(F.size(vector) == len(model.sums)), model)
+    measured = whitened.withColumn("deviation", whitening.scaled_deviation(vector, model))
+    # Ahead of a plain explode, Spark would whiten each vector once more to see if it is empty.
+    components = measured.select("vec_id", "deviation", F.posexplode_outer("whitened"))
+    return components.dropna(subset="pos").select(
         "vec_id",
         *named(
             component=F.col("pos") + 1,
@@ -219,16 +222,6 @@ def whitening_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _deviation(vector: Column, model: whitening.Whitening) -> Column:
-    sums = F.lit([str(total) for total in model.sums]).try_cast("array<long>")
-    offsets = F.zip_with(
-        vector, sums, lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(model.n)), total)
-    )
-    return F.aggregate(
-        offsets, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x))
-    )
-
-
 def filter_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell for each language what five filters remove, and at what cost, in each of their orders.
 

@@ -107,6 +107,23 @@ def whiten(rows: DataFrame, model: Whitening) -> DataFrame:
     return unpacked(packed(rows, whitened=whitened), whitened=F.col("whitened"))
 
 
+def scaled_deviation(vector: Column, model: Whitening) -> Column:
+    """Exactly n² times the squared distance from the mean, or null if that exceeds 64 bits.
+
+    The vectors must be of integers and of the model's length, as the fitted ones were.
+    """
+    # Products may wrap around on the way without harm to a result that fits.
+    n, mean, sums = model.n, model.mean, np.array([s % 2**64 for s in model.sums], np.uint64)
+
+    def measure(vectors: pa.Array) -> pa.Array:
+        entries = _as_matrix(vectors, len(mean))
+        exact = np.square(n * entries - sums.view(np.int64)).sum(axis=1)
+        rough = np.square(n * (entries - mean)).sum(axis=1)
+        return pa.array(exact, mask=(exact < 0) | (rough > 1.5 * 2**63))
+
+    return F.arrow_udf(measure, "long")(vector.cast("array<long>"))
+
+
 def identity_error(rows: DataFrame, model: Whitening) -> float:
     """The largest entry by which the covariance of the whitened rows differs from the identity.
 
