@@ -1,11 +1,12 @@
 """Counting rows as a write passes over them, so that checking them needs no second scan."""
 
+import uuid
 from collections.abc import Hashable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from standpipe.sources.scratch import materialize
+from standpipe.session import session_like
 
 
 class Tally:
@@ -22,8 +23,16 @@ class Tally:
         return dict(zip(self._names, self._observation.get["counts"], strict=True))
 
 
-def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
-    """The rows after `materialize`, and the value of an aggregate over them from the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, aggregate.alias("value")))
-    return stored, observation.get["value"]
+def in_own_session(rows: DataFrame) -> DataFrame:
+    """The same rows in a session of their own, to be given to one or more tallies.
+
+    In Spark 4.1 a session that has observed anything can no longer apply a freshly fitted MLlib
+    model, so the caller's is spared that.
+    """
+    spark, name = rows.sparkSession, f"standpipe_{uuid.uuid4().hex}"
+    database = spark.conf.get("spark.sql.globalTempDatabase")
+    rows.createGlobalTempView(name)
+    try:
+        return session_like(spark).table(f"{database}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)

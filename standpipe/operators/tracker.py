@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standpipe.functions.text import is_one_of, standard_spelling
-from standpipe.operators.observed import Tally
+from standpipe.operators.observed import Tally, in_own_session
 from standpipe.operators.shaping import count_by, stacked
 from standpipe.operators.skew import flag_partner, splittable_join, without_partner
 from standpipe.operators.windows import SortedSlices
@@ -99,7 +99,8 @@ def guarded(projects: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
     Missing ids, over-long values and invalid statuses are counted as the rows are written. The
     check raises a `ConstraintError` if there were any.
     """
-    tally = Tally(projects, {("project_id", "not_null"): F.isnull("project_id"), **_row_rules()})
+    rules = {("project_id", "not_null"): F.isnull("project_id"), **_row_rules()}
+    tally = Tally(in_own_session(projects), rules)
     return tally.rows, lambda: _refuse_breaches(tally.counts())
 
 

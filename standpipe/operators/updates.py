@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     StringType,
 )
 
-from standpipe.operators.observed import Tally
+from standpipe.operators.observed import Tally, in_own_session
 from standpipe.operators.shaping import stacked
 from standpipe.sources.schemas import SchemaError
 
@@ -95,7 +95,7 @@ def apply_updates(rows: DataFrame, updates: Sequence[Update]) -> list[UpdatedRow
     """Each update applied to the result of the one before, so that one pass makes them all."""
     steps = []
     for update in updates:
-        steps.append(UpdatedRows(steps[-1].rows if steps else rows, update))
+        steps.append(UpdatedRows(steps[-1].rows if steps else in_own_session(rows), update))
     return steps
 
 

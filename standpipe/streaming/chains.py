@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standpipe.operators import lineage
-from standpipe.operators.observed import materialize_with
 from standpipe.operators.shaping import stacked
 from standpipe.operators.skew import flag_partner, with_partner, without_partner
 from standpipe.sources.files import SharedPath
@@ -50,9 +49,8 @@ class ChainIndex:
             {"may_be_first": F.lit(True), "old_chain": F.lit(None).cast("long")}
         )
         if self._table.data_folders():
-            affected = self._with_touched_chains(materialize(steps))
-            steps, n_steps = materialize_with(affected, F.count("*"))
-            if not n_steps:
+            steps = materialize(self._with_touched_chains(materialize(steps)))
+            if steps.isEmpty():
                 return
         revision = F.lit(self._table.version() + 1).cast("long")
         entries = _entries(lineage.chain_ends(steps), steps).withColumn("revision", revision)

@@ -4,6 +4,8 @@ from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegression
 
 from standpipe import cli
 from standpipe.operators.updates import Update
@@ -120,3 +122,9 @@ def test_an_update_from_the_command_line(update, outputs, tmp_path, caplog):
     assert cli.main([*command, "--values", f"{SCORE} = NULL", "visit_count = 9"]) == 0
     assert "2 rows matched, 2 changed" in caplog.text
     assert_rows(outputs.table("water_quality").read(), [(1, None, 9)] * 2 + SCORES[2:])
+
+
+def test_the_session_can_still_apply_models_after_an_update(spark, update):
+    update("visit_count = 0")
+    points = spark.createDataFrame([(n, Vectors.dense(n)) for n in range(3)], ["label", "features"])
+    assert len(LinearRegression().fit(points).transform(points).collect()) == 3
