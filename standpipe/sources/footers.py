@@ -59,10 +59,14 @@ class Arrivals:
         new = listing.load(self._folder).select("path")
         for checked in self._unnoted + ([self._notes.read()] if self._notes.exists() else []):
             new = new.join(checked, "path", "left_anti")
-        self._unnoted.append(materialize(new.hint("rebalance")))
-        paths = (file.path for file in self._unnoted[-1].toLocalIterator())
+        new = materialize(new.hint("rebalance"))
+        if new.isEmpty():
+            release(new)
+            return
+        paths = (file.path for file in new.toLocalIterator())
         while some := list(islice(paths, _FILES_AT_ONCE)):
             check_files(self._spark, self._table, some)
+        self._unnoted.append(new)
 
     def note(self) -> None:
         """Spare later runs the files that have been checked."""
