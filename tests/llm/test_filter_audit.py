@@ -63,12 +63,17 @@ def brute_force(docs, labels):
     return [(*row, shapley[row[0], row[1][row[2] - 1]]) for row in rows]
 
 
+def write_corpus(spark, folder, docs, labels):
+    documents(spark, docs, ", lang string").write.parquet(str(folder / "documents.parquet"))
+    marks = table(spark, "doc_id long, quality int, toxic int", labels)
+    marks.write.parquet(str(folder / "labels.parquet"))
+    return str(folder)
+
+
 @pytest.mark.parametrize("docs, labels", [(DOCS, LABELS), (DOCS[:3], []), ([], LABELS)])
 def test_the_report_equals_applying_the_filters_in_every_order(spark, tmp_path, docs, labels):
-    documents(spark, docs, ", lang string").write.parquet(str(tmp_path / "documents.parquet"))
-    marks = table(spark, "doc_id long, quality int, toxic int", labels)
-    marks.write.parquet(str(tmp_path / "labels.parquet"))
-    assert_rows(filter_report(spark, str(tmp_path)), brute_force(docs, labels))
+    report = filter_report(spark, write_corpus(spark, tmp_path, docs, labels))
+    assert_rows(report, brute_force(docs, labels))
 
 
 def test_any_conditions_can_be_audited(spark):

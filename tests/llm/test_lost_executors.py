@@ -5,12 +5,17 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from itertools import count
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from standpipe.llm.jaccard import near_duplicate_groups
+from standpipe.llm.jobs import filter_report
 from standpipe.llm.repeats import remove_repeats
+from standpipe.llm.whitening import fit_whitening
+from tests.llm import test_filter_audit as filters
 from tests.llm import test_jaccard as sets
 from tests.llm import test_repeats as passages
+from tests.llm import test_whitening as vectors
 from tests.llm.support import documents, records
 from tests.support import MANY_PARTITIONS, assert_rows, rows_of, run_all, start_spark
 
@@ -36,9 +41,12 @@ def troubled_runs(tmp_path_factory):
     start_spark(folder).stop()
     spark = start_spark(folder, MANY_PARTITIONS | patient)
     executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    corpus = filters.write_corpus(spark, folder / "corpus", filters.DOCS, filters.LABELS)
     operators = {
         "groups": lambda: rows_of(near_duplicate_groups(documents(spark, sets.DRIFTING))),
         "repeats": lambda: records(remove_repeats(documents(spark, passages.ROWS))),
+        "audit": lambda: rows_of(filter_report(spark, corpus)),
+        "whitening": lambda: fit_whitening(vectors.embeddings(spark, vectors.VECTORS)),
     }
     try:
         with ThreadPoolExecutor(1) as pool:
@@ -66,3 +74,14 @@ def test_near_duplicate_groups_are_whole(troubled_runs):
 def test_repeats_are_removed_exactly(troubled_runs):
     cleaned = troubled_runs[0]["repeats"].result()
     assert passages.outcome(cleaned) == passages.brute_force(passages.ROWS, 50)
+
+
+def test_the_filter_audit_counts_each_document_once(troubled_runs):
+    expected = filters.brute_force(filters.DOCS, filters.LABELS)
+    assert_rows(troubled_runs[0]["audit"].result(), expected)
+
+
+def test_the_covariance_takes_each_vector_once(troubled_runs):
+    fitted = np.array(vectors.VECTORS)
+    _, explained = vectors.brute_force(fitted, fitted, 20)
+    np.testing.assert_allclose(troubled_runs[0]["whitening"].result().explained, explained, 1e-8)
