@@ -1,3 +1,3 @@
 """Spark jobs for water-access field surveys: cleaning, audit, reports and repair tracking."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
