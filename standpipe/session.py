@@ -1,7 +1,9 @@
 """A Spark session with the settings that the jobs run best under."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -38,5 +40,7 @@ def session_like(spark: SparkSession, settings: Mapping[str, str] | None = None)
     own = spark.newSession()
     changed = spark.conf.getAll.items() - own.conf.getAll.items()
     for name, value in [*changed, *(settings or {}).items()]:
-        own.conf.set(name, value)
+        # A builder may have left settings of the whole application here, which no session can set.
+        with suppress(AnalysisException):
+            own.conf.set(name, value)
     return own
