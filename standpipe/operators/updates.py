@@ -77,9 +77,12 @@ class UpdatedRows:
         self.rows = self._tally.rows.select(
             [new.get(name, _column(name)).alias(name) for name in rows.columns]
         )
-        self.changes = proposed.where(changes).select(
-            *map(_column, rows.columns), *(new[name].alias(f"{name}_becomes") for name in new)
-        )
+        self.assigned, self._changing = new, proposed.where(changes)
+
+    def changes(self, columns: Iterable[str]) -> DataFrame:
+        """The rows that change, as they were, with what each of the columns `_becomes`."""
+        new = (self.assigned.get(name, _column(name)).alias(f"{name}_becomes") for name in columns)
+        return self._changing.select(*map(_column, self.rows.columns), *new)
 
     def counts(self) -> tuple[int, int]:
         """How many of the written `rows` matched and changed. Raises if any value didn't fit."""
@@ -108,7 +111,8 @@ def preview_updates(rows: DataFrame, updates: Sequence[Update]) -> DataFrame:
     steps[-1].rows.write.format("noop").mode("append").save()
     for step in steps:
         step.counts()
-    numbered = enumerate((step.changes for step in steps), 1)
+    columns = [name for name in rows.columns if any(name in step.assigned for step in steps)]
+    numbered = enumerate((step.changes(columns) for step in steps), 1)
     return stacked(*(changes.select(F.lit(n).alias("update_no"), "*") for n, changes in numbered))
 
 

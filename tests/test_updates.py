@@ -8,7 +8,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 
 from standpipe import cli
-from standpipe.operators.updates import Update
+from standpipe.operators.updates import Update, preview_updates
 from standpipe.plans import tracker
 from standpipe.plans.updates import store_updates, update_stored_table
 from standpipe.sources.outputs import FolderInUseError, Outputs
@@ -62,6 +62,12 @@ def test_a_preview_lists_old_and_new_values_and_writes_nothing(update, tmp_path)
     assert not (tmp_path / "out").exists()
 
 
+def test_a_preview_of_several_updates_shows_each_row_as_its_update_leaves_it(spark):
+    rows = spark.range(2).selectExpr("id AS a", "id AS b")
+    steps = [Update({"a": "1"}), Update({"b": "NULL"}, "a = b")]
+    assert_rows(preview_updates(rows, steps), [(1, 0, 0, 1, 0), (2, 1, 1, 1, None)])
+
+
 @pytest.mark.parametrize(
     ("value", "condition", "message"),
     [
