@@ -19,6 +19,7 @@ from standpipe.functions.ratios import percentage, sum_or_zero
 from standpipe.operators.graphs import tree_roots, with_root
 from standpipe.operators.shaping import count_by
 from standpipe.operators.skew import join_groups, splittable_join, with_partner
+from standpipe.parallel import in_parallel
 from standpipe.sources.scratch import materialize
 
 _SENTENCE_END = r"[.!?\n]+"
@@ -29,6 +30,9 @@ _MIN_USES = 3
 # Bound terms meet this many times as often as expected, with this log-likelihood ratio (p < 1e-4).
 _MIN_LIFT = 1.5
 _MIN_EVIDENCE = 16
+# A theme is named by this many terms, and described by this many phrases.
+_TERMS_IN_NAME = 3
+_KEYWORDS = 10
 
 
 def statement_themes(
@@ -55,17 +59,10 @@ def statement_themes(
     said = statements.select("statement", "province_name", F.explode("sentences").alias("terms"))
     said = said.where(F.size("terms") > 0).withColumn("sentence", F.xxhash64("terms"))
     sentences = materialize(count_by(said, "n", "sentence", "terms"))
-    n_sentences = sentences.agg(sum_or_zero("n")).first()[0]
-    vocabulary = materialize(
-        sentences.select("n", F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
-        .agg(F.try_divide(F.sum("n"), F.lit(n_sentences)).alias("share"))
-    )
+    vocabulary, n_sentences = _vocabulary(sentences)
     uses = materialize(_phrase_uses(sentences, _bound_pairs(sentences, vocabulary, n_sentences)))
     phrases = materialize(_remarks(uses, vocabulary))
-    themed = materialize(
-        with_root(phrases, tree_roots(_parents(phrases, min_similarity)), "phrase", "tree")
-    )
+    themed = with_root(phrases, tree_roots(_parents(phrases, min_similarity)), "phrase", "tree")
 
     trees = splittable_join(uses, themed.select("phrase", "tree"), "phrase")
     mentions = splittable_join(said, trees.select("sentence", "tree"), "sentence")
@@ -86,6 +83,17 @@ def sentence_terms(text: str) -> Column:
     return F.array_distinct(F.transform(F.split(F.lower(text), _SENTENCE_END), terms))
 
 
+def _vocabulary(sentences: DataFrame) -> tuple[DataFrame, int]:
+    """Each `term` with its `share` of the sentences, and the number of sentences."""
+    terms = sentences.select("n", F.explode(F.array_distinct("terms")).alias("term"))
+    counts, (total,) = in_parallel(
+        sentences.sparkSession,
+        lambda: materialize(terms.groupBy("term").agg(F.sum("n").alias("n"))),
+        sentences.agg(sum_or_zero("n")).first,
+    )
+    return counts.select("term", F.try_divide("n", F.lit(total)).alias("share")), total
+
+
 def _near_pairs(rows: DataFrame, *keep: str) -> DataFrame:
     """Each pair of different `terms` near each other: `a` at position `at`, then `b` at `to`."""
     return (
@@ -139,25 +147,28 @@ def _remarks(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("uses"))
         .where(F.col("uses") >= _MIN_USES)
     )
-    terms = recurring.select("phrase", F.explode(F.array_distinct("terms")).alias("term"))
-    weight = -F.log("share")
+    terms = recurring.select("phrase", "uses", F.posexplode("terms").alias("at", "term"))
+    parts = F.sort_array(F.collect_list(F.struct("at", "term", (-F.log("share")).alias("weight"))))
+    weights = F.map_from_entries(F.array_distinct(F.arrays_zip("parts.term", "parts.weight")))
     weighed = (
         splittable_join(terms, vocabulary, "term")
-        .groupBy("phrase")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("term", weight))).alias("weights"),
-            F.round(F.sum(weight), 9).alias("information"),
-        )
+        .groupBy("phrase", "uses")
+        .agg(parts.alias("parts"))
+        .select("phrase", F.col("parts.term").alias("terms"), "uses", weights.alias("weights"))
     )
+    information = F.round(_total(F.map_values("weights")), 9).alias("information")
     leads = (
-        splittable_join(uses, weighed.select("phrase", "information"), "phrase")
+        splittable_join(uses, weighed.select("phrase", information), "phrase")
         .groupBy("sentence", "n")
         .agg(F.max_by("phrase", F.struct("information", "phrase")).alias("phrase"))
         .groupBy("phrase")
         .agg(F.sum("n").alias("leads"))
     )
-    remarks = recurring.join(leads, "phrase").where(2 * F.col("leads") >= F.col("uses"))
-    return remarks.join(weighed, "phrase").select("phrase", "terms", "uses", "weights")
+    return weighed.join(leads, "phrase").where(2 * F.col("leads") >= F.col("uses")).drop("leads")
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + F.zeroifnull(number))
 
 
 def _parents(phrases: DataFrame, min_similarity: float) -> DataFrame:
@@ -181,7 +192,7 @@ def _parents(phrases: DataFrame, min_similarity: float) -> DataFrame:
 
     def dot(left: str, right: str) -> Column:
         products = F.map_zip_with(f"{left}_weights", f"{right}_weights", lambda _, x, y: x * y)
-        return F.aggregate(F.array_compact(F.map_values(products)), F.lit(0.0), lambda x, y: x + y)
+        return _total(F.map_values(products))
 
     norms = F.sqrt(dot("node", "node") * dot("parent", "parent"))
     return (
@@ -193,24 +204,28 @@ def _parents(phrases: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _names(themed: DataFrame) -> DataFrame:
-    """Each tree's `theme` and `keywords`."""
-
-    def commonest(words: Column, n: int, separator: str, name: str) -> DataFrame:
-        # Spark keeps only `n` rows per tree in each task before it shuffles for this window.
-        rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("uses"), "words"))
-        in_order = F.sort_array(F.collect_list(F.struct("rank", "words")))["words"]
-        return (
-            themed.select("tree", "uses", words.alias("words"))
-            .groupBy("tree", "words")
-            .agg(F.sum("uses").alias("uses"))
-            .withColumn("rank", rank)
-            .where(F.col("rank") <= n)
-            .groupBy("tree")
-            .agg(F.array_join(in_order, separator).alias(name))
-        )
+    """Each tree's `theme` and `keywords`. Its terms and its phrases are ranked in the same pass."""
+    wordings = F.array_prepend(F.array_distinct("terms"), F.array_join("terms", " "))
+    is_term, rank = F.col("is_term"), F.col("rank")
+    # Spark keeps only the leading rows of each tree in a task before it shuffles for this window.
+    by_uses = Window.partitionBy("tree", is_term).orderBy(F.desc("uses"), "words")
+
+    def listed(wanted: Column, separator: str) -> Column:
+        ranked = F.collect_list(F.when(wanted, F.struct(rank, "words")))
+        return F.array_join(F.sort_array(ranked)["words"], separator)
 
-    terms = commonest(F.explode(F.array_distinct("terms")), 3, " / ", "theme")
-    return terms.join(commonest(F.array_join("terms", " "), 10, ", ", "keywords"), "tree")
+    return (
+        themed.select("tree", "uses", F.posexplode(wordings).alias("at", "words"))
+        .groupBy("tree", (F.col("at") > 0).alias("is_term"), "words")
+        .agg(F.sum("uses").alias("uses"))
+        .withColumn("rank", F.row_number().over(by_uses))
+        .where(rank <= _KEYWORDS)
+        .groupBy("tree")
+        .agg(
+            listed(is_term & (rank <= _TERMS_IN_NAME), " / ").alias("theme"),
+            listed(~is_term, ", ").alias("keywords"),
+        )
+    )
 
 
 def _with_shares(counts: DataFrame, statements: DataFrame) -> DataFrame:
