@@ -2,11 +2,13 @@
 
 Whatever holds an id when a change names it goes the same way from then on. So each rename has one
 successor, the next change to the id that it gives, and the changes form a forest. Successors are
-later in time, which rules out cycles even where a chain returns to an earlier id. Pointer doubling
+later in time, which rules out cycles even where a chain returns to an earlier id. Pointer jumping
 then finds the end of every chain in a number of passes that grows with the logarithm of the
 longest one.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ DELETE = "delete"
 
 # What describes the far end of a path.
 _END = ("chain", "current_id", "last_changed_at", "next_change")
+# The jumps of one pass. They share one shuffle of all paths, and move only the open ones again.
+_JUMPS_PER_PASS = 3
 
 
 def id_outcomes(changes: DataFrame) -> DataFrame:
@@ -110,22 +114,24 @@ def _link_successors(steps: DataFrame) -> DataFrame:
 
 
 def _follow_to_the_end(steps: DataFrame) -> DataFrame:
-    """Extend every path by the path that it points to, until none points further."""
+    """Extend every path by the paths that it points to, until none points further."""
     is_open = F.col("next_change").isNotNull()
     ended = []
     paths = materialize(steps)
     while not paths.where(is_open).isEmpty():
-        onward = stacked(paths, *ended).alias("onward")
-        extended = (
-            paths.where(is_open)
-            .alias("path")
-            .join(onward, F.col("path.next_change") == F.col("onward.change_id"))
-            .select(
-                *(f"path.{name}" for name in steps.drop("n_renames", *_END).columns),
-                (F.col("path.n_renames") + F.col("onward.n_renames")).alias("n_renames"),
-                *(f"onward.{name}" for name in _END),
-            )
+        onward = stacked(paths, *ended).select(
+            F.col("change_id").alias("_start"), F.struct("n_renames", *_END).alias("_onward")
         )
         ended.append(paths.where(~is_open))
-        paths = materialize(extended)
+        paths = materialize(reduce(_jump, [onward] * _JUMPS_PER_PASS, paths.where(is_open)))
     return stacked(paths, *ended)
+
+
+def _jump(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    """Each path extended by the one that it points to. One that has ended meets its last step."""
+    further = F.when(F.isnotnull("next_change"), F.col("_onward.n_renames")).otherwise(0)
+    return paths.join(onward, F.coalesce("next_change", "chain") == F.col("_start")).select(
+        *(name for name in paths.columns if name not in ("n_renames", *_END)),
+        (F.col("n_renames") + further).alias("n_renames"),
+        *(f"_onward.{name}" for name in _END),
+    )
