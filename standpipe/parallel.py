@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,11 @@ Result = TypeVar("Result")
 def in_parallel(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run the steps side by side, so that a small one doesn't leave the cluster idle.
 
-    Every step runs to its end before the first failure is raised.
+    Every step runs to its end before the first failure is raised. Its working tables count as the
+    caller's.
     """
     with ThreadPoolExecutor(len(steps) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        # Each step needs a wrapper of its own, which holds its copy of the job properties.
+        inheriting = [inheritable_thread_target(spark)(step) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in running]

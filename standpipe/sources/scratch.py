@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
@@ -12,7 +13,7 @@ from standpipe.sources.files import SharedPath
 
 # For each result of `materialize`, what removes the folder that was made for it.
 _removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
-# The results of `materialize` within the innermost running `materialize_only`.
+# The results of `materialize` within the innermost `working_tables` block.
 _working_tables: ContextVar[list[DataFrame]] = ContextVar("working_tables")
 
 
@@ -55,15 +56,23 @@ def release(rows: DataFrame) -> None:
         remove()
 
 
-def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what `build` returns, and `release` whatever it materialized on the way."""
+@contextmanager
+def working_tables() -> Iterator[list[DataFrame]]:
+    """List what is materialized within the block, and `release` it however the block ends."""
     working: list[DataFrame] = []
     outer = _working_tables.set(working)
     try:
-        rows = build()
+        yield working
     finally:
         _working_tables.reset(outer)
-    stored = materialize(rows)
-    for table in working:
-        release(table)
+        for table in working:
+            release(table)
+
+
+def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and `release` whatever it materialized on the way."""
+    with working_tables() as working:
+        stored = materialize(build())
+        working.remove(stored)
+    _working_tables.get([]).append(stored)
     return stored
