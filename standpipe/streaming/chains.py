@@ -11,6 +11,9 @@ So any id that was ever held leads to its chains, and a chain to the sources tha
 However late a change from X to Y is, it can only cut the chains that pass through X and join one
 that leaves Y. These are read and worked out again, and all others stay as they are. The index grows
 with the changes alone, and not with the lengths of the chains.
+
+A delivery that is large next to the index, such as a backfill, touches so many chains that finding
+them costs more than it saves. All chains are then worked out again, and replace the index.
 """
 
 from collections.abc import Iterator
@@ -21,16 +24,19 @@ from pyspark.sql import functions as F
 
 from standpipe.operators import lineage
 from standpipe.operators.shaping import stacked
-from standpipe.operators.skew import flag_partner, with_partner, without_partner
+from standpipe.operators.skew import flag_partner, planned_bytes, with_partner, without_partner
 from standpipe.sources.files import SharedPath
 from standpipe.sources.outputs import Layout, StoredTable, newest
-from standpipe.sources.scratch import materialize
+from standpipe.sources.scratch import materialize, working_tables
 from standpipe.streaming.batches import BatchKeys
 from standpipe.streaming.sinks import append_batch
 
 _KEY = ("entry", "change_id")
 _STEP = ("change_id", "changed_at", "source_id", "new_id")
 _OUTCOME = ("current_id", "n_renames", "last_changed_at")
+# A delivery is large from this share of the index, in which a change takes about so many bytes.
+LARGE_SHARE = 0.25
+_BYTES_PER_CHANGE = 150
 
 
 class ChainIndex:
@@ -43,19 +49,28 @@ class ChainIndex:
         """Whether anything has been delivered."""
         return self._table.exists()
 
+    @working_tables()
     def add(self, changes: DataFrame) -> None:
         """Take in a delivery, in one commit. Changes that are known already do nothing."""
         steps = lineage.effective_steps(changes).withColumns(
             {"may_be_first": F.lit(True), "old_chain": F.lit(None).cast("long")}
         )
+        is_large = True
         if self._table.data_folders():
-            steps = materialize(self._with_touched_chains(materialize(steps)))
-            if steps.isEmpty():
+            if not (n_bytes := changes.count() * _BYTES_PER_CHANGE):
+                return
+            is_large = n_bytes >= LARGE_SHARE * planned_bytes(self._table.versions())
+            with_known = self._with_all_chains if is_large else self._with_touched_chains
+            steps = materialize(with_known(steps))
+            if steps.where(F.isnull("old_chain")).isEmpty():
                 return
         revision = F.lit(self._table.version() + 1).cast("long")
         entries = _entries(lineage.chain_ends(steps), steps).withColumn("revision", revision)
-        self._table.create(Layout(entries.schema, (), _KEY, _KEY, hidden_if="is_void"))
-        append_batch(self._table, entries, "")
+        if is_large:
+            layout = Layout(entries.schema, (), _KEY, _KEY, hidden_if="is_void")
+            self._table.replace(entries.where(~F.col("is_void")), layout=layout)
+        else:
+            append_batch(self._table, entries, "")
 
     def outcomes(self) -> DataFrame:
         """The `lineage.id_outcomes` of everything delivered."""
@@ -73,8 +88,18 @@ class ChainIndex:
         if used < version:
             self._receipt(version).write_text("")
 
+    def _with_all_chains(self, delivered: DataFrame) -> DataFrame:
+        """The steps that are new, with all known ones."""
+        filed = self._table.versions().where(F.col("entry").startswith("chain/"))
+        return (
+            stacked(delivered, filed.select(*_STEP, F.col("chain").alias("old_chain")))
+            .groupBy(*_STEP)
+            .agg(F.lit(True).alias("may_be_first"), F.max("old_chain").alias("old_chain"))
+        )
+
     def _with_touched_chains(self, delivered: DataFrame) -> DataFrame:
         """The steps that are new, with all steps of the chains that they can alter or join."""
+        delivered = materialize(delivered)
         near = materialize(self._filed_under(_neighbourhood(delivered)))
         new = without_partner(delivered, near, "change_id")
         touched = with_partner(near, _neighbourhood(new), "entry")

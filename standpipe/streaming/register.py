@@ -18,7 +18,7 @@ from standpipe.parallel import in_parallel
 from standpipe.plans.common_sql import ID_OUTCOMES, STANDARD_STATUS
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Layout, Outputs, newest
-from standpipe.sources.scratch import materialize
+from standpipe.sources.scratch import materialize, working_tables
 from standpipe.streaming.batches import BatchKeys
 from standpipe.streaming.chains import ChainIndex
 from standpipe.streaming.sinks import MAX_PIECES
@@ -43,12 +43,14 @@ class SyncedTables:
         self._outputs = outputs
         self._present = outputs.table("register_and_tracker")
         self._project_sources = outputs.table("project_sources")
+        self._orphans = outputs.table("orphan_projects")
         self._chains = ChainIndex(outputs.table("register_id_chains"))
 
     def have_started(self) -> bool:
-        """Whether the starting tables are stored."""
-        return self._present.exists()
+        """Whether all the starting tables are stored."""
+        return self._present.exists() and self._project_sources.exists() and self._orphans.exists()
 
+    @working_tables()
     def start(self, sources: DataFrame, projects: DataFrame) -> None:
         """Store the starting tables. Projects without a source go to `orphan_projects`."""
         register = _as_part(once(sources, "source_id"), "register")
@@ -59,11 +61,6 @@ class SyncedTables:
         tracker, orphans = entered.where("has_source"), entered.where("NOT has_source")
         links = tracker.select("tracker.project_id", _SOURCE).distinct()
         by_project = Layout(links.schema, sort_by=links.columns)
-        in_parallel(
-            self._outputs.spark,
-            lambda: self._outputs.table("orphan_projects").replace(orphans.select("tracker.*")),
-            lambda: self._project_sources.replace(links, layout=by_project),
-        )
         both = stacked(register.withColumn("row_no", F.lit(_REGISTER_ROW)), tracker).select(
             *_KEY,
             F.col(_SOURCE).alias("source_id"),
@@ -72,8 +69,15 @@ class SyncedTables:
             "tracker",
             F.lit(None).cast(_REPORT).alias("reported"),
         )
-        self._present.replace(both, layout=Layout(both.schema, (), _KEY, _KEY, "is_deleted"))
+        by_source = Layout(both.schema, (), _KEY, _KEY, "is_deleted")
+        in_parallel(
+            self._outputs.spark,
+            lambda: self._orphans.replace(orphans.select("tracker.*")),
+            lambda: self._project_sources.replace(links, layout=by_project),
+            lambda: self._present.replace(both, layout=by_source),
+        )
 
+    @working_tables()
     def merge(self, changes: DataFrame, updates: DataFrame, batch: str) -> None:
         """Bring both tables up to date with a named batch, unless it is in them already."""
         if self._present.has_batch(batch):
