@@ -18,6 +18,7 @@ from standpipe.parallel import in_parallel
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import FolderInUseError, Layout, Outputs
 from standpipe.sources.schemas import SCHEMAS
+from standpipe.sources.scratch import working_tables
 from standpipe.streaming.chains import ChainIndex
 
 _TAKEN_OVER = "input tracker"
@@ -81,6 +82,7 @@ class StoredTracker:
 
         self._ordered.append(rows, check=check)
 
+    @working_tables()
     def take_in(self, entries: DataFrame, sources: DataFrame) -> None:
         """Record hand-written projects, and keep those turned away in `refused_projects`."""
         accepted, refused = tracker.project_intake(entries, sources, self._ordered.read())

@@ -19,7 +19,7 @@ from standpipe.plans.wells import store_corrected_tests
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Outputs
 from standpipe.sources.schemas import FIELD_TABLES
-from standpipe.sources.scratch import materialize
+from standpipe.sources.scratch import materialize, working_tables
 
 MAIN_OUTPUTS = (
     "well_pollution",
@@ -32,6 +32,7 @@ MAIN_OUTPUTS = (
 _ANNEX_INPUTS = ("water_source", "visits", "employee")
 
 
+@working_tables()
 def survey_full_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, domain: str = EMAIL_DOMAIN
 ) -> DataFrame:
@@ -108,6 +109,7 @@ FROM visits
 """
 
 
+@working_tables()
 def _store_annex(inputs: Inputs, outputs: Outputs) -> dict[str, DataFrame]:
     sources, visits, employees = inputs.tables(*_ANNEX_INPUTS)
     batch = inputs.fingerprint(*_ANNEX_INPUTS)

@@ -13,8 +13,10 @@ from standpipe.plans.common_sql import ID_OUTCOMES, STANDARD_STATUS, VISIT_DETAI
 from standpipe.plans.stored_tracker import StoredTracker, present_projects, under_present_ids
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Outputs
+from standpipe.sources.scratch import working_tables
 
 
+@working_tables()
 def _order_repairs(stored: StoredTracker, needed: DataFrame) -> DataFrame:
     accepted, rejected = tracker.project_backlog(needed, stored.known_work())
     in_parallel(
@@ -156,8 +158,7 @@ def cascade_source_changes(
     """
     inputs = Inputs(spark, data_dir, check_every_file=True)
     changes, stored = inputs.source_changes, StoredTracker(inputs, output_dir)
-    stored.start_from_input()
-    stored.add_changes(changes)
+    in_parallel(spark, stored.start_from_input, lambda: stored.add_changes(changes))
     return stored.publish()
 
 
