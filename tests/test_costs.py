@@ -137,7 +137,7 @@ def hold_against_a_small_audit(spark, folder, labelled):
 
 def read_event_log(event_log):
     label_of, reads = {}, defaultdict(list)
-    for event in map(json.loads, event_log.read_text().splitlines()):
+    for event in map(json.loads, event_log.read_bytes().splitlines()):
         if event["Event"] == "SparkListenerStageSubmitted":
             label_of[event["Stage Info"]["Stage ID"]] = event["Properties"].get("label")
         elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
