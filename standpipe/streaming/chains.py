@@ -17,7 +17,7 @@ them costs more than it saves. All chains are then worked out again, and replace
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,17 +76,23 @@ class ChainIndex:
         """The `lineage.id_outcomes` of everything delivered."""
         return _outcomes(self._table.read())
 
-    @contextmanager
-    def news(self) -> Iterator[DataFrame]:
+    def news(self) -> AbstractContextManager[DataFrame]:
         """The `outcomes` that were worked out anew since such a block last ran to its end.
 
-        They are offered again after a stop, so using them twice must do no harm.
+        They are fixed by this call, so later deliveries wait for the next block. They are offered
+        again after a stop, so using them twice must do no harm.
         """
         version = self._table.version()
         used = next((n for n in range(version, 0, -1) if self._receipt(n).exists()), 0)
-        yield _outcomes(newest(self._table.versions().where(F.col("revision") > used), _KEY))
-        if used < version:
-            self._receipt(version).write_text("")
+        unused = self._table.versions().where(F.col("revision") > used)
+
+        @contextmanager
+        def offered() -> Iterator[DataFrame]:
+            yield _outcomes(newest(unused, _KEY))
+            if used < version:
+                self._receipt(version).write_text("")
+
+        return offered()
 
     def _with_all_chains(self, delivered: DataFrame) -> DataFrame:
         """The steps that are new, with all known ones."""

@@ -1,6 +1,9 @@
 """Keeping the register of sources and the repair tracker in step, one delivery at a time."""
 
+from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +21,12 @@ from standpipe.parallel import in_parallel
 from standpipe.plans.common_sql import ID_OUTCOMES, STANDARD_STATUS
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Layout, Outputs, newest
-from standpipe.sources.scratch import materialize, working_tables
+from standpipe.sources.scratch import materialize, release, working_tables
 from standpipe.streaming.batches import BatchKeys
 from standpipe.streaming.chains import ChainIndex
 from standpipe.streaming.sinks import MAX_PIECES
 
+_DELIVERED = ("source_changes", "project_updates")
 _SOURCE = "original_source_id"
 _KEY = (_SOURCE, "row_no")
 # The `row_no` of a source's own row. Those of projects count from 0.
@@ -30,6 +34,13 @@ _REGISTER_ROW = -1
 _REPORT = "struct<updated_at: timestamp_ntz, update_id: bigint>"
 
 
+class Delivery(NamedTuple):
+    """Rows of `source_changes` and of `project_updates` that take effect together."""
+
+    changes: DataFrame
+    updates: DataFrame
+
+
 class SyncedTables:
     """The register and the tracker as one stored table, in which each source precedes its projects.
 
@@ -77,21 +88,27 @@ class SyncedTables:
             lambda: self._present.replace(both, layout=by_source),
         )
 
-    @working_tables()
     def merge(self, changes: DataFrame, updates: DataFrame, batch: str) -> None:
         """Bring both tables up to date with a named batch, unless it is in them already."""
-        if self._present.has_batch(batch):
-            return
-        _, (reports, reported_sources) = in_parallel(
-            self._outputs.spark, partial(self._chains.add, changes), partial(self._reports, updates)
-        )
-        with self._chains.news() as outcomes:
-            moves = materialize(outcomes.select(F.col("source_id").alias(_SOURCE), "current_id"))
-            concerned = BatchKeys(stacked(moves, reported_sources), [_SOURCE])
-            before = materialize(newest(concerned.rows_in(self._present.versions()), _KEY))
-            changed = _changed_rows(before, moves, reports)
-            self._present.append(changed, batch, partial(_check_references, before))
-        self._present.tidy(MAX_PIECES)
+        self.catch_up({batch: Delivery(changes, updates)})
+
+    @working_tables()
+    def catch_up(self, deliveries: Mapping[str, Delivery], inputs: Inputs | None = None) -> None:
+        """`merge` named deliveries in turn. Tables that haven't started do so from the `inputs`.
+
+        Each delivery is verified and committed on its own, while the renames of the next are being
+        followed. After a stop, those renames take effect with the first commit, in both tables.
+        """
+        spark, pending = self._outputs.spark, []
+        if inputs and not self.have_started():
+            pending = [partial(self.start, inputs.water_source, inputs.project_progress)]
+        for batch, (changes, updates) in deliveries.items():
+            if self._present.has_batch(batch):
+                continue
+            preparing = partial(_latest_statuses, updates), partial(self._chains.add, changes)
+            reports, *_ = in_parallel(spark, *preparing, *pending)
+            pending = [partial(self._apply, self._chains.news(), reports, batch)]
+        in_parallel(spark, *pending)
 
     def register(self) -> DataFrame:
         """The surviving sources under their present ids, with their `original_source_id`."""
@@ -108,13 +125,32 @@ class SyncedTables:
         projects = _part(both, "tracker").select(key, "project_id", "improvement", "source_status")
         return splittable_left_join(sources, projects, key)
 
-    def _reports(self, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The latest status that the updates give each project, and those projects' sources."""
-        latest = F.max(F.struct(report_order().alias("order"), "source_status")).alias("report")
-        stated = updates.where(standard_status().isNotNull() & F.isnotnull("project_id"))
-        reports = materialize(stated.groupBy("project_id").agg(latest))
-        links = BatchKeys(reports, ["project_id"]).rows_in(self._project_sources.read())
-        return reports, materialize(links)
+    @working_tables()
+    def _apply(
+        self, news: AbstractContextManager[DataFrame], reports: DataFrame, batch: str
+    ) -> None:
+        """Commit the rows that new outcomes of ids and the stored reports change."""
+        with news as outcomes:
+            moved = outcomes.select(F.col("source_id").alias(_SOURCE), "current_id")
+            finding = partial(materialize, moved), partial(self._sources_of, reports)
+            moves, reported_sources = in_parallel(self._outputs.spark, *finding)
+            concerned = BatchKeys(stacked(moves, reported_sources), [_SOURCE])
+            before = materialize(newest(concerned.rows_in(self._present.versions()), _KEY))
+            changed = _changed_rows(before, moves, reports)
+            self._present.append(changed, batch, partial(_check_references, before))
+        release(reports)
+        self._present.tidy(MAX_PIECES)
+
+    def _sources_of(self, projects: DataFrame) -> DataFrame:
+        links = self._project_sources.read()
+        return materialize(BatchKeys(projects, ["project_id"]).rows_in(links))
+
+
+def _latest_statuses(updates: DataFrame) -> DataFrame:
+    """The latest status that the updates give each project, as a stored `report`."""
+    latest = F.max(F.struct(report_order().alias("order"), "source_status")).alias("report")
+    stated = updates.where(standard_status().isNotNull() & F.isnotnull("project_id"))
+    return materialize(stated.groupBy("project_id").agg(latest))
 
 
 def _as_part(rows: DataFrame, part: str) -> DataFrame:
@@ -168,11 +204,9 @@ def tracker_register_sync(
     and counts once however often it is submitted.
     """
     inputs = Inputs(spark, data_dir, check_every_file=True)
-    changes, updates = inputs.tables("source_changes", "project_updates")
+    delivery = Delivery(*inputs.tables(*_DELIVERED))
     tables = SyncedTables(Outputs(spark, output_dir))
-    if not tables.have_started():
-        tables.start(inputs.water_source, inputs.project_progress)
-    tables.merge(changes, updates, batch or inputs.fingerprint("source_changes", "project_updates"))
+    tables.catch_up({batch or inputs.fingerprint(*_DELIVERED): delivery}, inputs)
     return tables.overview()
 
 

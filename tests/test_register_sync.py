@@ -2,9 +2,12 @@
 
 from datetime import datetime
 
-from standpipe.sources.outputs import Outputs
+import pytest
+
+from standpipe.sources.inputs import Inputs
+from standpipe.sources.outputs import Outputs, StoredTable
 from standpipe.sources.schemas import SCHEMAS
-from standpipe.streaming.register import SyncedTables, tracker_register_sync
+from standpipe.streaming.register import Delivery, SyncedTables, tracker_register_sync
 from tests.support import assert_rows, files_under, rows_of, stopping_before_commit, write_tables
 
 
@@ -44,3 +47,59 @@ def test_late_rows_take_effect_at_their_own_time_in_both_tables(spark, tmp_path)
     assert tables.register().columns[1:] == SCHEMAS["water_source"].names
     assert tables.tracker().columns[1:] == SCHEMAS["project_progress"].names
     assert ("C", "1 Mill Road") in rows_of(tables.tracker(), "source_id", "address")
+
+
+@pytest.fixture
+def backlog(spark, tmp_path):
+    """Starting tables, and two deliveries of which the second alters what the first has done."""
+    monday = {
+        "water_source": [("A", None, 1), ("B", None, 2)],
+        "project_progress": [(1, "A"), (2, "B")],
+        "source_changes": [(1, day(2), "rename", "B", "C"), (2, day(3), "delete", "A")],
+        "project_updates": [(1, 2, day(4), "In progress")],
+    }
+    tuesday = {
+        "source_changes": [(3, day(1), "rename", "A", "B"), (4, day(4), "rename", "C", "D")],
+        "project_updates": [(2, 2, day(5), "Complete")],
+    }
+    inputs = {
+        name: Inputs(spark, write_tables(tmp_path / name, tables))
+        for name, tables in {"monday": monday, "tuesday": tuesday}.items()
+    }
+    deliveries = {
+        name: Delivery(own.source_changes, own.project_updates) for name, own in inputs.items()
+    }
+    return deliveries, inputs["monday"]
+
+
+CAUGHT_UP = [("A", "D", 1, 1, None, None), ("B", "D", 2, 2, None, "Complete")]
+
+
+def test_no_commit_of_a_backlog_shows_a_later_delivery(spark, tmp_path, backlog, monkeypatch):
+    tables, states = SyncedTables(Outputs(spark, tmp_path / "out")), {}
+    append = StoredTable.append
+
+    def append_and_look(table, rows, batch="", check=None):
+        append(table, rows, batch, check)
+        if table.folder.endswith("register_and_tracker"):
+            states[batch] = rows_of(tables.overview())
+
+    monkeypatch.setattr(StoredTable, "append", append_and_look)
+    tables.catch_up(*backlog)
+    assert list(states) == ["monday", "tuesday"]
+    assert_rows(states["monday"], [("B", "C", 2, 2, None, "In progress")])
+    assert_rows(states["tuesday"], CAUGHT_UP)
+
+
+def test_a_stopped_backlog_loses_no_rename_that_was_followed_ahead(spark, tmp_path, backlog):
+    out = tmp_path / "out"
+    tables = SyncedTables(Outputs(spark, out))
+    with stopping_before_commit("register_and_tracker", "append"):
+        tables.catch_up(*backlog)
+    assert_rows(tables.overview(), [("A", "A", 1, 1, None, None), ("B", "B", 2, 2, None, None)])
+
+    tables.catch_up(*backlog)
+    assert_rows(tables.overview(), CAUGHT_UP)
+    stored = files_under(out)
+    tables.catch_up(*backlog)
+    assert files_under(out) == stored
