@@ -8,6 +8,7 @@ folded to the width of a narrower one to be compared with it.
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -37,10 +38,20 @@ _BITS_PER_SHINGLE = 4
 _MAX_BITMAP_WORDS = 2**12
 _PAIRS_AT_ONCE = 2**13
 _WORDS_AT_ONCE = 2**20
+# Splitting takes many times the memory of its texts, so a block is split about this much at a time.
+_TEXT_BYTES_AT_ONCE = 2**20
 
 
 def shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct runs of `width` words, or all its words as one if it has fewer."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+    cuts = np.flatnonzero(changes(ends // _TEXT_BYTES_AT_ONCE))[1:].tolist()
+    slices = (texts[start:end] for start, end in pairwise([0, *cuts, len(texts)]))
+    shingles, offsets = zip(*(_shingled(some, width) for some in slices))
+    return np.concatenate(shingles), offsets_of(np.concatenate([*map(np.diff, offsets)]))
+
+
+def _shingled(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.combine_chunks()))
     words = pc.dictionary_encode(lists.flatten().cast(pa.binary()))
     vocabulary = words.dictionary.to_numpy(zero_copy_only=False)
