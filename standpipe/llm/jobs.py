@@ -157,10 +157,13 @@ def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count and locate the credentials in each document, without repeating them."""
+    """Count and locate the credentials in each document, without repeating them.
+
+    An assignment's span runs from its name to the end of its value.
+    """
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     by_pattern = F.filter("secrets", lambda secret: ~secret["confirmed"])
-    return secret_scans.find_secrets(docs).select(
+    return secret_scans.find_secrets(docs, whole_matches=True).select(
         "doc_id", *_span_summary(F.col("secrets"), by_pattern, secret_scans.PATTERN_KINDS)
     )
 

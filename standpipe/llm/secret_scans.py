@@ -91,19 +91,24 @@ _DETECTORS = (
 )
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
+def find_secrets(docs: DataFrame, whole_matches: bool = False) -> DataFrame:
     """Add `secrets`: the `kind`, `start`, `end` and whether the structure was `confirmed`.
 
-    Positions are code points from 0, the end is exclusive, and an assignment's span is its value.
-    Spans of different kinds may overlap. They are sorted by start, with ties in the order of
-    `PATTERN_KINDS` and confirmed spans last.
+    Positions are code points from 0, and the end is exclusive. An assignment's span is its value,
+    or with `whole_matches` runs from its name to the end of its value. Spans of different kinds may
+    overlap. They are sorted by start, with ties in the order of `PATTERN_KINDS` and confirmed spans
+    last.
 
     Every row is searched alone and in full, so ids and repeated rows don't matter and no rows give
     no rows. A null or empty text has no secrets. Other columns pass through; one that is named
     `secrets` is replaced.
     """
-    search = F.arrow_udf(_search, from_arrow_type(_SECRETS))
-    return unpacked(packed(docs, secrets=search("text")), secrets=F.col("secrets"))
+
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.array(_spans(texts, whole_matches), _SECRETS)
+
+    secrets = F.arrow_udf(search, from_arrow_type(_SECRETS))("text")
+    return unpacked(packed(docs, secrets=secrets), secrets=F.col("secrets"))
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
@@ -128,16 +133,12 @@ def _between(text: str, spans: list[tuple]) -> Iterator[str]:
     yield text[done:]
 
 
-def _search(texts: pa.Array) -> pa.Array:
-    return pa.array(_spans(texts), _SECRETS)
-
-
-def _spans(texts: pa.Array) -> list[list[tuple]]:
+def _spans(texts: pa.Array, whole_matches: bool = False) -> list[list[tuple]]:
     """Arrow tests the whole batch for each clue, and Python reads only the texts that have it."""
     spans = [[] for _ in range(len(texts))]
     for detector in _DETECTORS:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, detector.clue)).to_pylist():
-            spans[row] += _detect(detector, texts[row].as_py())
+            spans[row] += _detect(detector, texts[row].as_py(), whole_matches)
     return [list(_in_order(own)) for own in spans]
 
 
@@ -150,11 +151,13 @@ def _in_order(spans: list[tuple]) -> Iterator[tuple]:
             confirmed_to = end if confirmed else confirmed_to
 
 
-def _detect(detector: _Detector, text: str) -> Iterator[tuple]:
+def _detect(detector: _Detector, text: str, whole_matches: bool) -> Iterator[tuple]:
     for match in re.finditer(detector.pattern, text, re.ASCII):
         try:
             kind = detector.identify(match[1])
         except ValueError:
             continue
-        if kind:
-            yield kind, *match.span(1), kind not in PATTERN_KINDS
+        if kind in PATTERN_KINDS:
+            yield kind, *match.span(0 if whole_matches else 1), False
+        elif kind:
+            yield kind, *match.span(1), True

@@ -89,7 +89,7 @@ def expected_repeats(docs):
 
 def expected_secrets(docs):
     for doc_id, text in docs:
-        spans = pattern_spans(text or "")
+        spans = pattern_spans(text or "", whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         yield doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
@@ -110,6 +110,20 @@ def test_a_reports_leading_columns_agree_with_brute_force(results, sample_dir, n
     assert_rows([row[: len(expected[0])] for row in results[name].result()[1]], expected)
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = [f"é😀 Token = '{'ab' * 12}'", f"apikey:AKIA{'X' * 16}", "password=short", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = [
+        (0, 1, 0, 1, "assign:3:36,hex:12:36"),
+        (1, 1, 1, 0, "assign:0:27,access:7:27"),
+        (2, 0, 0, 0, ""),
+        (3, 0, 0, 0, ""),
+    ]
+    expected = [(*row, hashlib.sha256(spans.encode()).hexdigest(), spans) for *row, spans in found]
+    assert_rows(jobs.secret_report(spark, str(tmp_path)), expected)
+
+
 @pytest.mark.parametrize("name", WITHOUT_PYTHON)
 def test_a_native_job_stays_in_the_jvm(results, capsys, name):
     results[name].result()[0].explain()

@@ -116,7 +116,7 @@ def test_a_wrapped_key_ends_before_the_next_line_of_text(spark):
     assert found == {n: [("rsa_key", 0, len(key), True)] for n, key in enumerate(keys)}
 
 
-def pattern_spans(text: str) -> list[tuple]:
+def pattern_spans(text: str, whole_matches: bool = False) -> list[tuple]:
     names = "(?ai)(password|passwd|secret|token|api_?key)"
     kinds = [
         ("assign", names + """["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -124,7 +124,7 @@ def pattern_spans(text: str) -> list[tuple]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group), False)
+        (kind, *match.span(0 if whole_matches else group), False)
         for kind, pattern, group, shortest in kinds
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
