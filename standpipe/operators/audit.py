@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from standpipe.functions.text import mentions
 from standpipe.functions.water import is_first_visit
 from standpipe.operators.bloom import likely_partners
-from standpipe.operators.shaping import count_by
+from standpipe.operators.shaping import count_by, stacked
 from standpipe.operators.significance import binomial_tests
 from standpipe.operators.skew import (
-    flag_partner,
     join_groups,
     once,
     repeated,
@@ -285,21 +284,31 @@ def restated_scores(
     """
     audited, own = F.col("auditor_score"), F.col("surveyor_score")
     lowest, highest = F.min("true_water_source_score"), F.max("true_water_source_score")
-    agreed = audit.groupBy(F.col("location_id").alias("first_visit_to")).agg(
-        F.when(lowest == highest, lowest).alias("auditor_score")
-    )
-    place = F.when(is_first_visit(), F.col("location_id")).alias("first_visit_to")
-    records = once(_surveyor_scores(scores), "record_id").join(
-        once(visits.select("record_id", "assigned_employee_id", place), "record_id"),
-        "record_id",
-        "left",
+    agreed = (
+        audit.groupBy("location_id")
+        .agg(F.when(lowest == highest, lowest).alias("auditor_score"))
+        .where(audited.isNotNull())
     )
     suspected = with_partner(_names(employees), suspects, "employee_name")
-    judged = flag_partner(
-        splittable_join(records, agreed.where(audited.isNotNull()), "first_visit_to", "left"),
-        suspected,
-        "assigned_employee_id",
-        "is_suspect",
+    # Each rule picks out its own visits, and they meet the scores by record. An outer join by
+    # location or surveyor would send all the records that have none to one task.
+    first_visits = visits.where(is_first_visit()).select("record_id", "location_id")
+    checked = splittable_join(first_visits, agreed, "location_id")
+    doubted = with_partner(visits, suspected, "assigned_employee_id")
+    judged = (
+        stacked(
+            _surveyor_scores(scores).withColumn("is_scored", F.lit(True)),
+            checked.select("record_id", audited),
+            doubted.select("record_id", F.lit(True).alias("is_suspect")),
+        )
+        .groupBy("record_id")
+        .agg(
+            F.max(own).alias("surveyor_score"),
+            F.max(audited).alias("auditor_score"),
+            F.bool_or("is_scored").alias("is_scored"),
+            F.bool_or("is_suspect").isNotNull().alias("is_suspect"),
+        )
+        .where("is_scored")
     )
     basis = (
         F.when(audited == own, "confirmed")
