@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 
 from standpipe.functions.water import TOP_SCORE
 from standpipe.operators.skew import are_few, once, splittable_join
+from standpipe.session import in_session, session_for_rows
 from standpipe.sources.scratch import materialize
 
+# About how many visits, scores or links one task sorts and groups, however large the survey is.
+TASK_ROWS = 1_000_000
+
 _SURVEYOR = "assigned_employee_id"
+_SCORE = "subjective_quality_score"
 
 
 def surveyor_bias_fit(
@@ -28,7 +33,15 @@ def surveyor_bias_fit(
     `S` is diagonally dominant, so no bias is further from the exact one than the largest residual
     divided by its row's sum. The fit stops on that bound, and raises if it isn't reached.
     """
-    links = materialize(_links(visits, scores))
+    spark = visits.sparkSession
+    visited = visits.select("record_id", "source_id", _SURVEYOR).dropna()
+    scored = scores.select("record_id", _SCORE).where(F.col(_SCORE).between(0, TOP_SCORE))
+    own = session_for_rows(spark, visits.count() + scores.count(), TASK_ROWS)
+    links = materialize(_links(in_session(visited, own), in_session(scored, own)))
+    return in_session(_fit(links, tolerance, max_steps), spark)
+
+
+def _fit(links: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
     state = materialize(_surveyor_totals(links))
     shared = links.where(F.col("n") < F.col("source_n")).drop("total", "source_total")
     if not are_few(state.select(_SURVEYOR)):
@@ -75,15 +88,13 @@ def _solve(
     raise RuntimeError(f"the biases are not within {tolerance} after {max_steps} steps")
 
 
-def _links(visits: DataFrame, scores: DataFrame) -> DataFrame:
+def _links(visited: DataFrame, scored: DataFrame) -> DataFrame:
     """Per source and surveyor, the number and sum of their scores and of all the source's."""
-    score = F.col("subjective_quality_score")
-    visited = once(visits.select("record_id", "source_id", _SURVEYOR).dropna(), "record_id")
-    scored = once(scores.select("record_id", score).where(score.between(0, TOP_SCORE)), "record_id")
     links = materialize(
-        visited.join(scored, "record_id")
+        once(visited, "record_id")
+        .join(once(scored, "record_id"), "record_id")
         .groupBy("source_id", _SURVEYOR)
-        .agg(F.count("*").alias("n"), F.sum(score).alias("total"))
+        .agg(F.count("*").alias("n"), F.sum(_SCORE).alias("total"))
     )
     per_source = links.groupBy("source_id").agg(
         F.sum("n").alias("source_n"), F.sum("total").alias("source_total")

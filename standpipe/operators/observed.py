@@ -1,12 +1,11 @@
 """Counting rows as a write passes over them, so that checking them needs no second scan."""
 
-import uuid
 from collections.abc import Hashable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from standpipe.session import session_like
+from standpipe.session import in_session, session_like
 
 
 class Tally:
@@ -29,10 +28,4 @@ def in_own_session(rows: DataFrame) -> DataFrame:
     In Spark 4.1 a session that has observed anything can no longer apply a freshly fitted MLlib
     model, so the caller's is spared that.
     """
-    spark, name = rows.sparkSession, f"standpipe_{uuid.uuid4().hex}"
-    database = spark.conf.get("spark.sql.globalTempDatabase")
-    rows.createGlobalTempView(name)
-    try:
-        return session_like(spark).table(f"{database}.{name}")
-    finally:
-        spark.catalog.dropGlobalTempView(name)
+    return in_session(rows, session_like(rows.sparkSession))

@@ -1,10 +1,12 @@
 """A Spark session with the settings that the jobs run best under."""
 
+import math
+import uuid
 from collections.abc import Mapping
 from contextlib import suppress
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     # Split the partition of a hot join key, even where that costs another shuffle.
@@ -23,6 +25,15 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# The settings by which Spark decides how many compressed bytes one task reads.
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+)
+# About what a row of a few ids and numbers takes in a compressed shuffle.
+_NARROW_ROW_BYTES = 16
 
 
 def build_session(
@@ -44,3 +55,34 @@ def session_like(spark: SparkSession, settings: Mapping[str, str] | None = None)
         with suppress(AnalysisException):
             own.conf.set(name, value)
     return own
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows in another session of their application, whose settings then apply to them."""
+    spark, name = rows.sparkSession, f"standpipe_{uuid.uuid4().hex}"
+    if session is spark:
+        return rows
+    database = spark.conf.get("spark.sql.globalTempDatabase")
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{database}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
+def session_for_rows(spark: SparkSession, n_rows: int, task_rows: int) -> SparkSession:
+    """A session that deals `n_rows` narrow rows out to tasks of about `task_rows` or fewer.
+
+    Spark sizes tasks by compressed bytes, but narrow rows take many times that in sorts and hash
+    tables. Settings that already make for smaller tasks stay, and the given session isn't changed.
+    """
+    if n_rows <= task_rows:
+        return spark
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {
+        name: min(as_bytes(spark.conf.get(name)), task_rows * _NARROW_ROW_BYTES)
+        for name in _TASK_SIZES
+    }
+    partitions = "spark.sql.shuffle.partitions"
+    settings[partitions] = max(int(spark.conf.get(partitions)), math.ceil(n_rows / task_rows))
+    return session_like(spark, {name: str(value) for name, value in settings.items()})

@@ -1,6 +1,8 @@
 """No task holds much of a whole table, by the shuffled rows in Spark's event log."""
 
+from standpipe.models import bias
 from standpipe.plans.audit import water_quality_restatement
+from standpipe.plans.models import surveyor_bias_fit
 from tests.support import MANY_PARTITIONS, assert_rows, rows_of, start_spark, write_tables
 from tests.test_costs import EVENT_LOG, read_event_log
 
@@ -34,3 +36,15 @@ def test_restating_spreads_revisits_and_scores_without_a_visit(tmp_path):
     )
     assert_rows(rows, [(0, 10, 3, "corrected"), *((n, 10, 10, "kept") for n in RECORDS[1:])])
     assert 0 < largest < len(RECORDS) / 4
+
+
+def test_the_bias_fit_takes_more_tasks_rather_than_larger_ones(tmp_path, monkeypatch):
+    tables = {
+        "visits": [(n, None, f"S{n // 2}", None, 1, 0, n % 2) for n in RECORDS],
+        "water_quality": [(n, 4 + 2 * (n % 2)) for n in RECORDS],
+    }
+    monkeypatch.setattr(bias, "TASK_ROWS", 1000)
+    rows, largest = rows_and_largest_task(tmp_path, surveyor_bias_fit, tables, NO_BROADCASTS)
+    each = len(RECORDS) // 2
+    assert_rows(rows, [(0, each, 4.0, -each / (each + 1)), (1, each, 6.0, each / (each + 1))])
+    assert 0 < largest < 2500
