@@ -46,6 +46,11 @@ def troubled_runs(odd_dir, tmp_path_factory):
     try:
         with ThreadPoolExecutor(1) as pool:
             runs = pool.submit(run_all, NAMES, lambda name: rows_of(JOBS[name](spark, odd_dir)))
+            # Only a loss just ahead of a task's read makes it fail, so go on until there is one.
+            event_log = next(folder.glob("local-*"))
+            while not runs.done() and b'"Reason":"FetchFailed"' not in event_log.read_bytes():
+                wait([runs], timeout=0.2)
+                executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
             for _ in range(LOSSES):
                 wait([runs], timeout=1.5)
                 executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
