tracker_register_sync: read the stored register once for the overview

Symptom: Listing sources with their projects read the whole stored table four times.
Evidence: With 1.5 million sources the listing took 7.7 of the job's 23.8 million rows read. Sources and projects shared every Parquet page, and the two halves of the left join each had a scan of their own.
Fix: Each file now holds its sources before its projects, so a reader of one skips the pages of the other. A source without an id is listed apart, which lets both halves share one scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2633 -> 2208 s, shuffle 4.79 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.50 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 377 -> 340 MB; at 6 GB of input CPU 10463 -> 7926 s, shuffle 50.43 -> 40.97 GB, spill 0.69 -> 0.34 GB, read 29.08 -> 18.78 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 1175 -> 1175 MB; with hot keys, at 1 GB of input CPU 2501 -> 1999 s, shuffle 4.79 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 3.50 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 377 -> 340 MB.

@@ -42,7 +42,9 @@ class Layout(NamedTuple):
     """A table's columns, partitions and order.
 
     With an `upsert_key`, later rows replace earlier ones. Readers don't see the rows in which the
-    column `hidden_if` is true. Only a table in one piece has `buckets`.
+    column `hidden_if` is true. Only a table in one piece has `buckets`. In a sorted table, the rows
+    that meet the SQL condition `apart_if` come last in each file, so that a reader of either kind
+    skips the pages of the other.
     """
 
     schema: StructType
@@ -51,6 +53,7 @@ class Layout(NamedTuple):
     sort_by: Sequence[str] = ()
     hidden_if: str | None = None
     buckets: Buckets | None = None
+    apart_if: str | None = None
 
 
 class _Piece(NamedTuple):
@@ -216,7 +219,12 @@ class StoredTable:
             rows = rows.hint("rebalance", *layout.partition_by)
         elif layout.sort_by:
             # The partition that a row comes from lets the sort divide a hot key between tasks.
-            rows = rows.orderBy(*layout.sort_by, F.spark_partition_id())
+            order = (*layout.sort_by, F.spark_partition_id())
+            if layout.apart_if:
+                in_file = (F.expr(layout.apart_if), *layout.sort_by)
+                rows = rows.repartitionByRange(*order).sortWithinPartitions(*in_file)
+            else:
+                rows = rows.orderBy(*order)
             options = {"parquet.page.row.count.limit": _SORTED_PAGE_ROWS}
         if layout.buckets:
             write_buckets(rows, self._data_folder(number), layout.buckets)

@@ -42,7 +42,7 @@ class Delivery(NamedTuple):
 
 
 class SyncedTables:
-    """The register and the tracker as one stored table, in which each source precedes its projects.
+    """The register and the tracker as one stored table, which is sorted by source.
 
     One commit changes both, so no reader sees one old and the other new. A batch reads the sources
     that it concerns and appends new versions of the rows that it changes. Deleted rows are only
@@ -80,7 +80,8 @@ class SyncedTables:
             "tracker",
             F.lit(None).cast(_REPORT).alias("reported"),
         )
-        by_source = Layout(both.schema, (), _KEY, _KEY, "is_deleted")
+        is_project = f"row_no != {_REGISTER_ROW}"
+        by_source = Layout(both.schema, (), _KEY, _KEY, "is_deleted", apart_if=is_project)
         in_parallel(
             self._outputs.spark,
             lambda: self._orphans.replace(orphans.select("tracker.*")),
@@ -121,9 +122,13 @@ class SyncedTables:
     def overview(self) -> DataFrame:
         """Each source with each of its projects, or once if it has none."""
         both, key = self._present.read(), _SOURCE
-        sources = _part(both, "register").select(key, "source_id", "number_of_people_served")
+        of_source = (key, "source_id", "number_of_people_served")
+        # Without null ids, both halves of the left join need the same rows and share their scan.
+        sources = _part(both, "register").select(*of_source).where(F.isnotnull(key))
         projects = _part(both, "tracker").select(key, "project_id", "improvement", "source_status")
-        return splittable_left_join(sources, projects, key)
+        # Nothing can refer to a source without an id, so it has no projects and only one version.
+        unnamed = _part(self._present.versions(), "register").where(F.isnull(key))
+        return stacked(splittable_left_join(sources, projects, key), unnamed.select(*of_source))
 
     @working_tables()
     def _apply(

@@ -49,6 +49,23 @@ def test_late_rows_take_effect_at_their_own_time_in_both_tables(spark, tmp_path)
     assert ("C", "1 Mill Road") in rows_of(tables.tracker(), "source_id", "address")
 
 
+def test_a_source_without_an_id_is_listed_once_and_nothing_refers_to_it(spark, tmp_path):
+    tables = {
+        "water_source": [(None, None, 7), (None, None, 7), ("", None, 1), ("A", None, 2)],
+        "project_progress": [(1, None), (2, ""), (2, ""), (None, "A")],
+        "source_changes": [(1, day(1), "delete", None), (2, day(2), "rename", "", "B")],
+        "project_updates": [(1, 1, day(3), "Complete"), (2, None, day(3), "Complete")],
+    }
+    assert_rows(
+        tracker_register_sync(spark, write_tables(tmp_path / "in", tables), tmp_path / "out"),
+        [
+            (None, None, 7, None, None, None),
+            *[("", "B", 1, 2, None, None)] * 2,
+            ("A", "A", 2, None, None, None),
+        ],
+    )
+
+
 @pytest.fixture
 def backlog(spark, tmp_path):
     """Starting tables, and two deliveries of which the second alters what the first has done."""
