@@ -51,27 +51,28 @@ def _scores_differ() -> Column:
 
 
 def _near_audits(
-    audit: DataFrame, visits: DataFrame, scores: DataFrame
+    audit: DataFrame, visits: DataFrame, scores: DataFrame, eager: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The visits and scores without most of those that no audit concerns, before any shuffle."""
-    visits = likely_partners(visits, audit, "location_id")
-    return visits, likely_partners(scores, visits, "record_id")
+    near = likely_partners(visits, audit, "location_id")
+    if eager and near is not visits:
+        near = materialize(near)
+    return near, likely_partners(scores, near, "record_id")
 
 
-def _audited_visits(audit: DataFrame, visits: DataFrame, scores: DataFrame) -> DataFrame:
+def _audited_visits(
+    audit: DataFrame, visits: DataFrame, scores: DataFrame, eager: bool = False
+) -> DataFrame:
     """Every combination of an audit, a visit to its location and that visit's score."""
-    visits, scores = _near_audits(audit, visits, scores)
+    visits = visits.select("record_id", "location_id", "source_id", "assigned_employee_id")
+    visits, scores = _near_audits(audit, visits, scores, eager)
     findings = audit.select(
         "location_id",
         F.col("type_of_water_source").alias("auditor_source"),
         F.col("true_water_source_score").alias("auditor_score"),
         "statements",
     )
-    return (
-        visits.select("record_id", "location_id", "source_id", "assigned_employee_id")
-        .join(findings, "location_id")
-        .join(_surveyor_scores(scores), "record_id")
-    )
+    return visits.join(findings, "location_id").join(_surveyor_scores(scores), "record_id")
 
 
 def audit_score_comparison(
@@ -112,11 +113,19 @@ def audit_source_comparison(
 
 
 def incorrect_records(
-    audit: DataFrame, visits: DataFrame, scores: DataFrame, employees: DataFrame
+    audit: DataFrame,
+    visits: DataFrame,
+    scores: DataFrame,
+    employees: DataFrame,
+    eager: bool = False,
 ) -> DataFrame:
-    """One row per mistake, with the surveyor's name and the residents' statements."""
+    """One row per mistake, with the surveyor's name and the residents' statements.
+
+    With `eager`, the visits that an audit may concern go to a working table at once. All visits are
+    then read once instead of twice, and the filter on the scores is sized for those that are left.
+    """
     return (
-        _audited_visits(audit, visits.where(is_first_visit()), scores)
+        _audited_visits(audit, visits.where(is_first_visit()), scores, eager)
         .where(_scores_differ())
         .join(_names(employees), "assigned_employee_id")
         .select(

@@ -156,9 +156,9 @@ class _Study:
             self._store("survey_summary", headlines)
 
     def investigate(self, employees: DataFrame) -> None:
-        inputs = self.inputs
+        inputs, is_due = self.inputs, not self._are_stored("incorrect_records")
         mistakes = audit.incorrect_records(
-            inputs.auditor_report, inputs.visits, inputs.water_quality, employees
+            inputs.auditor_report, inputs.visits, inputs.water_quality, employees, eager=is_due
         )
         incorrect = self._store("incorrect_records", mistakes)
         suspects = self._store("suspects", audit.suspect_report(audit.tally_records(incorrect)))

@@ -1,9 +1,12 @@
 """Jobs of many steps don't read the same rows over and over, by Spark's event log."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
+from standpipe.plans.study import survey_full_run
+from standpipe.sources.schemas import FIELD_TABLES
 from standpipe.streaming.register import tracker_register_sync
 from tests.support import start_spark, write_tables
 from tests.test_costs import EVENT_LOG, read_event_log
@@ -16,8 +19,8 @@ LARGE_TABLES = {
 
 
 @pytest.fixture(scope="module")
-def rows_read(tmp_path_factory):
-    """The rows that each labelled piece of work read from files."""
+def reads(tmp_path_factory):
+    """For each labelled piece of work, the rows that each of its tasks read from files."""
     folder = tmp_path_factory.mktemp("reads")
     start_spark(folder).stop()
     spark = start_spark(folder, {**LARGE_TABLES, **EVENT_LOG, "spark.eventLog.dir": str(folder)})
@@ -29,12 +32,12 @@ def rows_read(tmp_path_factory):
         return result
 
     try:
-        for work in (list_the_register,):
+        for work in (list_the_register, run_the_study):
             work(spark, folder / work.__name__, labelled)
     finally:
         spark.stop()
     tasks = read_event_log(next(folder.glob("local-*")))
-    return {label: sum(task.scanned for task in own) for label, own in tasks.items()}
+    return {label: [task.scanned for task in own] for label, own in tasks.items()}
 
 
 def list_the_register(spark, folder, labelled):
@@ -49,5 +52,31 @@ def list_the_register(spark, folder, labelled):
     assert len(labelled("overview", overview.collect)) == ROWS
 
 
-def test_the_overview_reads_the_sources_once(rows_read):
-    assert ROWS < rows_read["overview"] < 1.5 * ROWS
+def run_the_study(spark, folder, labelled):
+    """Each input is one small file, so a task that reads `ROWS` rows has read all the visits."""
+    day = datetime(2024, 7, 1)
+    tables = dict.fromkeys(FIELD_TABLES, []) | {
+        "visits": [(n, f"L{n}", "S", day, 1, 40, 1) for n in range(ROWS)],
+        "water_quality": [(n, 10) for n in range(ROWS // 2)],
+        "water_source": [("S", "well", 5)],
+        "locations": [(f"L{n}",) for n in range(ROWS // 4)],
+        "auditor_report": [(f"L{n}", None, 3) for n in range(0, ROWS, 20)],
+        "employee": [(1, "E1")],
+    }
+    job = partial(survey_full_run, spark, write_tables(folder / "in", tables), folder / "out")
+    counts = dict(labelled("study", job).collect())
+    assert (counts["incorrect_records"], counts["improvement_plan"]) == (ROWS // 40, ROWS // 4)
+    labelled("finished study", job)
+
+
+def test_the_overview_reads_the_sources_once(reads):
+    assert ROWS < sum(reads["overview"]) < 1.5 * ROWS
+
+
+def test_the_study_reads_the_visits_once_for_each_use(reads):
+    uses = ("file check", "audit", "plan", "queues", "workload", "duration")
+    assert reads["study"].count(ROWS) == len(uses)
+
+
+def test_a_finished_study_only_checks_the_visits(reads):
+    assert sum(reads["finished study"]) < 1.1 * ROWS
