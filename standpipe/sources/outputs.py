tracker_register_sync: scan the stored tables once for a backlog

Symptom: Every delivery too large for look-ups by id scanned the whole stored register and tracker again.
Evidence: With 1.5 million sources, three deliveries read 1.68, 1.75 and 1.81 million stored rows to find 0.13 to 0.15 million each.
Fix: catch_up follows all renames first and picks the large deliveries' rows out in one scan; each delivery is still verified and committed on its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2633 -> 2208 s, shuffle 4.79 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.50 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 377 -> 340 MB; at 6 GB of input CPU 10463 -> 7926 s, shuffle 50.43 -> 40.97 GB, spill 0.69 -> 0.34 GB, read 29.08 -> 18.78 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 1175 -> 1175 MB; with hot keys, at 1 GB of input CPU 2501 -> 1999 s, shuffle 4.79 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 3.50 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 377 -> 340 MB.

@@ -122,11 +122,20 @@ class StoredTable:
         """Whether the later `data_folders` are large next to the oldest."""
         return _has_many_changes(self._state().pieces)
 
+    def last_piece(self) -> int:
+        """The number of the newest of the `data_folders`, or 0 if there is none."""
+        return max((piece.number for piece in self._state().pieces), default=0)
+
     def versions(self) -> DataFrame:
         """All rows of the `data_folders`, each with the number of its folder."""
         state = self._existing_state()
         return self._scan(state.pieces, state.layout)
 
+    def versions_after(self, number: int) -> DataFrame:
+        """The `versions` that were written since `last_piece` gave this number."""
+        state = self._existing_state()
+        return self._scan([piece for piece in state.pieces if piece.number > number], state.layout)
+
     def read(self) -> DataFrame:
         """The present rows. Later writes don't change what the result holds."""
         _, layout, pieces = self._existing_state()

@@ -49,6 +49,10 @@ class ChainIndex:
         """Whether anything has been delivered."""
         return self._table.exists()
 
+    def version(self) -> int:
+        """A number that rises whenever the index changes."""
+        return self._table.version()
+
     @working_tables()
     def add(self, changes: DataFrame) -> None:
         """Take in a delivery, in one commit. Changes that are known already do nothing."""
@@ -76,14 +80,15 @@ class ChainIndex:
         """The `lineage.id_outcomes` of everything delivered."""
         return _outcomes(self._table.read())
 
-    def news(self) -> AbstractContextManager[DataFrame]:
+    def news(self, after: int = 0) -> AbstractContextManager[DataFrame]:
         """The `outcomes` that were worked out anew since such a block last ran to its end.
 
         They are fixed by this call, so later deliveries wait for the next block. They are offered
-        again after a stop, so using them twice must do no harm.
+        again after a stop, so using them twice must do no harm. A caller that holds the news up to
+        some `version` already can ask for those `after` it.
         """
         version = self._table.version()
-        used = next((n for n in range(version, 0, -1) if self._receipt(n).exists()), 0)
+        used = next((n for n in range(version, after, -1) if self._receipt(n).exists()), after)
         unused = self._table.versions().where(F.col("revision") > used)
 
         @contextmanager

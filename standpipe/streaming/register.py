@@ -1,7 +1,7 @@
 """Keeping the register of sources and the repair tracker in step, one delivery at a time."""
 
-from collections.abc import Mapping
-from contextlib import AbstractContextManager
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
@@ -41,6 +41,16 @@ class Delivery(NamedTuple):
     updates: DataFrame
 
 
+class _Batch(NamedTuple):
+    """What a delivery comes to: its moves of sources, its reports and the sources of both."""
+
+    name: str
+    moves: DataFrame
+    reports: DataFrame
+    sources: DataFrame
+    keys: BatchKeys
+
+
 class SyncedTables:
     """The register and the tracker as one stored table, which is sorted by source.
 
@@ -97,19 +107,22 @@ class SyncedTables:
     def catch_up(self, deliveries: Mapping[str, Delivery], inputs: Inputs | None = None) -> None:
         """`merge` named deliveries in turn. Tables that haven't started do so from the `inputs`.
 
-        Each delivery is verified and committed on its own, while the renames of the next are being
-        followed. After a stop, those renames take effect with the first commit, in both tables.
+        The renames of all deliveries are followed first, and then each delivery is verified and
+        committed on its own. After a stop, those renames take effect with the first commit, in both
+        tables.
         """
-        spark, pending = self._outputs.spark, []
+        starting = []
         if inputs and not self.have_started():
-            pending = [partial(self.start, inputs.water_source, inputs.project_progress)]
-        for batch, (changes, updates) in deliveries.items():
-            if self._present.has_batch(batch):
-                continue
-            preparing = partial(_latest_statuses, updates), partial(self._chains.add, changes)
-            reports, *_ = in_parallel(spark, *preparing, *pending)
-            pending = [partial(self._apply, self._chains.news(), reports, batch)]
-        in_parallel(spark, *pending)
+            starting = [partial(self.start, inputs.water_source, inputs.project_progress)]
+        due = {name: own for name, own in deliveries.items() if not self._present.has_batch(name)}
+        with ExitStack() as offers:
+            outcomes, reports, *_ = in_parallel(
+                self._outputs.spark,
+                lambda: self._follow([own.changes for own in due.values()], offers),
+                lambda: [_latest_statuses(own.updates) for own in due.values()],
+                *starting,
+            )
+            self._apply_in_turn([*map(self._prepare, due, outcomes, reports)])
 
     def register(self) -> DataFrame:
         """The surviving sources under their present ids, with their `original_source_id`."""
@@ -130,25 +143,49 @@ class SyncedTables:
         unnamed = _part(self._present.versions(), "register").where(F.isnull(key))
         return stacked(splittable_left_join(sources, projects, key), unnamed.select(*of_source))
 
+    def _follow(self, deliveries: Sequence[DataFrame], offers: ExitStack) -> list[DataFrame]:
+        """The new outcomes of ids after each delivery. They count as used once `offers` closes."""
+        outcomes, offered = [], 0
+        for changes in deliveries:
+            self._chains.add(changes)
+            outcomes.append(offers.enter_context(self._chains.news(after=offered)))
+            offered = self._chains.version()
+        return outcomes
+
+    def _prepare(self, name: str, outcomes: DataFrame, reports: DataFrame) -> _Batch:
+        moved = outcomes.select(
+            F.col("source_id").alias(_SOURCE), "current_id", F.lit(True).alias("is_named")
+        )
+        sources = materialize(stacked(moved, self._sources_of(reports)))
+        keys = BatchKeys(sources, [_SOURCE])
+        return _Batch(name, sources.where("is_named"), reports, sources, keys)
+
+    def _apply_in_turn(self, batches: Sequence[_Batch]) -> None:
+        """Commit each batch. Those that are too large for look-ups share one scan of the table."""
+        table, shared = self._present, None
+        large = {b.name: b.sources for b in batches if not b.keys.are_listed(table.versions())}
+        if len(large) > 1:
+            concerned = BatchKeys(stacked(*large.values()), [_SOURCE])
+            shared, last = materialize(concerned.rows_in(table.versions())), table.last_piece()
+        for batch in batches:
+            if shared is not None and batch.name in large:
+                self._apply(batch, stacked(shared, table.versions_after(last)))
+            else:
+                self._apply(batch, table.versions())
+
     @working_tables()
-    def _apply(
-        self, news: AbstractContextManager[DataFrame], reports: DataFrame, batch: str
-    ) -> None:
-        """Commit the rows that new outcomes of ids and the stored reports change."""
-        with news as outcomes:
-            moved = outcomes.select(F.col("source_id").alias(_SOURCE), "current_id")
-            finding = partial(materialize, moved), partial(self._sources_of, reports)
-            moves, reported_sources = in_parallel(self._outputs.spark, *finding)
-            concerned = BatchKeys(stacked(moves, reported_sources), [_SOURCE])
-            before = materialize(newest(concerned.rows_in(self._present.versions()), _KEY))
-            changed = _changed_rows(before, moves, reports)
-            self._present.append(changed, batch, partial(_check_references, before))
-        release(reports)
+    def _apply(self, batch: _Batch, versions: DataFrame) -> None:
+        """Commit the rows that a batch changes, given at least its sources' stored versions."""
+        before = materialize(newest(batch.keys.rows_in(versions), _KEY))
+        changed = _changed_rows(before, batch.moves, batch.reports)
+        self._present.append(changed, batch.name, partial(_check_references, before))
+        release(batch.reports)
+        release(batch.sources)
         self._present.tidy(MAX_PIECES)
 
     def _sources_of(self, projects: DataFrame) -> DataFrame:
         links = self._project_sources.read()
-        return materialize(BatchKeys(projects, ["project_id"]).rows_in(links))
+        return BatchKeys(projects, ["project_id"]).rows_in(links).select(_SOURCE)
 
 
 def _latest_statuses(updates: DataFrame) -> DataFrame:
@@ -175,7 +212,7 @@ def _part(both: DataFrame, part: str) -> DataFrame:
 def _changed_rows(before: DataFrame, moves: DataFrame, reports: DataFrame) -> DataFrame:
     """New versions of the rows whose source has moved, or whose project has a later report."""
     rows = before.withColumn("project_id", F.col("tracker.project_id"))
-    rows = splittable_join(rows, moves.withColumn("is_named", F.lit(True)), _SOURCE, "left")
+    rows = splittable_join(rows, moves, _SOURCE, "left")
     rows = splittable_join(rows, reports, "project_id", "left")
     has_moved = F.col("is_named") & ~F.col("current_id").eqNullSafe(F.col("source_id"))
     reported = F.greatest("reported", "report.order")

@@ -7,8 +7,16 @@ import pytest
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Outputs, StoredTable
 from standpipe.sources.schemas import SCHEMAS
+from standpipe.streaming import batches, register
 from standpipe.streaming.register import Delivery, SyncedTables, tracker_register_sync
-from tests.support import assert_rows, files_under, rows_of, stopping_before_commit, write_tables
+from tests.support import (
+    assert_rows,
+    files_under,
+    make,
+    rows_of,
+    stopping_before_commit,
+    write_tables,
+)
 
 
 def day(number):
@@ -120,3 +128,40 @@ def test_a_stopped_backlog_loses_no_rename_that_was_followed_ahead(spark, tmp_pa
     stored = files_under(out)
     tables.catch_up(*backlog)
     assert files_under(out) == stored
+
+
+def test_deliveries_that_share_a_scan_build_on_each_other(spark, tmp_path, monkeypatch):
+    # Only the second delivery is looked up by id, and the pieces are merged after it.
+    monkeypatch.setattr(batches, "MAX_LISTED_IDS", 1)
+    monkeypatch.setattr(register, "MAX_PIECES", 2)
+    sources = [(None, None, 7), ("", None, 3), *[("A", None, 1)] * 2, ("B", None, 2)]
+    projects = [*[(1, "A")] * 2, (1, ""), (None, "B"), (2, "B"), (3, None)]
+    changes = [
+        [(1, day(5), "delete", "A"), (2, day(5), "rename", "", "C")],
+        [],
+        [(3, day(1), "rename", "A", "D"), (1, day(5), "delete", "A"), (4, day(1), "delete", None)],
+    ]
+    updates = [
+        [(1, 1, day(9), "Complete"), (2, None, day(9), "Complete")],
+        [(3, 2, day(8), "In progress")],
+        [(4, 1, day(2), "Backlog"), (5, 2, day(2), "Backlog")],
+    ]
+    deliveries = {
+        f"day-{n}": Delivery(
+            make(spark, "source_changes", *changes[n]), make(spark, "project_updates", *updates[n])
+        )
+        for n in range(3)
+    }
+    tables = SyncedTables(Outputs(spark, tmp_path))
+    tables.start(make(spark, "water_source", *sources), make(spark, "project_progress", *projects))
+    tables.catch_up(deliveries)
+    assert_rows(
+        tables.overview(),
+        [
+            (None, None, 7, None, None, None),
+            ("", "C", 3, 1, None, "Complete"),
+            *[("A", "D", 1, 1, None, "Complete")] * 2,
+            ("B", "B", 2, None, None, None),
+            ("B", "B", 2, 2, None, "In progress"),
+        ],
+    )

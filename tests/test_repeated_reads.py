@@ -6,9 +6,10 @@ from functools import partial
 import pytest
 
 from standpipe.plans.study import survey_full_run
+from standpipe.sources.outputs import Outputs
 from standpipe.sources.schemas import FIELD_TABLES
-from standpipe.streaming.register import tracker_register_sync
-from tests.support import start_spark, write_tables
+from standpipe.streaming.register import Delivery, SyncedTables, tracker_register_sync
+from tests.support import make, start_spark, write_tables
 from tests.test_costs import EVENT_LOG, read_event_log
 
 ROWS = 20_000
@@ -51,6 +52,14 @@ def list_the_register(spark, folder, labelled):
     overview = tracker_register_sync(spark, write_tables(folder / "in", tables), folder / "out")
     assert len(labelled("overview", overview.collect)) == ROWS
 
+    def deletions(first):
+        changes = [(n, day, "delete", f"S{n}") for n in range(first, ROWS, 38)]
+        return Delivery(make(spark, "source_changes", *changes), make(spark, "project_updates"))
+
+    synced = SyncedTables(Outputs(spark, folder / "out"))
+    labelled("backlog", partial(synced.catch_up, {f"day-{n}": deletions(n) for n in (2, 3, 4)}))
+    assert synced.register().count() == ROWS - 3 * 527
+
 
 def run_the_study(spark, folder, labelled):
     """Each input is one small file, so a task that reads `ROWS` rows has read all the visits."""
@@ -73,6 +82,10 @@ def test_the_overview_reads_the_sources_once(reads):
     assert ROWS < sum(reads["overview"]) < 1.5 * ROWS
 
 
+def test_a_backlog_of_large_deliveries_scans_the_register_once(reads):
+    assert len([n for n in reads["backlog"] if n > ROWS / 2]) == 1
+
+
 def test_the_study_reads_the_visits_once_for_each_use(reads):
     uses = ("file check", "audit", "plan", "queues", "workload", "duration")
     assert reads["study"].count(ROWS) == len(uses)
