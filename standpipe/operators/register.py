@@ -185,18 +185,24 @@ def source_dossier(
         "left",
     )
     histories = scored_visits.groupBy("source_id").agg(
-        F.min_by("location_id", F.when(is_first_visit(), F.col("record_id"))).alias("location_id"),
         F.count("*").alias("n_visits"),
         F.min("time_of_record").alias("first_seen"),
         F.max("time_of_record").alias("last_seen"),
         F.avg(queue_minutes()).alias("avg_queue_time"),
         F.avg("subjective_quality_score").alias("avg_score"),
     )
+    # Places are found apart, so that only pairs of ids are shuffled by location, not whole records.
+    places = (
+        visits.where(is_first_visit())
+        .groupBy("source_id")
+        .agg(F.min_by("location_id", "record_id").alias("location_id"))
+        .join(declared(locations, "locations"), "location_id", "left")
+    )
     return (
         distinct_sources(sources)
         .join(histories, "source_id", "left")
         .join(well_verdicts(tests), "source_id", "left")
-        .join(declared(locations, "locations"), "location_id", "left")
+        .join(places, "source_id", "left")
         .select(
             *SOURCE_COLUMNS,
             "location_id",
