@@ -48,9 +48,11 @@ def locations_per_type(locations: DataFrame) -> DataFrame:
     return counts.select("num_sources", "location_type").orderBy("num_sources", "location_type")
 
 
-def rural_share(locations: DataFrame) -> DataFrame:
-    """One row: the percentage of locations that are rural."""
-    return locations.agg(percentage(F.count_if(is_located(RURAL)), F.count("*")).alias("pct_rural"))
+def rural_share(locations: DataFrame, weight: str | None = None) -> DataFrame:
+    """One row: the percentage of locations that are rural. A row counts once, or by `weight`."""
+    n = F.col(weight) if weight else F.lit(1)
+    n_rural = sum_or_zero(F.when(is_located(RURAL), n))
+    return locations.agg(percentage(n_rural, F.sum(n)).alias("pct_rural"))
 
 
 def location_report(locations: DataFrame) -> DataFrame:

@@ -49,12 +49,13 @@ def survey_duration(visits: DataFrame) -> DataFrame:
     )
 
 
-def queue_slots(visits: DataFrame) -> DataFrame:
+def queue_slots(visits: DataFrame, *kept: str) -> DataFrame:
     """Each visit's `weekday` number, `hour` and `minutes` in the queue, null for no queue."""
     return visits.select(
         weekday_number("time_of_record").alias("weekday"),
         F.hour("time_of_record").alias("hour"),
         queue_minutes().alias("minutes"),
+        *kept,
     )
 
 
@@ -81,19 +82,27 @@ def queue_by_hour(visits: DataFrame) -> DataFrame:
 def queue_cells(visits: DataFrame) -> DataFrame:
     """Per `weekday` and `hour`, the `visits`, those that found `queues`, and the `minutes` waited.
 
-    All reports on the week's queues follow from these 168 cells.
+    All reports on the week's queues follow from these 168 cells, and the survey's duration from
+    their `earliest` and `latest` times.
     """
     return (
-        queue_slots(visits)
+        queue_slots(visits, "time_of_record")
         .groupBy("weekday", "hour")
         .agg(
             F.count("*").alias("visits"),
             F.count("minutes").alias("queues"),
             F.sum("minutes").alias("minutes"),
+            F.min("time_of_record").alias("earliest"),
+            F.max("time_of_record").alias("latest"),
         )
     )
 
 
+def times_of_cells(cells: DataFrame) -> DataFrame:
+    """The first and last `time_of_record` in each of the `queue_cells`, for `survey_duration`."""
+    return cells.select(F.explode(F.array("earliest", "latest")).alias("time_of_record"))
+
+
 def queue_report(visits: DataFrame) -> DataFrame:
     """Visits and mean wait overall, per weekday and per hour, in that order, from one scan."""
     return report_of_cells(queue_cells(visits))

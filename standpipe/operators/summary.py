@@ -31,12 +31,18 @@ def survey_summary(
 
 
 def summary_of_cells(
-    sources: DataFrame, cells: DataFrame, locations: DataFrame, tests: DataFrame
+    sources: DataFrame,
+    cells: DataFrame,
+    locations: DataFrame,
+    tests: DataFrame,
+    location_weight: str | None = None,
 ) -> DataFrame:
-    """The `survey_summary`, with `queue_cells` in place of the visits."""
-    return side_by_side(
-        rural_share(locations), _access(sources), _clean_wells(tests), _queues(cells)
-    )
+    """The `survey_summary`, with `queue_cells` in place of the visits.
+
+    Locations that are counted by type already have their numbers in the column `location_weight`.
+    """
+    rural = rural_share(locations, location_weight)
+    return side_by_side(rural, _access(sources), _clean_wells(tests), _queues(cells))
 
 
 def _access(sources: DataFrame) -> DataFrame:

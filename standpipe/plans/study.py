@@ -15,7 +15,9 @@ from standpipe.plans.access import COMBINED_ANALYSIS_SQL, store_regional_access
 from standpipe.plans.audit import INCORRECT_RECORDS_SQL
 from standpipe.plans.repairs import IMPROVEMENT_PLAN_SQL
 from standpipe.plans.stored_tracker import StoredTracker
+from standpipe.plans.tables import COUNT_FROM_FOOTERS
 from standpipe.plans.wells import store_corrected_tests
+from standpipe.session import session_like
 from standpipe.sources.inputs import Inputs
 from standpipe.sources.outputs import Outputs
 from standpipe.sources.schemas import FIELD_TABLES
@@ -44,16 +46,21 @@ def survey_full_run(
     """
     inputs = Inputs(spark, data_dir, check_every_file=True)
     study = _Study(inputs, Outputs(spark, output_dir), domain)
-    tests, employees = in_parallel(spark, study.correct_tests, study.clean_employees)
+    tests, employees, cells = in_parallel(
+        spark, study.correct_tests, study.clean_employees, study.sum_up_visits
+    )
     in_parallel(
         spark,
-        lambda: study.report(tests),
+        lambda: study.report(tests, cells),
         lambda: study.investigate(employees),
         lambda: study.compare_regions_and_plan_repairs(tests),
-        lambda: _store_annex(study.inputs, study.outputs),
+        lambda: _store_annex(study.inputs, study.outputs, cells),
     )
-    stored = {name: study.outputs.table(name).read() for name in MAIN_OUTPUTS}
-    return table_inventory(stored).withColumnRenamed("table_name", "output_name")
+    footers = Outputs(session_like(spark, COUNT_FROM_FOOTERS), study.outputs.folder)
+    counts = table_inventory({name: footers.table(name).read() for name in MAIN_OUTPUTS})
+    # Footers give null for an empty table. Spark doesn't expect that, and would drop a coalesce.
+    n_rows = F.greatest("n_rows", F.lit(0))
+    return counts.select(F.col("table_name").alias("output_name"), n_rows.alias("n_rows"))
 
 
 SURVEY_FULL_RUN_SQL = f"""
@@ -110,14 +117,17 @@ FROM visits
 
 
 @working_tables()
-def _store_annex(inputs: Inputs, outputs: Outputs) -> dict[str, DataFrame]:
+def _store_annex(
+    inputs: Inputs, outputs: Outputs, cells: DataFrame | None = None
+) -> dict[str, DataFrame]:
     sources, visits, employees = inputs.tables(*_ANNEX_INPUTS)
+    times = visits if cells is None else queues.times_of_cells(cells)
     batch = inputs.fingerprint(*_ANNEX_INPUTS)
     results = {
         "source_priority": partial(register.source_priority, sources),
         "visits_per_employee": partial(staff.visits_per_employee, visits),
         "employees_per_town": partial(staff.employees_per_town, employees),
-        "survey_duration": partial(queues.survey_duration, visits),
+        "survey_duration": partial(queues.survey_duration, times),
     }
 
     def store(name: str) -> DataFrame:
@@ -144,15 +154,21 @@ class _Study:
     def clean_employees(self) -> DataFrame:
         return self._store("employee", staff.clean_employees(self.inputs.employee, self.domain))
 
-    def report(self, tests: DataFrame) -> None:
-        self._store("location_report", places.location_report(self.inputs.locations))
+    def sum_up_visits(self) -> DataFrame | None:
+        """The `queue_cells`, unless the reports that need them are stored already."""
+        if self._are_stored("queue_report", "queue_pivot", "survey_summary"):
+            return None
+        return materialize(queues.queue_cells(self.inputs.visits))
+
+    def report(self, tests: DataFrame, cells: DataFrame | None) -> None:
+        located = self._store("location_report", places.location_report(self.inputs.locations))
         self._store("source_type_report", register.source_type_report(self.inputs.water_source))
-        if not self._are_stored("queue_report", "queue_pivot", "survey_summary"):
-            sources, visits, locations, _ = self.inputs.site_tables()
-            cells = materialize(queues.queue_cells(visits))
+        if cells is not None:
+            sources = self.inputs.site_tables().sources
             self._store("queue_report", queues.report_of_cells(cells))
             self._store("queue_pivot", queues.pivot_of_cells(cells))
-            headlines = summary.summary_of_cells(sources, cells, locations, tests)
+            per_type = located.where(F.col("level") == "type")
+            headlines = summary.summary_of_cells(sources, cells, per_type, tests, "n_locations")
             self._store("survey_summary", headlines)
 
     def investigate(self, employees: DataFrame) -> None:

@@ -31,7 +31,7 @@ FROM visit ANTI JOIN (SELECT DISTINCT record_id AS scored FROM water_quality)
 """
 
 # Only Spark's newer Parquet reader can answer a count from the files' footers.
-_COUNT_FROM_FOOTERS = {
+COUNT_FROM_FOOTERS = {
     "spark.sql.sources.useV1SourceList": "csv",
     "spark.sql.parquet.aggregatePushdown": "true",
 }
@@ -112,7 +112,7 @@ SELECT visits.*, subjective_quality_score FROM visits LEFT JOIN water_quality US
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the survey tables with their numbers of rows, as the files' footers give them."""
-    inputs = Inputs(session_like(spark, _COUNT_FROM_FOOTERS), data_dir)
+    inputs = Inputs(session_like(spark, COUNT_FROM_FOOTERS), data_dir)
     return profiling.table_inventory(inputs.read_all(*SURVEY_KEYS))
 
 

@@ -73,7 +73,8 @@ def run_the_study(spark, folder, labelled):
         "employee": [(1, "E1")],
     }
     job = partial(survey_full_run, spark, write_tables(folder / "in", tables), folder / "out")
-    counts = dict(labelled("study", job).collect())
+    counts = dict(labelled("row counts", labelled("study", job).collect))
+    assert counts["well_pollution"] == 0
     assert (counts["incorrect_records"], counts["improvement_plan"]) == (ROWS // 40, ROWS // 4)
     labelled("finished study", job)
 
@@ -87,9 +88,13 @@ def test_a_backlog_of_large_deliveries_scans_the_register_once(reads):
 
 
 def test_the_study_reads_the_visits_once_for_each_use(reads):
-    uses = ("file check", "audit", "plan", "queues", "workload", "duration")
+    uses = ("file check", "audit", "plan", "queues and duration", "workload")
     assert reads["study"].count(ROWS) == len(uses)
 
 
 def test_a_finished_study_only_checks_the_visits(reads):
     assert sum(reads["finished study"]) < 1.1 * ROWS
+
+
+def test_the_study_counts_its_stored_rows_without_reading_them(reads):
+    assert sum(reads["row counts"]) < 100
